@@ -1,0 +1,71 @@
+"""Look at folders through Hadoop's file system layer, so that any URI Spark reads will do."""
+
+from dataclasses import dataclass
+from datetime import UTC, datetime
+from os import PathLike
+
+from pyspark.sql import SparkSession
+
+Folder = str | PathLike
+
+# Spark writes this file last, once all of a folder's parts are committed.
+FINISHED_MARKER = "_SUCCESS"
+
+
+@dataclass(frozen=True)
+class Entry:
+    """A file or folder; ``modified_at`` is the wall clock in UTC."""
+
+    name: str
+    path: str
+    is_folder: bool
+    modified_at: datetime
+
+
+def child(folder: Folder, name: str) -> str:
+    """Join a folder and a name without disturbing a URI's scheme."""
+    return f"{str(folder).rstrip('/')}/{name}"
+
+
+def exists(spark: SparkSession, path: Folder) -> bool:
+    """Whether there is a file or folder at ``path``."""
+    file_system, location = _locate(spark, path)
+    return file_system.exists(location)
+
+
+def entries(spark: SparkSession, folder: Folder) -> list[Entry]:
+    """What lies directly in ``folder``; nothing if it does not exist."""
+    file_system, location = _locate(spark, folder)
+    if not file_system.exists(location):
+        return []
+    found = []
+    for status in file_system.listStatus(location):
+        name = status.getPath().getName()
+        modified = datetime.fromtimestamp(status.getModificationTime() / 1000, UTC)
+        found.append(
+            Entry(name, child(folder, name), status.isDirectory(), modified.replace(tzinfo=None))
+        )
+    return found
+
+
+def is_finished(spark: SparkSession, folder: Folder) -> bool:
+    """Whether ``folder`` was written to the end."""
+    return exists(spark, child(folder, FINISHED_MARKER))
+
+
+def mark_finished(spark: SparkSession, folder: Folder) -> None:
+    """Record that ``folder`` was written to the end."""
+    file_system, location = _locate(spark, child(folder, FINISHED_MARKER))
+    file_system.createNewFile(location)
+
+
+def partition_values(spark: SparkSession, folder: Folder, column: str) -> list[str]:
+    """The values of the ``column=value`` folders in ``folder``, in text order."""
+    prefix = f"{column}="
+    names = (entry.name for entry in entries(spark, folder))
+    return sorted(name.removeprefix(prefix) for name in names if name.startswith(prefix))
+
+
+def _locate(spark: SparkSession, path: Folder):
+    location = spark._jvm.org.apache.hadoop.fs.Path(str(path))
+    return location.getFileSystem(spark._jsc.hadoopConfiguration()), location

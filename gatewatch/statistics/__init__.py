@@ -1,0 +1 @@
+"""Exploratory statistics and chart data over the feature table."""

@@ -1,0 +1,118 @@
+"""The rows behind the exploratory charts. Drawing them is left to a plotting tool."""
+
+import math
+
+import numpy as np
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from gatewatch.features.flights import is_tight_turn
+from gatewatch.functions.arithmetic import varies
+from gatewatch.operators.binned_lowess import binned_lowess
+from gatewatch.operators.frames import literal_table, named
+from gatewatch.operators.joins import broadcast_if_small
+from gatewatch.operators.lowess import lowess
+from gatewatch.operators.scratch import checkpoint
+
+HISTOGRAM_BINS = 40
+DENSITY_POINTS = 100
+
+_MICROSECONDS_PER_MINUTE = 60_000_000
+
+
+def delay_histogram(flights: DataFrame, bins: int = HISTOGRAM_BINS) -> DataFrame:
+    """Departure delay in equal bins, empty ones too. The last bin holds its upper edge.
+
+    Delays are binned as whole microseconds, so that one exactly on an edge lands above it even
+    if it has no exact value in minutes.
+    """
+    ticks = F.rint(F.col("dep_delay_min") * _MICROSECONDS_PER_MINUTE)
+    low, high = flights.agg(F.min(ticks), F.max(ticks)).first()
+    numbers = range(0) if low is None else range(bins)
+    if low is not None and low == high:
+        low, high = low - _MICROSECONDS_PER_MINUTE / 2, high + _MICROSECONDS_PER_MINUTE / 2
+
+    def edge(index: int) -> float:
+        return (low * bins + index * (high - low)) / (bins * _MICROSECONDS_PER_MINUTE)
+
+    edges = literal_table(
+        flights.sparkSession,
+        ((index + 1, edge(index), edge(index + 1)) for index in numbers),
+        "bin_number int, lower_edge double, upper_edge double",
+    )
+    if low is None:
+        return edges.withColumn("flight_count", F.lit(0).cast("bigint"))
+    number = F.least(F.floor((ticks - low) * bins / (high - low)) + 1, F.lit(bins))
+    counts = (
+        flights.where(ticks.isNotNull())
+        .groupBy(number.cast("int").alias("bin_number"))
+        .agg(F.count("*").alias("flight_count"))
+    )
+    return edges.join(counts, "bin_number", "left").fillna({"flight_count": 0})
+
+
+def tight_turns_by_day(flights: DataFrame) -> DataFrame:
+    """Flights and tight turns for every date that has flights."""
+    return flights.groupBy("dep_date").agg(
+        *named(flight_count=F.count("*"), tight_turns=F.count_if(is_tight_turn()))
+    )
+
+
+def transfer_density_by_class(features: DataFrame, points: int = DENSITY_POINTS) -> DataFrame:
+    """Gaussian kernel density of the transfer-bag ratio for on-time and for late flights.
+
+    The bandwidth follows Scott's rule. Kernels are evaluated once per distinct ratio and summed
+    before the shuffle. The density is null for a class whose ratios are all equal.
+    """
+    ratio = F.col("transfer_bag_ratio")
+    rows = checkpoint(features.select("is_high_delay", ratio).dropna())
+    classes = broadcast_if_small(
+        rows.groupBy("is_high_delay").agg(
+            *named(
+                flight_count=F.count("*"),
+                mean_ratio=F.avg(ratio),
+                min_ratio=F.min(ratio),
+                max_ratio=F.max(ratio),
+                bandwidth=F.when(varies(ratio), F.stddev_samp(ratio) * F.pow(F.count("*"), -0.2)),
+            )
+        )
+    )
+    grid_ratio = F.expr(f"min_ratio + point_number * (max_ratio - min_ratio) / {points - 1}")
+    distance = (grid_ratio - ratio) / F.col("bandwidth")
+    kernel_sums = (
+        rows.groupBy("is_high_delay", ratio)
+        .count()
+        .join(classes, "is_high_delay")
+        .withColumn("point_number", F.expr(f"explode(sequence(0, {points - 1}))"))
+        .groupBy("is_high_delay", "point_number")
+        .agg(F.sum(F.col("count") * F.exp(-distance * distance / 2)).alias("kernel_sum"))
+    )
+    density = F.expr("kernel_sum / flight_count / bandwidth") / math.sqrt(2 * math.pi)
+    return kernel_sums.join(classes, "is_high_delay").select(
+        "is_high_delay",
+        "point_number",
+        "flight_count",
+        "mean_ratio",
+        "min_ratio",
+        "max_ratio",
+        *named(grid_ratio=grid_ratio, density=density),
+    )
+
+
+def load_delay_points(features: DataFrame) -> DataFrame:
+    """Each distinct pair of load factor and delay, with the number of its flights."""
+    pair = ["load_factor", "dep_delay_min"]
+    return features.groupBy(*pair).agg(F.count("*").alias("flight_count")).dropna()
+
+
+def load_delay_lowess(features: DataFrame) -> DataFrame:
+    """The robust smoothed delay at every distinct load factor."""
+    trend = lowess(features, "load_factor", "dep_delay_min")
+    return trend.toDF("load_factor", "flight_count", "smoothed_delay")
+
+
+def approximate_load_delay_trend(features: DataFrame) -> DataFrame:
+    """The smoothed delay at each whole percent of load; null beyond the loads that occur."""
+    trend = binned_lowess(features, "load_factor", "dep_delay_min", np.arange(101) / 100)
+    rows = [] if trend is None else enumerate(trend)
+    return literal_table(features.sparkSession, rows, "load_percent int, smoothed_delay double")

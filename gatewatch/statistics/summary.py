@@ -1,0 +1,152 @@
+"""Headline statistics on delay, turns, bags, load and service requests.
+
+A statistic that is undefined, or whose column the table lacks, is null and never NaN.
+"""
+
+import math
+from collections.abc import Sequence
+
+import numpy as np
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from gatewatch.features.flights import is_tight_turn
+from gatewatch.functions.arithmetic import correlation, varies
+from gatewatch.operators.frames import ensure_columns, literal_table, named, one_row_each
+from gatewatch.operators.joins import attach
+from gatewatch.operators.logistic import fit_logistic_models
+from gatewatch.operators.quantiles import SKETCH_ACCURACY, exact_quantiles
+from gatewatch.operators.scratch import checkpoint
+from gatewatch.schemas import CONTINUOUS_INPUTS, MODEL_INPUTS
+
+_LOAD_MEASURES = ("load_factor", "dep_delay_min", "is_high_delay")
+_DELAY_MEASURES = ("dep_delay_min", "is_high_delay", "turn_sched", "turn_min", "transfer_bag_ratio")
+_EFFECT_MEASURES = ("ssr_rate", "load_factor", "is_high_delay")
+_LOAD_STATISTICS = ("load_mean", "load_median", "load_p95", "corr_delay", "corr_high_delay")
+
+
+def delay_summary(features: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """Mean delay, share of late departures, tight turns and mean transfer-bag ratio."""
+    rows = _measures(features, _DELAY_MEASURES, by)
+    return rows.groupBy(*by).agg(F.count("*").alias("flight_count"), *named(**_delay_statistics()))
+
+
+def load_factor_summary(features: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """Mean and exact quantiles of the load factor, and how it correlates with delay."""
+    return _with_load_statistics(checkpoint(_measures(features, _LOAD_MEASURES, by)), {}, by)
+
+
+def headline_statistics(features: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """:func:`delay_summary` and :func:`load_factor_summary` side by side."""
+    rows = checkpoint(_measures(features, (*_DELAY_MEASURES, "load_factor"), by))
+    return _with_load_statistics(rows, _delay_statistics(), by)
+
+
+def request_effect_test(features: DataFrame) -> DataFrame:
+    """Wald test of whether service requests go with late departures, given the load.
+
+    The coefficient comes from a ridge-penalised logistic regression on the unscaled request rate
+    and load factor; its standard error from the unpenalised information matrix.
+    """
+    rows = checkpoint(_measures(features, _EFFECT_MEASURES).dropna())
+    fit = fit_logistic_models(
+        rows, ["ssr_rate", "load_factor"], F.col("is_high_delay"), tolerance=1e-9
+    )
+    coef = std_err = p_value = None
+    if not np.isnan(fit.coefficients[0, 1]):
+        coef, information = float(fit.coefficients[0, 1]), fit.information[0]
+        if fit.free_terms[0].all() and not _is_singular(information):
+            std_err = math.sqrt(np.linalg.inv(information)[1, 1])
+            p_value = math.erfc(abs(coef) / std_err / math.sqrt(2))
+    return literal_table(
+        features.sparkSession,
+        [(int(fit.rows[0]), coef, std_err, p_value)],
+        "flight_count bigint, coef double, std_err double, p_value double",
+    )
+
+
+def eda_statistics(features: DataFrame) -> DataFrame:
+    """The twelve statistics of the exploratory report, as one row."""
+    effect = request_effect_test(features).selectExpr(
+        "coef AS ssr_coef", "std_err AS ssr_std_err", "p_value AS ssr_p_value"
+    )
+    return attach(headline_statistics(features).drop("flight_count"), effect, by=())
+
+
+def feature_signal_audit(features: DataFrame) -> DataFrame:
+    """One row per model input, to spot those that are constant, mostly zero or beside the point."""
+    rows = _measures(features, (*MODEL_INPUTS, "is_high_delay"))
+    records = (
+        named(
+            feature=F.lit(name),
+            flight_count=F.count("*"),
+            zero_rows=F.count_if(value == 0),
+            min_value=F.min(value),
+            max_value=F.max(value),
+            mean_value=F.avg(value),
+            std_value=F.stddev_pop(value) * varies(value).cast("double"),
+            is_constant=~varies(value),
+            corr_high_delay=correlation(value, F.col("is_high_delay")),
+        )
+        for name, value in zip(MODEL_INPUTS, map(F.col, MODEL_INPUTS))
+    )
+    return rows.select(one_row_each(F.struct(*record) for record in records))
+
+
+def approximate_feature_quantiles(
+    features: DataFrame, percents: Sequence[int] = (50, 95)
+) -> DataFrame:
+    """Sketched quantiles of every continuous model input, in one pass."""
+    quantiles = [percent / 100 for percent in percents]
+    sketches = _measures(features, CONTINUOUS_INPUTS).agg(
+        F.count("*").alias("flight_count"),
+        *(F.percentile_approx(n, quantiles, SKETCH_ACCURACY).alias(n) for n in CONTINUOUS_INPUTS),
+    )
+    return sketches.select(
+        one_row_each(
+            F.expr(
+                f"struct('{name}' AS feature, {percent} AS quantile_percent, flight_count,"
+                f" {name}[{index}] AS quantile_value)"
+            )
+            for name in CONTINUOUS_INPUTS
+            for index, percent in enumerate(percents)
+        )
+    )
+
+
+def _measures(features: DataFrame, names: Sequence[str], by: Sequence[str] = ()) -> DataFrame:
+    """The named columns as doubles, with NaN and absent columns as nulls."""
+    complete = ensure_columns(features, dict.fromkeys(names, "double"))
+    return complete.selectExpr(*by, *(f"nanvl(double({name}), NULL) AS {name}" for name in names))
+
+
+def _delay_statistics() -> dict[str, Column]:
+    return {
+        "avg_dep_delay_min": F.avg("dep_delay_min"),
+        "pct_high_delay": F.avg("is_high_delay"),
+        "tight_turns": F.count_if(is_tight_turn()),
+        "avg_transfer_bag_ratio": F.avg("transfer_bag_ratio"),
+    }
+
+
+def _with_load_statistics(
+    rows: DataFrame, others: dict[str, Column], by: Sequence[str]
+) -> DataFrame:
+    load = F.col("load_factor")
+    moments = rows.groupBy(*by).agg(
+        *named(
+            flight_count=F.count("*"),
+            **others,
+            load_mean=F.avg(load),
+            corr_delay=correlation(load, F.col("dep_delay_min")),
+            corr_high_delay=correlation(load, F.col("is_high_delay")),
+        )
+    )
+    quantiles = exact_quantiles(rows, load, {"load_median": 0.5, "load_p95": 0.95}, by)
+    return attach(moments, quantiles, by).select(*by, "flight_count", *others, *_LOAD_STATISTICS)
+
+
+def _is_singular(information: np.ndarray) -> bool:
+    """Whether the inputs are collinear to within the noise of summing, whatever their units."""
+    scale = np.sqrt(np.diag(information))
+    return np.linalg.eigvalsh(information / np.outer(scale, scale))[0] < 1e-12
