@@ -148,7 +148,7 @@ class DeliveryFeatures:
         passengers = checkpoint(self.passenger_mix())
         parts = [passengers, self.request_counts(passengers), self.bag_totals()]
         return join_features(
-            self.flights(),
+            checkpoint(self.flights()),
             totals.merge_totals(parts, SCOPE),
             broadcast_if_small(destination_flags(self._fields("airports"))),
             row_id=ExtractFields.row_id,

@@ -14,7 +14,8 @@ from pyspark.sql import functions as F
 from gatewatch.functions import parsing
 from gatewatch.functions.csv_text import split_line, unquote, with_header_names
 from gatewatch.operators.frames import named
-from gatewatch.operators.joins import broadcast_if_small
+from gatewatch.operators.joins import fits_broadcast
+from gatewatch.operators.scratch import checkpoint
 from gatewatch.schemas import INPUT_TABLES
 from gatewatch.sources.folders import Folder
 from gatewatch.sources.tables import read_table
@@ -51,17 +52,14 @@ def padded_fields() -> Column:
 
 def header_columns(files: DataFrame) -> DataFrame:
     """One row per file and header field, with its raw and its standard name."""
-    return (
-        with_header_names(files, "header_line")
-        .select("file_id", "column_names", F.posexplode("raw_names").alias("index", "raw_name"))
-        .selectExpr(
-            "file_id", "index + 1 AS column_position", "raw_name", "column_names[index] AS column_name"
-        )
+    names = with_header_names(files, "header_line")
+    return names.select("*", F.posexplode("raw_names").alias("index", "raw_name")).selectExpr(
+        "file_id", "index + 1 AS column_position", "raw_name", "column_names[index] AS column_name"
     )
 
 
 class Extracts:
-    """The files and lines of a set of deliveries."""
+    """The files and lines of a set of deliveries. Empty lines are skipped."""
 
     def __init__(self, files: DataFrame, lines: DataFrame):
         self.files = files
@@ -70,27 +68,25 @@ class Extracts:
     @classmethod
     def read(cls, spark: SparkSession, folder: Folder) -> "Extracts":
         """The deliveries in a folder's ``extract_files`` and ``extract_lines`` tables."""
-        return cls(*(read_table(spark, folder, name) for name in ("extract_files", "extract_lines")))
+        files = read_table(spark, folder, "extract_files")
+        return cls(files, read_table(spark, folder, "extract_lines"))
 
-    @cached_property
-    def headers(self) -> DataFrame:
-        """One row per file: ``file_id``, ``delivery``, ``dataset`` and ``column_names``."""
-        named_files = with_header_names(self.files, "header_line")
-        return broadcast_if_small(
-            named_files.select("file_id", "delivery", "dataset", "column_names")
-        )
+    def narrowed_to(self, files: DataFrame) -> "Extracts":
+        """Some of the files. If they are few, the scan of the lines is narrowed down too."""
+        ids = [row.file_id for row in files.select("file_id").take(MAX_LISTED_FILES + 1)]
+        if len(ids) > MAX_LISTED_FILES:
+            return Extracts(files, self.lines)
+        return Extracts(files, self.lines.where(F.col("file_id").isin(ids)))
 
     def only(self, *datasets: str) -> "Extracts":
-        """The files of some datasets, and lines that include all of theirs."""
-        files = self.files.where(F.col("dataset").isin(*datasets))
-        return Extracts(files, self.lines_of(files))
+        """The files of some datasets."""
+        return self.narrowed_to(self.files.where(F.col("dataset").isin(*datasets)))
 
-    def lines_of(self, files: DataFrame) -> DataFrame:
-        """The lines, narrowed down to ``files`` where these are few enough to be listed."""
-        ids = [row.file_id for row in files.select("file_id").take(MAX_LISTED_FILES + 1)]
-        if len(ids) > MAX_LISTED_FILES:
-            return self.lines
-        return self.lines.where(F.col("file_id").isin(ids))
+    @cached_property
+    def headers(self) -> DataFrame:
+        """One row per file: ``file_id``, ``delivery``, ``dataset`` and ``column_names``."""
+        names = with_header_names(self.files, "header_line")
+        return checkpoint(names.select("file_id", "delivery", "dataset", "column_names"))
 
     def catalog(self) -> DataFrame:
         """The headers, with a row of nulls for every dataset that a delivery did not send."""
@@ -98,49 +94,45 @@ class Extracts:
         expected = expected.withColumn("dataset", F.explode(F.lit(list(INPUT_TABLES))))
         return expected.join(self.headers, ["delivery", "dataset"], "left")
 
+    def split(self) -> DataFrame:
+        """:func:`split_lines` for these files."""
+        small = fits_broadcast(self.headers)
+        return split_lines(self.lines, F.broadcast(self.headers) if small else self.headers)
+
     def scan(self) -> DataFrame:
-        """Every line that isn't empty, with its ``fields`` if it is ``accepted``."""
-        return split_lines(self.lines, self.headers).select(
-            "line_id", "file_id", "accepted", F.when(F.col("accepted"), padded_fields()).alias("fields")
-        )
+        """Every line with whether it is ``accepted``, and if so its ``fields``."""
+        fields = F.when(F.col("accepted"), padded_fields())
+        return self.split().select("line_id", "file_id", "accepted", fields.alias("fields"))
 
     def profile(self, names: Collection[str] | None = None) -> DataFrame:
-        """Profile the columns called ``names``, or all; see :func:`profile_columns`."""
-        accepted = split_lines(self.lines, self.headers).where("accepted")
-        return profile_columns(accepted, self.headers, names)
-
-
-def profile_columns(
-    accepted: DataFrame, headers: DataFrame, names: Collection[str] | None = None
-) -> DataFrame:
-    """One row per file and column: how many of its fields are filled, numbers and times, and the
-    type that wins the vote. All columns of all files are counted in one pass."""
-    columns = headers.select(
-        "file_id", "dataset", F.posexplode("column_names").alias("index", "column_name")
-    )
-    cells = accepted.select(
-        "file_id", "pieces", F.posexplode("column_names").alias("index", "column_name")
-    )
-    if names is not None:
-        wanted = F.col("column_name").isin(*names)
-        columns, cells = columns.where(wanted), cells.where(wanted)
-    value = F.col("value")
-    counts = (
-        cells.withColumn("value", unquote(F.get("pieces", "index")))
-        .groupBy("file_id", "index")
-        .agg(
-            *named(
-                row_count=F.count("*"),
-                filled_rows=F.count(value),
-                number_count=F.count(parsing.as_number(value)),
-                time_count=F.count(parsing.as_wall_clock(value)),
+        """Count each column's filled fields, numbers and times, and give it the winning type.
+
+        One pass covers all files. ``names`` limits it to the columns so called.
+        """
+        column = F.posexplode("column_names").alias("index", "column_name")
+        wanted = F.lit(True) if names is None else F.col("column_name").isin(*names)
+        columns = self.headers.select("file_id", "dataset", column).where(wanted)
+        value = F.col("value")
+        counts = (
+            self.split()
+            .where("accepted")
+            .select("file_id", "pieces", column)
+            .where(wanted)
+            .withColumn("value", unquote(F.get("pieces", "index")))
+            .groupBy("file_id", "index")
+            .agg(
+                *named(
+                    row_count=F.count("*"),
+                    filled_rows=F.count(value),
+                    number_count=F.count(parsing.as_number(value)),
+                    time_count=F.count(parsing.as_wall_clock(value)),
+                )
             )
         )
-    )
-    vote = parsing.voted_type(F.col("row_count"), F.col("number_count"), F.col("time_count"))
-    return (
-        columns.join(counts, ["file_id", "index"], "left")
-        .fillna(0)
-        .withColumns({"column_position": F.col("index") + 1, "inferred_type": vote})
-        .drop("index")
-    )
+        vote = parsing.voted_type(F.col("row_count"), F.col("number_count"), F.col("time_count"))
+        return (
+            columns.join(counts, ["file_id", "index"], "left")
+            .fillna(0)
+            .withColumns({"column_position": F.col("index") + 1, "inferred_type": vote})
+            .drop("index")
+        )

@@ -91,7 +91,10 @@ def build_feature_bundle(flights: DataFrame, late_minutes: float = LATE_MINUTES)
 
     derived = {}
     if date_column is not None:
-        derived |= _calendar(coercion.to_wall_clock(F.col(date_column), types[date_column]))
+        # In a column of its own, the date is parsed once and not for each calendar feature.
+        time = coercion.to_wall_clock(F.col(date_column), types[date_column])
+        flights = flights.withColumn("_time", time)
+        derived |= _calendar(F.col("_time"))
     for name in clock_columns:
         derived[f"{name}_minutes"] = coercion.to_clock_minutes(F.col(name), types[name])
 

@@ -9,15 +9,16 @@ from gatewatch.features.flights import destination_flags, prepare_flights
 from gatewatch.features.totals import bag_totals, merge_totals, passenger_mix, request_counts
 from gatewatch.functions.arithmetic import ratio, share, whole_count
 from gatewatch.operators.frames import ensure_columns
-from gatewatch.operators.joins import join_null_safe
+from gatewatch.operators.joins import join_null_safe, join_salted
 from gatewatch.schemas import COUNT_COLUMNS, DESTINATION, FEATURE_COLUMNS
 
-# Ratios that are clipped to [0, 1], each with its numerator and denominator.
-SHARES = {
+# Each ratio's numerator and denominator.
+RATIOS = {
     "load_factor": ("total_pax", "total_seats"),
     "pct_basic_econ": ("basic_economy_pax", "total_pax"),
     "pct_children": ("is_child_count", "total_pax"),
     "stroller_rate": ("stroller_users", "total_pax"),
+    "ssr_rate": ("ssr_count", "total_pax"),
     "transfer_bag_ratio": ("bags_transfer", "bags_total"),
 }
 
@@ -68,14 +69,17 @@ def join_features(
     rows = flights
     if totals is not None:
         key = [*scope, "company_id", "flight_number", "dep_date"]
-        rows = join_null_safe(rows, totals.withColumnRenamed("flight_day", "dep_date"), key, "left")
+        rows = join_salted(rows, totals.withColumnRenamed("flight_day", "dep_date"), key, [row_id])
     if destinations is not None:
         rows = join_null_safe(rows, destinations, [*scope, DESTINATION], "left")
     rows = ensure_columns(
         rows, {**dict.fromkeys(COUNT_COLUMNS, "double"), "is_international": "boolean"}
     )
-    derived = {name: share(F.col(part), F.col(whole)) for name, (part, whole) in SHARES.items()}
-    derived["ssr_rate"] = ratio(F.col("ssr_count"), F.col("total_pax"))
+    # One traveller can make several requests, so that rate alone may exceed 1.
+    derived = {
+        name: (ratio if name == "ssr_rate" else share)(F.col(part), F.col(whole))
+        for name, (part, whole) in RATIOS.items()
+    }
     derived["is_international"] = F.coalesce("is_international", F.lit(False))
     return (
         rows.withColumns({name: whole_count(F.col(name)) for name in COUNT_COLUMNS})

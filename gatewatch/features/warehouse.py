@@ -1,97 +1,76 @@
-"""The warehouse form of the feature table, in Spark SQL.
+"""The warehouse form of the feature table, with the semantics of plain SQL.
 
 It answers "what do the tables say?" where the model's form answers "what shall the model see?".
 Every flight stays, unknown values stay null, ratios are not clipped, null keys match nothing,
 and the two columns of each flag or count pair back each other up row by row.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from gatewatch.functions.arithmetic import finite
-from gatewatch.operators.frames import ensure_columns
-from gatewatch.schemas import TABLE_TYPES
+from gatewatch.features.table import RATIOS
+from gatewatch.features.totals import merge_totals
+from gatewatch.functions.arithmetic import finite, seconds_between
+from gatewatch.operators.frames import ensure_columns, named
+from gatewatch.operators.joins import join_salted
+from gatewatch.schemas import (
+    ACTUAL_TIME,
+    DESTINATION,
+    FLIGHT_KEY,
+    LATE_MINUTES,
+    ORIGIN,
+    SCHEDULED_TIME,
+    TABLE_TYPES,
+)
+
+# The exact spellings of a set flag.
+SET_SPELLINGS = ("1", "Y", "YES", "TRUE")
 
-# Rows with a null key part leave before the totals are joined, so the null-safe comparison
-# matches no nulls. It is there to give the join a shuffle in which a hot key can be split.
-WAREHOUSE_FEATURES = """
-WITH bookings_by_key AS (
-    SELECT company_id, flight_number, scheduled_departure_date_local AS flight_day,
-           count(*) AS travellers,
-           count_if(nvl(basic_economy_flag, basic_economy_pax) IN ('1', 'Y', 'YES', 'TRUE')) AS basic,
-           count_if(nvl(is_child, child_flag) IN ('1', 'Y', 'YES', 'TRUE')) AS children,
-           count_if(nvl(lap_child, lap_child_flag) IN ('1', 'Y', 'YES', 'TRUE')) AS infants,
-           count_if(nvl(stroller_flag, stroller_indicator) IN ('1', 'Y', 'YES', 'TRUE')) AS strollers
-    FROM {pnr_flight}
-    GROUP BY ALL
-),
-stacked AS (
-    SELECT *, NULL AS requests, NULL AS checked, NULL AS connecting FROM bookings_by_key
-    UNION ALL
-    SELECT company_id, flight_number, flight_day, NULL, NULL, NULL, NULL, NULL, count(*), NULL, NULL
-    FROM {pnr_remarks}
-    GROUP BY 1, 2, 3
-    UNION ALL
-    SELECT company_id, flight_number, scheduled_departure_date_local,
-           NULL, NULL, NULL, NULL, NULL, NULL,
-           sum(coalesce(bag_count, bags, 0)), sum(coalesce(transfer_bag_count, transfer_bags, 0))
-    FROM {bag_records}
-    GROUP BY 1, 2, 3
-),
-totals AS (
-    SELECT company_id, flight_number, flight_day,
-           max(travellers) AS travellers, max(basic) AS basic, max(children) AS children,
-           max(infants) AS infants, max(strollers) AS strollers, max(requests) AS requests,
-           max(checked) AS checked, max(connecting) AS connecting
-    FROM stacked
-    WHERE company_id IS NOT NULL AND flight_number IS NOT NULL AND flight_day IS NOT NULL
-    GROUP BY ALL
-),
-stations AS (
-    SELECT station_code,
-           min_by(coalesce(iso_country_code, country_iso_code, 'US'), airport_row) AS country
-    FROM {airports}
-    GROUP BY station_code
-),
-departures AS (
-    SELECT *,
-           double(CAST(actual_departure_datetime_local - scheduled_departure_datetime_local
-                       AS DECIMAL(18, 6))) / 60 AS dep_delay_min
-    FROM {flights}
+# Each total's two source columns; the second stands in where the first is null.
+FLAG_PAIRS = {
+    "basic_economy_pax": ("basic_economy_flag", "basic_economy_pax"),
+    "is_child_count": ("is_child", "child_flag"),
+    "lap_child_count": ("lap_child", "lap_child_flag"),
+    "stroller_users": ("stroller_flag", "stroller_indicator"),
+}
+BAG_PAIRS = {
+    "bags_total": ("bag_count", "bags"),
+    "bags_transfer": ("transfer_bag_count", "transfer_bags"),
+}
+
+WAREHOUSE_COLUMNS = (
+    "flight_row",
+    *FLIGHT_KEY,
+    ORIGIN,
+    DESTINATION,
+    SCHEDULED_TIME,
+    ACTUAL_TIME,
+    "turn_sched",
+    "turn_min",
+    "sched_turn_slack",
+    "total_seats",
+    "total_pax",
+    *FLAG_PAIRS,
+    "load_factor",
+    "pct_basic_econ",
+    "pct_children",
+    "stroller_rate",
+    *BAG_PAIRS,
+    "transfer_bag_ratio",
+    "ssr_count",
+    "ssr_rate",
+    "is_international",
+    "dep_hour",
+    "dep_delay_min",
+    "is_high_delay",
 )
-SELECT d.flight_row, d.company_id, d.flight_number,
-       d.scheduled_departure_date_local AS flight_day,
-       d.scheduled_departure_station_code, d.scheduled_arrival_station_code,
-       d.scheduled_departure_datetime_local, d.actual_departure_datetime_local,
-       d.scheduled_ground_time_minutes AS turn_sched,
-       d.minimum_turn_minutes AS turn_min,
-       nvl(turn_sched, 0) - nvl(turn_min, 0) AS sched_turn_slack,
-       d.total_seats,
-       t.travellers AS total_pax,
-       t.basic AS basic_economy_pax,
-       t.children AS is_child_count,
-       t.infants AS lap_child_count,
-       t.strollers AS stroller_users,
-       try_divide(nvl(t.travellers, 0), d.total_seats) AS load_factor,
-       t.basic / t.travellers AS pct_basic_econ,
-       t.children / t.travellers AS pct_children,
-       t.strollers / t.travellers AS stroller_rate,
-       t.checked AS bags_total,
-       t.connecting AS bags_transfer,
-       try_divide(t.connecting, t.checked) AS transfer_bag_ratio,
-       t.requests AS ssr_count,
-       nvl(t.requests, 0) / t.travellers AS ssr_rate,
-       int(translate(s.country, 'us', 'US') != 'US') AS is_international,
-       hour(d.scheduled_departure_datetime_local) AS dep_hour,
-       d.dep_delay_min,
-       if(d.dep_delay_min >= 15, 1, 0) AS is_high_delay
-FROM departures d
-LEFT JOIN totals t
-       ON d.company_id <=> t.company_id
-      AND d.flight_number <=> t.flight_number
-      AND d.scheduled_departure_date_local <=> t.flight_day
-LEFT JOIN stations s ON d.scheduled_arrival_station_code = s.station_code
-"""
+
+_RENAMED = {
+    "scheduled_departure_date_local": "flight_day",
+    "scheduled_ground_time_minutes": "turn_sched",
+    "minimum_turn_minutes": "turn_min",
+    "station_code": DESTINATION,
+}
 
 
 def build_warehouse_table(
@@ -102,19 +81,51 @@ def build_warehouse_table(
     airports: DataFrame,
 ) -> DataFrame:
     """Build the warehouse form from five tables in the standard layout."""
-    tables = {
-        "flights": flights,
-        "pnr_flight": pnr_flight,
-        "pnr_remarks": pnr_remarks,
-        "bag_records": bag_records,
-        "airports": airports,
+    flags = {n: F.count_if(F.coalesce(*pair).isin(*SET_SPELLINGS)) for n, pair in FLAG_PAIRS.items()}
+    bags = {name: F.sum(F.coalesce(*pair, F.lit(0.0))) for name, pair in BAG_PAIRS.items()}
+    totals = merge_totals(
+        [
+            _by_key(_standard(pnr_flight, "pnr_flight"), total_pax=F.count("*"), **flags),
+            _by_key(_standard(pnr_remarks, "pnr_remarks"), ssr_count=F.count("*")),
+            _by_key(_standard(bag_records, "bag_records"), **bags),
+        ]
+    )
+    abroad = ~F.coalesce("iso_country_code", "country_iso_code", F.lit("US")).rlike(r"(?i)\AUS\z")
+    stations = (
+        _standard(airports, "airports")
+        .groupBy(DESTINATION)
+        .agg(F.min_by(abroad, "airport_row").cast("int").alias("is_international"))
+    )
+    delay = seconds_between(F.col(SCHEDULED_TIME), F.col(ACTUAL_TIME)) / 60
+    derived = {
+        **{name: F.expr(f"try_divide(nvl({a}, 0), {b})") for name, (a, b) in RATIOS.items()},
+        "sched_turn_slack": F.expr("nvl(turn_sched, 0) - nvl(turn_min, 0)"),
+        "dep_hour": F.hour(SCHEDULED_TIME),
+        "dep_delay_min": delay,
+        "is_high_delay": F.when(delay >= LATE_MINUTES, 1).otherwise(0),
     }
-    views = {name: _cleaned(table, name) for name, table in tables.items()}
-    return flights.sparkSession.sql(WAREHOUSE_FEATURES, **views)
+    return (
+        join_salted(_standard(flights, "flights"), totals, FLIGHT_KEY, spread_by=["flight_row"])
+        .join(stations, DESTINATION, "left")
+        .withColumns(derived)
+        .select(*WAREHOUSE_COLUMNS)
+    )
 
 
-def _cleaned(table: DataFrame, name: str) -> DataFrame:
-    """Absent columns, NaN and infinities all become null."""
+def _standard(table: DataFrame, name: str) -> DataFrame:
+    """The table's standard columns, in which absent ones, NaN and infinities are all null."""
     types = TABLE_TYPES[name]
-    measures = {column: finite(F.col(column)) for column in types if types[column] == "double"}
-    return ensure_columns(table, types).withColumns(measures)
+    return ensure_columns(table, types).select(
+        *(
+            (finite(F.col(column)) if kind == "double" else F.col(column)).alias(
+                _RENAMED.get(column, column)
+            )
+            for column, kind in types.items()
+        )
+    )
+
+
+def _by_key(rows: DataFrame, **totals: Column) -> DataFrame:
+    """Totals of the rows with a complete key; the others could never match a flight."""
+    complete = " AND ".join(f"{part} IS NOT NULL" for part in FLIGHT_KEY)
+    return rows.where(complete).groupBy(*FLIGHT_KEY).agg(*named(**totals))

@@ -6,6 +6,7 @@ possessive, so that matching takes linear time and constant stack on lines of an
 """
 
 import string
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -61,3 +62,18 @@ def with_header_names(files: DataFrame, header_line: str, keep_acronyms: bool =
         .withColumn("column_names", numbered)
         .drop("_names")
     )
+
+
+def distinct_names(names: Column, reserved: Sequence[str] = ()) -> Column:
+    """Make names fit for one table: an empty, repeated or reserved one becomes ``column__<n>``.
+
+    Numbering can make names collide anew, as in the header ``a,a,a_0``. No standard name holds
+    two underscores in a row, so the stand-ins collide with nothing.
+    """
+
+    def usable(name: Column, index: Column) -> Column:
+        is_first = F.array_position(names, name) == index + 1
+        stand_in = F.format_string("column__%d", index + 1)
+        return F.when(is_first & ~name.isin("", *reserved), name).otherwise(stand_in)
+
+    return F.transform(names, usable)

@@ -30,6 +30,8 @@ _ZONE = r"(?:Z|[+-]\d\d:\d\d)?"
 _TIME = _padded(rf"{_DATE}(?:([ T]\d\d:\d\d(?::\d\d)?){_ZONE})?")
 _TIME_WITH_FRACTION = _padded(rf"{_DATE}(?:([ T]\d\d:\d\d(?::\d\d(?:\.\d++)?)?){_ZONE})?")
 _TIME_AS_ISO = "$1$6-$2$4-$3$5$7"
+# The commonest form, which needs no rewriting.
+_PLAIN_DATE = r"\A[12]\d{3}-\d\d-\d\d\z"
 
 # A column takes a type if at least this share of all its rows, empty ones included, parse as it.
 VOTE_PERCENT = 80
@@ -77,7 +79,8 @@ def as_wall_clock(text: Column, fractional_seconds: bool = False) -> Column:
     """Read a date with an optional time as the clock on the wall, ignoring any UTC offset."""
     pattern = _TIME_WITH_FRACTION if fractional_seconds else _TIME
     iso = F.regexp_replace(text, pattern, _TIME_AS_ISO)
-    return F.when(text.rlike(pattern), iso.try_cast("timestamp_ntz"))
+    checked = F.when(text.rlike(_PLAIN_DATE), text).when(text.rlike(pattern), iso)
+    return checked.try_cast("timestamp_ntz")
 
 
 def utc_offset_minutes(text: Column) -> Column:

@@ -6,53 +6,43 @@ from functools import partial
 from pyspark.sql import DataFrame, Row, SparkSession, Window
 from pyspark.sql import functions as F
 
-from gatewatch.extracts.scan import Extracts, profile_columns, split_lines
+from gatewatch.extracts.scan import Extracts, split_lines
 from gatewatch.functions import parsing
-from gatewatch.functions.csv_text import unquote
-from gatewatch.operators.frames import ensure_columns, pages, run_together
+from gatewatch.functions.csv_text import distinct_names, split_line, unquote
+from gatewatch.operators.frames import ensure_columns, literal_table, pages, run_together
 from gatewatch.operators.joins import broadcast_if_small
 from gatewatch.operators.scratch import checkpoint, stage
 from gatewatch.schemas import ACTUAL_TIME, FLIGHT_KEY_TYPES, SCHEDULED_TIME
-from gatewatch.sources.csv_files import distinct_names
 from gatewatch.sources.folders import Folder
 from gatewatch.sources.tables import table_path, write_table
 
 _FILE = ("delivery", "dataset")
-_READERS = {"number": parsing.as_number, "timestamp": parsing.as_wall_clock, "text": lambda t: t}
+_KINDS = ("number", "timestamp", "text")
+_PARSERS = {"number": parsing.as_number, "timestamp": parsing.as_wall_clock}
 
 
 def load_bundles(extracts: Extracts, out_dir: Folder) -> DataFrame:
     """Load every delivery that has a flights file, and return a report on all five datasets.
 
     Replaces ``loaded``, with a folder per delivery and dataset (see :func:`read_loaded`),
-    ``loaded_columns``, ``rejected_lines`` and ``load_report``. The lines are split once; files
-    with the same columns and types are then written together.
+    ``loaded_columns``, ``rejected_lines`` and ``load_report``.
+
+    One write can only have one schema. So the lines are first staged by the layout of their
+    file, and each layout's write reads only its own lines, however many layouts there are.
     """
     with_flights = extracts.files.where("dataset = 'flights'").select("delivery")
-    headers = extracts.headers.join(with_flights, "delivery", "left_semi")
-    split = split_lines(extracts.lines_of(headers), extracts.headers).join(
-        with_flights, "delivery", "left_semi"
-    )
-    lines = stage(
-        split.selectExpr(
-            *_FILE,
-            "file_id",
-            "line_id",
-            "column_names",
-            "pieces",
-            "if(accepted, NULL, line_text) AS line_text",
-            "accepted",
-        ),
-        "accepted",
-        "dataset",
+    admitted = extracts.narrowed_to(extracts.files.join(with_flights, "delivery", "left_semi"))
+    files = checkpoint(_typed_files(admitted))
+    layouts = broadcast_if_small(files.select("file_id", *_FILE, "column_names", "layout"))
+    lines = split_lines(admitted.lines, layouts).selectExpr(
+        *_FILE, "file_id", "line_id", "line_text", "if(accepted, layout, 'rejected') AS layout"
     )
-    accepted = lines.where("accepted")
-    rejected = lines.where("NOT accepted").select(*_FILE, "file_id", "line_id", "line_text")
-    rejected = write_table(rejected, out_dir, "rejected_lines")
+    lines = stage(lines, "layout")
 
-    files = checkpoint(headers.join(_typed_files(accepted, headers), "file_id", "left"))
-    write_table(files.select(*_FILE, "columns"), out_dir, "loaded_columns")
-    _write_typed_tables(accepted, files.where("columns IS NOT NULL"), out_dir)
+    rejected = lines.where("layout = 'rejected'").drop("layout")
+    rejected = write_table(rejected, out_dir, "rejected_lines")
+    write_table(files.select(*_FILE, "names", "kinds"), out_dir, "loaded_columns")
+    _write_typed_tables(lines, files, out_dir)
     return write_table(_report(extracts, files, rejected), out_dir, "load_report")
 
 
@@ -62,59 +52,56 @@ def read_loaded(spark: SparkSession, out_dir: Folder, delivery: str, dataset: st
     file = spark.read.parquet(table_path(out_dir, "loaded_columns")).where(wanted).first()
     if file is None:
         raise LookupError(f"No {dataset} table was loaded for delivery {delivery}")
-    no_lines = spark.range(0).selectExpr("'' delivery", "'' dataset", "array('') pieces")
-    schema = _typed(no_lines, dataset, file.columns or []).schema
-    return spark.read.schema(schema).parquet(table_path(out_dir, "loaded")).where(wanted).drop(*_FILE)
+    no_lines = literal_table(spark, [], "delivery string, dataset string, line_text string")
+    reader = spark.read.schema(_typed(no_lines, dataset, file.names, file.kinds).schema)
+    return reader.parquet(table_path(out_dir, "loaded")).where(wanted).drop(*_FILE)
 
 
-def _typed_files(accepted: DataFrame, headers: DataFrame) -> DataFrame:
-    """Per file: its ``columns`` with their types, and what typing them costs."""
+def _typed_files(extracts: Extracts) -> DataFrame:
+    """Per file: the ``names`` and ``kinds`` of its columns, their ``layout``, and its counts."""
     departure_time = f"dataset = 'flights' AND column_name IN ('{SCHEDULED_TIME}', '{ACTUAL_TIME}')"
     parsed = "CASE kind WHEN 'number' THEN number_count WHEN 'timestamp' THEN time_count END"
     facts = (
-        "sort_array(collect_list(struct(column_position, column_name, kind))) AS columns",
+        "sort_array(collect_list(struct(column_position, kind))).kind AS kinds",
         "max(row_count) AS row_count",
-        *(f"int(count_if(kind = '{kind}')) AS {kind}_columns" for kind in _READERS),
+        *(f"int(count_if(kind = '{kind}')) AS {kind}_columns" for kind in _KINDS),
         f"sum(filled_rows - {parsed}) AS nulled_values",
     )
-    return (
-        profile_columns(accepted, headers)
+    by_file = (
+        extracts.profile()
         .withColumn("kind", F.expr(f"if({departure_time}, 'timestamp', inferred_type)"))
         .groupBy("file_id")
         .agg(*map(F.expr, facts))
     )
+    return (
+        extracts.headers.join(by_file, "file_id", "left")
+        .withColumn("kinds", F.expr("nvl(kinds, array())"))
+        .withColumn("names", distinct_names(F.col("column_names"), reserved=_FILE))
+        .withColumn("layout", F.sha2(F.to_json(F.struct("dataset", "names", "kinds")), 256))
+    )
 
 
-def _write_typed_tables(accepted: DataFrame, files: DataFrame, out_dir: Folder) -> None:
-    # Starting from an empty table drops the files of an earlier load that are gone now.
-    write_table(accepted.select(*_FILE, "file_id").where(F.lit(False)), out_dir, "loaded", *_FILE)
-    files = files.withColumn("layout", F.sha2(F.to_json(F.struct("dataset", "columns")), 256))
+def _write_typed_tables(lines: DataFrame, files: DataFrame, out_dir: Folder) -> None:
+    # Starting from an empty table leaves nothing of an earlier load's files that are gone now.
+    write_table(lines.select(*_FILE, "line_id").where(F.lit(False)), out_dir, "loaded", *_FILE)
 
     def write(layout: Row) -> None:
-        members = files.where(F.col("layout") == layout.layout).select("file_id")
-        lines = accepted.where(F.col("dataset") == layout.dataset)
-        lines = lines.where(F.col("file_id").between(layout.first_file, layout.last_file))
-        if layout.first_file < layout.last_file:
-            lines = lines.join(broadcast_if_small(members), "file_id", "left_semi")
-        writer = _typed(lines, layout.dataset, layout.columns).write.partitionBy(*_FILE)
+        own = lines.where(F.col("layout") == layout.layout)
+        writer = _typed(own, layout.dataset, layout.names, layout.kinds).write.partitionBy(*_FILE)
         writer = writer.mode("overwrite").option("partitionOverwriteMode", "dynamic")
         writer.parquet(table_path(out_dir, "loaded"))
 
-    layouts = files.groupBy("layout", "dataset", "columns").agg(
-        F.min("file_id").alias("first_file"), F.max("file_id").alias("last_file")
-    )
-    for page in pages(layouts, "layout"):
+    for page in pages(files.select("layout", "dataset", "names", "kinds").distinct(), "layout"):
         run_together(files.sparkSession, (partial(write, layout) for layout in page))
 
 
-def _typed(lines: DataFrame, dataset: str, columns: Sequence[Row]) -> DataFrame:
-    names = distinct_names([column.column_name for column in columns], reserved=_FILE)
-    text = lines.select(
-        *_FILE, *(unquote(F.get("pieces", i)).alias(name) for i, name in enumerate(names))
-    )
-    table = text.withColumns(
-        {name: _READERS[column.kind](F.col(name)) for name, column in zip(names, columns)}
-    )
+def _typed(lines: DataFrame, dataset: str, names: Sequence[str], kinds: Sequence[str]) -> DataFrame:
+    fields = lines.withColumn("fields", F.transform(split_line(F.col("line_text")), unquote))
+    columns = []
+    for index, (name, kind) in enumerate(zip(names, kinds, strict=True)):
+        text = F.get("fields", index)
+        columns.append((_PARSERS[kind](text) if kind in _PARSERS else text).alias(name))
+    table = fields.select(*_FILE, *columns)
     return ensure_columns(table, FLIGHT_KEY_TYPES) if dataset == "flights" else table
 
 
@@ -122,6 +109,7 @@ def _report(extracts: Extracts, files: DataFrame, rejected: DataFrame) -> DataFr
     sent = F.col("file_id").isNotNull()
     is_flights = F.col("dataset") == "flights"
     has_flights = F.bool_or(sent & is_flights).over(Window.partitionBy("delivery"))
+    status = F.when(~has_flights, "refused").when(sent, "loaded").otherwise("missing")
     absent_keys = F.array_except(F.lit(list(FLIGHT_KEY_TYPES)), "column_names")
     rejections = rejected.groupBy("file_id").agg(F.count("*").alias("rejected_lines"))
     return (
@@ -130,10 +118,10 @@ def _report(extracts: Extracts, files: DataFrame, rejected: DataFrame) -> DataFr
         .join(rejections, "file_id", "left")
         .select(
             *_FILE,
-            F.when(~has_flights, "refused").when(sent, "loaded").otherwise("missing").alias("status"),
+            status.alias("status"),
             "row_count",
             "rejected_lines",
-            *(f"{kind}_columns" for kind in _READERS),
+            *(f"{kind}_columns" for kind in _KINDS),
             "nulled_values",
             F.when(is_flights, F.array_size(absent_keys)).alias("added_key_columns"),
         )

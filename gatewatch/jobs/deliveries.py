@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gatewatch.extracts.features import SCOPE, DeliveryFeatures
-from gatewatch.extracts.scan import Extracts, split_lines
+from gatewatch.extracts.scan import Extracts
 from gatewatch.jobs.scoring import scored_for_export
 from gatewatch.model.risk_model import RiskModel
 from gatewatch.operators.joins import attach
@@ -22,7 +22,7 @@ def write_input_notes(extracts: Extracts, out_dir: Folder) -> DataFrame:
     """Replace ``notes``, and return the findings with the number of rows that each affects."""
     found = checkpoint(findings(extracts.catalog()))
     write_notes(found, out_dir, SCOPE)
-    lines = split_lines(extracts.lines_of(found.where("file_id IS NOT NULL")), extracts.headers)
+    lines = extracts.narrowed_to(extracts.files.join(found, "file_id", "left_semi")).split()
     counts = lines.groupBy("file_id").agg(F.count_if("accepted").alias("row_count"))
     return found.join(counts, "file_id", "left").selectExpr(
         *SCOPE, "dataset", "finding", "missing_columns", "nvl(row_count, 0) AS row_count"
@@ -32,7 +32,9 @@ def write_input_notes(extracts: Extracts, out_dir: Folder) -> DataFrame:
 def write_delivery_features(extracts: Extracts, out_dir: Folder) -> DataFrame:
     """Replace ``notes`` and ``features``, partitioned by delivery, and read the features back."""
     write_notes(findings(extracts.catalog()), out_dir, SCOPE)
-    return write_table(DeliveryFeatures(extracts).feature_table(), out_dir, "features", *SCOPE)
+    stored = write_table(DeliveryFeatures(extracts).feature_table(), out_dir, "features", *SCOPE)
+    # Spark reads the partition of an empty name back as null.
+    return stored.fillna("", SCOPE)
 
 
 def score_deliveries(

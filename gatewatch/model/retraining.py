@@ -9,10 +9,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gatewatch.model.matrix import DEFAULT_SEED, FOLDS, Scaling, model_inputs, shuffled
-from gatewatch.model.risk_model import RiskModel
 from gatewatch.model.training import MIN_CLASS_SIZE, TERMS, train_group_models
 from gatewatch.operators.frames import literal_table, pages, pick
-from gatewatch.operators.logistic import MAX_MODELS, fit_logistic_models
+from gatewatch.operators.logistic import MAX_MODELS, fit_logistic_models, margin
 from gatewatch.operators.ordering import with_row_number
 from gatewatch.operators.scratch import checkpoint
 from gatewatch.schemas import MODEL_INPUTS, ORIGIN
@@ -123,8 +122,8 @@ def _score_days(
     rows = inputs.where(F.col("day").between(first, last)).withColumn(
         "training_flights", pick(scaling.flights[:, None], window)[0].cast("bigint")
     )
-    trained = [number for number, model in enumerate(models) if model is not None]
-    if not trained:
-        return rows.withColumn("risk_score", F.lit(None).cast("double"))
-    filled = [model or models[trained[0]] for model in models]
-    return RiskModel.score_each(filled, rows, F.when(window.isin(trained), window))
+    untrained = np.full((FOLDS, len(TERMS)), np.nan)
+    lines = np.array([model.log_odds_coefficients() if model else untrained for model in models])
+    folds = {f"_fold_{i}": pick(lines[:, i], window) for i in range(FOLDS)}
+    score = sum(1 / (1 + F.exp(-margin(fold, MODEL_INPUTS))) for fold in folds) / FOLDS
+    return rows.withColumns(folds).withColumn("risk_score", F.nanvl(score, F.lit(None))).drop(*folds)

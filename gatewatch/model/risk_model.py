@@ -1,13 +1,14 @@
 """A trained model: a few numbers per fold, stored as a table and applied as one expression."""
 
 import math
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Mapping
 from dataclasses import dataclass, field
 
+import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gatewatch.operators.frames import literal_table, pick, require_columns
+from gatewatch.operators.frames import literal_table, require_columns
 from gatewatch.schemas import CONTINUOUS_INPUTS, MODEL_INPUTS, MODEL_PARAMETERS, TABLE_TYPES, ddl
 from gatewatch.sources.folders import Folder, exists
 from gatewatch.sources.tables import table_path, write_table
@@ -24,7 +25,7 @@ _FILLER_TYPES = {f"filler_{name}": "double" for name in CONTINUOUS_INPUTS}
 class RiskModel:
     """An ensemble of logistic folds, each with a sigmoid that calibrates its margin."""
 
-    #: By fold id, the value of each of ``MODEL_PARAMETERS``.
+    #: By fold id, the value of each of ``MODEL_PARAMETERS``. A scale of 0 counts as 1.
     folds: Mapping[int, Mapping[str, float]]
     #: What stood in for missing inputs in training. Other missing inputs take their center.
     fillers: Mapping[str, float] = field(default_factory=dict)
@@ -40,15 +41,16 @@ class RiskModel:
     def score(self, features: DataFrame, name: str = "risk_score") -> DataFrame:
         """Add each flight's probability of leaving late: the mean over the calibrated folds."""
         require_columns(features, MODEL_INPUTS)
-        return features.withColumn(name, _mean(self._per_fold(_probability_sql)))
+        total = " + ".join(self._probabilities_sql())
+        return features.withColumn(name, F.expr(f"({total}) / {len(self.folds)}"))
 
     def margins(self) -> Column:
         """An array of each fold's uncalibrated log-odds, by ascending fold id."""
-        return F.expr(f"array({', '.join(self._per_fold(_margin_sql))})")
+        return F.expr(f"array({', '.join(self._margins_sql())})")
 
     def fold_probabilities(self) -> Column:
         """An array of each fold's calibrated probability, by ascending fold id."""
-        return F.expr(f"array({', '.join(self._per_fold(_probability_sql))})")
+        return F.expr(f"array({', '.join(self._probabilities_sql())})")
 
     def to_frame(self, spark: SparkSession) -> DataFrame:
         """One row per fold, in the layout of the ``saved_model`` table."""
@@ -94,59 +96,39 @@ class RiskModel:
             {name: value for name, value in fillers.items() if value is not None},
         )
 
-    def _per_fold(self, formula: Callable[[Mapping[str, str]], str]) -> list[str]:
-        return [
-            formula({name: f"({float(value)!r}D)" for name, value in terms.items()})
-            for terms in self._terms()
-        ]
+    def log_odds_coefficients(self) -> np.ndarray:
+        """Per fold, its calibrated log-odds as an intercept and slopes on the unscaled inputs."""
+        table = []
+        for _, fold in sorted(self.folds.items()):
+            slopes = [fold[f"weight_{x}"] / (fold.get(f"scale_{x}") or 1) for x in MODEL_INPUTS]
+            centers = [fold.get(f"center_{x}", 0) for x in MODEL_INPUTS]
+            line = fold["calib_slope"] * np.array([fold["intercept"] - np.dot(slopes, centers), *slopes])
+            line[0] += fold["calib_offset"]
+            table.append(line)
+        return np.array(table)
+
+    # The formulas are SQL text because a model has some 250 operations, and the Column API would
+    # make a call into the JVM for each of them.
+
+    def _margins_sql(self) -> list[str]:
+        def product(fold: Mapping[str, float], x: str) -> str:
+            center, scale = fold[f"center_{x}"], fold[f"scale_{x}"] or 1
+            value = f"coalesce(double({x}), {_sql(self.fillers.get(x, center))})"
+            return f"{_sql(fold[f'weight_{x}'])} * ({value} - {_sql(center)}) / {_sql(scale)}"
 
-    def _terms(self) -> list[dict[str, float]]:
-        """Each fold's parameters as the formulas use them. A scale of 0 counts as 1."""
         return [
-            {
-                **{name: fold[name] for name in MODEL_PARAMETERS},
-                **{f"scale_{x}": fold[f"scale_{x}"] or 1.0 for x in CONTINUOUS_INPUTS},
-                **{f"filler_{x}": self.fillers.get(x, fold[f"center_{x}"]) for x in CONTINUOUS_INPUTS},
-            }
+            f"{_sql(fold['intercept'])} + {' + '.join(product(fold, x) for x in CONTINUOUS_INPUTS)}"
+            f" + if(int(is_international) > 0, {_sql(fold['weight_is_international'])}, 0)"
             for _, fold in sorted(self.folds.items())
         ]
 
-    @staticmethod
-    def score_each(
-        models: Sequence["RiskModel"], rows: DataFrame, number: Column, name: str = "risk_score"
-    ) -> DataFrame:
-        """Score each row with ``models[number]``, or with null where ``number`` is null.
-
-        The models must have equally many folds. One expression serves them all.
-        """
-        terms = [model._terms() for model in models]
-        table = [[value for fold in folds for value in fold.values()] for folds in terms]
-        probabilities = [
-            _probability_sql({term: f"_model[{i * len(fold) + j}]" for j, term in enumerate(fold)})
-            for i, fold in enumerate(terms[0])
+    def _probabilities_sql(self) -> list[str]:
+        return [
+            f"1 / (1 + exp(-({_sql(fold['calib_slope'])} * ({margin}) + {_sql(fold['calib_offset'])})))"
+            for (_, fold), margin in zip(sorted(self.folds.items()), self._margins_sql())
         ]
-        rows = rows.withColumn("_model", pick(table, number))
-        return rows.withColumn(name, _mean(probabilities)).drop("_model")
-
-
-# The formulas are SQL text because a model has some 250 operations, and the Column API would
-# make a call into the JVM for each of them.
-
-
-def _margin_sql(term: Mapping[str, str]) -> str:
-    products = (
-        f"{term[f'weight_{x}']} * (coalesce(double({x}), {term[f'filler_{x}']})"
-        f" - {term[f'center_{x}']}) / {term[f'scale_{x}']}"
-        for x in CONTINUOUS_INPUTS
-    )
-    abroad = f"if(int(is_international) > 0, {term['weight_is_international']}, 0)"
-    return " + ".join([term["intercept"], *products, abroad])
-
-
-def _probability_sql(term: Mapping[str, str]) -> str:
-    log_odds = f"{term['calib_slope']} * ({_margin_sql(term)}) + {term['calib_offset']}"
-    return f"1 / (1 + exp(-({log_odds})))"
 
 
-def _mean(values: Sequence[str]) -> Column:
-    return F.expr(f"({' + '.join(values)}) / {len(values)}")
+def _sql(value: float) -> str:
+    """A double literal that keeps every bit."""
+    return f"({float(value)!r}D)"

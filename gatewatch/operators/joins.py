@@ -1,42 +1,86 @@
-"""Joins in which null is a key value like any other."""
+"""Joins that bear hot keys, and in which null is a key value like any other."""
 
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from gatewatch.operators.frames import literal_table
 from gatewatch.operators.scratch import checkpoint
 
-# Lookup rows hold a key and at most a few dozen numbers, so this is some tens of megabytes.
-MAX_BROADCAST_ROWS = 200_000
+# Measured as JSON text, which is larger than the rows that are sent.
+MAX_BROADCAST_BYTES = 64 * 2**20
 
+# A key with more rows than this is salted. Only the hottest keys are listed; each of the others
+# then holds under a thousandth of the rows, and adaptive execution splits it if need be.
+HOT_KEY_ROWS = 1_000
+MAX_HOT_KEYS = 1_000
+ROWS_PER_SALT = 100
+MAX_SALTS = 50_000
 
-def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
-    """Equi-join on ``keys`` with null equal to null, keeping the left side's key columns.
 
-    Spark shuffles both sides afresh for such a join, even one just grouped by the same keys.
-    That is the shape in which adaptive execution can split a hot key over many tasks.
-    """
+def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
+    """Equi-join on ``keys`` with null equal to null, keeping the left side's key columns."""
     renamed = {key: f"_right_{key}" for key in keys}
     matches = F.expr(" AND ".join(f"`{key}` <=> `{other}`" for key, other in renamed.items()))
     return left.join(right.withColumnsRenamed(renamed), matches, how).drop(*renamed.values())
 
 
+def join_salted(
+    left: DataFrame, right: DataFrame, keys: Sequence[str], spread_by: Sequence[str]
+) -> DataFrame:
+    """Left-join a table of any size with one row per key to rows among which a key may be hot.
+
+    The keys of ``left`` are counted first. A hot key's rows are dealt over many salts by a hash
+    of ``spread_by``, and its one row of ``right`` is repeated for each salt.
+    """
+    hottest = (
+        left.groupBy(*keys)
+        .agg(F.count("*").alias("_rows"))
+        .where(F.col("_rows") > HOT_KEY_ROWS)
+        .orderBy(F.desc("_rows"))
+        .limit(MAX_HOT_KEYS)
+    )
+    hot_keys = hottest.collect()
+    if not hot_keys:
+        return join_null_safe(left, right, keys, "left")
+
+    sizes = F.broadcast(literal_table(left.sparkSession, hot_keys, hottest.schema.toDDL()))
+    salts = F.expr(f"least(nvl(ceil(_rows / {ROWS_PER_SALT}), 1), {MAX_SALTS})")
+    one_salt = F.pmod(F.xxhash64(*spread_by), salts)
+    every_salt = F.explode(F.sequence(F.lit(0), salts - 1))
+    left, right = (
+        join_null_safe(side, sizes, keys, "left").withColumn("_salt", salt).drop("_rows")
+        for side, salt in ((left, one_salt), (right, every_salt))
+    )
+    return join_null_safe(left, right, [*keys, "_salt"], "left").drop("_salt")
+
+
+def fits_broadcast(table: DataFrame) -> bool:
+    """Measure whether a table is small enough to send to every executor."""
+    (size,) = table.selectExpr("sum(octet_length(to_json(struct(*))))").first()
+    return (size or 0) <= MAX_BROADCAST_BYTES
+
+
 def broadcast_if_small(table: DataFrame) -> DataFrame:
-    """Compute a lookup table once, and mark it for broadcast if its counted size allows."""
+    """Compute a lookup table once, and mark it for broadcast if its measured size allows."""
     table = checkpoint(table)
-    return F.broadcast(table) if table.count() <= MAX_BROADCAST_ROWS else table
+    return F.broadcast(table) if fits_broadcast(table) else table
 
 
 def attach(rows: DataFrame, summary: DataFrame, by: Sequence[str]) -> DataFrame:
     """Give each row the columns that ``summary``, with one row per group, has for its group.
 
-    This replaces a window over the whole group, which would bring the group into one task.
-    Without ``by`` the summary is a single row, and its values become literals.
+    This replaces a window over the whole group, which would bring the group into one task. The
+    summary is broadcast if it is small and joined with salts if not. Without ``by`` it is a
+    single row, whose values become literals.
     """
-    if by:
-        return join_null_safe(rows, broadcast_if_small(summary), by, "left")
-    (values,) = summary.collect()
-    return rows.withColumns(
-        {field.name: F.lit(values[field.name]).cast(field.dataType) for field in summary.schema}
-    )
+    if not by:
+        (values,) = summary.collect()
+        return rows.withColumns(
+            {field.name: F.lit(values[field.name]).cast(field.dataType) for field in summary.schema}
+        )
+    summary = checkpoint(summary)
+    if fits_broadcast(summary):
+        return join_null_safe(rows, F.broadcast(summary), by, "left")
+    return join_salted(rows, summary, by, spread_by=rows.columns)

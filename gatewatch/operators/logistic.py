@@ -49,7 +49,7 @@ def fit_logistic_models(
     model: Column | None = None,
     models: int = 1,
     penalty: float = 1.0,
-    tolerance: float = 1e-5,
+    tolerance: float = 1e-4,
 ) -> LogisticFits:
     """Minimise each model's summed log loss plus ``penalty / 2`` times its squared slopes.
 
@@ -68,7 +68,10 @@ def fit_logistic_models(
 
     fitted = (0 < target_sums) & (target_sums < rows)
     active = fitted.copy()
+    base_rate = np.where(fitted, target_sums / np.maximum(rows, 1), 0.5)
     trial = np.zeros((models, len(ridge)))
+    trial[:, 0] = np.log(base_rate / (1 - base_rate))
+    sums = sums.moved_to(base_rate)
     best, best_loss = trial.copy(), np.full(models, np.inf)
     information = np.zeros_like(sums.hessian)
 
@@ -107,6 +110,19 @@ class _Sums:
     gradient: np.ndarray
     hessian: np.ndarray
 
+    def moved_to(self, rate: np.ndarray) -> "_Sums":
+        """From the sums at zero, those where every row has its model's mean target, ``rate``.
+
+        That start is better by a pass, and costs none: all rows still share one probability.
+        """
+        products = 4 * self.hessian
+        entropy = -rate * np.log(rate) - (1 - rate) * np.log(1 - rate)
+        return _Sums(
+            products[:, 0, 0] * entropy,
+            self.gradient + (rate - 0.5)[:, None] * products[:, 0],
+            (rate * (1 - rate))[:, None, None] * products,
+        )
+
 
 class _Passes:
     """The aggregation that is repeated for every trial of the coefficients."""
@@ -123,7 +139,7 @@ class _Passes:
         self._upper = np.triu_indices(len(inputs) + 1)
         terms = ["1", *(f"`{name}`" for name in inputs)]
         summands = [
-            "greatest(_margin, 0) + log1p(exp(-abs(_margin))) - _y * _margin",
+            "nvl(greatest(_margin, 0) + log1p(exp(-abs(_margin))) - _y * _margin, double('nan'))",
             *(f"(_p - _y) * {term}" for term in terms),
             *(f"_p * (1 - _p) * {terms[i]} * {terms[j]}" for i, j in zip(*self._upper)),
         ]
@@ -159,7 +175,7 @@ class _Passes:
         for number, row in found.items():
             flat[number] = row.sums
         if not np.isfinite(flat).all():
-            raise ValueError("Logistic regression needs finite inputs")
+            raise ValueError("Logistic regression needs inputs that are finite and not null")
         hessian = np.zeros((models, terms, terms))
         first, second = self._upper
         hessian[:, first, second] = hessian[:, second, first] = flat[:, 1 + terms :]

@@ -20,19 +20,28 @@ from gatewatch.operators.scratch import checkpoint
 Order = Sequence[Column | str]
 
 
-def with_row_number(rows: DataFrame, name: str, order: Order, by: Sequence[str] = ()) -> DataFrame:
-    """Number each group's rows from 1 in ``order``, as the ``bigint`` column ``name``."""
+def with_row_number(
+    rows: DataFrame, name: str, order: Order, by: Sequence[str] = (), size: str | None = None
+) -> DataFrame:
+    """Number each group's rows from 1 in ``order``, as the ``bigint`` column ``name``.
+
+    ``size`` names a further column for the number of rows in the group.
+    """
     sliced = checkpoint(
         rows.repartitionByRange(*by, *order)
         .sortWithinPartitions(*by, *order)
         .withColumns({"_slice": F.spark_partition_id(), "_serial": F.monotonically_increasing_id()})
     )
-    slices = sliced.groupBy(*by, "_slice").agg(
-        F.count("*").alias("_rows"), F.max("_serial").alias("_last")
+    rows_so_far = F.sum("_rows").over(_so_far(by, ["_slice"]))
+    all_rows = F.sum("_rows").over(_so_far(by, ["_slice"], last=Window.unboundedFollowing))
+    slices = (
+        sliced.groupBy(*by, "_slice")
+        .agg(F.count("*").alias("_rows"), F.max("_serial").alias("_last"))
+        .withColumns({"_shift": rows_so_far - F.col("_last"), **({size: all_rows} if size else {})})
+        .drop("_rows", "_last")
     )
-    shift = F.sum("_rows").over(_so_far(by, ["_slice"])) - F.col("_last")
     return (
-        attach(sliced, slices.select(*by, "_slice", shift.alias("_shift")), [*by, "_slice"])
+        attach(sliced, slices, [*by, "_slice"])
         .withColumn(name, F.col("_serial") + F.col("_shift"))
         .drop("_slice", "_serial", "_shift")
     )

@@ -11,6 +11,7 @@ from fractions import Fraction
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from gatewatch.operators.frames import named
 from gatewatch.operators.ordering import with_running_sums
 
 # ``percentile_approx`` misses the wanted position by at most 1 / accuracy of the rows.
@@ -40,19 +41,29 @@ def exact_quantiles(
         .agg((F.count("*") if weight is None else F.sum(weight)).alias("_count"))
     )
     placed = with_running_sums(counted, {"_end": F.col("_count")}, ["_value"], by)
-    return placed.groupBy(*by).agg(
-        *(_interpolated(as_fraction(q)).alias(name) for name, q in quantiles.items())
-    )
+    aggregates = placed_quantiles("_value", "_end", "_end_total", quantiles)
+    return placed.groupBy(*by).agg(*named(**aggregates))
+
+
+def placed_quantiles(
+    value: str, place: str, size: str, quantiles: Mapping[str, float | Fraction]
+) -> dict[str, Column]:
+    """Aggregates for the exact quantiles of rows that already know where they stand.
+
+    The arguments are column names. ``place`` counts a row's group in ascending order, up to and
+    including the row, and ``size`` counts all of it. A quantile lies at the zero-based position
+    ``quantile * (size - 1)``, which is found in whole numbers.
+    """
 
+    def interpolated(quantile: Fraction) -> Column:
+        scaled = f"({size} - 1) * {quantile.numerator}"
+        position = f"{scaled} DIV {quantile.denominator}"
+        fraction = F.expr(f"max({scaled} % {quantile.denominator}) / {quantile.denominator}")
+        below = F.expr(f"min({value}) FILTER (WHERE {place} > {position})")
+        above = F.expr(f"min({value}) FILTER (WHERE {place} > {position} + 1)")
+        return F.when(fraction == 0, below).otherwise(below + (above - below) * fraction)
 
-def _interpolated(quantile: Fraction) -> Column:
-    """Aggregate: the value at zero-based position ``quantile * (n - 1)``, found in integers."""
-    scaled = f"(_end_total - 1) * {quantile.numerator}"
-    position = f"{scaled} DIV {quantile.denominator}"
-    fraction = F.expr(f"max({scaled} % {quantile.denominator}) / {quantile.denominator}")
-    below = F.expr(f"min(_value) FILTER (WHERE _end > {position})")
-    above = F.expr(f"min(_value) FILTER (WHERE _end > {position} + 1)")
-    return F.when(fraction == 0, below).otherwise(below + (above - below) * fraction)
+    return {name: interpolated(as_fraction(quantile)) for name, quantile in quantiles.items()}
 
 
 def approximate_quantiles(

@@ -4,3 +4,32 @@ Every query is a function of ``(spark, data_dir)`` that returns a DataFrame. Tho
 write take an optional ``out_dir``; without one they write to a new folder below
 ``spark.checkpoint.dir``.
 """
+
+import importlib
+import inspect
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame
+
+AREAS = (
+    "runs",
+    "features",
+    "extracts",
+    "history",
+    "statistics",
+    "modelling",
+    "triage",
+    "checks",
+    "streams",
+)
+
+
+def named_queries() -> dict[str, Callable[..., DataFrame]]:
+    """All queries by name: the public functions of the modules in ``AREAS``."""
+    modules = (importlib.import_module(f"{__name__}.{area}") for area in AREAS)
+    return {
+        name: function
+        for module in modules
+        for name, function in inspect.getmembers(module, inspect.isfunction)
+        if function.__module__ == module.__name__ and not name.startswith("_")
+    }

@@ -68,7 +68,7 @@ def station_daily_triage(spark: SparkSession, data_dir: Folder) -> DataFrame:
 def flight_action_list(spark: SparkSession, data_dir: Folder) -> DataFrame:
     """The flights that need a padded turn, extra gate support or bag runners."""
     rows = scored(spark, data_dir).select(*_SCORE, *TIE_BREAKERS, ORIGIN, DESTINATION, "ssr_rate")
-    return playbook.action_list(with_classes(ranking.with_ranks(rows), TRIAGE_RULE, DAY))
+    return playbook.action_list(ranking.rank_and_band(rows, TRIAGE_RULE, band_by=DAY))
 
 
 def ops_playbook_routes(spark: SparkSession, data_dir: Folder) -> DataFrame:

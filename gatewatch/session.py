@@ -5,13 +5,15 @@ from collections.abc import Mapping
 from pyspark.sql import SparkSession
 
 SETTINGS = {
-    # Joins on the flight key leave it to adaptive execution to split a hot key.
+    # The jobs salt their hottest keys themselves; adaptive execution evens out the rest.
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Checkpoints are compressed, and Spark drops them once no DataFrame uses them.
     "spark.checkpoint.compress": "true",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # The JVM interprets methods above this size, so Spark had better split them up.
+    "spark.sql.codegen.hugeMethodLimit": "8000",
     # A full run compiles more stages than the default cache of 100 holds.
     "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording a Python call site for every column operation triples plan-building time.

@@ -6,8 +6,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gatewatch.functions import parsing
-from gatewatch.functions.csv_text import with_header_names
-from gatewatch.schemas import ACTUAL_TIME, SCHEDULED_TIME, offset_column
+from gatewatch.functions.csv_text import distinct_names, with_header_names
+from gatewatch.schemas import ACTUAL_TIME, SCHEDULED_TIME, ddl, offset_column
 from gatewatch.sources.folders import Folder
 from gatewatch.sources.tables import CSV_OPTIONS
 
@@ -24,18 +24,14 @@ def read_csv_text(
     """
     paths = [str(path) for path in (paths if isinstance(paths, list) else [paths])]
     lines = spark.read.text(paths)
-    header = with_header_names(lines.limit(1), "value", keep_acronyms).first()
-    if header is None or not header.column_names:
+    first_line = with_header_names(lines.limit(1), "value", keep_acronyms)
+    header = first_line.select(distinct_names(F.col("column_names")).alias("names")).first()
+    if header is None or not header.names:
         return spark.range(0).select()
     # Spark cannot split a file whose fields may span lines, so allow that only if one does.
     spans_lines = not lines.where("""regexp_count(value, '"') % 2 = 1""").isEmpty()
-    names = distinct_names(header.column_names)
-    return spark.read.csv(
-        paths,
-        ", ".join(f"`{name}` string" for name in names),
-        multiLine=spans_lines,
-        **CSV_OPTIONS,
-    )
+    schema = ddl(dict.fromkeys(header.names, "string"))
+    return spark.read.csv(paths, schema, multiLine=spans_lines, **CSV_OPTIONS)
 
 
 def read_csv_table(
@@ -93,14 +89,3 @@ def parse_as(text: Column, kind: str) -> Column:
             return parsing.as_wall_clock(text, fractional_seconds=True).cast(kind)
         case _:
             return text.try_cast(kind)
-
-
-def distinct_names(names: list[str], reserved: Collection[str] = ()) -> list[str]:
-    """Make names fit for one table: an empty, repeated or reserved one becomes ``column__<n>``.
-
-    No standard name holds two underscores in a row, so the stand-ins collide with nothing.
-    """
-    return [
-        name if name and name not in reserved and name not in names[:i] else f"column__{i + 1}"
-        for i, name in enumerate(names)
-    ]

@@ -3,12 +3,16 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gatewatch.extracts.scan import Extracts, padded_fields, split_lines
+from gatewatch.extracts.scan import padded_fields, split_lines
+from gatewatch.functions.csv_text import distinct_names, with_header_names
 from gatewatch.operators.frames import named
+from gatewatch.operators.joins import broadcast_if_small
 from gatewatch.sources.folders import Folder, child
 from gatewatch.sources.tables import read_table
 from gatewatch.streaming.feeds import Feeds
 
+_FILE = ("file_id", "delivery", "dataset")
+
 
 def ingest_lines(feeds: Feeds, out_dir: Folder) -> DataFrame:
     """Append the lines of known files to ``lines``, and return all that it holds.
@@ -17,25 +21,19 @@ def ingest_lines(feeds: Feeds, out_dir: Folder) -> DataFrame:
     ``status=quarantined`` the text of the malformed ones. Of an empty line only its position is
     kept, under ``status=empty``. One sink commits all three together.
     """
-    files = read_table(feeds.spark, feeds.data_dir, "extract_files")
-    arriving = feeds.read("extract_lines")
+    files = with_header_names(read_table(feeds.spark, feeds.data_dir, "extract_files"), "header_line")
+    keys = distinct_names(F.col("column_names")).alias("keys")
+    headers = broadcast_if_small(files.select(*_FILE, "column_names", keys))
     status = (
         F.when(F.col("line_text") == "", "empty")
         .when(F.col("accepted"), "accepted")
         .otherwise("quarantined")
     )
-    # Numbering can make a name collide anew, as in the header "a,a,a_0"; map keys must differ.
-    keys = F.expr(
-        "transform(column_names, (name, i) ->"
-        " if(array_position(column_names, name) = i + 1, name, concat('column__', i + 1)))"
-    )
-    lines = split_lines(arriving, Extracts(files, arriving).headers).select(
+    lines = split_lines(feeds.read("extract_lines"), headers).select(
         "line_id",
-        "file_id",
-        "delivery",
-        "dataset",
+        *_FILE,
         *named(
-            fields=F.when(status == "accepted", F.map_from_arrays(keys, padded_fields())),
+            fields=F.when(status == "accepted", F.map_from_arrays("keys", padded_fields())),
             line_text=F.when(status == "quarantined", F.col("line_text")),
             status=status,
         ),
@@ -55,4 +53,4 @@ def ingest_summary(files: DataFrame, lines: DataFrame) -> DataFrame:
             empty_lines=F.count_if(status == "empty"),
         )
     )
-    return files.select("file_id", "delivery", "dataset").join(counts, "file_id", "left").fillna(0)
+    return files.select(*_FILE).join(counts, "file_id", "left").fillna(0)

@@ -9,8 +9,9 @@ from gatewatch.functions.arithmetic import ratio, varies
 from gatewatch.operators.frames import ensure_columns, named, require_columns
 from gatewatch.operators.joins import attach
 from gatewatch.operators.ordering import with_row_number
+from gatewatch.operators.quantiles import exact_quantiles, placed_quantiles
 from gatewatch.schemas import DESTINATION, FLIGHT_IDENTITY, ORIGIN, SCHEDULED_TIME
-from gatewatch.triage.bands import EXPORT_RULE, BandRule, with_classes
+from gatewatch.triage.bands import EXPORT_RULE, BandRule
 
 DAY = ("dep_date",)
 BOARD_SIZE = 5
@@ -35,11 +36,16 @@ def risk_order(row_id: str = "flight_row") -> list[Column]:
     ]
 
 
-def with_ranks(scored: DataFrame, by: Sequence[str] = DAY, row_id: str = "flight_row") -> DataFrame:
-    """Add ``daily_rank``, from 1 to n in each group. An absent tie-breaker counts as null."""
+def with_ranks(
+    scored: DataFrame, by: Sequence[str] = DAY, row_id: str = "flight_row", size: str | None = None
+) -> DataFrame:
+    """Add ``daily_rank``, from 1 to n in each group, and n itself if ``size`` names a column.
+
+    An absent tie-breaker counts as null.
+    """
     require_columns(scored, [*by, "risk_score", row_id])
     complete = ensure_columns(scored, TIE_BREAKERS)
-    ranked = with_row_number(complete, "daily_rank", risk_order(row_id), by)
+    ranked = with_row_number(complete, "daily_rank", risk_order(row_id), by, size)
     return ranked.drop(*(set(TIE_BREAKERS) - set(scored.columns)))
 
 
@@ -48,19 +54,9 @@ def with_zscores(scored: DataFrame, by: Sequence[str] = DAY) -> DataFrame:
 
     ``scored`` is read twice, so checkpoint it if it is costly.
     """
-    score = F.col("risk_score")
-    moments = {
-        "_mean": F.avg(score),
-        "_sample": F.when(varies(score), F.stddev_samp(score)),
-        "_population": F.when(varies(score), F.stddev_pop(score)),
-    }
-    distance = score - F.col("_mean")
-    return (
-        attach(scored, scored.groupBy(*by).agg(*named(**moments)), by)
-        .withColumn("risk_z", ratio(distance, F.col("_sample")))
-        .withColumn("risk_z_population", ratio(distance, F.col("_population")))
-        .drop(*moments)
-    )
+    rows = attach(scored, scored.groupBy(*by).agg(*named(**_moments())), by)
+    zscores = named(risk_z=_zscore("_sample"), risk_z_population=_zscore("_population"))
+    return rows.select(*scored.columns, *zscores)
 
 
 def rank_and_band(
@@ -73,14 +69,38 @@ def rank_and_band(
 ) -> DataFrame:
     """Add ``risk_z`` and ``daily_rank`` within ``rank_by``, and ``daily_class`` within ``band_by``.
 
-    ``scored`` is computed once: the later steps read the checkpoint that ranking leaves.
+    Every flight must have a score. The later steps read the checkpoint that ranking leaves.
     """
-    ranked = with_ranks(scored, rank_by, row_id)
-    return with_zscores(with_classes(ranked, rule, band_by), rank_by).select(
-        *scored.columns, "risk_z", "daily_rank", "daily_class"
+    score = F.col("risk_score")
+    rows = with_ranks(scored, rank_by, row_id, size="_flights")
+    summary = _moments()
+    if set(band_by) == set(rank_by):
+        # The ranks already say where the cuts lie, which saves a second sort.
+        rows = rows.withColumn("_place", F.expr("_flights - daily_rank + 1"))
+        summary |= placed_quantiles("risk_score", "_place", "_flights", rule.cut_quantiles)
+    else:
+        rows = attach(rows, exact_quantiles(rows, score, rule.cut_quantiles, band_by), band_by)
+    return attach(rows, rows.groupBy(*rank_by).agg(*named(**summary)), rank_by).select(
+        *scored.columns,
+        _zscore("_sample").alias("risk_z"),
+        "daily_rank",
+        rule.label(score, F.col("low_cut"), F.col("high_cut")).alias("daily_class"),
     )
 
 
+def _moments() -> dict[str, Column]:
+    score = F.col("risk_score")
+    return {
+        "_mean": F.avg(score),
+        "_sample": F.when(varies(score), F.stddev_samp(score)),
+        "_population": F.when(varies(score), F.stddev_pop(score)),
+    }
+
+
+def _zscore(deviation: str) -> Column:
+    return ratio(F.col("risk_score") - F.col("_mean"), F.col(deviation))
+
+
 def is_identified() -> Column:
     """Whether company, flight number and both stations are known, as an export requires."""
     return F.expr(" AND ".join(f"{name} IS NOT NULL" for name in FLIGHT_IDENTITY))

@@ -7,6 +7,7 @@ import duckdb
 from pyspark.sql import DataFrame
 
 from gatewatch.schemas import TABLE_TYPES
+from tests.tables import arrow_table
 
 SPARK_TYPES = {
     "BIGINT": "bigint",
@@ -21,13 +22,15 @@ SPARK_TYPES = {
 
 
 def connect(data_dir) -> duckdb.DuckDBPyConnection:
-    """An in-process DuckDB with a view for each table in the folder."""
+    """An in-process DuckDB with a view for each table; one that the folder lacks is empty."""
     connection = duckdb.connect()
-    for name in TABLE_TYPES:
+    for name, types in TABLE_TYPES.items():
         path = Path(data_dir, f"{name}.parquet")
         if path.exists():
             files = path / "*.parquet" if path.is_dir() else path
             connection.execute(f"CREATE VIEW {name} AS FROM read_parquet('{files}')")
+        else:
+            connection.register(name, arrow_table(types, []))
     return connection
 
 
@@ -42,13 +45,17 @@ def assert_matches_sql(result: DataFrame, sql: str, data_dir) -> None:
 
 def assert_same_rows(actual, expected, tolerance: float = 1e-9) -> None:
     """The same rows in any order."""
-    actual, expected = (sorted(map(tuple, rows), key=_sort_key) for rows in (actual, expected))
+    actual, expected = (sorted(map(_cells, rows), key=_sort_key) for rows in (actual, expected))
     assert len(actual) == len(expected), f"{len(actual)} rows, expected {len(expected)}"
     for got, wanted in zip(actual, expected):
         cells = zip(got, wanted, strict=True)
         assert all(_close(a, b, tolerance) for a, b in cells), f"{got} != {wanted}"
 
 
+def _cells(row) -> tuple:
+    return tuple("<NaN>" if isinstance(v, float) and math.isnan(v) else v for v in row)
+
+
 def _sort_key(row: tuple):
     exact = [repr(value) for value in row if not isinstance(value, float)]
     return exact, [value for value in row if isinstance(value, float)]

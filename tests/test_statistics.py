@@ -1,0 +1,100 @@
+"""Statistics that SQL cannot state, and all of them on constant or missing input."""
+
+import math
+
+import numpy as np
+import pytest
+
+from gatewatch.jobs.reports import REPORT_TABLES
+from gatewatch.plans import statistics as queries
+from gatewatch.plans.definitions import sql_definition
+from gatewatch.statistics import charts, summary
+from tests import brute_force
+from tests.comparing import assert_matches_sql
+from tests.tables import frame, from_pandas, random_features, read
+
+
+def test_request_effect_against_a_direct_computation(spark):
+    rows = random_features(400)
+    design = np.column_stack([np.ones(400), rows.ssr_rate, rows.load_factor])
+    weights = brute_force.logistic(design[:, 1:], rows.is_high_delay)
+    p = brute_force.sigmoid(design @ weights)
+    error = math.sqrt(np.linalg.inv(design.T * (p * (1 - p)) @ design)[1, 1])
+    expected = (400, weights[1], error, math.erfc(abs(weights[1] / error) / math.sqrt(2)))
+    found = summary.request_effect_test(from_pandas(spark, rows)).first()
+    assert tuple(found) == pytest.approx(expected, rel=1e-8)
+
+
+@pytest.mark.parametrize(
+    ("changes", "has_effect"),
+    [
+        ({"ssr_rate": 0.0}, False),
+        ({"ssr_rate": 0.3}, False),
+        ({"load_factor": 0.7}, True),
+        ({"load_factor": lambda rows: 1 - rows.ssr_rate / 3}, True),
+    ],
+)
+def test_request_effect_has_no_error_if_inputs_are_collinear(spark, changes, has_effect):
+    rows = from_pandas(spark, random_features(100).assign(**changes))
+    _, coef, *uncertainty = summary.request_effect_test(rows).first()
+    assert (coef != 0) == has_effect and uncertainty == [None, None]
+
+
+def test_request_effect_needs_both_classes(spark):
+    rows = from_pandas(spark, random_features(20).assign(is_high_delay=False))
+    assert summary.request_effect_test(rows).collect() == [(20, None, None, None)]
+
+
+def test_statistics_of_absent_and_constant_columns_are_null(spark):
+    rows = [(0.1, 5.0), (0.1, 30.0), (0.1, math.nan), (None, 1.0)]
+    found = summary.eda_statistics(frame(spark, "load_factor double, dep_delay_min double", rows))
+    defined = {name: value for name, value in found.first().asDict().items() if value is not None}
+    loads = dict.fromkeys(["load_mean", "load_median", "load_p95"], 0.1)
+    assert defined == pytest.approx({"avg_dep_delay_min": 12, "tight_turns": 0, **loads})
+
+
+def test_sketched_quantiles_stay_within_their_rank_error(spark):
+    rows = random_features(30_000)
+    rows["load_factor"] = np.random.default_rng(1).random(len(rows))
+    found = summary.approximate_feature_quantiles(from_pandas(spark, rows)).collect()
+    assert len(found) == 16
+    for feature, percent, count, value in found:
+        assert count == len(rows)
+        assert (rows[feature] < value).mean() <= percent / 100 + 0.001
+        assert (rows[feature] <= value).mean() >= percent / 100 - 0.001
+
+
+def test_a_delay_on_an_edge_belongs_to_the_bin_above(spark):
+    delays = frame(spark, "dep_delay_min double", [(seconds / 60,) for seconds in range(-7, 34)])
+    bins = charts.delay_histogram(delays).orderBy("bin_number").collect()
+    assert [row.flight_count for row in bins] == [1] * 39 + [2]
+    assert [row.lower_edge for row in bins] == [seconds / 60 for seconds in range(-7, 33)]
+
+
+def test_equal_delays_widen_the_histogram(spark):
+    bins = charts.delay_histogram(frame(spark, "dep_delay_min double", [(3.0,)] * 2)).collect()
+    assert [tuple(row) for row in bins if row.flight_count] == [(21, 3.0, 3.025, 2)]
+
+
+def test_a_class_without_spread_has_no_density(spark):
+    rows = [(True, 0.3), (False, 0.1), (False, 0.1), (False, 0.1)]
+    features = frame(spark, "is_high_delay boolean, transfer_bag_ratio double", rows)
+    points = charts.transfer_density_by_class(features).collect()
+    assert len(points) == 200 and {row.density for row in points} == {None}
+
+
+def test_a_rerun_replaces_the_report(spark, tiny_dir, awkward_dir, tmp_path):
+    queries.eda_report(spark, tiny_dir, tmp_path)
+    report = queries.eda_report(spark, awkward_dir, tmp_path).first().asDict()
+
+    effect = queries.request_effect_test(spark, awkward_dir).first().asDict()
+    parts = {
+        **queries.delay_summary(spark, awkward_dir).first().asDict(),
+        **queries.load_factor_summary(spark, awkward_dir).first().asDict(),
+        **{f"ssr_{name}": value for name, value in effect.items()},
+    }
+    assert len(report) == 12 and report == pytest.approx({name: parts[name] for name in report})
+    assert read(tmp_path, "eda_summary").to_pylist() == [report]
+    for chart in REPORT_TABLES.keys() - {"eda_summary"}:
+        written = spark.read.parquet(str(tmp_path / f"{chart}.parquet"))
+        assert_matches_sql(written, sql_definition(chart), awkward_dir)
