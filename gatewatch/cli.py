@@ -31,7 +31,9 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
         return 0
     if "quantiles" in options:
         try:
-            options.rule = BandRule(*options.quantiles, options.riskiest_first)
+            # Class shares don't depend on the order in which the quantiles are given.
+            quantiles = sorted(options.quantiles) if options.action is _check else options.quantiles
+            options.rule = BandRule(*quantiles, options.riskiest_first)
         except ValueError as error:
             parser.error(str(error))
     return options.action(spark or build_session(), options)

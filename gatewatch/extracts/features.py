@@ -5,8 +5,6 @@ layout table, and the lines look it up. The feature jobs then run unchanged, for
 at once, with the delivery leading every key so that no delivery can affect another.
 """
 
-from functools import cached_property
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -18,11 +16,14 @@ from gatewatch.features.flights import destination_flags, prepare_flights
 from gatewatch.features.table import join_features
 from gatewatch.functions import parsing
 from gatewatch.functions.csv_text import unquote
+from gatewatch.operators.frames import run_together
 from gatewatch.operators.joins import broadcast_if_small
 from gatewatch.operators.scratch import checkpoint
 
 SCOPE = ("delivery",)
 
+_ALIASES = {n for fields in ALIASED_FIELDS.values() for names in fields.values() for n in names}
+
 
 def _source_sql(dataset: str, field: str) -> str:
     """Over a layout: the first accepted name in the file. A day column must also hold a time."""
@@ -47,7 +48,7 @@ def resolve_aliases(extracts: Extracts) -> DataFrame:
         extracts,
         extracts.profile(),
         "max(row_count) AS row_count",
-        "collect_list(struct(column_name, filled_rows)) AS fill",
+        "collect_list(struct(column_name AS name, filled_rows)) AS fill",
     )
     cases = (
         f"WHEN '{dataset}' THEN map("
@@ -61,7 +62,7 @@ def resolve_aliases(extracts: Extracts) -> DataFrame:
         "field_name",
         "source_column",
         "nvl(row_count, 0) AS row_count",
-        "nvl(get(filter(fill, c -> c.column_name = source_column), 0).filled_rows, 0) AS filled_rows",
+        "nvl(get(filter(fill, c -> c.name = source_column), 0).filled_rows, 0) AS filled_rows",
     )
 
 
@@ -121,10 +122,11 @@ class ExtractFields(Fields):
 
 
 class DeliveryFeatures:
-    """The feature jobs over raw deliveries. They share one profile of the lines."""
+    """The feature jobs over raw deliveries. Creating it profiles the lines, once for all jobs."""
 
     def __init__(self, extracts: Extracts):
         self._extracts = extracts
+        self._layouts = broadcast_if_small(_layouts(extracts, extracts.profile(_ALIASES)))
 
     def flights(self) -> DataFrame:
         """One typed row per flight line that has a scheduled time."""
@@ -145,25 +147,17 @@ class DeliveryFeatures:
 
     def feature_table(self) -> DataFrame:
         """The feature table of every delivery that has flights, keyed by ``line_id``."""
-        passengers = checkpoint(self.passenger_mix())
-        parts = [passengers, self.request_counts(passengers), self.bag_totals()]
-        return join_features(
-            checkpoint(self.flights()),
-            totals.merge_totals(parts, SCOPE),
-            broadcast_if_small(destination_flags(self._fields("airports"))),
-            row_id=ExtractFields.row_id,
-            scope=SCOPE,
+        passengers, flights, destinations = run_together(
+            self._layouts.sparkSession,
+            [
+                lambda: checkpoint(self.passenger_mix()),
+                lambda: checkpoint(self.flights()),
+                lambda: broadcast_if_small(destination_flags(self._fields("airports"))),
+            ],
         )
+        parts = [passengers, self.request_counts(passengers), self.bag_totals()]
+        merged = totals.merge_totals(parts, SCOPE)
+        return join_features(flights, merged, destinations, row_id="line_id", scope=SCOPE)
 
     def _fields(self, dataset: str) -> ExtractFields:
         return ExtractFields(self._extracts.only(dataset).lines, self._layouts, dataset)
-
-    @cached_property
-    def _layouts(self) -> DataFrame:
-        voters = {
-            name
-            for fields in ALIASED_FIELDS.values()
-            for names in fields.values()
-            for name in names
-        }
-        return broadcast_if_small(_layouts(self._extracts, self._extracts.profile(sorted(voters))))

@@ -5,17 +5,17 @@ often that happens, before a model quietly learns from it.
 """
 
 from collections.abc import Mapping
-from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
 from gatewatch.features.fields import fields_of
-from gatewatch.features.flights import destination_flags
+from gatewatch.features.flights import destination_flags, flight_keys
+from gatewatch.features.store import arrivals
 from gatewatch.functions import parsing
 from gatewatch.functions.coercion import column_named, is_missing
-from gatewatch.operators.frames import named, one_row_each
+from gatewatch.operators.frames import named, one_row_each, stack
 from gatewatch.operators.joins import join_null_safe
 from gatewatch.schemas import (
     BOOKING_FLAG_COLUMNS,
@@ -31,7 +31,7 @@ EQUALITY_TOLERANCE = 1e-9
 
 def column_coverage(tables: Mapping[str, DataFrame]) -> DataFrame:
     """For every column of every table: how many values are missing, blank and filled."""
-    return reduce(DataFrame.union, (_coverage(name, table) for name, table in tables.items()))
+    return stack(_coverage(name, table) for name, table in tables.items())
 
 
 def _coverage(table_name: str, table: DataFrame) -> DataFrame:
@@ -88,17 +88,17 @@ def join_coverage(flights: DataFrame, side_tables: Mapping[str, DataFrame]) -> D
 
     ``flights`` are prepared flights. Counting all tables by key in one aggregation needs no join.
     """
-    keys = {"flights": flights.select("company_id", "flight_number", "dep_date").toDF(*FLIGHT_KEY)}
+    keys = {"flights": flight_keys(flights)}
     for name, table in side_tables.items():
         keys[name] = table.select(*fields_of(table, name).flight_key())
     tagged = (rows.withColumn("source", F.lit(i)) for i, rows in enumerate(keys.values()))
     by_key = (
-        reduce(DataFrame.union, tagged)
+        stack(tagged)
         .groupBy(*FLIGHT_KEY)
         .agg(*(F.expr(f"count_if(source = {i}) AS {name}") for i, name in enumerate(keys)))
     )
 
-    def total(measure: str, condition: str):
+    def total(measure: str, condition: str) -> Column:
         return F.expr(f"coalesce(sum({measure}) FILTER (WHERE {condition}), 0)")
 
     unmatched = "flight_day IS NOT NULL AND flights = 0"
@@ -117,6 +117,26 @@ def join_coverage(flights: DataFrame, side_tables: Mapping[str, DataFrame]) -> D
     return by_key.select(one_row_each(F.struct(*record) for record in records))
 
 
+def feed_lateness(feeds: Mapping[str, DataFrame]) -> DataFrame:
+    """Per feed, how many days after their flight's day its dated rows land; early counts as 0.
+
+    ``landed_share`` says how complete a day's features are that many days on.
+    """
+    days_late = F.expr("greatest(datediff(date(received_at), flight_day), 0) AS days_late")
+    lags = (
+        rows.select(F.lit(name).alias("table_name"), days_late)
+        for name, rows in arrivals(feeds).items()
+    )
+    feed = Window.partitionBy("table_name")
+    landed = F.sum("row_count").over(feed.orderBy("days_late")) / F.sum("row_count").over(feed)
+    return (
+        stack(lags)
+        .groupBy("table_name", "days_late")
+        .agg(F.count("*").alias("row_count"))
+        .withColumn("landed_share", landed)
+    )
+
+
 def repeated_flight_keys(flights: DataFrame, passengers: DataFrame) -> DataFrame:
     """Keys held by several prepared flights, and the travellers counted more than once for it."""
     repeated = (

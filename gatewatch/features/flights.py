@@ -9,7 +9,7 @@ from gatewatch.features.fields import Source, fields_of
 from gatewatch.functions.arithmetic import seconds_between
 from gatewatch.functions.parsing import is_word
 from gatewatch.operators.frames import named
-from gatewatch.schemas import ACTUAL_TIME, DESTINATION, LATE_MINUTES, ORIGIN
+from gatewatch.schemas import ACTUAL_TIME, DESTINATION, FLIGHT_KEY, LATE_MINUTES, ORIGIN
 
 # Country codes of domestic stations, in any case.
 DOMESTIC_COUNTRIES = ("US", "USA")
@@ -50,6 +50,11 @@ def prepare_flights(flights: Source, keep: Sequence[str] = ()) -> DataFrame:
     )
 
 
+def flight_keys(prepared: DataFrame) -> DataFrame:
+    """The flight key of each prepared flight, named as in the side tables."""
+    return prepared.select("company_id", "flight_number", "dep_date").toDF(*FLIGHT_KEY)
+
+
 def is_tight_turn() -> Column:
     """Whether the planned ground time is no more than the least possible one."""
     return F.col("turn_sched") <= F.col("turn_min")

@@ -127,12 +127,12 @@ def _calendar(time: Column) -> dict[str, Column]:
     }
 
 
-def delay_calendar(bundle: FeatureBundle, planned_minutes: str = "crs_dep_time_minutes") -> DataFrame:
+def delay_calendar(bundle: FeatureBundle, planned: str = "crs_dep_time_minutes") -> DataFrame:
     """The share of late departures by month, week, weekday, weekend and planned hour."""
     features = ["month", "weekofyear", "day_of_week", "is_weekend", "planned_hour"]
     # Counting the few combinations first spares the rows from being copied for each feature.
     return (
-        bundle.rows.withColumn("planned_hour", F.expr(f"`{planned_minutes}` DIV 60"))
+        bundle.rows.withColumn("planned_hour", F.expr(f"`{planned}` DIV 60"))
         .groupBy(*features)
         .agg(F.count("*").alias("flights"), F.sum("target").alias("late"))
         .unpivot(["flights", "late"], features, "feature", "feature_value")

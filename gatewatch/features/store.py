@@ -6,19 +6,18 @@ whose key it touched, from what the ledger holds for those keys. So side rows ma
 after their flight, however late, and raw rows are never read a second time.
 """
 
-from collections.abc import Mapping, Sequence
-from functools import reduce
+from collections.abc import Mapping
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gatewatch.features import totals
 from gatewatch.features.fields import TableFields
 from gatewatch.features.flights import destination_flags, prepare_flights
 from gatewatch.features.table import join_features
-from gatewatch.operators.frames import named
+from gatewatch.operators.frames import named, stack, sums_of
 from gatewatch.operators.joins import broadcast_if_small, join_null_safe
-from gatewatch.schemas import COUNT_COLUMNS, FLIGHT_KEY
+from gatewatch.schemas import COUNT_COLUMNS, FEEDS, FLIGHT_KEY
 from gatewatch.sources.batch_table import BatchTable
 from gatewatch.sources.folders import Folder, child
 from gatewatch.sources.tables import empty_table
@@ -28,30 +27,30 @@ _AMOUNTS = {
     "pnr_remarks": totals.request_amounts,
     "bag_records": totals.bag_amounts,
 }
-FEEDS = ("flights", *_AMOUNTS)
 
 
-def arrivals(feeds: Mapping[str, DataFrame]) -> DataFrame:
-    """Bring the four feeds, tables or streams, into one layout.
+def arrivals(feeds: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
+    """The rows of the four feeds, tables or streams, in the terms of the ledger.
 
     Every row has its flight key and ``received_at``, and either a ``flight`` or some amounts.
     Undated rows are dropped, remarks too: a feed cannot know that no dated one will follow.
     """
     flights = prepare_flights(feeds["flights"], keep=["received_at"])
     flights = flights.withColumnRenamed("dep_date", "flight_day")
-    details = [name for name in flights.columns if name not in (*FLIGHT_KEY, "received_at")]
-    parts = [flights.select(*FLIGHT_KEY, "received_at", F.struct(*details).alias("flight"))]
+    details = F.struct(*flights.drop(*FLIGHT_KEY, "received_at").columns)
+    parts = {"flights": flights.select(*FLIGHT_KEY, "received_at", details.alias("flight"))}
     for name, amounts in _AMOUNTS.items():
         fields = TableFields(feeds[name], name)
-        parts.append(fields.rows.select(*fields.flight_key(), "received_at", *named(**amounts(fields))))
-    together = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), parts)
-    return together.where("flight_day IS NOT NULL")
+        rows = fields.rows.select(*fields.flight_key(), "received_at", *named(**amounts(fields)))
+        parts[name] = rows.where("flight_day IS NOT NULL")
+    return parts
 
 
-def ledger_entries(rows: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+def ledger_entries(rows: DataFrame) -> DataFrame:
     """Condense :func:`arrivals`: side rows are summed by key, and each flight stays by itself."""
-    latest = F.max("received_at").alias("received_at")
-    return rows.groupBy(*by, *FLIGHT_KEY, "flight").agg(latest, *_sums())
+    amounts = [name for name in rows.columns if name in COUNT_COLUMNS]
+    others = [name for name in rows.columns if name not in (*amounts, "received_at")]
+    return rows.groupBy(*others).agg(F.max("received_at").alias("received_at"), *sums_of(amounts))
 
 
 class FeatureStore:
@@ -71,7 +70,8 @@ class FeatureStore:
         """The feature table, with ``last_received_at``: when a flight's latest input landed."""
         if self.last_batch() is not None:
             return self._features.read()
-        nothing = ledger_entries(arrivals({name: empty_table(self._spark, name) for name in FEEDS}))
+        no_rows = {name: empty_table(self._spark, name) for name in FEEDS}
+        nothing = ledger_entries(stack(arrivals(no_rows).values()))
         return self._build(nothing, nothing)
 
     def merge(self, batch: int, entries: DataFrame) -> None:
@@ -91,7 +91,7 @@ class FeatureStore:
         touched = (
             join_null_safe(history, added.select(*FLIGHT_KEY).distinct(), FLIGHT_KEY, "left_semi")
             .groupBy(*FLIGHT_KEY)
-            .agg(F.lit(True).alias("touched"), side_received, *_sums())
+            .agg(F.lit(True).alias("touched"), side_received, *sums_of(COUNT_COLUMNS))
         )
         flights = history.where("flight IS NOT NULL").selectExpr(
             "company_id", "flight_number", "flight_day AS dep_date", "received_at", "flight.*"
@@ -103,7 +103,3 @@ class FeatureStore:
             .withColumn("last_received_at", F.greatest("received_at", "side_received_at"))
             .drop(*extras)
         )
-
-
-def _sums() -> list[Column]:
-    return [F.expr(f"sum({name}) AS {name}") for name in COUNT_COLUMNS]

@@ -77,12 +77,12 @@ def join_features(
     )
     # One traveller can make several requests, so that rate alone may exceed 1.
     derived = {
-        name: (ratio if name == "ssr_rate" else share)(F.col(part), F.col(whole))
+        name: (ratio if name == "ssr_rate" else share)(part, whole)
         for name, (part, whole) in RATIOS.items()
     }
     derived["is_international"] = F.coalesce("is_international", F.lit(False))
     return (
-        rows.withColumns({name: whole_count(F.col(name)) for name in COUNT_COLUMNS})
+        rows.withColumns({name: whole_count(name) for name in COUNT_COLUMNS})
         .withColumns(derived)
         .select(row_id, *scope, *FEATURE_COLUMNS, *keep)
     )

@@ -6,14 +6,13 @@ null company or flight number is a key value like any other.
 """
 
 from collections.abc import Iterable, Sequence
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gatewatch.aliases import TRANSFER_FLAG_NAMES
 from gatewatch.features.fields import Fields, Source, fields_of
-from gatewatch.operators.frames import named
+from gatewatch.operators.frames import named, stack, sums_of
 from gatewatch.operators.joins import join_null_safe
 from gatewatch.schemas import FLIGHT_KEY, PASSENGER_FLAGS
 
@@ -73,11 +72,9 @@ def backfill_request_days(remarks: Source, booked_keys: DataFrame) -> DataFrame:
 
 def merge_totals(parts: Iterable[DataFrame], scope: Sequence[str] = ()) -> DataFrame:
     """Put totals of different kinds side by side, so that flights need one join, not three."""
-    stacked = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), parts)
+    stacked = stack(parts)
     key = [*scope, *FLIGHT_KEY]
-    return stacked.groupBy(*key).agg(
-        *(F.expr(f"sum({name}) AS {name}") for name in stacked.columns if name not in key)
-    )
+    return stacked.groupBy(*key).agg(*sums_of(name for name in stacked.columns if name not in key))
 
 
 def _sum_by_key(fields: Fields, amounts: dict[str, Column]) -> DataFrame:
@@ -85,7 +82,7 @@ def _sum_by_key(fields: Fields, amounts: dict[str, Column]) -> DataFrame:
         fields.rows.select(*fields.flight_key(), *named(**amounts))
         .where("flight_day IS NOT NULL")
         .groupBy(*fields.scope, *FLIGHT_KEY)
-        .agg(*(F.expr(f"sum({name}) AS {name}") for name in amounts))
+        .agg(*sums_of(amounts))
     )
 
 

@@ -81,7 +81,10 @@ def build_warehouse_table(
     airports: DataFrame,
 ) -> DataFrame:
     """Build the warehouse form from five tables in the standard layout."""
-    flags = {n: F.count_if(F.coalesce(*pair).isin(*SET_SPELLINGS)) for n, pair in FLAG_PAIRS.items()}
+    flags = {
+        name: F.count_if(F.coalesce(*pair).isin(*SET_SPELLINGS))
+        for name, pair in FLAG_PAIRS.items()
+    }
     bags = {name: F.sum(F.coalesce(*pair, F.lit(0.0))) for name, pair in BAG_PAIRS.items()}
     totals = merge_totals(
         [

@@ -11,9 +11,14 @@ def finite(value: Column) -> Column:
     return F.when(F.abs(value) < math.inf, value)
 
 
-def ratio(numerator: Column, denominator: Column) -> Column:
+def ratio(numerator: Column | str, denominator: Column | str) -> Column:
     """Divide, giving 0 for a zero denominator or a missing operand."""
-    return F.coalesce(F.try_divide(numerator, denominator), F.lit(0.0))
+    return F.zeroifnull(F.try_divide(numerator, denominator))
+
+
+def share(part: Column | str, whole: Column | str) -> Column:
+    """A :func:`ratio` limited to ``[0, 1]``."""
+    return F.least(F.greatest(F.lit(0.0), F.try_divide(part, whole)), F.lit(1.0))
 
 
 def clip(value: Column, low: float, high: float) -> Column:
@@ -21,17 +26,12 @@ def clip(value: Column, low: float, high: float) -> Column:
     return F.when(value <= low, low).when(value >= high, high).otherwise(value)
 
 
-def share(part: Column, whole: Column) -> Column:
-    """A :func:`ratio` limited to ``[0, 1]``."""
-    return clip(ratio(part, whole), 0.0, 1.0)
-
-
-def whole_count(total: Column) -> Column:
+def whole_count(total: Column | str) -> Column:
     """Round half to even into a ``bigint``; null is 0.
 
     ``floor`` makes the conversion because it saturates on an absurd total, where a cast raises.
     """
-    return F.coalesce(F.floor(F.rint(total)), F.lit(0))
+    return F.zeroifnull(F.floor(F.rint(total)))
 
 
 def seconds_between(start: Column, end: Column) -> Column:

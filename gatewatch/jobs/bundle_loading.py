@@ -11,7 +11,7 @@ from gatewatch.functions import parsing
 from gatewatch.functions.csv_text import distinct_names, split_line, unquote
 from gatewatch.operators.frames import ensure_columns, literal_table, pages, run_together
 from gatewatch.operators.joins import broadcast_if_small
-from gatewatch.operators.scratch import checkpoint, stage
+from gatewatch.operators.scratch import checkpoint, staged
 from gatewatch.schemas import ACTUAL_TIME, FLIGHT_KEY_TYPES, SCHEDULED_TIME
 from gatewatch.sources.folders import Folder
 from gatewatch.sources.tables import table_path, write_table
@@ -37,12 +37,17 @@ def load_bundles(extracts: Extracts, out_dir: Folder) -> DataFrame:
     lines = split_lines(admitted.lines, layouts).selectExpr(
         *_FILE, "file_id", "line_id", "line_text", "if(accepted, layout, 'rejected') AS layout"
     )
-    lines = stage(lines, "layout")
-
-    rejected = lines.where("layout = 'rejected'").drop("layout")
-    rejected = write_table(rejected, out_dir, "rejected_lines")
-    write_table(files.select(*_FILE, "names", "kinds"), out_dir, "loaded_columns")
-    _write_typed_tables(lines, files, out_dir)
+    with staged(lines, "layout") as by_layout:
+        malformed = by_layout.where("layout = 'rejected'").drop("layout")
+        columns = files.select(*_FILE, "names", "kinds")
+        rejected, *_ = run_together(
+            files.sparkSession,
+            [
+                lambda: write_table(malformed, out_dir, "rejected_lines"),
+                lambda: write_table(columns, out_dir, "loaded_columns"),
+                lambda: _write_typed_tables(by_layout, files, out_dir),
+            ],
+        )
     return write_table(_report(extracts, files, rejected), out_dir, "load_report")
 
 

@@ -15,8 +15,8 @@ from gatewatch.features.table import join_features, side_totals
 from gatewatch.jobs.scoring import scored_for_export
 from gatewatch.model.risk_model import RiskModel
 from gatewatch.operators.frames import named
-from gatewatch.operators.scratch import stage
-from gatewatch.schemas import EXPORT_COLUMNS
+from gatewatch.operators.scratch import staged
+from gatewatch.schemas import EXPORT_COLUMNS, SIDE_TABLES
 from gatewatch.sources.exports import read_export
 from gatewatch.sources.folders import Folder, child, is_finished, mark_finished, partition_values
 from gatewatch.sources.inputs import load_inputs
@@ -43,10 +43,10 @@ def publish_days(
     model = RiskModel.load(spark, model_dir)
     features = _features_without(load_inputs(spark, data_dir), finished_days(spark, out_dir))
     scored = scored_for_export(features, model, "flight_row")
-    ranked = stage(rank_and_band(scored, rule, band_by=DAY).select(*EXPORT_COLUMNS))
-    days = sorted(row.dep_date.isoformat() for row in ranked.select(*DAY).distinct().collect())
-    for start in range(0, len(days), days_per_commit):
-        _write_days(ranked, days[start : start + days_per_commit], out_dir)
+    with staged(rank_and_band(scored, rule, band_by=DAY).select(*EXPORT_COLUMNS)) as ranked:
+        days = sorted(row.dep_date.isoformat() for row in ranked.select(*DAY).distinct().collect())
+        for start in range(0, len(days), days_per_commit):
+            _write_days(ranked, days[start : start + days_per_commit], out_dir)
     return days
 
 
@@ -80,7 +80,7 @@ def summarise_days(exported: DataFrame) -> DataFrame:
 
 def _features_without(inputs: dict[str, DataFrame], skipped: Sequence[str]) -> DataFrame:
     """The features of all other days. The filters reach the scans of the side tables too."""
-    totals = side_totals(*map(inputs.get, ("pnr_flight", "pnr_remarks", "bag_records")))
+    totals = side_totals(*map(inputs.get, SIDE_TABLES))
     days = [F.lit(day).cast("date") for day in skipped]
     return join_features(
         prepare_flights(inputs["flights"]).where(~F.col("dep_date").isin(days)),

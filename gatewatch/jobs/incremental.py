@@ -5,8 +5,10 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gatewatch.features.store import FEEDS, FeatureStore, arrivals, ledger_entries
-from gatewatch.operators.scratch import stage
+from gatewatch.features.store import FeatureStore, arrivals, ledger_entries
+from gatewatch.operators.frames import stack
+from gatewatch.operators.scratch import staged
+from gatewatch.schemas import FEEDS
 from gatewatch.sources.folders import Folder
 from gatewatch.sources.inputs import read_input, read_inputs
 
@@ -20,17 +22,19 @@ def upsert_weekly_batches(
     still open and is left for later. Returns the stored table.
     """
     store = FeatureStore(spark, store_dir, read_input(spark, data_dir, "airports"))
-    rows = arrivals(read_inputs(spark, data_dir, FEEDS))
     received = F.col("received_at")
     # A batch is numbered by its Monday, in days since 1970.
+    week = F.unix_date(F.trunc(received.cast("date"), "week"))
+    is_pending = F.lit(True)
     if (last_week := store.last_batch()) is not None:
-        rows = rows.where(received >= F.date_from_unix_date(F.lit(last_week + 7)))
+        is_pending &= received >= F.date_from_unix_date(F.lit(last_week + 7))
     if today is not None:
-        rows = rows.where(received < F.trunc(F.lit(today), "week"))
-    rows = rows.withColumn("week", F.unix_date(F.trunc(received.cast("date"), "week")))
+        is_pending &= received < F.trunc(F.lit(today), "week")
 
-    # One scan of the inputs serves all pending weeks.
-    pending = stage(ledger_entries(rows, by=["week"]), "week")
-    for (week,) in sorted(pending.select("week").distinct().collect()):
-        store.merge(week, pending.where(F.col("week") == week).drop("week"))
+    # One scan of the inputs serves all pending weeks. Each feed is condensed while it is narrow.
+    feeds = arrivals(read_inputs(spark, data_dir, FEEDS)).values()
+    parts = (ledger_entries(rows.where(is_pending).withColumn("week", week)) for rows in feeds)
+    with staged(ledger_entries(stack(parts)), "week") as pending:
+        for (number,) in sorted(pending.select("week").distinct().collect()):
+            store.merge(number, pending.where(F.col("week") == number).drop("week"))
     return store.read()

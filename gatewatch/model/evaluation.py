@@ -37,7 +37,7 @@ def cross_validated_quality(features: DataFrame, seed: int = DEFAULT_SEED) -> Da
     """Train a model, and rate each fold on the flights that its weights were not fitted on."""
     inputs = folded_inputs(features, seed)
     own_fold = train_on_folds(inputs).fold_probabilities()[F.col("fold_id")]
-    scored = inputs.select("fold_id", *named(risk_score=own_fold, is_high_delay=F.col("target") == 1))
+    scored = inputs.withColumns({"risk_score": own_fold, "is_high_delay": F.col("target") == 1})
     return model_quality(scored, by=["fold_id"])
 
 

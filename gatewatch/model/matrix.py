@@ -86,12 +86,12 @@ class Scaling:
 
     def apply(self, inputs: DataFrame) -> DataFrame:
         """Centre and scale each row's continuous inputs by its group's values."""
-        both = {"_centers": pick(self.centers, self.group), "_scales": pick(self.scales, self.group)}
+        own = {"_centers": pick(self.centers, self.group), "_scales": pick(self.scales, self.group)}
         scaled = {
             name: F.expr(f"({name} - _centers[{i}]) / _scales[{i}]")
             for i, name in enumerate(CONTINUOUS_INPUTS)
         }
-        return inputs.withColumns(both).withColumns(scaled).drop(*both)
+        return inputs.withColumns(own).withColumns(scaled).drop(*own)
 
 
 def standardize_features(features: DataFrame, keep: Sequence[str] = ("flight_row",)) -> DataFrame:

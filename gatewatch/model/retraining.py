@@ -1,7 +1,6 @@
 """Many models side by side: one per airport, or one per day from the weeks before it."""
 
 from collections.abc import Sequence
-from functools import reduce
 from itertools import groupby
 
 import numpy as np
@@ -10,7 +9,7 @@ from pyspark.sql import functions as F
 
 from gatewatch.model.matrix import DEFAULT_SEED, FOLDS, Scaling, model_inputs, shuffled
 from gatewatch.model.training import MIN_CLASS_SIZE, TERMS, train_group_models
-from gatewatch.operators.frames import literal_table, pages, pick
+from gatewatch.operators.frames import literal_table, pages, pick, stack
 from gatewatch.operators.logistic import MAX_MODELS, fit_logistic_models, margin
 from gatewatch.operators.ordering import with_row_number
 from gatewatch.operators.scratch import checkpoint
@@ -38,7 +37,7 @@ def station_models(features: DataFrame, stations_per_turn: int = MAX_MODELS) ->
         checkpoint(_fit_stations(inputs, [row[ORIGIN] for row in page]))
         for page in pages(eligible, ORIGIN, stations_per_turn)
     ]
-    return reduce(DataFrame.union, turns, literal_table(spark, [], _STATION_SCHEMA))
+    return stack([literal_table(spark, [], _STATION_SCHEMA), *turns])
 
 
 def _fit_stations(inputs: DataFrame, stations: Sequence[str]) -> DataFrame:
@@ -93,7 +92,7 @@ def rolling_scores(
     )
     turns = (list(turn) for _, turn in groupby(days, lambda day: (day - days[0]) // days_per_turn))
     scored = (_score_days(inputs, calendar, turn[0], turn[-1], window_days) for turn in turns)
-    return reduce(DataFrame.unionByName, scored, nothing).selectExpr(
+    return stack([nothing, *scored]).selectExpr(
         "flight_row", "dep_date", "target = 1 AS is_high_delay", "training_flights", "risk_score"
     )
 
@@ -126,4 +125,5 @@ def _score_days(
     lines = np.array([model.log_odds_coefficients() if model else untrained for model in models])
     folds = {f"_fold_{i}": pick(lines[:, i], window) for i in range(FOLDS)}
     score = sum(1 / (1 + F.exp(-margin(fold, MODEL_INPUTS))) for fold in folds) / FOLDS
-    return rows.withColumns(folds).withColumn("risk_score", F.nanvl(score, F.lit(None))).drop(*folds)
+    scored = rows.withColumns(folds).withColumn("risk_score", F.nanvl(score, F.lit(None)))
+    return scored.drop(*folds)

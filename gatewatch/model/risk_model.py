@@ -62,12 +62,10 @@ class RiskModel:
 
     def importance(self, spark: SparkSession) -> DataFrame:
         """The inputs ranked by the size of their mean weight, so that unsteady signs cancel."""
-        sizes = {
-            ("num__" if name in CONTINUOUS_INPUTS else "bin__") + name: abs(
-                math.fsum(fold[f"weight_{name}"] for fold in self.folds.values()) / len(self.folds)
-            )
-            for name in MODEL_INPUTS
-        }
+        sizes = {}
+        for name in MODEL_INPUTS:
+            kind = "num" if name in CONTINUOUS_INPUTS else "bin"
+            sizes[f"{kind}__{name}"] = abs(self.by_fold(f"weight_{name}").mean())
         ranked = sorted(sizes, key=lambda feature: (-sizes[feature], feature))
         return literal_table(
             spark,
@@ -96,16 +94,20 @@ class RiskModel:
             {name: value for name, value in fillers.items() if value is not None},
         )
 
+    def by_fold(self, parameter: str, default: float | None = None) -> np.ndarray:
+        """A parameter's values by ascending fold id; ``default`` if the model has no such one."""
+        return np.array([fold.get(parameter, default) for _, fold in sorted(self.folds.items())])
+
     def log_odds_coefficients(self) -> np.ndarray:
         """Per fold, its calibrated log-odds as an intercept and slopes on the unscaled inputs."""
-        table = []
-        for _, fold in sorted(self.folds.items()):
-            slopes = [fold[f"weight_{x}"] / (fold.get(f"scale_{x}") or 1) for x in MODEL_INPUTS]
-            centers = [fold.get(f"center_{x}", 0) for x in MODEL_INPUTS]
-            line = fold["calib_slope"] * np.array([fold["intercept"] - np.dot(slopes, centers), *slopes])
-            line[0] += fold["calib_offset"]
-            table.append(line)
-        return np.array(table)
+        intercept, slopes = self.by_fold("intercept"), []
+        for name in MODEL_INPUTS:
+            scale = self.by_fold(f"scale_{name}", 1.0)
+            slopes.append(self.by_fold(f"weight_{name}") / np.where(scale == 0, 1.0, scale))
+            intercept = intercept - slopes[-1] * self.by_fold(f"center_{name}", 0.0)
+        table = np.column_stack([intercept, *slopes]) * self.by_fold("calib_slope")[:, None]
+        table[:, 0] += self.by_fold("calib_offset")
+        return table
 
     # The formulas are SQL text because a model has some 250 operations, and the Column API would
     # make a call into the JVM for each of them.
@@ -123,9 +125,10 @@ class RiskModel:
         ]
 
     def _probabilities_sql(self) -> list[str]:
+        folds = zip(self.by_fold("calib_slope"), self._margins_sql(), self.by_fold("calib_offset"))
         return [
-            f"1 / (1 + exp(-({_sql(fold['calib_slope'])} * ({margin}) + {_sql(fold['calib_offset'])})))"
-            for (_, fold), margin in zip(sorted(self.folds.items()), self._margins_sql())
+            f"1 / (1 + exp(-({_sql(slope)} * ({margin}) + {_sql(offset)})))"
+            for slope, margin, offset in folds
         ]
 
 

@@ -1,7 +1,7 @@
 """Fit the delay model: plain, cross-validated and calibrated, or recalibrated."""
 
 import numpy as np
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gatewatch.model.matrix import (
@@ -33,7 +33,9 @@ def fit_logistic(features: DataFrame) -> DataFrame:
     )
 
 
-def train_model(features: DataFrame, seed: int = DEFAULT_SEED, row_id: str = "flight_row") -> RiskModel:
+def train_model(
+    features: DataFrame, seed: int = DEFAULT_SEED, row_id: str = "flight_row"
+) -> RiskModel:
     """Train the five-fold calibrated model.
 
     Raises ``ValueError`` if a model input or the target is absent, or if either class has fewer
@@ -98,7 +100,8 @@ def train_group_models(inputs: DataFrame, scaling: Scaling) -> list[RiskModel |
     def fold(group: int, fold_id: int) -> dict[str, float]:
         intercept, *slopes = weights[group * FOLDS + fold_id]
         offset, slope = sigmoids[group * FOLDS + fold_id]
-        values = [intercept, slope, offset, *slopes, *scaling.centers[group], *scaling.scales[group]]
+        centers, scales = scaling.centers[group], scaling.scales[group]
+        values = [intercept, slope, offset, *slopes, *centers, *scales]
         return dict(zip(MODEL_PARAMETERS, map(float, values), strict=True))
 
     return [

@@ -3,6 +3,7 @@
 import json
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
+from functools import partial, reduce
 from typing import TypeVar
 
 import numpy as np
@@ -19,12 +20,14 @@ Result = TypeVar("Result")
 MAX_CONCURRENT_ACTIONS = 8
 
 
-def literal_table(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:
+def literal_table(
+    spark: SparkSession, rows: Iterable[Sequence], schema: str | StructType
+) -> DataFrame:
     """Build a table of settings or parameters that the planner knows to be small; NaN is null.
 
     Going through Arrow makes it a local relation; a Python list would need Python workers.
     """
-    struct = StructType.fromDDL(schema)
+    struct = StructType.fromDDL(schema) if isinstance(schema, str) else schema
     layout = to_arrow_schema(struct)
     columns = list(zip(*rows, strict=True)) or [()] * len(layout)
     arrays = [
@@ -48,11 +51,21 @@ def ensure_columns(rows: DataFrame, types: Mapping[str, str]) -> DataFrame:
     return rows.withColumns(absent) if absent else rows
 
 
+def stack(parts: Iterable[DataFrame]) -> DataFrame:
+    """All rows of all parts, by column name; a column that a part lacks is null there."""
+    return reduce(partial(DataFrame.unionByName, allowMissingColumns=True), parts)
+
+
 def named(**columns: Column) -> list[Column]:
     """Alias each column with its keyword."""
     return [column.alias(name) for name, column in columns.items()]
 
 
+def sums_of(names: Iterable[str]) -> list[Column]:
+    """Aggregates that sum each column under its own name."""
+    return [F.expr(f"sum(`{name}`) AS `{name}`") for name in names]
+
+
 def one_row_each(records: Iterable[Column]) -> Column:
     """Turn a list of structs of one layout into as many rows."""
     return F.inline(F.array(*records))

@@ -45,7 +45,7 @@ def join_salted(
     if not hot_keys:
         return join_null_safe(left, right, keys, "left")
 
-    sizes = F.broadcast(literal_table(left.sparkSession, hot_keys, hottest.schema.toDDL()))
+    sizes = F.broadcast(literal_table(left.sparkSession, hot_keys, hottest.schema))
     salts = F.expr(f"least(nvl(ceil(_rows / {ROWS_PER_SALT}), 1), {MAX_SALTS})")
     one_salt = F.pmod(F.xxhash64(*spread_by), salts)
     every_salt = F.explode(F.sequence(F.lit(0), salts - 1))

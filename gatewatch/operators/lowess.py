@@ -12,7 +12,7 @@ from fractions import Fraction
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from gatewatch.operators.joins import broadcast_if_small
+from gatewatch.operators.joins import attach
 from gatewatch.operators.ordering import with_running_maxima, with_running_sums
 from gatewatch.operators.quantiles import exact_quantiles
 from gatewatch.operators.scratch import checkpoint
@@ -26,6 +26,7 @@ NEGLIGIBLE_RESIDUAL = 1e-9
 
 # The tricube has degree 9, and a line needs the weighted sums of x up to its square.
 _MOMENTS = 12
+_CELL = ("level", "cell")
 
 
 def robust_weight(residual: Column, median_residual: float) -> Column:
@@ -56,30 +57,26 @@ def lowess(
     members, cells = _cells(knots, levels)
     cover = checkpoint(_cover(_neighbourhoods(knots, size.end_total, neighbours), cells, levels))
 
-    fits = _fit(points.withColumn("weight", F.lit(1.0)), members, cover)
+    fitted = attach(points, _fit(points.withColumn("weight", F.lit(1.0)), members, cover), ["x"])
+    residual = F.abs(F.col("y") - F.col("fit"))
     for _ in range(refits):
-        fitted = points.join(fits.select("x", "fit"), "x")
-        residual = F.abs(F.col("y") - F.col("fit"))
         median = exact_quantiles(fitted, residual, {"m": 0.5}, weight=F.col("count")).first().m
         if median <= NEGLIGIBLE_RESIDUAL:
             break
-        fits = _fit(fitted.withColumn("weight", robust_weight(residual, median)), members, cover)
-    return knots.join(fits, "x").select("x", "count", "fit")
+        weighted = fitted.withColumn("weight", robust_weight(residual, median))
+        fitted = attach(points, _fit(weighted, members, cover), ["x"])
+    return fitted.groupBy("x").agg(F.sum("count").alias("count"), F.max("fit").alias("fit"))
 
 
 def _cells(knots: DataFrame, levels: int) -> tuple[DataFrame, DataFrame]:
     """Each knot's place ``t`` within its cell of every level, from -1 to 1, and the cells."""
     members = knots.selectExpr("x", "knot", f"explode(sequence(0, {levels - 1})) AS level")
     members = members.selectExpr("x", "level", "shiftright(knot, level) AS cell")
-    cells = broadcast_if_small(
-        members.groupBy("level", "cell").agg(
-            F.expr("(max(x) + min(x)) / 2 AS middle"), F.expr("(max(x) - min(x)) / 2 AS reach")
-        )
-    )
-    placed = members.join(cells, ["level", "cell"]).selectExpr(
-        "x", "level", "cell", "nvl(try_divide(x - middle, reach), 0) AS t"
+    cells = members.groupBy(*_CELL).agg(
+        F.expr("(max(x) + min(x)) / 2 AS middle"), F.expr("(max(x) - min(x)) / 2 AS reach")
     )
-    return checkpoint(placed), cells
+    place = "nvl(try_divide(x - middle, reach), 0) AS t"
+    return checkpoint(attach(members, cells, _CELL).selectExpr("x", *_CELL, place)), cells
 
 
 def _neighbourhoods(knots: DataFrame, rows: int, neighbours: int) -> DataFrame:
@@ -137,68 +134,79 @@ def _cover(neighbourhoods: DataFrame, cells: DataFrame, levels: int) -> DataFram
         ))""",
     ).where("low < high")
     # At each level, a stretch uses those of its whole cells that have no partner to merge with.
+    unpaired = "array(if(begin % 2 = 1, begin, NULL), if(end % 2 = 1, end - 1, NULL))"
     tiles = (
         stretches.selectExpr("*", f"explode(sequence(0, {levels - 1})) AS level")
         .selectExpr("*", "-shiftright(-low, level) AS begin", "shiftright(high, level) AS end")
         .where("begin < end")
-        .selectExpr(
-            "*", "explode(array(if(begin % 2 = 1, begin, NULL), if(end % 2 = 1, end - 1, NULL))) cell"
-        )
+        .selectExpr("x", "radius", "level", f"explode({unpaired}) AS cell")
+        .where("cell IS NOT NULL")
     )
-    return tiles.join(cells, ["level", "cell"]).selectExpr(
+    return attach(tiles, cells, _CELL).selectExpr(
         "x",
-        "level",
-        "cell",
+        *_CELL,
         "nvl(try_divide(middle - x, radius), 0) AS a",
         "nvl(try_divide(reach, radius), 0) AS b",
     )
 
 
 def _fit(points: DataFrame, members: DataFrame, cover: DataFrame) -> DataFrame:
-    """The value at each knot of its local line, given each point's robustness ``weight``."""
+    """The value at each knot of its local line, given each point's robustness ``weight``.
+
+    Where only one knot has weight it is that knot's mean, and where none has, the plain mean.
+    """
+    normal_equations = (
+        "sum(weighted_knots) AS weighted_knots",
+        "max(plain_mean) FILTER (WHERE a = 0) AS plain_mean",
+        "sum(w0) AS s0",
+        "sum(a * w0 + b * w1) AS s1",
+        "sum(a * a * w0 + 2 * a * b * w1 + b * b * w2) AS s2",
+        "sum(wy0) AS t0",
+        "sum(a * wy0 + b * wy1) AS t1",
+    )
+    fit = """CASE
+        WHEN weighted_knots = 0 OR s0 <= 0 THEN plain_mean
+        WHEN weighted_knots = 1 OR s0 * s2 - s1 * s1 <= 1e-13 * abs(s0 * s2) THEN t0 / s0
+        ELSE (s2 * t0 - s1 * t1) / (s0 * s2 - s1 * s1)
+    END AS fit"""
+    tiles = _tricube_weighted(attach(cover, _cell_moments(points, members), _CELL))
+    return tiles.groupBy("x").agg(*map(F.expr, normal_equations)).selectExpr("x", fit)
+
+
+def _cell_moments(points: DataFrame, members: DataFrame) -> DataFrame:
+    """Per cell, the sums of weight times ``t ** j`` as ``w<j>``, and times y too as ``wy<j>``."""
     by_knot = points.groupBy("x").agg(
         F.expr("sum(count * weight) AS w"),
         F.expr("sum(count * weight * y) AS wy"),
         F.expr("sum(count * y) / sum(count) AS plain_mean"),
     )
-    moments = (
-        members.join(by_knot, "x")
-        .groupBy("level", "cell")
-        .agg(
-            F.expr("count_if(w > 0) AS weighted_knots"),
-            F.expr("max(plain_mean) AS plain_mean"),
-            *(F.expr(f"sum({m} * pow(t, {j})) AS {m}{j}") for m in ("w", "wy") for j in range(_MOMENTS)),
-        )
+    sums = (
+        "count_if(w > 0) AS weighted_knots",
+        "max(plain_mean) AS plain_mean",
+        *(f"sum({m} * pow(t, {j})) AS {m}{j}" for m in ("w", "wy") for j in range(_MOMENTS)),
+    )
+    return members.join(by_knot, "x").groupBy(*_CELL).agg(*map(F.expr, sums))
+
+
+def _tricube_weighted(tiles: DataFrame) -> DataFrame:
+    """Weigh each tile's moments by distance, which leaves those up to ``t ** 2``.
+
+    Weighing by a polynomial in t is a sliding dot product of its coefficients with the moments.
+    The cubic here is ``1 - |a + b t| ** 3``; applied three times, it is the tricube.
+    """
+    tiles = tiles.selectExpr(
+        "*",
+        "1 - abs(a) * a * a AS c0",
+        "-3 * abs(a) * a * b AS c1",
+        "-3 * abs(a) * b * b AS c2",
+        "-sign(a) * b * b * b AS c3",
     )
-    # Weighting by a polynomial in t is a sliding dot product of its coefficients with the
-    # moments. The cubic is 1 - |a + b t|^3; applied three times, it is the tricube.
-    cubic = ["1 - abs(a) * a * a", "-3 * abs(a) * a * b", "-3 * abs(a) * b * b", "-sign(a) * b * b * b"]
-    tiles = cover.join(moments, ["level", "cell"])
     for remaining in (9, 6, 3):
         tiles = tiles.withColumns(
             {
-                f"{m}{j}": F.expr(" + ".join(f"({c}) * {m}{j + i}" for i, c in enumerate(cubic)))
+                f"{m}{j}": F.expr(" + ".join(f"c{i} * {m}{j + i}" for i in range(4)))
                 for m in ("w", "wy")
                 for j in range(remaining)
             }
         )
-    sums = tiles.groupBy("x").agg(
-        *map(
-            F.expr,
-            (
-                "sum(weighted_knots) AS weighted_knots",
-                "max(plain_mean) FILTER (WHERE a = 0) AS plain_mean",
-                "sum(w0) AS s0",
-                "sum(a * w0 + b * w1) AS s1",
-                "sum(a * a * w0 + 2 * a * b * w1 + b * b * w2) AS s2",
-                "sum(wy0) AS t0",
-                "sum(a * wy0 + b * wy1) AS t1",
-            ),
-        )
-    )
-    fit = """CASE
-        WHEN weighted_knots = 0 OR s0 <= 0 THEN plain_mean
-        WHEN weighted_knots = 1 OR s0 * s2 - s1 * s1 <= 1e-13 * abs(s0 * s2) THEN t0 / s0
-        ELSE (s2 * t0 - s1 * t1) / (s0 * s2 - s1 * s1)
-    END AS fit"""
-    return broadcast_if_small(sums.selectExpr("x", fit))
+    return tiles

@@ -9,17 +9,33 @@ The slices are checkpointed because range bounds come from a sample: both the ta
 and the rows it is joined to must see the same cut.
 """
 
+import operator
 from collections.abc import Callable, Mapping, Sequence
+from itertools import accumulate
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from gatewatch.operators.frames import literal_table
 from gatewatch.operators.joins import attach
 from gatewatch.operators.scratch import checkpoint
 
 Order = Sequence[Column | str]
 
 
+class _Reduction(NamedTuple):
+    """One operation in three forms: over rows, over two columns and over two values."""
+
+    of_rows: Callable[[Column | str], Column]
+    of_columns: Callable[[Column, Column], Column]
+    of_values: Callable
+
+
+_SUM = _Reduction(F.sum, lambda earlier, own: F.zeroifnull(earlier) + own, operator.add)
+_MAXIMUM = _Reduction(F.max, F.greatest, max)
+
+
 def with_row_number(
     rows: DataFrame, name: str, order: Order, by: Sequence[str] = (), size: str | None = None
 ) -> DataFrame:
@@ -32,72 +48,89 @@ def with_row_number(
         .sortWithinPartitions(*by, *order)
         .withColumns({"_slice": F.spark_partition_id(), "_serial": F.monotonically_increasing_id()})
     )
-    rows_so_far = F.sum("_rows").over(_so_far(by, ["_slice"]))
-    all_rows = F.sum("_rows").over(_so_far(by, ["_slice"], last=Window.unboundedFollowing))
-    slices = (
-        sliced.groupBy(*by, "_slice")
-        .agg(F.count("*").alias("_rows"), F.max("_serial").alias("_last"))
-        .withColumns({"_shift": rows_so_far - F.col("_last"), **({size: all_rows} if size else {})})
-        .drop("_rows", "_last")
+    slices = sliced.groupBy(*by, "_slice").agg(
+        F.count("*").alias("_rows"), F.min("_serial").alias("_first")
     )
-    return (
-        attach(sliced, slices, [*by, "_slice"])
-        .withColumn(name, F.col("_serial") + F.col("_shift"))
-        .drop("_slice", "_serial", "_shift")
+    numbered = _with_offsets(sliced, slices, ["_rows"], by, _SUM).withColumn(
+        name, F.expr("nvl(_rows_earlier, 0) + _serial - _first + 1")
     )
+    if size is not None:
+        numbered = numbered.withColumnRenamed("_rows_total", size)
+    return numbered.drop("_slice", "_serial", "_first", "_rows", "_rows_earlier", "_rows_total")
 
 
 def with_running_sums(
     rows: DataFrame, measures: Mapping[str, Column], order: Order, by: Sequence[str] = ()
 ) -> DataFrame:
-    """Add each non-null measure's sum up to and including the row, and as ``<name>_total`` its
-    sum over the whole group."""
-    return _with_running(rows, measures, order, by, F.sum, lambda a, b: F.coalesce(a + b, b))
+    """Add each measure's sum up to and including the row. Measures must not be null.
+
+    The sum over the whole group comes along as ``<name>_total``.
+    """
+    return _with_running(rows, measures, order, by, _SUM)
 
 
 def with_running_maxima(
     rows: DataFrame, measures: Mapping[str, Column], order: Order, by: Sequence[str] = ()
 ) -> DataFrame:
     """Add each measure's greatest non-null value up to and including the row."""
-    running = _with_running(rows, measures, order, by, F.max, F.greatest)
+    running = _with_running(rows, measures, order, by, _MAXIMUM)
     return running.drop(*(f"{name}_total" for name in measures))
 
 
-def _so_far(by: Sequence[str], order: Order, last: int = Window.currentRow) -> WindowSpec:
-    return Window.partitionBy(*by).orderBy(*order).rowsBetween(Window.unboundedPreceding, last)
-
-
 def _with_running(
     rows: DataFrame,
     measures: Mapping[str, Column],
     order: Order,
     by: Sequence[str],
-    aggregate: Callable[[Column | str], Column],
-    combine: Callable[[Column, Column], Column],
+    reduction: _Reduction,
 ) -> DataFrame:
-    slice_key = [*by, "_slice"]
-    in_slice = _so_far(slice_key, order)
+    in_slice = _so_far([*by, "_slice"], order)
+    reduced = {name: reduction.of_rows(value) for name, value in measures.items()}
     sliced = checkpoint(
         rows.repartitionByRange(*by, *order)
         .withColumn("_slice", F.spark_partition_id())
-        .withColumns(
-            {f"_own_{name}": aggregate(value).over(in_slice) for name, value in measures.items()}
-        )
+        .withColumns({f"{name}_own": value.over(in_slice) for name, value in reduced.items()})
     )
-    earlier_slices = _so_far(by, ["_slice"], last=-1)
-    all_slices = _so_far(by, ["_slice"], last=Window.unboundedFollowing)
-    slices = (
-        sliced.groupBy(*slice_key)
-        .agg(*(aggregate(value).alias(name) for name, value in measures.items()))
-        .select(
-            *slice_key,
-            *(aggregate(name).over(earlier_slices).alias(f"_earlier_{name}") for name in measures),
-            *(aggregate(name).over(all_slices).alias(f"{name}_total") for name in measures),
-        )
-    )
-    parts = {name: (f"_earlier_{name}", f"_own_{name}") for name in measures}
+    slices = sliced.groupBy(*by, "_slice").agg(*(v.alias(name) for name, v in reduced.items()))
+    parts = {name: (f"{name}_earlier", f"{name}_own") for name in measures}
     return (
-        attach(sliced, slices, slice_key)
-        .withColumns({name: combine(*map(F.col, pair)) for name, pair in parts.items()})
+        _with_offsets(sliced.drop(*measures), slices, list(measures), by, reduction)
+        .withColumns({n: reduction.of_columns(*map(F.col, pair)) for n, pair in parts.items()})
         .drop("_slice", *(part for pair in parts.values() for part in pair))
     )
+
+
+def _with_offsets(
+    sliced: DataFrame,
+    slices: DataFrame,
+    names: Sequence[str],
+    by: Sequence[str],
+    reduction: _Reduction,
+) -> DataFrame:
+    """Join each row to its slice, with ``<name>_earlier`` and ``<name>_total`` over its group."""
+    frames = {
+        "earlier": _so_far(by, ["_slice"], last=-1),
+        "total": _so_far(by, ["_slice"], last=Window.unboundedFollowing),
+    }
+    offsets = slices.withColumns(
+        {f"{n}_{part}": reduction.of_rows(n).over(frames[part]) for n in names for part in frames}
+    )
+    if by:
+        return attach(sliced, offsets, [*by, "_slice"])
+
+    # A single group has one row per partition, which is quicker to total here than in more jobs.
+    def combine(a, b):
+        return b if a is None else a if b is None else reduction.of_values(a, b)
+
+    found = sorted(slices.collect(), key=operator.itemgetter("_slice"))
+    table = [list(row) for row in found]
+    for name in names:
+        so_far = [None, *accumulate((row[name] for row in found), combine)]
+        for row, earlier in zip(table, so_far):
+            row += [earlier, so_far[-1]]
+    offsets = literal_table(sliced.sparkSession, table, offsets.schema)
+    return sliced.join(F.broadcast(offsets), "_slice")
+
+
+def _so_far(by: Sequence[str], order: Order, last: int = Window.currentRow) -> WindowSpec:
+    return Window.partitionBy(*by).orderBy(*order).rowsBetween(Window.unboundedPreceding, last)

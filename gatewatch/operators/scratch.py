@@ -2,9 +2,13 @@
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
+from gatewatch.sources.folders import locate
+
 
 def shared_folder(spark: SparkSession) -> str:
     """Return the folder named by ``spark.checkpoint.dir``.
@@ -34,9 +38,17 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-def stage(rows: DataFrame, *partition_by: str) -> DataFrame:
-    """Like :func:`checkpoint`, but as Parquet, so that readers can skip partitions."""
+@contextmanager
+def staged(rows: DataFrame, *partition_by: str) -> Iterator[DataFrame]:
+    """Like :func:`checkpoint`, but as Parquet, so that readers can skip what they don't need.
+
+    The table lies in a new folder of its own, which is removed when the block ends.
+    """
     spark = rows.sparkSession
     folder = scratch_folder(spark, "stage")
-    rows.write.partitionBy(*partition_by).parquet(folder)
-    return spark.read.schema(rows.schema).parquet(folder)
+    file_system, location = locate(spark, folder)
+    try:
+        rows.write.partitionBy(*partition_by).parquet(folder)
+        yield spark.read.schema(rows.schema).parquet(folder)
+    finally:
+        file_system.delete(location, True)

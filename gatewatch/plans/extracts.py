@@ -37,7 +37,8 @@ def resolve_aliases(spark: SparkSession, data_dir: Folder) -> DataFrame:
 
 def input_notes(spark: SparkSession, data_dir: Folder, out_dir: Folder | None = None) -> DataFrame:
     """Write down each delivery's missing files and columns, with the rows affected."""
-    return deliveries.write_input_notes(Extracts.read(spark, data_dir), output_folder(spark, out_dir))
+    extracts = Extracts.read(spark, data_dir)
+    return deliveries.write_input_notes(extracts, output_folder(spark, out_dir))
 
 
 def load_extract_bundles(

@@ -7,6 +7,7 @@ from gatewatch.features.warehouse import build_warehouse_table
 from gatewatch.jobs.incremental import upsert_weekly_batches
 from gatewatch.jobs.reports import write_feature_table
 from gatewatch.plans.common import features, output_folder
+from gatewatch.schemas import FEEDS, SIDE_TABLES
 from gatewatch.sources.folders import Folder
 from gatewatch.sources.inputs import read_input, read_inputs
 
@@ -38,7 +39,9 @@ def bag_totals(spark: SparkSession, data_dir: Folder) -> DataFrame:
     return totals.bag_totals(read_input(spark, data_dir, "bag_records"))
 
 
-def feature_table(spark: SparkSession, data_dir: Folder, out_dir: Folder | None = None) -> DataFrame:
+def feature_table(
+    spark: SparkSession, data_dir: Folder, out_dir: Folder | None = None
+) -> DataFrame:
     """Build and write the feature table: one row per scheduled flight."""
     return write_feature_table(features(spark, data_dir), output_folder(spark, out_dir))
 
@@ -72,10 +75,15 @@ def international_flags(spark: SparkSession, data_dir: Folder) -> DataFrame:
 
 def join_coverage(spark: SparkSession, data_dir: Folder) -> DataFrame:
     """How many side rows never reach a flight, and how many flights get none."""
-    side_tables = read_inputs(spark, data_dir, ("pnr_flight", "pnr_remarks", "bag_records"))
+    side_tables = read_inputs(spark, data_dir, SIDE_TABLES)
     return audits.join_coverage(prepare_flights(spark, data_dir), side_tables)
 
 
+def feed_lateness(spark: SparkSession, data_dir: Folder) -> DataFrame:
+    """How many days late each feed's rows land, and so when a day's features are final."""
+    return audits.feed_lateness(read_inputs(spark, data_dir, FEEDS))
+
+
 def repeated_flight_keys(spark: SparkSession, data_dir: Folder) -> DataFrame:
     """Flights that share a key, and so each receive the same travellers."""
     return audits.repeated_flight_keys(

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from gatewatch.jobs.reports import write_importance
-from gatewatch.model import evaluation, matrix, retraining, training
+from gatewatch.model import evaluation, matrix, monitoring, retraining, training
 from gatewatch.model.risk_model import RiskModel
 from gatewatch.operators.scratch import checkpoint
 from gatewatch.plans.common import features, output_folder, scored
@@ -55,7 +55,8 @@ def model_roundtrip(
 ) -> DataFrame:
     """Train, save and reload a model, and score every flight with both copies."""
     folder = output_folder(spark, out_dir)
-    rows = checkpoint(features(spark, data_dir).select("flight_row", "is_high_delay", *MODEL_INPUTS))
+    columns = ("flight_row", "is_high_delay", *MODEL_INPUTS)
+    rows = checkpoint(features(spark, data_dir).select(*columns))
     model = training.train_model(rows)
     model.save(spark, folder)
     reloaded = RiskModel.load(spark, folder)
@@ -100,3 +101,13 @@ def approx_daily_model_quality(spark: SparkSession, data_dir: Folder) -> DataFra
 def calibration_table(spark: SparkSession, data_dir: Folder) -> DataFrame:
     """Whether the saved model's probabilities match how often flights really left late."""
     return evaluation.calibration_table(scored(spark, data_dir))
+
+
+def score_explanations(spark: SparkSession, data_dir: Folder) -> DataFrame:
+    """For every flight, the inputs that raise and lower its risk score most."""
+    return monitoring.explain_scores(RiskModel.load(spark, data_dir), features(spark, data_dir))
+
+
+def input_drift(spark: SparkSession, data_dir: Folder) -> DataFrame:
+    """How far each day's model inputs lie from those that the saved model was trained on."""
+    return monitoring.input_drift(RiskModel.load(spark, data_dir), features(spark, data_dir))

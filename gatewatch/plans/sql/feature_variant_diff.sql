@@ -11,7 +11,8 @@ warehouse_form AS (
     UNPIVOT (SELECT flight_row, COLUMNS(* EXCLUDE (
                         flight_row, company_id, scheduled_departure_station_code,
                         scheduled_arrival_station_code, flight_day,
-                        scheduled_departure_datetime_local, actual_departure_datetime_local))::DOUBLE
+                        scheduled_departure_datetime_local,
+                        actual_departure_datetime_local))::DOUBLE
              FROM feature_table_sql)
     ON COLUMNS(* EXCLUDE flight_row) INTO NAME column_name VALUE warehouse_value
 )

@@ -62,7 +62,8 @@ def station_daily_triage(spark: SparkSession, data_dir: Folder) -> DataFrame:
     """Every departure airport's own daily ranking, with its riskiest flights Difficult."""
     group = (ORIGIN, *DAY)
     rows = scored(spark, data_dir).select("flight_row", *group, "risk_score", *TIE_BREAKERS)
-    return ranking.rank_and_band(rows, TRIAGE_RULE, rank_by=group, band_by=group).drop(*TIE_BREAKERS)
+    ranked = ranking.rank_and_band(rows, TRIAGE_RULE, rank_by=group, band_by=group)
+    return ranked.drop(*TIE_BREAKERS)
 
 
 def flight_action_list(spark: SparkSession, data_dir: Folder) -> DataFrame:
@@ -85,6 +86,12 @@ def class_driver_profile(spark: SparkSession, data_dir: Folder) -> DataFrame:
     return playbook.class_profile(with_classes(rows, TRIAGE_RULE, DAY))
 
 
+def watch_list_capture(spark: SparkSession, data_dir: Folder) -> DataFrame:
+    """The share of late departures among the top tenth, fifth, ... of each day's ranking."""
+    rows = scored(spark, data_dir).select(*_SCORE, *TIE_BREAKERS, "is_high_delay")
+    return playbook.watch_list_capture(rows)
+
+
 def _scores(spark: SparkSession, data_dir: Folder, *columns: str) -> DataFrame:
     """Scores and the named features, computed once for the passes that follow."""
     return checkpoint(scored(spark, data_dir).select(*_SCORE, *columns))

@@ -105,7 +105,9 @@ FLIGHT_KEY_TYPES = {
     DESTINATION: "string",
 }
 
-INPUT_TABLES = ("flights", "pnr_flight", "pnr_remarks", "bag_records", "airports")
+SIDE_TABLES = ("pnr_flight", "pnr_remarks", "bag_records")
+FEEDS = ("flights", *SIDE_TABLES)
+INPUT_TABLES = (*FEEDS, "airports")
 
 TABLE_TYPES = {
     "flights": {

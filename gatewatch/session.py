@@ -12,6 +12,11 @@ SETTINGS = {
     # Checkpoints are compressed, and Spark drops them once no DataFrame uses them.
     "spark.checkpoint.compress": "true",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # Streams keep a row of state for every flight there has been, which is too much for the heap.
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     # The JVM interprets methods above this size, so Spark had better split them up.
     "spark.sql.codegen.hugeMethodLimit": "8000",
     # A full run compiles more stages than the default cache of 100 holds.

@@ -6,6 +6,7 @@ and counts once Spark has marked that folder finished. The folder is thus both t
 record that the batch was applied: after a stop, a batch is there in full or not at all.
 """
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -13,14 +14,15 @@ from pyspark.sql import functions as F
 
 from gatewatch.sources.folders import Folder, child, is_finished, partition_values
 
-BATCHES_PER_SNAPSHOT = 32
+FOLDERS_PER_MERGE = 16
 
 
 class BatchTable:
-    """Appends batches; with a ``key``, a batch's rows replace earlier rows of the same key.
+    """Appends batches in order; with a ``key``, their rows replace earlier rows of that key.
 
-    Every ``batches_per_snapshot`` batches the current rows are written out whole, which bounds
-    the number of folders that a reader must merge.
+    Batches land in ``level=0/batch=<n>``. Whenever a level has ``folders_per_merge`` folders, they
+    are merged into one of the next level, so readers open few folders and a row is rewritten only
+    a logarithmic number of times. Folders that were merged are never read again.
     """
 
     def __init__(
@@ -28,35 +30,35 @@ class BatchTable:
         spark: SparkSession,
         folder: Folder,
         key: Sequence[str] = (),
-        batches_per_snapshot: int = BATCHES_PER_SNAPSHOT,
+        folders_per_merge: int = FOLDERS_PER_MERGE,
     ):
         self._spark = spark
         self._folder = folder
         self._key = key
-        self._batches_per_snapshot = batches_per_snapshot
+        self._folders_per_merge = folders_per_merge
         self._reader = spark.read
 
     def last_batch(self) -> int | None:
         """The newest batch that has been applied, if any."""
-        return max(self._live_folders(), default=None)
+        return max((batch for _, batch in self._live_folders()), default=None)
 
     def has(self, batch: int) -> bool:
-        """Whether the batch has been applied."""
-        return is_finished(self._spark, self._path("batch", batch))
+        """Whether the table is up to date with this batch."""
+        last = self.last_batch()
+        return last is not None and batch <= last
 
     def apply(self, batch: int, rows: DataFrame, removed: Column | None = None) -> bool:
-        """Apply a batch unless it has been applied before, and say whether it was new.
+        """Apply a batch unless the table has it already, and say whether it was new.
 
         Rows for which ``removed`` holds take their key out of the table.
         """
         if self.has(batch):
             return False
-        live = self._live_folders()
-        if live and batch <= max(live):
-            raise ValueError(f"Batch {batch} arrives after batch {max(live)} in {self._folder}")
-        self._write(rows, "batch", batch, removed)
-        if len(live) + 1 >= self._batches_per_snapshot:
-            self._write(self.read(), "snapshot", batch)
+        removed = F.lit(False) if removed is None else removed
+        marked = rows.withColumns({"_batch": F.lit(batch).cast("bigint"), "_removed": removed})
+        marked.write.mode("overwrite").parquet(self._path(0, batch))
+        self._reader = self._spark.read.schema(marked.schema)
+        self._merge_if_full(0, batch)
         return True
 
     def read(self) -> DataFrame:
@@ -64,39 +66,37 @@ class BatchTable:
         live = self._live_folders()
         if not live:
             raise FileNotFoundError(f"No batch has been applied to {self._folder}")
-        rows = self._reader.parquet(*live.values())
-        if self._key and len(live) > 1:
-            newest_first = Window.partitionBy(*self._key).orderBy(F.desc("_batch"))
-            rows = rows.withColumn("_age", F.row_number().over(newest_first)).where("_age = 1")
-        return rows.where("NOT _removed").drop("_batch", "_removed", "_age")
+        return self._newest_rows(live).where("NOT _removed").drop("_batch", "_removed")
 
     def read_batch(self, batch: int) -> DataFrame:
         """The rows that one applied batch wrote."""
-        return self._reader.parquet(self._path("batch", batch)).drop("_batch", "_removed")
-
-    def _live_folders(self) -> dict[int, str]:
-        """The newest finished snapshot and the finished batches after it, by batch number."""
-        snapshots = reversed(self._numbers("snapshot"))
-        base = next(
-            (n for n in snapshots if is_finished(self._spark, self._path("snapshot", n))), None
-        )
-        live = {} if base is None else {base: self._path("snapshot", base)}
-        for number in self._numbers("batch"):
-            if (base is None or number > base) and self.has(number):
-                live[number] = self._path("batch", number)
+        return self._newest_rows([(0, batch)]).drop("_batch", "_removed")
+
+    def _merge_if_full(self, level: int, batch: int) -> None:
+        peers = [folder for folder in self._live_folders() if folder[0] == level]
+        if len(peers) >= self._folders_per_merge:
+            self._newest_rows(peers).write.mode("overwrite").parquet(self._path(level + 1, batch))
+            self._merge_if_full(level + 1, batch)
+
+    def _newest_rows(self, folders: Sequence[tuple[int, int]]) -> DataFrame:
+        rows = self._reader.parquet(*(self._path(*folder) for folder in folders))
+        if not self._key or len(folders) == 1:
+            return rows
+        age = F.row_number().over(Window.partitionBy(*self._key).orderBy(F.desc("_batch")))
+        return rows.withColumn("_age", age).where("_age = 1").drop("_age")
+
+    def _live_folders(self) -> list[tuple[int, int]]:
+        """Level and last batch of each finished folder that no higher level covers."""
+        live, covered = [], -math.inf
+        for level in reversed(self._numbers(self._folder, "level")):
+            for batch in self._numbers(child(self._folder, f"level={level}"), "batch"):
+                if batch > covered and is_finished(self._spark, self._path(level, batch)):
+                    live.append((level, batch))
+                    covered = batch
         return live
 
-    def _numbers(self, kind: str) -> list[int]:
-        return sorted(map(int, partition_values(self._spark, self._folder, kind)))
-
-    def _path(self, kind: str, number: int) -> str:
-        return child(self._folder, f"{kind}={number}")
+    def _numbers(self, folder: Folder, name: str) -> list[int]:
+        return sorted(map(int, partition_values(self._spark, folder, name)))
 
-    def _write(self, rows: DataFrame, kind: str, batch: int, removed: Column | None = None) -> None:
-        marks = {
-            "_batch": F.lit(batch).cast("long"),
-            "_removed": F.lit(False) if removed is None else removed,
-        }
-        stored = rows.withColumns(marks)
-        stored.write.mode("overwrite").parquet(self._path(kind, batch))
-        self._reader = self._spark.read.schema(stored.schema)
+    def _path(self, level: int, batch: int) -> str:
+        return child(self._folder, f"level={level}/batch={batch}")

@@ -4,6 +4,7 @@ from dataclasses import dataclass
 from datetime import UTC, datetime
 from os import PathLike
 
+from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
 Folder = str | PathLike
@@ -29,13 +30,13 @@ def child(folder: Folder, name: str) -> str:
 
 def exists(spark: SparkSession, path: Folder) -> bool:
     """Whether there is a file or folder at ``path``."""
-    file_system, location = _locate(spark, path)
+    file_system, location = locate(spark, path)
     return file_system.exists(location)
 
 
 def entries(spark: SparkSession, folder: Folder) -> list[Entry]:
     """What lies directly in ``folder``; nothing if it does not exist."""
-    file_system, location = _locate(spark, folder)
+    file_system, location = locate(spark, folder)
     if not file_system.exists(location):
         return []
     found = []
@@ -55,7 +56,7 @@ def is_finished(spark: SparkSession, folder: Folder) -> bool:
 
 def mark_finished(spark: SparkSession, folder: Folder) -> None:
     """Record that ``folder`` was written to the end."""
-    file_system, location = _locate(spark, child(folder, FINISHED_MARKER))
+    file_system, location = locate(spark, child(folder, FINISHED_MARKER))
     file_system.createNewFile(location)
 
 
@@ -66,6 +67,7 @@ def partition_values(spark: SparkSession, folder: Folder, column: str) -> list[s
     return sorted(name.removeprefix(prefix) for name in names if name.startswith(prefix))
 
 
-def _locate(spark: SparkSession, path: Folder):
+def locate(spark: SparkSession, path: Folder) -> tuple[JavaObject, JavaObject]:
+    """Hadoop's ``FileSystem`` and ``Path`` objects for a path."""
     location = spark._jvm.org.apache.hadoop.fs.Path(str(path))
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location

@@ -2,7 +2,9 @@
 
 from pyspark.sql import DataFrame
 
-from gatewatch.features.store import FEEDS, FeatureStore, arrivals, ledger_entries
+from gatewatch.features.store import FeatureStore, arrivals, ledger_entries
+from gatewatch.operators.frames import stack
+from gatewatch.schemas import FEEDS
 from gatewatch.sources.folders import Folder
 from gatewatch.sources.inputs import read_input
 from gatewatch.streaming.feeds import Feeds
@@ -15,7 +17,7 @@ def track_features(feeds: Feeds, out_dir: Folder) -> DataFrame:
     hold every booking in its state for ever.
     """
     store = FeatureStore(feeds.spark, out_dir, read_input(feeds.spark, feeds.data_dir, "airports"))
-    rows = arrivals({name: feeds.read(name) for name in FEEDS})
+    rows = stack(arrivals({name: feeds.read(name) for name in FEEDS}).values())
 
     def merge(arrived: DataFrame, batch: int) -> None:
         store.merge(batch, ledger_entries(arrived))

@@ -21,9 +21,11 @@ def ingest_lines(feeds: Feeds, out_dir: Folder) -> DataFrame:
     ``status=quarantined`` the text of the malformed ones. Of an empty line only its position is
     kept, under ``status=empty``. One sink commits all three together.
     """
-    files = with_header_names(read_table(feeds.spark, feeds.data_dir, "extract_files"), "header_line")
+    files = read_table(feeds.spark, feeds.data_dir, "extract_files")
     keys = distinct_names(F.col("column_names")).alias("keys")
-    headers = broadcast_if_small(files.select(*_FILE, "column_names", keys))
+    headers = broadcast_if_small(
+        with_header_names(files, "header_line").select(*_FILE, "column_names", keys)
+    )
     status = (
         F.when(F.col("line_text") == "", "empty")
         .when(F.col("accepted"), "accepted")
@@ -39,7 +41,8 @@ def ingest_lines(feeds: Feeds, out_dir: Folder) -> DataFrame:
         ),
     )
     path = child(out_dir, "lines")
-    feeds.run(lines.writeStream.format("parquet").partitionBy("status").option("path", path), out_dir)
+    sink = lines.writeStream.format("parquet").partitionBy("status").option("path", path)
+    feeds.run(sink, out_dir)
     return feeds.spark.read.schema(lines.schema).parquet(path)
 
 

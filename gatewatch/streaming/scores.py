@@ -1,14 +1,17 @@
 """Score flights as their rows arrive, against side tables that are already complete."""
 
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gatewatch.features.flights import destination_flags, prepare_flights
+from gatewatch.features.flights import destination_flags, flight_keys, prepare_flights
 from gatewatch.features.table import join_features, side_totals
 from gatewatch.model.risk_model import RiskModel
 from gatewatch.operators.joins import broadcast_if_small, join_null_safe
-from gatewatch.operators.scratch import stage
-from gatewatch.schemas import FLIGHT_KEY
+from gatewatch.operators.scratch import staged
+from gatewatch.schemas import FLIGHT_KEY, SIDE_TABLES
 from gatewatch.sources.batch_table import BatchTable
 from gatewatch.sources.folders import Folder, child
 from gatewatch.sources.inputs import read_input, read_inputs
@@ -31,16 +34,14 @@ SCORE_COLUMNS = (
 
 def track_scores(feeds: Feeds, model: RiskModel, out_dir: Folder) -> DataFrame:
     """Append every arriving flight, with its risk score, to a stored table."""
-    scorer = _Scorer(feeds, model)
     table = BatchTable(feeds.spark, child(out_dir, "table"))
+    with _scorer(feeds, model) as score:
 
-    def append(flights: DataFrame, batch: int) -> None:
-        table.apply(batch, scorer.score(flights))
+        def append(flights: DataFrame, batch: int) -> None:
+            table.apply(batch, score(flights))
 
-    feeds.run(feeds.read("flights").writeStream.foreachBatch(append), out_dir)
-    if table.last_batch() is None:
-        return scorer.score(empty_table(feeds.spark, "flights"))
-    return table.read()
+        feeds.run(feeds.read("flights").writeStream.foreachBatch(append), out_dir)
+    return _no_scores(feeds, model) if table.last_batch() is None else table.read()
 
 
 def track_top_risks(
@@ -51,42 +52,43 @@ def track_top_risks(
     Scores never change, so a flight that has dropped off a board cannot return. The stored board
     is therefore all the state there is: newcomers compete only with it.
     """
-    scorer = _Scorer(feeds, model)
     boards = BatchTable(feeds.spark, child(out_dir, "table"), ["dep_date", "daily_rank"])
 
     def leaders(scored: DataFrame) -> DataFrame:
         return first_of_day(scored, risk_order(), size, "daily_rank")
 
-    def update(flights: DataFrame, batch: int) -> None:
-        contenders = scorer.score(flights).withColumn("is_new", F.lit(True))
-        if boards.last_batch() is not None:
-            holders = boards.read().drop("daily_rank").withColumn("is_new", F.lit(False))
-            contenders = contenders.unionByName(holders)
-        changed = F.expr("bool_or(is_new) OVER (PARTITION BY dep_date)")
-        rows = leaders(contenders).withColumn("is_new", changed).where("is_new").drop("is_new")
-        boards.apply(batch, rows)
-
-    feeds.run(feeds.read("flights").writeStream.foreachBatch(update), out_dir)
-    if boards.last_batch() is None:
-        return leaders(scorer.score(empty_table(feeds.spark, "flights")))
-    return boards.read()
-
-
-class _Scorer:
-    """Sums the side tables once, so that a micro-batch only looks its keys up."""
-
-    def __init__(self, feeds: Feeds, model: RiskModel):
-        sides = read_inputs(feeds.spark, feeds.data_dir, ("pnr_flight", "pnr_remarks", "bag_records"))
-        airports = read_input(feeds.spark, feeds.data_dir, "airports")
-        self._totals = stage(side_totals(**sides))
-        self._destinations = broadcast_if_small(destination_flags(airports))
-        self._model = model
-
-    def score(self, arrived: DataFrame) -> DataFrame:
-        flights = prepare_flights(arrived)
-        # With the batch's keys broadcast, the totals are filtered where they lie, unshuffled.
-        keys = flights.select("company_id", "flight_number", "dep_date").toDF(*FLIGHT_KEY)
-        wanted = broadcast_if_small(keys.distinct())
-        totals = join_null_safe(self._totals, wanted, FLIGHT_KEY, "left_semi")
-        features = join_features(flights, totals, self._destinations)
-        return self._model.score(features).select(*SCORE_COLUMNS)
+    with _scorer(feeds, model) as score:
+
+        def replace_changed_boards(flights: DataFrame, batch: int) -> None:
+            contenders = score(flights).withColumn("is_new", F.lit(True))
+            if boards.last_batch() is not None:
+                holders = boards.read().drop("daily_rank").withColumn("is_new", F.lit(False))
+                contenders = contenders.unionByName(holders)
+            changed = F.expr("bool_or(is_new) OVER (PARTITION BY dep_date)")
+            rows = leaders(contenders).withColumn("changed", changed).where("changed")
+            boards.apply(batch, rows.drop("is_new", "changed"))
+
+        feeds.run(feeds.read("flights").writeStream.foreachBatch(replace_changed_boards), out_dir)
+    return leaders(_no_scores(feeds, model)) if boards.last_batch() is None else boards.read()
+
+
+@contextmanager
+def _scorer(feeds: Feeds, model: RiskModel) -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """Sum the side tables once, so that a micro-batch only has to look its keys up."""
+    airports = read_input(feeds.spark, feeds.data_dir, "airports")
+    destinations = broadcast_if_small(destination_flags(airports))
+    with staged(side_totals(**read_inputs(feeds.spark, feeds.data_dir, SIDE_TABLES))) as totals:
+
+        def score(arrived: DataFrame) -> DataFrame:
+            flights = prepare_flights(arrived)
+            # With a small batch's keys broadcast, the totals are filtered without a shuffle.
+            keys = broadcast_if_small(flight_keys(flights).distinct())
+            wanted = join_null_safe(totals, keys, FLIGHT_KEY, "left_semi")
+            return model.score(join_features(flights, wanted, destinations)).select(*SCORE_COLUMNS)
+
+        yield score
+
+
+def _no_scores(feeds: Feeds, model: RiskModel) -> DataFrame:
+    no_flights = prepare_flights(empty_table(feeds.spark, "flights"))
+    return model.score(join_features(no_flights, None, None)).select(*SCORE_COLUMNS)

@@ -45,8 +45,8 @@ def track_transfer_alerts(
     """Keep a list of the flights whose share of transfer bags is now above ``threshold``."""
     ratios = (
         bag_totals(feeds.read("bag_records"))
-        .withColumns({name: whole_count(F.col(name)) for name in ("bags_total", "bags_transfer")})
-        .withColumn("transfer_bag_ratio", share(F.col("bags_transfer"), F.col("bags_total")))
+        .withColumns({name: whole_count(name) for name in ("bags_total", "bags_transfer")})
+        .withColumn("transfer_bag_ratio", share("bags_transfer", "bags_total"))
     )
     return _upsert(feeds, ratios, FLIGHT_KEY, out_dir, F.col("transfer_bag_ratio") <= threshold)
 
@@ -67,5 +67,5 @@ def _upsert(
 
     feeds.run(totals.writeStream.outputMode("update").foreachBatch(store), out_dir)
     if table.last_batch() is None:
-        return literal_table(feeds.spark, [], totals.schema.toDDL())
+        return literal_table(feeds.spark, [], totals.schema)
     return table.read()

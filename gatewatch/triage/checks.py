@@ -121,12 +121,11 @@ def verdicts(
     )
     misfits = sum((~_share_fits(*pair, tolerance)).cast("bigint") for pair in rule.shares.items())
     failures = (f"WHEN {count} > 0 THEN '{check}'" for check, count in FAULT_COUNTS.items())
+    first_failure = F.expr(f"CASE WHEN row_count = 0 THEN 'empty' {' '.join(failures)} END")
     return (
         exports.withColumn("bad_class_shares", misfits)
         .select(*by, *greatest, "row_count", *FAULT_COUNTS.values())
-        .withColumn(
-            "first_failure", F.expr(f"CASE WHEN row_count = 0 THEN 'empty' {' '.join(failures)} END")
-        )
+        .withColumn("first_failure", first_failure)
         .withColumn("verdict", F.expr("if(first_failure IS NULL, 'PASS', 'FAIL')"))
     )
 

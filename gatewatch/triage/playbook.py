@@ -1,12 +1,16 @@
 """What ground staff should do about the classes: by flight, by route and by hour."""
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from gatewatch.operators.frames import named
+from gatewatch.operators.frames import named, one_row_each
 from gatewatch.schemas import DESTINATION, FLIGHT_IDENTITY, ORIGIN
+from gatewatch.triage.ranking import with_ranks
+
+WATCH_PERCENTS = range(10, 101, 10)
 
 
 @dataclass(frozen=True)
@@ -72,5 +76,27 @@ def class_profile(banded: DataFrame) -> DataFrame:
     )
 
 
+def watch_list_capture(scored: DataFrame, percents: Sequence[int] = WATCH_PERCENTS) -> DataFrame:
+    """How many late departures staff would meet by watching the top of each day's ranking.
+
+    For each percent of a day's flights, rounded down: the share of the watched flights that left
+    late, and the share of all late flights that were watched.
+    """
+
+    def record(percent: int) -> Column:
+        watched = F.expr(f"100 * daily_rank <= {percent} * day_size")
+        caught = F.count_if(watched & F.col("is_high_delay"))
+        counts = named(
+            top_percent=F.lit(percent),
+            watched_flights=F.count_if(watched),
+            late_flights=caught,
+            late_share=F.try_divide(caught, F.count_if(watched)),
+            captured_share=F.try_divide(caught, F.count_if("is_high_delay")),
+        )
+        return F.struct(*counts)
+
+    return with_ranks(scored, size="day_size").select(one_row_each(map(record, percents)))
+
+
 def _is_difficult() -> Column:
     return F.col("daily_class") == "Difficult"

@@ -87,8 +87,8 @@ def _flights(chance) -> list[dict]:
     plain = {**rows[1], "company_id": "AX", "flight_number": 9, ORIGIN: "AAA", DESTINATION: "BBB"}
     # One day has a single flight, and another only flights that are alike.
     rows.append({**plain, "flight_row": 1, SCHEDULED_TIME: datetime(2025, 3, 20, 8)})
-    rows += [{**plain, "flight_row": -n, SCHEDULED_TIME: datetime(2025, 3, 21, 9)} for n in range(7)]
-    return rows
+    alike = {**plain, SCHEDULED_TIME: datetime(2025, 3, 21, 9)}
+    return rows + [{**alike, "flight_row": -number} for number in range(7)]
 
 
 def _side_rows(chance, count: int, values: dict[str, list]) -> list[dict]:
@@ -209,7 +209,11 @@ def _extracts(chance) -> dict[str, list[dict]]:
         ("north/east 1", "pnr_remarks"): {**key, "dep_date": days},
         ("north/east 1", "bag_records"): {**key, "dep_date": days, "is_transfer": words},
         ("north/east 1", "airports"): {"iata": stations, "country": ["US", " usa ", "CA", ""]},
-        ("007", "flights"): {**key, "flight_date": days, "a b": words, "a+b": words, "a_b_0": words},
+        ("007", "flights"): {
+            **key,
+            "flight_date": days,
+            **dict.fromkeys(["a b", "a+b", "a_b_0"], words),
+        },
         ("007", "pnr_remarks"): {**key, "flight_day": days, "": words, "?": words},
         ("007", "bag_records"): {**key, "dep_date": days, "bags": digits, "is_transfer": words},
         ("007", "airports"): {"country": ["CA"]},

@@ -19,7 +19,9 @@ def extracts(spark, files: dict[tuple[str, str], list[str]]) -> Extracts:
     headers = [(n, *file, lines[0]) for n, (file, lines) in enumerate(files.items())]
     texts = [(n, text) for n, lines in enumerate(files.values()) for text in lines[1:]]
     return Extracts(
-        frame(spark, "file_id bigint, delivery string, dataset string, header_line string", headers),
+        frame(
+            spark, "file_id bigint, delivery string, dataset string, header_line string", headers
+        ),
         frame(
             spark,
             "line_id bigint, file_id bigint, line_text string",
@@ -84,7 +86,8 @@ def test_a_failing_delivery_stops_only_its_own_export(spark, tmp_path, many_task
 
     flights = score_deliveries(extracts(spark, files), model, tmp_path)
 
-    assert dict(flights.select("delivery", "exported").collect()) == {"varied": True, "alike": False}
+    exported = dict(flights.select("delivery", "exported").collect())
+    assert exported == {"varied": True, "alike": False}
     assert [path.name for path in (tmp_path / "exports").glob("delivery=*")] == ["delivery=varied"]
     written = read_csv_parts(tmp_path / "exports/delivery=varied")
     order = list(zip(written.dep_date, written.daily_rank.astype(int)))

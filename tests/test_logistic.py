@@ -21,7 +21,8 @@ def examples(size: int, seed: int) -> pd.DataFrame:
 def test_agrees_with_mllib(spark):
     rows = from_pandas(spark, examples(300, seed=1)).withColumn("y", F.col("y").cast("double"))
     estimator = LogisticRegression(labelCol="y", regParam=1 / 300, standardization=False, tol=1e-12)
-    model = estimator.fit(VectorAssembler(inputCols=["a", "b"], outputCol="features").transform(rows))
+    vectors = VectorAssembler(inputCols=["a", "b"], outputCol="features").transform(rows)
+    model = estimator.fit(vectors)
     (found,) = fit_logistic_models(rows, ["a", "b"], F.col("y")).coefficients
     assert found == pytest.approx([model.intercept, *model.coefficients], abs=1e-5)
 
@@ -46,7 +47,8 @@ def test_models_of_one_pass_do_not_affect_one_another(spark, many_tasks):
 def test_a_step_that_overshoots_is_taken_back(spark):
     # With a rare class, the curvature at the start is tiny and the first step far too long.
     x, y = [0.0] * 2000 + [1.0] * 10, [0.0] * 1999 + [1.0] * 6 + [0.0] * 5
-    fit = fit_logistic_models(frame(spark, "x double, y double", zip(x, y)), ["x"], F.col("y"), penalty=0)
+    rows = frame(spark, "x double, y double", zip(x, y))
+    fit = fit_logistic_models(rows, ["x"], F.col("y"), penalty=0)
     assert fit.coefficients[0] == pytest.approx([-np.log(1999), np.log(1999)])
 
 

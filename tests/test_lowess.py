@@ -49,8 +49,8 @@ def test_ten_flights_give_no_trend(spark, smoother, size):
 def test_both_trends_on_real_tables(spark, small_dir, many_tasks):
     flights = common.features(spark, small_dir).toPandas()
     expected = brute_force.lowess(flights.load_factor, flights.dep_delay_min)
-    exact = statistics.load_delay_lowess(spark, small_dir).collect()
-    assert {row.load_factor: row.smoothed_delay for row in exact} == pytest.approx(expected, abs=1e-9)
+    exact = statistics.load_delay_lowess(spark, small_dir).drop("flight_count")
+    assert dict(exact.collect()) == pytest.approx(expected, abs=1e-9)
 
     grid = dict(statistics.approx_load_delay_trend(spark, small_dir).collect())
     curve = np.interp(np.arange(101) / 100, list(expected), list(expected.values()))

@@ -11,7 +11,7 @@ from gatewatch import RiskModel, train_model
 from gatewatch.model import evaluation, retraining, training
 from gatewatch.model.matrix import assign_folds, impute_features
 from gatewatch.plans import common, modelling
-from gatewatch.schemas import CONTINUOUS_INPUTS, MODEL_INPUTS, ORIGIN
+from gatewatch.schemas import MODEL_INPUTS, ORIGIN
 from tests import brute_force
 from tests.tables import MONDAY, fold, from_pandas, land, random_features, read_csv_parts
 
@@ -95,7 +95,7 @@ def test_each_fold_is_fitted_on_the_others_and_calibrated_on_itself(model, fold_
 
 def test_the_score_is_the_mean_of_the_calibrated_folds(model, features):
     scores = model.score(features).orderBy("flight_row").toPandas().risk_score
-    expected = np.mean([probabilities_of(parameters) for parameters in model.folds.values()], axis=0)
+    expected = np.mean(list(map(probabilities_of, model.folds.values())), axis=0)
     assert scores.to_numpy() == pytest.approx(expected, rel=1e-12)
     assert scores[:100].nunique() == 1
 
@@ -169,11 +169,13 @@ def test_recalibration_ignores_the_stored_sigmoid(features):
 
 def test_binned_roc_area_only_blurs_near_ties(spark):
     scores = np.random.default_rng(2).random(500) / 5
-    rows = ROWS.assign(risk_score=scores, is_high_delay=ROWS.is_high_delay & (ROWS.dep_date > MONDAY))
+    rows = ROWS.assign(risk_score=scores)
+    rows.loc[rows.dep_date == MONDAY, "is_high_delay"] = False
     quality = evaluation.approximate_model_quality(from_pandas(spark, rows), ["dep_date"])
     for day, count, late_count, brier, area in quality.collect():
         own = rows[rows.dep_date == day]
-        late, other = (own.risk_score[own.is_high_delay == flag].to_numpy() for flag in (True, False))
+        late = own.risk_score[own.is_high_delay].to_numpy()
+        other = own.risk_score[~own.is_high_delay].to_numpy()
         assert (count, late_count) == (len(own), len(late))
         assert brier == pytest.approx(((own.risk_score - own.is_high_delay) ** 2).mean())
         lead = late[:, None] - other[None, :]

@@ -140,7 +140,8 @@ def test_run_names_cannot_leave_the_output_folder():
 
 def test_the_check_picks_the_newest_finished_export(spark, tmp_path, capsys):
     def first_failure():
-        return check_latest_in_folder(spark, tmp_path).select("export_name", "first_failure").first()
+        answer = check_latest_in_folder(spark, tmp_path).first()
+        return answer.export_name, answer.first_failure
 
     def add(name: str, text: str, modified: int) -> None:
         (tmp_path / name).write_text(text)

@@ -7,11 +7,10 @@ from pathlib import Path
 import pytest
 from pyspark.sql import functions as F
 
-from gatewatch.features.store import FEEDS
 from gatewatch.jobs.incremental import upsert_weekly_batches
 from gatewatch.plans import streams
 from gatewatch.plans.definitions import sql_definition
-from gatewatch.schemas import TABLE_TYPES
+from gatewatch.schemas import FEEDS, TABLE_TYPES
 from gatewatch.sources.batch_table import BatchTable
 from gatewatch.streaming.feeds import Feeds
 from gatewatch.streaming.totals import track_transfer_alerts
@@ -33,8 +32,8 @@ def pairs(spark, *rows):
     return frame(spark, "key string, value int", rows)
 
 
-def test_batches_replace_and_remove_by_key_across_snapshots(spark, tmp_path):
-    table = BatchTable(spark, tmp_path, ["key"], batches_per_snapshot=3)
+def test_batches_replace_and_remove_by_key_across_merges(spark, tmp_path):
+    table = BatchTable(spark, tmp_path, ["key"], folders_per_merge=2)
     batches = [{"a": 1, None: 1, "b": 1}, {None: 2}, {"a": 0}, {"b": 4}, {"a": 5}, {"b": 0}]
     expected = {}
     for number, changes in enumerate(batches):
@@ -42,8 +41,8 @@ def test_batches_replace_and_remove_by_key_across_snapshots(spark, tmp_path):
         expected = {key: value for key, value in (expected | changes).items() if value}
         stored = BatchTable(spark, tmp_path, ["key"]).read().collect()
         assert dict(stored) == expected and len(stored) == len(expected)
-    folders = {Path(file).parent.name for file in table.read().inputFiles()}
-    assert folders == {"snapshot=4", "batch=5"}
+    folders = {Path(file).parts[-3:-1] for file in table.read().inputFiles()}
+    assert folders == {("level=2", "batch=3"), ("level=1", "batch=5")}
 
 
 def test_a_batch_counts_once_and_only_when_finished(spark, tmp_path):
@@ -56,8 +55,7 @@ def test_a_batch_counts_once_and_only_when_finished(spark, tmp_path):
     assert not table.apply(1, pairs(spark, ("again", 1)))
     assert table.apply(2, pairs(spark, ("a", 2)))
     assert sorted(table.read().collect()) == [("a", 1), ("a", 2)]
-    with pytest.raises(ValueError, match="arrives after"):
-        table.apply(0, pairs(spark, ("late", 0)))
+    assert not table.apply(0, pairs(spark, ("older", 0)))
 
 
 def forget_last_commit(out_dir: Path) -> None:

@@ -104,7 +104,8 @@ def test_splitting_undoes_a_csv_writer(spark, records):
 @pytest.mark.parametrize(
     ("header", "keep_acronyms", "names"),
     [
-        ("Flight Number,depDate,PNR,Créé le", False, ["flight_number", "dep_date", "p_n_r", "cr_le"]),
+        ("Flight Number,depDate", False, ["flight_number", "dep_date"]),
+        ("PNR,Créé le", False, ["p_n_r", "cr_le"]),
         ('a b,x,a+b,"A, B"', False, ["a_b_0", "x", "a_b_1", "a_b_2"]),
         ("COMPANY_ID,PNRCount", True, ["company_id", "pnr_count"]),
         ('"unclosed,x', False, []),

@@ -1,6 +1,6 @@
 """Ranks, z-scores, classes and export checks on cases worked out by hand."""
 
-from datetime import date, datetime
+from datetime import date
 
 import pytest
 from pyspark.sql import functions as F
@@ -71,7 +71,7 @@ def test_sketched_cuts_are_close_and_decide_the_classes(spark, awkward_dir):
 
 
 def test_the_summary_shows_the_scheduled_minute_if_it_is_known(export):
-    timed = export.withColumn(SCHEDULED_TIME, F.expr(f"TIMESTAMP_NTZ '{datetime(2024, 1, 1, 8, 5)}'"))
+    timed = export.withColumn(SCHEDULED_TIME, F.expr("TIMESTAMP_NTZ '2024-01-01 08:05:00'"))
     rows = top_difficult_per_day(timed, size=1).select("dep_time", "dep_to_arr", "daily_rank")
     assert rows.collect() == [("2024-01-01 08:05", "X->X", 9)]
 
