@@ -12,7 +12,7 @@ from gatewatch.jobs.scoring import RunResult, score_with_saved_model, train_and_
 from gatewatch.model.matrix import DEFAULT_SEED
 from gatewatch.plans import named_queries
 from gatewatch.session import build_session
-from gatewatch.sources.tables import write_table
+from gatewatch.sources.tables import table_path, write_table
 from gatewatch.triage.bands import EXPORT_RULE, BandRule, class_shares
 from gatewatch.triage.ranking import top_difficult_per_day
 
@@ -49,6 +49,7 @@ def _run(spark: SparkSession, options: argparse.Namespace) -> int:
         rule=options.rule,
         daily_cuts=options.daily_cuts,
     )
+    spark.read.parquet(table_path(options.out_dir, "eda_summary")).show(vertical=True)
     return _summarise(result)
 
 

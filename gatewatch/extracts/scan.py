@@ -112,27 +112,47 @@ class Extracts:
         column = F.posexplode("column_names").alias("index", "column_name")
         wanted = F.lit(True) if names is None else F.col("column_name").isin(*names)
         columns = self.headers.select("file_id", "dataset", column).where(wanted)
-        value = F.col("value")
-        counts = (
+        cells = (
             self.split()
             .where("accepted")
             .select("file_id", "pieces", column)
             .where(wanted)
-            .withColumn("value", unquote(F.get("pieces", "index")))
-            .groupBy("file_id", "index")
-            .agg(
-                *named(
-                    row_count=F.count("*"),
-                    filled_rows=F.count(value),
-                    number_count=F.count(parsing.as_number(value)),
-                    time_count=F.count(parsing.as_wall_clock(value)),
-                )
-            )
+            .select("file_id", "index", unquote(F.get("pieces", "index")).alias("value"))
         )
         vote = parsing.voted_type(F.col("row_count"), F.col("number_count"), F.col("time_count"))
         return (
-            columns.join(counts, ["file_id", "index"], "left")
+            columns.join(_count_readings(cells), ["file_id", "index"], "left")
             .fillna(0)
             .withColumns({"column_position": F.col("index") + 1, "inferred_type": vote})
             .drop("index")
         )
+
+
+def _count_readings(cells: DataFrame) -> DataFrame:
+    """Per file and column, its cells: all, the filled ones, the numbers and the times.
+
+    Flags, counts and dates repeat endlessly, so they are counted first and read once. Other
+    values may all differ, so they are read first, which keeps them out of the shuffle.
+    """
+    value = F.col("value")
+    size = F.octet_length(value)
+    repeats = (size <= 5) | (size <= 10) & (value.contains("-") | value.contains("/"))
+    reading = (
+        F.when(parsing.as_number(value).isNotNull(), "number")
+        .when(parsing.as_wall_clock(value).isNotNull(), "time")
+        .when(value.isNotNull(), "text")
+    )
+    either = named(value=F.when(repeats, value), reading=F.when(~repeats, reading))
+    totals = (
+        "sum(count) AS row_count",
+        "sum(count) FILTER (WHERE reading IS NOT NULL) AS filled_rows",
+        "sum(count) FILTER (WHERE reading = 'number') AS number_count",
+        "sum(count) FILTER (WHERE reading = 'time') AS time_count",
+    )
+    return (
+        cells.groupBy("file_id", "index", *either)
+        .count()
+        .withColumn("reading", F.coalesce("reading", reading))
+        .groupBy("file_id", "index")
+        .agg(*map(F.expr, totals))
+    )

@@ -152,7 +152,7 @@ def repeated_flight_keys(flights: DataFrame, passengers: DataFrame) -> DataFrame
     return (
         join_null_safe(repeated, passengers.select(*FLIGHT_KEY, "total_pax"), FLIGHT_KEY, "left")
         .fillna({"total_pax": 0})
-        .withColumn("overcounted_pax", F.expr("total_pax * (flight_count - 1)"))
+        .withColumn("overcounted_pax", F.expr("try_multiply(total_pax, flight_count - 1)"))
     )
 
 

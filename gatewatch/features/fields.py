@@ -6,7 +6,7 @@ table, also in rows where that column is null and a later one is filled.
 """
 
 from abc import ABC, abstractmethod
-from collections.abc import Callable
+from collections.abc import Callable, Mapping, Sequence
 from functools import cached_property
 
 from pyspark.sql import Column, DataFrame
@@ -71,13 +71,18 @@ class Fields(ABC):
 
 
 class TableFields(Fields):
-    """The fields of an ordinary DataFrame, chosen from its schema while the plan is built."""
+    """The fields of an ordinary DataFrame, chosen from its schema while the plan is built.
+
+    ``aliases`` replaces the accepted names of some fields, for a sender with names of its own.
+    """
 
     _ROW_IDS = {"flights": "flight_row", "airports": "airport_row"}
 
-    def __init__(self, table: DataFrame, dataset: str):
+    def __init__(
+        self, table: DataFrame, dataset: str, aliases: Mapping[str, Sequence[str]] | None = None
+    ):
         self.rows = table
-        self._accepted = ACCEPTED_NAMES[dataset]
+        self._accepted = {**ACCEPTED_NAMES[dataset], **(aliases or {})}
         self._types = {field.name: field.dataType for field in table.schema}
         if dataset in self._ROW_IDS:
             self.row_id = self._ROW_IDS[dataset]

@@ -16,7 +16,7 @@ from gatewatch.features.fields import TableFields
 from gatewatch.features.flights import destination_flags, prepare_flights
 from gatewatch.features.table import join_features
 from gatewatch.operators.frames import named, stack, sums_of
-from gatewatch.operators.joins import broadcast_if_small, join_null_safe
+from gatewatch.operators.joins import broadcast_if_small
 from gatewatch.schemas import COUNT_COLUMNS, FEEDS, FLIGHT_KEY
 from gatewatch.sources.batch_table import BatchTable
 from gatewatch.sources.folders import Folder, child
@@ -72,33 +72,30 @@ class FeatureStore:
             return self._features.read()
         no_rows = {name: empty_table(self._spark, name) for name in FEEDS}
         nothing = ledger_entries(stack(arrivals(no_rows).values()))
-        return self._build(nothing, nothing)
+        return self._build(nothing.withColumn("arrived_in", F.lit(0)), 0)
 
     def merge(self, batch: int, entries: DataFrame) -> None:
         """Merge a batch of :func:`ledger_entries`. Merging it again changes nothing."""
         if self._features.has(batch):
             return
-        # In day order, so that Parquet's statistics let later batches skip untouched days.
+        entries = entries.withColumn("arrived_in", F.lit(batch).cast("bigint"))
         self._ledger.apply(batch, entries.sortWithinPartitions("flight_day"))
-        added = self._ledger.read_batch(batch)
-        first_day, last_day = added.agg(F.min("flight_day"), F.max("flight_day")).first()
-        history = self._ledger.read().where(F.col("flight_day").between(first_day, last_day))
-        self._features.apply(batch, self._build(history, added))
-
-    def _build(self, history: DataFrame, added: DataFrame) -> DataFrame:
-        """The features of those flights in ``history`` whose key occurs in ``added``."""
-        side_received = F.expr("max(received_at) FILTER (WHERE flight IS NULL) AS side_received_at")
-        touched = (
-            join_null_safe(history, added.select(*FLIGHT_KEY).distinct(), FLIGHT_KEY, "left_semi")
-            .groupBy(*FLIGHT_KEY)
-            .agg(F.lit(True).alias("touched"), side_received, *sums_of(COUNT_COLUMNS))
+        history = totals.on_days_of(self._ledger.read(), self._ledger.read_batch(batch))
+        self._features.apply(batch, self._build(history, batch))
+
+    def _build(self, history: DataFrame, batch: int) -> DataFrame:
+        """The features of those flights in ``history`` whose key the batch has touched."""
+        totals_by_key = history.groupBy(*FLIGHT_KEY).agg(
+            F.bool_or(F.col("arrived_in") == batch).alias("touched"),
+            F.expr("max(received_at) FILTER (WHERE flight IS NULL) AS side_received_at"),
+            *sums_of(COUNT_COLUMNS),
         )
         flights = history.where("flight IS NOT NULL").selectExpr(
             "company_id", "flight_number", "flight_day AS dep_date", "received_at", "flight.*"
         )
         extras = ("touched", "received_at", "side_received_at")
         return (
-            join_features(flights, touched, self._destinations, keep=extras)
+            join_features(flights, totals_by_key, self._destinations, keep=extras)
             .where("touched")
             .withColumn("last_received_at", F.greatest("received_at", "side_received_at"))
             .drop(*extras)

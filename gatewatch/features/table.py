@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from gatewatch.features.fields import Source
 from gatewatch.features.flights import destination_flags, prepare_flights
 from gatewatch.features.totals import bag_totals, merge_totals, passenger_mix, request_counts
 from gatewatch.functions.arithmetic import ratio, share, whole_count
@@ -24,15 +25,16 @@ RATIOS = {
 
 
 def build_feature_table(
-    flights: DataFrame,
-    pnr_flight: DataFrame | None = None,
-    pnr_remarks: DataFrame | None = None,
-    bag_records: DataFrame | None = None,
-    airports: DataFrame | None = None,
+    flights: Source,
+    pnr_flight: Source | None = None,
+    pnr_remarks: Source | None = None,
+    bag_records: Source | None = None,
+    airports: Source | None = None,
 ) -> DataFrame:
-    """Build the feature table. A side table that is not given counts as empty.
+    """Build the feature table from DataFrames, or from ``TableFields`` with aliases of their own.
 
-    Side tables never add or remove flights. Flights that share a key each get its full totals.
+    A side table that is not given counts as empty. Side tables never add or remove flights, and
+    flights that share a key each get its full totals.
     """
     return join_features(
         prepare_flights(flights),
@@ -42,7 +44,7 @@ def build_feature_table(
 
 
 def side_totals(
-    pnr_flight: DataFrame | None, pnr_remarks: DataFrame | None, bag_records: DataFrame | None
+    pnr_flight: Source | None, pnr_remarks: Source | None, bag_records: Source | None
 ) -> DataFrame | None:
     """One row per flight key with the totals of the given tables; ``None`` if none is given."""
     passengers = None if pnr_flight is None else passenger_mix(pnr_flight)

@@ -77,6 +77,16 @@ def merge_totals(parts: Iterable[DataFrame], scope: Sequence[str] = ()) -> DataF
     return stacked.groupBy(*key).agg(*sums_of(name for name in stacked.columns if name not in key))
 
 
+def on_days_of(table: DataFrame, batch: DataFrame) -> DataFrame:
+    """The rows of a stored table on the flight days that occur in a batch.
+
+    The days are named in a filter, so that Parquet's statistics skip the other days of a table
+    that is stored in day order.
+    """
+    days = [day for (day,) in batch.select("flight_day").distinct().collect()]
+    return table.where(F.col("flight_day").isin(days))
+
+
 def _sum_by_key(fields: Fields, amounts: dict[str, Column]) -> DataFrame:
     return (
         fields.rows.select(*fields.flight_key(), *named(**amounts))

@@ -37,6 +37,11 @@ _PLAIN_DATE = r"\A[12]\d{3}-\d\d-\d\d\z"
 VOTE_PERCENT = 80
 
 
+def _may_be_numeric(text: Column) -> Column:
+    """Rules out words without a pattern: spaces, signs and digits all sort before a colon."""
+    return text < ":"
+
+
 def strip(text: Column) -> Column:
     """Trim spaces, tabs and line breaks; Spark's plain ``trim`` removes spaces only."""
     return F.btrim(text, F.lit(WHITE_SPACE))
@@ -50,7 +55,7 @@ def is_word(text: Column, words: tuple[str, ...]) -> Column:
 def as_number(text: Column) -> Column:
     """Read a finite decimal number with an optional sign and exponent."""
     value = text.try_cast("double")
-    return F.when(text.rlike(_NUMBER) & (F.abs(value) < math.inf), value)
+    return F.when(_may_be_numeric(text) & text.rlike(_NUMBER) & (F.abs(value) < math.inf), value)
 
 
 def as_whole_number(text: Column) -> Column:
@@ -66,12 +71,13 @@ def as_amount(text: Column, words_count: Column | bool = True) -> Column:
 
     Where ``words_count`` is false the column is taken to be numeric, and words are 0 too.
     """
-    yes = F.when(is_word(text, YES_WORDS) & words_count, 1.0).otherwise(0.0)
-    # Nearly all flags are one of three spellings, which are settled without a pattern.
+    yes = F.lit(words_count).cast("double")
+    # Nearly all flags are one of a few spellings, which are settled without a pattern.
     return (
-        F.when(text.isin("0", "N"), 0.0)
+        F.when(text.isin("N", "0", "NO", "FALSE"), 0.0)
         .when(text == "1", 1.0)
-        .otherwise(F.coalesce(as_number(text), yes))
+        .when(text.isin("Y", "YES", "TRUE") | is_word(text, YES_WORDS), yes)
+        .otherwise(F.zeroifnull(as_number(text)))
     )
 
 
@@ -80,7 +86,8 @@ def as_wall_clock(text: Column, fractional_seconds: bool = False) -> Column:
     pattern = _TIME_WITH_FRACTION if fractional_seconds else _TIME
     iso = F.regexp_replace(text, pattern, _TIME_AS_ISO)
     checked = F.when(text.rlike(_PLAIN_DATE), text).when(text.rlike(pattern), iso)
-    return checked.try_cast("timestamp_ntz")
+    may_be_time = (F.octet_length(text) >= len("M/D/YYYY")) & _may_be_numeric(text)
+    return F.when(may_be_time, checked).try_cast("timestamp_ntz")
 
 
 def utc_offset_minutes(text: Column) -> Column:

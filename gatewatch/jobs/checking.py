@@ -5,15 +5,12 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gatewatch.operators.frames import literal_table
+from gatewatch.operators.frames import named
 from gatewatch.sources.exports import EXPORT_PREFIX, EXPORT_SUFFIX, find_latest_export, read_export
 from gatewatch.sources.folders import Folder
 from gatewatch.triage.bands import EXPORT_RULE, BandRule
 from gatewatch.triage.checks import FAULT_COUNTS, verdicts
 
-_COUNTS = ("row_count", *FAULT_COUNTS.values())
-_NO_EXPORT = (*(0 for _ in _COUNTS), "no_export", "FAIL")
-
 
 def check_latest_in_folder(
     spark: SparkSession, out_dir: Folder, rule: BandRule = EXPORT_RULE
@@ -21,9 +18,9 @@ def check_latest_in_folder(
     """One row with the verdict on the folder's newest export; having none is a failure."""
     latest = find_latest_export(spark, out_dir)
     if latest is None:
-        return _answer(spark, None, None, _NO_EXPORT)
-    verdict = verdicts(read_export(spark, latest.path), rule=rule).first()
-    return _answer(spark, latest.name, latest.modified_at, verdict)
+        return _no_export(spark)
+    rows = read_export(spark, latest.path)
+    return _headed(verdicts(rows, rule=rule), latest.name, latest.modified_at)
 
 
 def check_latest_in_archive(archive: DataFrame, rule: BandRule = EXPORT_RULE) -> DataFrame:
@@ -36,18 +33,17 @@ def check_latest_in_archive(archive: DataFrame, rule: BandRule = EXPORT_RULE) ->
         .first()
     )
     if latest is None:
-        return _answer(archive.sparkSession, None, None, _NO_EXPORT)
-    verdict = verdicts(archive.where(name == latest.export_name), rule=rule).first()
-    return _answer(archive.sparkSession, latest.export_name, latest.modified_at, verdict)
+        return _no_export(archive.sparkSession)
+    return _headed(verdicts(archive.where(name == latest.export_name), rule=rule), *latest)
 
 
-def _answer(
-    spark: SparkSession, name: str | None, modified_at: datetime | None, verdict: tuple
-) -> DataFrame:
-    counts = ", ".join(f"{count} bigint" for count in _COUNTS)
-    return literal_table(
-        spark,
-        [(name, modified_at, *verdict)],
-        f"export_name string, modified_at timestamp_ntz, {counts},"
-        " first_failure string, verdict string",
-    )
+def _no_export(spark: SparkSession) -> DataFrame:
+    counts = (f"0L AS {count}" for count in ("row_count", *FAULT_COUNTS.values()))
+    verdict = spark.range(1).selectExpr(*counts, "'no_export' first_failure", "'FAIL' verdict")
+    return _headed(verdict, None, None)
+
+
+def _headed(verdict: DataFrame, name: str | None, modified_at: datetime | None) -> DataFrame:
+    # As text, the time stays a wall clock; as a literal it would be read in the local zone.
+    time = F.lit(modified_at and modified_at.isoformat()).cast("timestamp_ntz")
+    return verdict.select(*named(export_name=F.lit(name).cast("string"), modified_at=time), "*")

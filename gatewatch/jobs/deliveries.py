@@ -48,9 +48,7 @@ def score_deliveries(
     features = checkpoint(DeliveryFeatures(extracts).feature_table())
     write_table(features.where(~is_identified()), out_dir, "set_aside")
     scored = scored_for_export(features, model, "line_id", *SCOPE)
-    ranked = checkpoint(
-        rank_and_band(scored, rule, rank_by=(*SCOPE, *DAY), band_by=SCOPE, row_id="line_id")
-    )
+    ranked = rank_and_band(scored, rule, rank_by=(*SCOPE, *DAY), band_by=SCOPE, row_id="line_id")
     validation = write_table(verdicts(ranked, SCOPE, rule), out_dir, "validation")
     flights = attach(ranked, validation.selectExpr(*SCOPE, "verdict = 'PASS' AS exported"), SCOPE)
     write_export(flights.where("exported"), out_dir, "exports", by=SCOPE)

@@ -100,9 +100,14 @@ def _export(
     rule: BandRule,
     daily_cuts: bool,
 ) -> RunResult:
-    write_table(features.where(~is_identified()), out_dir, "set_aside")
     scored = scored_for_export(features, model, "flight_row")
-    ranked = checkpoint(rank_and_band(scored, rule, band_by=DAY if daily_cuts else ()))
+    ranked, _ = run_together(
+        features.sparkSession,
+        [
+            lambda: rank_and_band(scored, rule, band_by=DAY if daily_cuts else ()),
+            lambda: write_table(features.where(~is_identified()), out_dir, "set_aside"),
+        ],
+    )
     validation = write_table(verdicts(ranked, rule=rule), out_dir, "validation").first()
     if validation.verdict != "PASS":
         log.error("Nothing exported, because a check failed: %s", validation.asDict())

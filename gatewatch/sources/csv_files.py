@@ -7,31 +7,43 @@ from pyspark.sql import functions as F
 
 from gatewatch.functions import parsing
 from gatewatch.functions.csv_text import distinct_names, with_header_names
+from gatewatch.operators.ordering import with_running_sums
 from gatewatch.schemas import ACTUAL_TIME, SCHEDULED_TIME, ddl, offset_column
 from gatewatch.sources.folders import Folder
 from gatewatch.sources.tables import CSV_OPTIONS
 
 VOTED_TYPES = {"number": "double", "timestamp": "timestamp_ntz", "text": "string"}
 
+# A quoted field that runs over more lines than this is taken for a quote that was never closed.
+MAX_RECORD_LINES = 100_000
+
+_ODD_QUOTES = """regexp_count(value, '"') % 2"""
+
 
 def read_csv_text(
-    spark: SparkSession, paths: Folder | list[Folder], keep_acronyms: bool = False
+    spark: SparkSession,
+    paths: Folder | list[Folder],
+    *,
+    multi_line: bool = False,
+    keep_acronyms: bool = False,
 ) -> DataFrame:
     """Read CSV files or folders that all have the same header, as text under standard names.
 
     Short rows are padded with nulls and long ones lose their extra fields. A file without a
-    header gives a table without columns.
+    header gives a table without columns. Only with ``multi_line`` may quoted fields hold line
+    breaks; otherwise a stray quote spoils no more than its own row.
     """
     paths = [str(path) for path in (paths if isinstance(paths, list) else [paths])]
     lines = spark.read.text(paths)
     first_line = with_header_names(lines.limit(1), "value", keep_acronyms)
-    header = first_line.select(distinct_names(F.col("column_names")).alias("names")).first()
+    header = first_line.withColumn("names", distinct_names(F.col("column_names"))).first()
     if header is None or not header.names:
         return spark.range(0).select()
-    # Spark cannot split a file whose fields may span lines, so allow that only if one does.
-    spans_lines = not lines.where("""regexp_count(value, '"') % 2 = 1""").isEmpty()
     schema = ddl(dict.fromkeys(header.names, "string"))
-    return spark.read.csv(paths, schema, multiLine=spans_lines, **CSV_OPTIONS)
+    if not multi_line or lines.where(f"{_ODD_QUOTES} = 1").isEmpty():
+        return spark.read.csv(paths, schema, **CSV_OPTIONS)
+    records = _records(lines).where(~F.col("value").isin("", header.value))
+    return records.select(F.from_csv("value", schema, CSV_OPTIONS).alias("row")).select("row.*")
 
 
 def read_csv_table(
@@ -40,6 +52,7 @@ def read_csv_table(
     types: Mapping[str, str] | None = None,
     *,
     vote_on: Collection[str] | None = None,
+    multi_line: bool = False,
     keep_acronyms: bool = False,
 ) -> DataFrame:
     """Read a CSV file into a typed table. A value that does not fit its type becomes null.
@@ -48,7 +61,7 @@ def read_csv_table(
     which takes one more pass; ``vote_on`` limits it to some names and leaves the rest as text.
     Departure times become wall clocks and keep their UTC offsets in columns of their own.
     """
-    text = read_csv_text(spark, path, keep_acronyms)
+    text = read_csv_text(spark, path, multi_line=multi_line, keep_acronyms=keep_acronyms)
     types = dict(types or {})
     undecided = [n for n in text.columns if n not in types and (vote_on is None or n in vote_on)]
     if undecided:
@@ -89,3 +102,27 @@ def parse_as(text: Column, kind: str) -> Column:
             return parsing.as_wall_clock(text, fractional_seconds=True).cast(kind)
         case _:
             return text.try_cast(kind)
+
+
+def _records(lines: DataFrame) -> DataFrame:
+    """Put the lines of each record together again, in no particular order.
+
+    Spark's own ``multiLine`` option reads a whole file in one task. But a record is open exactly
+    while an odd number of quotes has gone by, and that is a running sum.
+    """
+    place = ("block", "serial")
+    placed = lines.selectExpr(
+        "_metadata.file_path AS file",
+        "_metadata.file_block_start AS block",
+        "monotonically_increasing_id() AS serial",
+        f"{_ODD_QUOTES} AS odd",
+        "value",
+    )
+    counted = with_running_sums(placed, {"odd_lines": F.col("odd")}, place, by=["file"])
+    is_fragment = F.expr("odd = 1 OR odd_lines % 2 = 1")
+    fragments = counted.where(is_fragment).groupBy("file", F.expr("(odd_lines + 1) DIV 2"))
+    if runaway := fragments.count().where(F.col("count") > MAX_RECORD_LINES).first():
+        raise ValueError(f"A quote is never closed in {runaway.file}")
+    in_order = F.sort_array(F.collect_list(F.struct(*place, "value")))
+    joined = fragments.agg(F.array_join(in_order["value"], "\n").alias("value"))
+    return counted.where(~is_fragment).select("value").union(joined.select("value"))

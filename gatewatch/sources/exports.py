@@ -36,7 +36,8 @@ def read_export(spark: SparkSession, paths: Folder | list[Folder]) -> DataFrame:
 
     Absent columns and unreadable values become nulls, which the checks count as missing.
     """
-    text = ensure_columns(read_csv_text(spark, paths), dict.fromkeys(EXPORT_COLUMNS, "string"))
+    text = read_csv_text(spark, paths, multi_line=True)
+    text = ensure_columns(text, dict.fromkeys(EXPORT_COLUMNS, "string"))
 
     def typed(name: str, kind: str) -> Column:
         # Unlike an input, an export may hold infinities.

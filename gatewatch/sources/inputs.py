@@ -21,6 +21,9 @@ EXTRACT_FILE_NAMES = {
     "airports": "Airports Data.csv",
 }
 
+# The tables whose fields may hold line breaks.
+FREE_TEXT_TABLES = ("pnr_remarks",)
+
 
 def read_input(spark: SparkSession, folder: Folder, name: str) -> DataFrame:
     """Read an input in the standard Parquet layout; an absent side table is empty."""
@@ -64,5 +67,10 @@ def _load(spark: SparkSession, name: str, path: str, keep_acronyms: bool) -> Dat
         return spark.read.parquet(path)
     accepted = {alias for aliases in ACCEPTED_NAMES[name].values() for alias in aliases}
     return read_csv_table(
-        spark, path, TABLE_TYPES[name], vote_on=accepted, keep_acronyms=keep_acronyms
+        spark,
+        path,
+        TABLE_TYPES[name],
+        vote_on=accepted,
+        multi_line=name in FREE_TEXT_TABLES,
+        keep_acronyms=keep_acronyms,
     )

@@ -8,9 +8,10 @@ from pyspark.sql import functions as F
 
 from gatewatch.features.flights import destination_flags, flight_keys, prepare_flights
 from gatewatch.features.table import join_features, side_totals
+from gatewatch.features.totals import on_days_of
 from gatewatch.model.risk_model import RiskModel
 from gatewatch.operators.joins import broadcast_if_small, join_null_safe
-from gatewatch.operators.scratch import staged
+from gatewatch.operators.scratch import checkpoint, staged
 from gatewatch.schemas import FLIGHT_KEY, SIDE_TABLES
 from gatewatch.sources.batch_table import BatchTable
 from gatewatch.sources.folders import Folder, child
@@ -77,13 +78,15 @@ def _scorer(feeds: Feeds, model: RiskModel) -> Iterator[Callable[[DataFrame], Da
     """Sum the side tables once, so that a micro-batch only has to look its keys up."""
     airports = read_input(feeds.spark, feeds.data_dir, "airports")
     destinations = broadcast_if_small(destination_flags(airports))
-    with staged(side_totals(**read_inputs(feeds.spark, feeds.data_dir, SIDE_TABLES))) as totals:
+    totals = side_totals(**read_inputs(feeds.spark, feeds.data_dir, SIDE_TABLES))
+    with staged(totals.sortWithinPartitions("flight_day")) as stored:
 
         def score(arrived: DataFrame) -> DataFrame:
-            flights = prepare_flights(arrived)
+            flights = checkpoint(prepare_flights(arrived))
             # With a small batch's keys broadcast, the totals are filtered without a shuffle.
             keys = broadcast_if_small(flight_keys(flights).distinct())
-            wanted = join_null_safe(totals, keys, FLIGHT_KEY, "left_semi")
+            nearby = on_days_of(stored, flight_keys(flights))
+            wanted = join_null_safe(nearby, keys, FLIGHT_KEY, "left_semi")
             return model.score(join_features(flights, wanted, destinations)).select(*SCORE_COLUMNS)
 
         yield score

@@ -5,7 +5,7 @@ import pytest
 
 from gatewatch.session import build_session
 from tests import awkward
-from tests.tables import settings
+from tests.tables import MANY_TASKS, settings
 
 
 @pytest.fixture(scope="session")
@@ -14,7 +14,7 @@ def spark():
     session = build_session(
         "local[*]",
         {
-            "spark.driver.memory": "4g",
+            "spark.driver.memory": "3g",
             "spark.sql.shuffle.partitions": "8",
             "spark.sql.session.timeZone": "America/Chicago",
         },
@@ -25,14 +25,7 @@ def spark():
 
 @pytest.fixture
 def many_tasks(spark):
-    """Keep small shuffles in eight partitions and off the broadcast path, as at full size."""
-    with settings(
-        spark,
-        {
-            "spark.sql.adaptive.coalescePartitions.enabled": "false",
-            "spark.sql.autoBroadcastJoinThreshold": "-1",
-        },
-    ):
+    with settings(spark, MANY_TASKS):
         yield
 
 

@@ -31,6 +31,12 @@ ARROW_TYPES = {
 
 MONDAY = date(2024, 1, 1)
 
+# Keeps small shuffles in eight partitions and off the broadcast path, as at full size.
+MANY_TASKS = {
+    "spark.sql.adaptive.coalescePartitions.enabled": "false",
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+}
+
 
 @contextmanager
 def settings(spark, values):

@@ -6,6 +6,7 @@ from datetime import date, datetime
 import pytest
 
 from gatewatch import build_feature_bundle, build_feature_table
+from gatewatch.features.fields import TableFields
 from gatewatch.features.flights import prepare_flights
 from gatewatch.features.totals import bag_totals, passenger_mix, request_counts
 from gatewatch.plans import features as queries
@@ -139,6 +140,13 @@ def test_a_day_column_must_hold_a_day(spark, flight_days, expected):
     assert bag_totals(bags).select("flight_day", "bags_total").collect() == [expected]
 
 
+def test_a_sender_may_bring_aliases_of_its_own(spark):
+    table = frame(spark, "travel_date date, minor string", [(MONDAY, "Y")])
+    aliases = {"flight_day": ["travel_date"], "is_child_count": ["minor"]}
+    assert passenger_mix(table).isEmpty()
+    assert passenger_mix(TableFields(table, "pnr_flight", aliases)).first().is_child_count == 1
+
+
 def test_one_dated_remark_switches_back_filling_off(spark):
     booked = passenger_mix(standard(spark, "pnr_flight", [side_row(day=0), side_row(day=1)]))
     remarks = standard(spark, "pnr_remarks", [side_row(day=None), side_row(day=1)])

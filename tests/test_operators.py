@@ -3,7 +3,9 @@
 import random
 from collections import Counter
 from itertools import accumulate
+from pathlib import Path
 from types import SimpleNamespace
+from urllib.parse import urlparse
 
 import numpy as np
 import pytest
@@ -13,7 +15,7 @@ from gatewatch.operators import joins
 from gatewatch.operators.frames import pages
 from gatewatch.operators.ordering import with_row_number, with_running_maxima, with_running_sums
 from gatewatch.operators.quantiles import exact_quantiles
-from gatewatch.operators.scratch import scratch_folder, shared_folder
+from gatewatch.operators.scratch import scratch_folder, shared_folder, staged
 from tests.tables import frame
 
 pytestmark = pytest.mark.usefixtures("many_tasks")
@@ -106,6 +108,14 @@ def test_pages_visit_every_row_once(spark):
     assert found == [[0, 1, 2], [3, 4, 5]]
 
 
+def test_a_staged_table_is_removed_with_nothing_else(spark):
+    with staged(spark.range(3)) as kept:
+        with staged(spark.range(5)) as rows:
+            folder = Path(urlparse(rows.inputFiles()[0]).path).parent
+            assert rows.count() == 5 and folder.exists()
+        assert not folder.exists() and kept.count() == 3
+
+
 def session_like(master: str, configured: str | None):
     chosen = []
     context = SimpleNamespace(

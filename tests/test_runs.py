@@ -3,14 +3,11 @@
 import os
 from pathlib import Path
 
-import pyarrow.csv
 import pytest
 
 from gatewatch import (
     RiskModel,
-    build_feature_table,
     check_latest_in_folder,
-    load_inputs,
     read_export,
     score_with_saved_model,
     train_and_score,
@@ -20,9 +17,7 @@ from gatewatch.jobs import daily_export
 from gatewatch.plans import runs
 from gatewatch.plans.definitions import sql_definition
 from gatewatch.schemas import EXPORT_COLUMNS, ORIGIN
-from gatewatch.sources.csv_files import read_csv_table
 from gatewatch.sources.exports import export_name
-from gatewatch.sources.inputs import EXTRACT_FILE_NAMES
 from gatewatch.sources.notes import ALL_PRESENT
 from tests import brute_force
 from tests.comparing import assert_matches_sql, assert_same_rows
@@ -86,21 +81,6 @@ def test_a_run_on_one_csv_file_notes_what_is_missing(spark, tmp_path, capsys):
     ]
 
 
-def test_csv_inputs_give_the_same_features_as_parquet(spark, small_dir, tmp_path):
-    for name, file_name in EXTRACT_FILE_NAMES.items():
-        pyarrow.csv.write_csv(read(small_dir, name), tmp_path / file_name)
-    features = build_feature_table(**load_inputs(spark, tmp_path, required=EXTRACT_FILE_NAMES))
-    assert_matches_sql(features, sql_definition("feature_table"), small_dir)
-
-
-def test_csv_columns_are_typed_by_a_vote_over_all_rows(spark, tmp_path):
-    lines = ["x,X,When", "1,1,1/2/2024", "2,2,1/2/2024", "3,3,1/2/2024", "4,,1/2/2024", "t"]
-    (tmp_path / "a.csv").write_text("﻿" + "\r\n".join(lines))
-    table = read_csv_table(spark, tmp_path / "a.csv")
-    assert table.dtypes == [("x_0", "double"), ("x_1", "string"), ("when", "timestamp_ntz")]
-    assert table.collect()[-1] == (None, None, None)
-
-
 def test_the_export_reads_back_exactly_and_a_rerun_replaces_it(spark, tmp_path, many_tasks):
     out = tmp_path / "out"
     earlier = write_inputs(tmp_path / "earlier", varied_flights(80))

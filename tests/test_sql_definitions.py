@@ -1,5 +1,6 @@
 """Every query that has a SQL definition returns what that definition returns."""
 
+from concurrent.futures import ThreadPoolExecutor
 from importlib.resources import files
 
 import pytest
@@ -7,16 +8,27 @@ import pytest
 from gatewatch.plans import named_queries
 from gatewatch.plans.definitions import sql_definition
 from tests.comparing import assert_matches_sql
+from tests.tables import MANY_TASKS, settings
 
 QUERIES = named_queries()
 DEFINED = [name for name in QUERIES if (files("gatewatch.plans") / f"sql/{name}.sql").is_file()]
 
 
-@pytest.mark.parametrize("name", DEFINED)
-def test_on_ordinary_tables(spark, small_dir, name):
-    assert_matches_sql(QUERIES[name](spark, small_dir), sql_definition(name), small_dir)
+@pytest.fixture(scope="module", params=["small_dir", "awkward_dir"])
+def comparisons(request, spark):
+    """The outcome of each selected query. They run side by side, since most time is planning."""
+    folder = request.getfixturevalue(request.param)
+    tests = (test for test in request.session.items if test.module is request.module)
+    selected = sorted({test.callspec.params["name"] for test in tests})
+
+    def compare(name: str) -> None:
+        assert_matches_sql(QUERIES[name](spark, folder), sql_definition(name), folder)
+
+    changes = MANY_TASKS if request.param == "awkward_dir" else {}
+    with settings(spark, changes), ThreadPoolExecutor(4) as pool:
+        return {name: pool.submit(compare, name) for name in selected}
 
 
 @pytest.mark.parametrize("name", DEFINED)
-def test_on_awkward_tables(spark, awkward_dir, many_tasks, name):
-    assert_matches_sql(QUERIES[name](spark, awkward_dir), sql_definition(name), awkward_dir)
+def test_query_matches_its_definition(comparisons, name):
+    comparisons[name].result()

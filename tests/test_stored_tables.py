@@ -49,7 +49,7 @@ def test_a_batch_counts_once_and_only_when_finished(spark, tmp_path):
     table = BatchTable(spark, tmp_path)
     table.apply(1, pairs(spark, ("a", 1)))
     table.apply(2, pairs(spark, ("half", 2)))
-    (tmp_path / "batch=2/_SUCCESS").unlink()
+    (tmp_path / "level=0/batch=2/_SUCCESS").unlink()
     assert table.last_batch() == 1 and table.read().collect() == [("a", 1)]
 
     assert not table.apply(1, pairs(spark, ("again", 1)))
