@@ -16,7 +16,7 @@ from pyspark.sql.types import DataType, StringType
 from gatewatch.aliases import ACCEPTED_NAMES, present
 from gatewatch.functions import coercion, parsing
 from gatewatch.operators.scratch import checkpoint
-from gatewatch.schemas import offset_column
+from gatewatch.schemas import ROW_IDS, offset_column
 
 
 class Fields(ABC):
@@ -76,16 +76,14 @@ class TableFields(Fields):
     ``aliases`` replaces the accepted names of some fields, for a sender with names of its own.
     """
 
-    _ROW_IDS = {"flights": "flight_row", "airports": "airport_row"}
-
     def __init__(
         self, table: DataFrame, dataset: str, aliases: Mapping[str, Sequence[str]] | None = None
     ):
         self.rows = table
         self._accepted = {**ACCEPTED_NAMES[dataset], **(aliases or {})}
         self._types = {field.name: field.dataType for field in table.schema}
-        if dataset in self._ROW_IDS:
-            self.row_id = self._ROW_IDS[dataset]
+        if dataset in ROW_IDS:
+            self.row_id = ROW_IDS[dataset]
             if self.row_id not in self._types:
                 # The checkpoint keeps the numbers the same for every later reader.
                 self.rows = checkpoint(

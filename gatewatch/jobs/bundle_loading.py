@@ -9,14 +9,14 @@ from pyspark.sql import functions as F
 from gatewatch.extracts.scan import Extracts, split_lines
 from gatewatch.functions import parsing
 from gatewatch.functions.csv_text import distinct_names, split_line, unquote
-from gatewatch.operators.frames import ensure_columns, literal_table, pages, run_together
+from gatewatch.operators.frames import ensure_columns, pages, run_together
 from gatewatch.operators.joins import broadcast_if_small
 from gatewatch.operators.scratch import checkpoint, staged
 from gatewatch.schemas import ACTUAL_TIME, FLIGHT_KEY_TYPES, SCHEDULED_TIME
 from gatewatch.sources.folders import Folder
-from gatewatch.sources.tables import table_path, write_table
+from gatewatch.sources.tables import empty_table, table_path, write_table
 
-_FILE = ("delivery", "dataset")
+_FILE = ("delivery", "dataset", "file_id")
 _KINDS = ("number", "timestamp", "text")
 _PARSERS = {"number": parsing.as_number, "timestamp": parsing.as_wall_clock}
 
@@ -24,7 +24,7 @@ _PARSERS = {"number": parsing.as_number, "timestamp": parsing.as_wall_clock}
 def load_bundles(extracts: Extracts, out_dir: Folder) -> DataFrame:
     """Load every delivery that has a flights file, and return a report on all five datasets.
 
-    Replaces ``loaded``, with a folder per delivery and dataset (see :func:`read_loaded`),
+    Replaces ``loaded``, with a folder per file (see :func:`read_loaded`),
     ``loaded_columns``, ``rejected_lines`` and ``load_report``.
 
     One write can only have one schema. So the lines are first staged by the layout of their
@@ -33,9 +33,9 @@ def load_bundles(extracts: Extracts, out_dir: Folder) -> DataFrame:
     with_flights = extracts.files.where("dataset = 'flights'").select("delivery")
     admitted = extracts.narrowed_to(extracts.files.join(with_flights, "delivery", "left_semi"))
     files = checkpoint(_typed_files(admitted))
-    layouts = broadcast_if_small(files.select("file_id", *_FILE, "column_names", "layout"))
+    layouts = broadcast_if_small(files.select(*_FILE, "column_names", "layout"))
     lines = split_lines(admitted.lines, layouts).selectExpr(
-        *_FILE, "file_id", "line_id", "line_text", "if(accepted, layout, 'rejected') AS layout"
+        *_FILE, "line_id", "line_text", "if(accepted, layout, 'rejected') AS layout"
     )
     with staged(lines, "layout") as by_layout:
         malformed = by_layout.where("layout = 'rejected'").drop("layout")
@@ -57,9 +57,10 @@ def read_loaded(spark: SparkSession, out_dir: Folder, delivery: str, dataset: st
     file = spark.read.parquet(table_path(out_dir, "loaded_columns")).where(wanted).first()
     if file is None:
         raise LookupError(f"No {dataset} table was loaded for delivery {delivery}")
-    no_lines = literal_table(spark, [], "delivery string, dataset string, line_text string")
+    no_lines = empty_table(spark, "extract_files").withColumnRenamed("header_line", "line_text")
     reader = spark.read.schema(_typed(no_lines, dataset, file.names, file.kinds).schema)
-    return reader.parquet(table_path(out_dir, "loaded")).where(wanted).drop(*_FILE)
+    loaded = reader.parquet(table_path(out_dir, "loaded"))
+    return loaded.where(F.col("file_id") == file.file_id).drop(*_FILE)
 
 
 def _typed_files(extracts: Extracts) -> DataFrame:
@@ -119,10 +120,11 @@ def _report(extracts: Extracts, files: DataFrame, rejected: DataFrame) -> DataFr
     rejections = rejected.groupBy("file_id").agg(F.count("*").alias("rejected_lines"))
     return (
         extracts.catalog()
-        .join(files.drop(*_FILE, "column_names"), "file_id", "left")
+        .join(files.drop("delivery", "dataset", "column_names"), "file_id", "left")
         .join(rejections, "file_id", "left")
         .select(
-            *_FILE,
+            "delivery",
+            "dataset",
             status.alias("status"),
             "row_count",
             "rejected_lines",

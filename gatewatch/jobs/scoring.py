@@ -11,7 +11,7 @@ from gatewatch.model.matrix import DEFAULT_SEED
 from gatewatch.model.risk_model import RiskModel
 from gatewatch.model.training import train_model
 from gatewatch.operators.frames import run_together
-from gatewatch.operators.scratch import checkpoint
+from gatewatch.operators.scratch import checkpoint, staged
 from gatewatch.schemas import EXPORT_COLUMNS
 from gatewatch.sources.exports import export_name, write_export
 from gatewatch.sources.folders import Folder
@@ -51,19 +51,20 @@ def train_and_score(
     Raises ``ValueError`` if there are too few flights to train on.
     """
     inputs = load_inputs(spark, data_dir)
-    features = checkpoint(build_feature_table(**inputs))
-    log.info("Built features from %s; training and reporting", ", ".join(inputs))
-    model, *_ = run_together(
-        spark,
-        [
-            lambda: train_model(features.where(is_identified()), seed),
-            lambda: write_eda_report(features, out_dir),
-            lambda: write_notes(findings(input_catalog(inputs)), out_dir),
-        ],
-    )
-    model.save(spark, out_dir)
-    write_importance(spark, model, out_dir)
-    return _export(features, model, out_dir, run_name, rule, daily_cuts)
+    # Most of the steps read only a few of the columns, which Parquet lets them do.
+    with staged(build_feature_table(**inputs)) as features:
+        log.info("Built features from %s; training and reporting", ", ".join(inputs))
+        model, *_ = run_together(
+            spark,
+            [
+                lambda: train_model(features.where(is_identified()), seed),
+                lambda: write_eda_report(features, out_dir),
+                lambda: write_notes(findings(input_catalog(inputs)), out_dir),
+            ],
+        )
+        model.save(spark, out_dir)
+        write_importance(spark, model, out_dir)
+        return _export(features, model, out_dir, run_name, rule, daily_cuts)
 
 
 def score_with_saved_model(

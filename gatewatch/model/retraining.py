@@ -1,4 +1,7 @@
-"""Many models side by side: one per airport, or one per day from the weeks before it."""
+"""Many models side by side: one per airport, or one per day from the weeks before it.
+
+Both jobs need complete inputs, as the feature table has them; neither fills gaps.
+"""
 
 from collections.abc import Sequence
 from itertools import groupby
@@ -78,11 +81,8 @@ def rolling_scores(
     inputs = model_inputs(features, ["flight_row", "dep_date"])
     # Numbering each class by date lets every window deal its folds from one shared sort.
     order = ["dep_date", *shuffled(seed, "flight_row")]
-    inputs = checkpoint(
-        with_row_number(inputs, "place", order, by=["target"]).withColumn(
-            "day", F.unix_date("dep_date")
-        )
-    )
+    numbered = with_row_number(inputs, "place", order, by=["target"])
+    inputs = checkpoint(numbered.withColumn("day", F.unix_date("dep_date")))
     by_day = inputs.groupBy("day").agg(F.expr("count_if(target = 0)"), F.sum("target"))
     calendar = np.array(sorted(map(tuple, by_day.collect())), dtype=np.int64).reshape(-1, 3)
     days = [int(day) for day in calendar[:, 0] if day >= calendar[0, 0] + window_days]

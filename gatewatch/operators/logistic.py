@@ -20,6 +20,11 @@ from gatewatch.operators.frames import pick
 MAX_MODELS = 1_000
 MAX_PASSES = 200
 
+# What the rounding of very long sums can cause: a relative rise in the loss, and a step that
+# promises this much less loss per row.
+_LOSS_NOISE = 1e-8
+_GAIN_NOISE = 1e-22
+
 
 @dataclass(frozen=True)
 class LogisticFits:
@@ -80,15 +85,15 @@ def fit_logistic_models(
         gradient = sums.gradient + ridge * trial
         step = _newton_step(sums.hessian + np.diag(ridge), gradient, free)
 
-        # A step that made the loss worse, beyond the noise of summing, is halved.
-        better = active & (loss <= best_loss * (1 + 1e-10))
+        # A step that made the loss worse is halved; after any other, the next one is taken.
+        better = active & (loss <= best_loss * (1 + _LOSS_NOISE))
         worse = active & ~better
         trial[worse] = (trial[worse] + best[worse]) / 2
         best[better], best_loss[better] = trial[better], loss[better]
         information[better] = sums.hessian[better]
         trial[better] -= step[better]
 
-        active &= worse | ((step * gradient).sum(axis=1) > tolerance**2)
+        active &= worse | ((step * gradient).sum(axis=1) > tolerance**2 + _GAIN_NOISE * rows)
         if not active.any():
             trial[~fitted] = np.nan
             return LogisticFits(rows, target_sums, trial, free, information)

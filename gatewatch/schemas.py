@@ -109,6 +109,9 @@ SIDE_TABLES = ("pnr_flight", "pnr_remarks", "bag_records")
 FEEDS = ("flights", *SIDE_TABLES)
 INPUT_TABLES = (*FEEDS, "airports")
 
+# The tables in which order matters, each with the column that gives a row's position.
+ROW_IDS = {"flights": "flight_row", "airports": "airport_row"}
+
 TABLE_TYPES = {
     "flights": {
         "flight_row": "bigint",

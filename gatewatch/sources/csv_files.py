@@ -10,7 +10,7 @@ from gatewatch.functions.csv_text import distinct_names, with_header_names
 from gatewatch.operators.ordering import with_running_sums
 from gatewatch.schemas import ACTUAL_TIME, SCHEDULED_TIME, ddl, offset_column
 from gatewatch.sources.folders import Folder
-from gatewatch.sources.tables import CSV_OPTIONS
+from gatewatch.sources.tables import CSV_OPTIONS, FILE_PLACE, with_file_place
 
 VOTED_TYPES = {"number": "double", "timestamp": "timestamp_ntz", "text": "string"}
 
@@ -110,19 +110,13 @@ def _records(lines: DataFrame) -> DataFrame:
     Spark's own ``multiLine`` option reads a whole file in one task. But a record is open exactly
     while an odd number of quotes has gone by, and that is a running sum.
     """
-    place = ("block", "serial")
-    placed = lines.selectExpr(
-        "_metadata.file_path AS file",
-        "_metadata.file_block_start AS block",
-        "monotonically_increasing_id() AS serial",
-        f"{_ODD_QUOTES} AS odd",
-        "value",
-    )
-    counted = with_running_sums(placed, {"odd_lines": F.col("odd")}, place, by=["file"])
+    placed = with_file_place(lines).withColumn("odd", F.expr(_ODD_QUOTES))
+    file, *place = FILE_PLACE
+    counted = with_running_sums(placed, {"odd_lines": F.col("odd")}, place, by=[file])
     is_fragment = F.expr("odd = 1 OR odd_lines % 2 = 1")
-    fragments = counted.where(is_fragment).groupBy("file", F.expr("(odd_lines + 1) DIV 2"))
+    fragments = counted.where(is_fragment).groupBy(file, F.expr("(odd_lines + 1) DIV 2"))
     if runaway := fragments.count().where(F.col("count") > MAX_RECORD_LINES).first():
-        raise ValueError(f"A quote is never closed in {runaway.file}")
+        raise ValueError(f"A quote is never closed in {runaway[file]}")
     in_order = F.sort_array(F.collect_list(F.struct(*place, "value")))
     joined = fragments.agg(F.array_join(in_order["value"], "\n").alias("value"))
     return counted.where(~is_fragment).select("value").union(joined.select("value"))

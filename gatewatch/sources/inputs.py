@@ -7,10 +7,17 @@ from pyspark.sql import DataFrame, SparkSession
 
 from gatewatch.aliases import ACCEPTED_NAMES
 from gatewatch.operators.frames import run_together
-from gatewatch.schemas import INPUT_TABLES, TABLE_TYPES
+from gatewatch.operators.ordering import with_row_number
+from gatewatch.schemas import INPUT_TABLES, ROW_IDS, TABLE_TYPES
 from gatewatch.sources.csv_files import read_csv_table
 from gatewatch.sources.folders import Folder, child, exists
-from gatewatch.sources.tables import empty_table, read_table, table_path
+from gatewatch.sources.tables import (
+    FILE_PLACE,
+    empty_table,
+    read_table,
+    table_path,
+    with_file_place,
+)
 
 # The file names that airline systems give their CSV extracts; ``<table>.csv`` is accepted too.
 EXTRACT_FILE_NAMES = {
@@ -64,13 +71,18 @@ def _find(spark: SparkSession, folder: Folder, name: str) -> str | None:
 
 def _load(spark: SparkSession, name: str, path: str, keep_acronyms: bool) -> DataFrame:
     if path.endswith(".parquet"):
-        return spark.read.parquet(path)
-    accepted = {alias for aliases in ACCEPTED_NAMES[name].values() for alias in aliases}
-    return read_csv_table(
-        spark,
-        path,
-        TABLE_TYPES[name],
-        vote_on=accepted,
-        multi_line=name in FREE_TEXT_TABLES,
-        keep_acronyms=keep_acronyms,
-    )
+        table = spark.read.parquet(path)
+    else:
+        table = read_csv_table(
+            spark,
+            path,
+            TABLE_TYPES[name],
+            vote_on={alias for aliases in ACCEPTED_NAMES[name].values() for alias in aliases},
+            multi_line=name in FREE_TEXT_TABLES,
+            keep_acronyms=keep_acronyms,
+        )
+    if name not in ROW_IDS or ROW_IDS[name] in table.columns or not table.columns:
+        return table
+    # Folds and ties follow the row ids, so these must not depend on how the files were split.
+    numbered = with_row_number(with_file_place(table), ROW_IDS[name], list(FILE_PLACE))
+    return numbered.drop(*FILE_PLACE)

@@ -5,6 +5,7 @@ folder and a name as well and replace only that name, never the folder they are
 """
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from gatewatch.operators.frames import literal_table
 from gatewatch.schemas import TABLE_TYPES, ddl
@@ -18,6 +19,13 @@ CSV_OPTIONS = {
     "ignoreTrailingWhiteSpace": False,
 }
 
+# Where in its input a row of a file source stands. Sorting by all three restores input order.
+FILE_PLACE = {
+    "_file": "_metadata.file_path",
+    "_block": "_metadata.file_block_start",
+    "_row": "monotonically_increasing_id()",
+}
+
 
 def table_path(folder: Folder, name: str) -> str:
     """Where the table ``name`` lies in ``folder``."""
@@ -32,6 +40,11 @@ def read_table(spark: SparkSession, folder: Folder, name: str) -> DataFrame:
     return spark.read.schema(ddl(TABLE_TYPES[name])).parquet(path)
 
 
+def with_file_place(rows: DataFrame) -> DataFrame:
+    """Add the columns of ``FILE_PLACE`` to rows that come straight from files."""
+    return rows.withColumns({name: F.expr(value) for name, value in FILE_PLACE.items()})
+
+
 def empty_table(spark: SparkSession, name: str) -> DataFrame:
     """A standard table without rows."""
     return literal_table(spark, [], ddl(TABLE_TYPES[name]))

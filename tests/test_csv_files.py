@@ -37,6 +37,17 @@ def test_offsets_survive_loading_and_a_stray_quote_spoils_one_row(spark, tmp_pat
     assert features.select("dep_hour", "dep_delay_min").collect() == [(1, 1230.5 / 60)]
 
 
+@pytest.mark.parametrize("block_size", ["100", "128m"])
+def test_rows_are_numbered_in_input_order_however_files_are_split(spark, tmp_path, block_size):
+    (tmp_path / "flights.csv").mkdir()
+    for name, numbers in (("a.csv", range(1, 20)), ("b.csv", range(20, 301))):
+        lines = ["flight_number", *map(str, numbers)]
+        (tmp_path / "flights.csv" / name).write_text("\n".join(lines))
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": block_size}):
+        flights = load_inputs(spark, tmp_path)["flights"]
+    assert sorted(flights.collect()) == [(number, number) for number in range(1, 301)]
+
+
 def test_columns_are_typed_by_a_vote_over_all_rows(spark, tmp_path):
     lines = ["x,X,When", "1,1,1/2/2024", "2,2,1/2/2024", "3,3,1/2/2024", "4,,1/2/2024", "t"]
     (tmp_path / "a.csv").write_text("\r\n".join(lines), encoding="utf-8-sig")
