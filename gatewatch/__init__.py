@@ -9,6 +9,7 @@ The usual way through the library::
 :func:`train_and_score` does all of that, and also reports, validates and exports.
 """
 
+from gatewatch.exploration.summary import eda_statistics
 from gatewatch.features.history import FeatureBundle, build_feature_bundle
 from gatewatch.features.table import build_feature_table
 from gatewatch.features.warehouse import build_warehouse_table
@@ -20,7 +21,6 @@ from gatewatch.model.training import train_model
 from gatewatch.session import build_session
 from gatewatch.sources.exports import read_export, write_export
 from gatewatch.sources.inputs import load_inputs
-from gatewatch.statistics.summary import eda_statistics
 from gatewatch.triage.bands import EXPORT_RULE, TRIAGE_RULE, BandRule
 from gatewatch.triage.checks import InvalidExport, validate_export
 from gatewatch.triage.ranking import rank_and_band

@@ -16,7 +16,7 @@ AREAS = (
     "features",
     "extracts",
     "history",
-    "statistics",
+    "exploration",
     "modelling",
     "triage",
     "checks",

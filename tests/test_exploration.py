@@ -5,10 +5,10 @@ import math
 import numpy as np
 import pytest
 
+from gatewatch.exploration import charts, summary
 from gatewatch.jobs.reports import REPORT_TABLES
-from gatewatch.plans import statistics as queries
+from gatewatch.plans import exploration as queries
 from gatewatch.plans.definitions import sql_definition
-from gatewatch.statistics import charts, summary
 from tests import brute_force
 from tests.comparing import assert_matches_sql
 from tests.tables import frame, from_pandas, random_features, read

@@ -3,8 +3,8 @@
 import numpy as np
 import pytest
 
-from gatewatch.plans import common, statistics
-from gatewatch.statistics.charts import approximate_load_delay_trend, load_delay_lowess
+from gatewatch.exploration.charts import approximate_load_delay_trend, load_delay_lowess
+from gatewatch.plans import common, exploration
 from tests import brute_force
 from tests.tables import frame
 
@@ -49,10 +49,10 @@ def test_ten_flights_give_no_trend(spark, smoother, size):
 def test_both_trends_on_real_tables(spark, small_dir, many_tasks):
     flights = common.features(spark, small_dir).toPandas()
     expected = brute_force.lowess(flights.load_factor, flights.dep_delay_min)
-    exact = statistics.load_delay_lowess(spark, small_dir).drop("flight_count")
+    exact = exploration.load_delay_lowess(spark, small_dir).drop("flight_count")
     assert dict(exact.collect()) == pytest.approx(expected, abs=1e-9)
 
-    grid = dict(statistics.approx_load_delay_trend(spark, small_dir).collect())
+    grid = dict(exploration.approx_load_delay_trend(spark, small_dir).collect())
     curve = np.interp(np.arange(101) / 100, list(expected), list(expected.values()))
     assert [grid[percent] for percent in range(101)] == pytest.approx(curve, abs=0.25)
 

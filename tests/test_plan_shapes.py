@@ -5,7 +5,7 @@ import re
 import pytest
 
 from gatewatch import build_feature_table
-from gatewatch.plans import checks, extracts, features, history, modelling, statistics, triage
+from gatewatch.plans import checks, exploration, extracts, features, history, modelling, triage
 from gatewatch.sources.inputs import read_inputs
 
 
@@ -25,7 +25,7 @@ def scans_of(table: str, plan: str) -> list[str]:
         features.feature_table_sql,
         extracts.extract_request_counts,
         history.history_feature_bundle,
-        statistics.transfer_density_by_class,
+        exploration.transfer_density_by_class,
         checks.check_all_exports,
     ],
 )
@@ -44,7 +44,7 @@ def test_bookings_are_scanned_once_narrowly_and_summed_before_the_shuffle(spark,
 
 
 def test_a_summary_reads_only_the_tables_it_needs(spark, tiny_dir, capsys):
-    plan = plan_of(statistics.delay_summary(spark, tiny_dir), capsys)
+    plan = plan_of(exploration.delay_summary(spark, tiny_dir), capsys)
     assert scans_of("bag_records", plan) and not scans_of("pnr_flight", plan)
 
 
