@@ -11,13 +11,13 @@ from functools import cached_property
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from gatewatch.folders import Folder
 from gatewatch.functions import parsing
 from gatewatch.functions.csv_text import split_line, unquote, with_header_names
 from gatewatch.operators.frames import named
 from gatewatch.operators.joins import fits_broadcast
 from gatewatch.operators.scratch import checkpoint
 from gatewatch.schemas import INPUT_TABLES
-from gatewatch.sources.folders import Folder
 from gatewatch.sources.tables import read_table
 
 # Up to this many files are named in a filter, which lets Parquet skip the lines of other files.
@@ -37,6 +37,7 @@ def split_lines(lines: DataFrame, headers: DataFrame) -> DataFrame:
     """Join the lines of known files to their ``headers`` row, and add ``pieces`` and ``accepted``.
 
     A line is rejected for a stray or unclosed quote, or for having more fields than its header.
+    Where the headers are too many to broadcast, adaptive execution splits the longest files.
     """
     return (
         lines.join(headers, "file_id")

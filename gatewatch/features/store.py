@@ -15,11 +15,11 @@ from gatewatch.features import totals
 from gatewatch.features.fields import TableFields
 from gatewatch.features.flights import destination_flags, prepare_flights
 from gatewatch.features.table import join_features
+from gatewatch.folders import Folder, child
 from gatewatch.operators.frames import named, stack, sums_of
 from gatewatch.operators.joins import broadcast_if_small
 from gatewatch.schemas import COUNT_COLUMNS, FEEDS, FLIGHT_KEY
 from gatewatch.sources.batch_table import BatchTable
-from gatewatch.sources.folders import Folder, child
 from gatewatch.sources.tables import empty_table
 
 _AMOUNTS = {

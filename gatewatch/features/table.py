@@ -70,7 +70,8 @@ def join_features(
     """
     rows = flights
     if totals is not None:
-        key = [*scope, "company_id", "flight_number", "dep_date"]
+        # The most varied column leads, so that the join's sort rarely has to look further.
+        key = ["flight_number", "dep_date", "company_id", *scope]
         rows = join_salted(rows, totals.withColumnRenamed("flight_day", "dep_date"), key, [row_id])
     if destinations is not None:
         rows = join_null_safe(rows, destinations, [*scope, DESTINATION], "left")

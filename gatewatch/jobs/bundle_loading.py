@@ -7,13 +7,13 @@ from pyspark.sql import DataFrame, Row, SparkSession, Window
 from pyspark.sql import functions as F
 
 from gatewatch.extracts.scan import Extracts, split_lines
+from gatewatch.folders import Folder
 from gatewatch.functions import parsing
 from gatewatch.functions.csv_text import distinct_names, split_line, unquote
 from gatewatch.operators.frames import ensure_columns, pages, run_together
 from gatewatch.operators.joins import broadcast_if_small
 from gatewatch.operators.scratch import checkpoint, staged
 from gatewatch.schemas import ACTUAL_TIME, FLIGHT_KEY_TYPES, SCHEDULED_TIME
-from gatewatch.sources.folders import Folder
 from gatewatch.sources.tables import empty_table, table_path, write_table
 
 _FILE = ("delivery", "dataset", "file_id")

@@ -5,9 +5,9 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from gatewatch.folders import Folder
 from gatewatch.operators.frames import named
 from gatewatch.sources.exports import EXPORT_PREFIX, EXPORT_SUFFIX, find_latest_export, read_export
-from gatewatch.sources.folders import Folder
 from gatewatch.triage.bands import EXPORT_RULE, BandRule
 from gatewatch.triage.checks import FAULT_COUNTS, verdicts
 

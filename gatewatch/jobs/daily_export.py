@@ -12,13 +12,13 @@ from pyspark.sql import functions as F
 
 from gatewatch.features.flights import destination_flags, prepare_flights
 from gatewatch.features.table import join_features, side_totals
+from gatewatch.folders import Folder, child, is_finished, mark_finished, partition_values
 from gatewatch.jobs.scoring import scored_for_export
 from gatewatch.model.risk_model import RiskModel
 from gatewatch.operators.frames import named
 from gatewatch.operators.scratch import staged
 from gatewatch.schemas import EXPORT_COLUMNS, SIDE_TABLES
 from gatewatch.sources.exports import read_export
-from gatewatch.sources.folders import Folder, child, is_finished, mark_finished, partition_values
 from gatewatch.sources.inputs import load_inputs
 from gatewatch.sources.tables import CSV_OPTIONS
 from gatewatch.triage.bands import CLASSES, TRIAGE_RULE, BandRule

@@ -5,12 +5,12 @@ from pyspark.sql import functions as F
 
 from gatewatch.extracts.features import SCOPE, DeliveryFeatures
 from gatewatch.extracts.scan import Extracts
+from gatewatch.folders import Folder
 from gatewatch.jobs.scoring import scored_for_export
 from gatewatch.model.risk_model import RiskModel
 from gatewatch.operators.joins import attach
 from gatewatch.operators.scratch import checkpoint
 from gatewatch.sources.exports import write_export
-from gatewatch.sources.folders import Folder
 from gatewatch.sources.notes import findings, write_notes
 from gatewatch.sources.tables import write_table
 from gatewatch.triage.bands import EXPORT_RULE, BandRule

@@ -6,10 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gatewatch.features.store import FeatureStore, arrivals, ledger_entries
+from gatewatch.folders import Folder
 from gatewatch.operators.frames import stack
 from gatewatch.operators.scratch import staged
 from gatewatch.schemas import FEEDS
-from gatewatch.sources.folders import Folder
 from gatewatch.sources.inputs import read_input, read_inputs
 
 

@@ -5,9 +5,9 @@ from pyspark.sql import DataFrame, SparkSession
 from gatewatch.exploration import charts
 from gatewatch.exploration.summary import eda_statistics
 from gatewatch.features.table import in_flight_order
+from gatewatch.folders import Folder
 from gatewatch.model.risk_model import RiskModel
 from gatewatch.operators.frames import run_together
-from gatewatch.sources.folders import Folder
 from gatewatch.sources.tables import write_csv, write_table
 
 REPORT_TABLES = {

@@ -6,6 +6,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, Row, SparkSession
 
 from gatewatch.features.table import build_feature_table
+from gatewatch.folders import Folder
 from gatewatch.jobs.reports import write_eda_report, write_importance
 from gatewatch.model.matrix import DEFAULT_SEED
 from gatewatch.model.risk_model import RiskModel
@@ -14,7 +15,6 @@ from gatewatch.operators.frames import run_together
 from gatewatch.operators.scratch import checkpoint, staged
 from gatewatch.schemas import EXPORT_COLUMNS
 from gatewatch.sources.exports import export_name, write_export
-from gatewatch.sources.folders import Folder
 from gatewatch.sources.inputs import load_inputs
 from gatewatch.sources.notes import findings, input_catalog, write_notes
 from gatewatch.sources.tables import write_table
@@ -46,8 +46,9 @@ def train_and_score(
 ) -> RunResult:
     """The full run: features, report, training, ranking, checks and export.
 
-    Into ``out_dir`` go the notes on missing inputs, the exploratory report, the model and its
-    importances, and all that :func:`score_with_saved_model` writes. A rerun replaces them.
+    Into ``out_dir`` go the notes on missing inputs, the exploratory report and all that
+    :func:`score_with_saved_model` writes. A rerun replaces them. The model and its importances
+    follow only if the export passes, so a bad run cannot displace a good model.
     Raises ``ValueError`` if there are too few flights to train on.
     """
     inputs = load_inputs(spark, data_dir)
@@ -62,9 +63,11 @@ def train_and_score(
                 lambda: write_notes(findings(input_catalog(inputs)), out_dir),
             ],
         )
+        result = _export(features, model, out_dir, run_name, rule, daily_cuts)
+    if result.export_path is not None:
         model.save(spark, out_dir)
         write_importance(spark, model, out_dir)
-        return _export(features, model, out_dir, run_name, rule, daily_cuts)
+    return result
 
 
 def score_with_saved_model(

@@ -1,7 +1,7 @@
 """Look inside a model in use: why a flight scores as it does, and whether inputs have moved."""
 
 import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gatewatch.model.risk_model import RiskModel
@@ -20,24 +20,25 @@ def explain_scores(model: RiskModel, features: DataFrame) -> DataFrame:
     """
     slopes = model.log_odds_coefficients()[:, 1:]
     centers = np.array([model.by_fold(f"center_{name}", 0.0) for name in MODEL_INPUTS]).T
-    effects = [
-        F.struct(*named(effect=F.col(name).cast("double") * slope - offset, feature=F.lit(name)))
-        for name, slope, offset in zip(
-            MODEL_INPUTS, slopes.mean(axis=0).tolist(), (slopes * centers).mean(axis=0).tolist()
-        )
-    ]
-    return (
-        model.score(features)
-        .withColumns({"up": F.greatest(*effects), "down": F.least(*effects)})
-        .selectExpr(
-            "flight_row",
-            "dep_date",
-            "risk_score",
-            "if(up.effect > 0, up.feature, NULL) AS raising_feature",
-            "if(up.effect > 0, up.effect, NULL) AS raising_effect",
-            "if(down.effect < 0, down.feature, NULL) AS lowering_feature",
-            "if(down.effect < 0, down.effect, NULL) AS lowering_effect",
-        )
+    offsets = (slopes * centers).mean(axis=0)
+    lines = zip(MODEL_INPUTS, slopes.mean(axis=0).tolist(), offsets.tolist())
+    effects = {name: F.col(name).cast("double") * slope - offset for name, slope, offset in lines}
+
+    def side(label: str, effect: Column, counts: Column) -> list[Column]:
+        place = F.array_position("effects", effect).cast("int")
+        return [
+            F.when(counts, F.element_at(F.lit(list(effects)), place)).alias(f"{label}_feature"),
+            F.when(counts, effect).alias(f"{label}_effect"),
+        ]
+
+    most, least = F.array_max("effects"), F.array_min("effects")
+    scored = model.score(features).withColumn("effects", F.array(*effects.values()))
+    return scored.select(
+        "flight_row",
+        "dep_date",
+        "risk_score",
+        *side("raising", most, most > 0),
+        *side("lowering", least, least < 0),
     )
 
 
@@ -47,7 +48,7 @@ def input_drift(model: RiskModel, features: DataFrame, limit: float = DRIFT_LIMI
     This needs no outcomes, so it shows a broken feed before any flight of the day has left.
     """
 
-    def record(name: str):
+    def record(name: str) -> Column:
         center = float(np.mean(model.by_fold(f"center_{name}")))
         scale = float(np.mean([value or 1.0 for value in model.by_fold(f"scale_{name}")]))
         mean = F.avg(name)

@@ -44,6 +44,7 @@ def station_models(features: DataFrame, stations_per_turn: int = MAX_MODELS) ->
 
 
 def _fit_stations(inputs: DataFrame, stations: Sequence[str]) -> DataFrame:
+    """One turn. Its airports are few by construction, so their numbers can be broadcast."""
     spark = inputs.sparkSession
     numbers = literal_table(spark, enumerate(stations), f"station int, {ORIGIN} string")
     rows = inputs.join(F.broadcast(numbers), ORIGIN)

@@ -8,9 +8,9 @@ import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from gatewatch.folders import Folder, exists
 from gatewatch.operators.frames import literal_table, require_columns
 from gatewatch.schemas import CONTINUOUS_INPUTS, MODEL_INPUTS, MODEL_PARAMETERS, TABLE_TYPES, ddl
-from gatewatch.sources.folders import Folder, exists
 from gatewatch.sources.tables import table_path, write_table
 
 MODEL_TABLE = "saved_model"

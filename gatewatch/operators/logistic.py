@@ -42,8 +42,8 @@ class LogisticFits:
 
 def margin(coefficients: str, inputs: Sequence[str]) -> Column:
     """The log-odds under the array column ``coefficients``, intercept first."""
-    products = (f"{coefficients}[{i}] * `{name}`" for i, name in enumerate(inputs, start=1))
-    return F.expr(" + ".join([f"{coefficients}[0]", *products]))
+    products = (f"get({coefficients}, {i}) * `{name}`" for i, name in enumerate(inputs, start=1))
+    return F.expr(" + ".join([f"get({coefficients}, 0)", *products]))
 
 
 def fit_logistic_models(

@@ -12,6 +12,7 @@ from fractions import Fraction
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from gatewatch.operators.frames import stack
 from gatewatch.operators.joins import attach
 from gatewatch.operators.ordering import with_running_maxima, with_running_sums
 from gatewatch.operators.quantiles import exact_quantiles
@@ -55,7 +56,8 @@ def lowess(
     levels = size.number_total.bit_length()
     neighbours = max(int(size.end_total * span), 1)
     members, cells = _cells(knots, levels)
-    cover = checkpoint(_cover(_neighbourhoods(knots, size.end_total, neighbours), cells, levels))
+    neighbourhoods = _neighbourhoods(knots, size.end_total, neighbours)
+    cover = checkpoint(_with_tricube(_cover(neighbourhoods, cells, levels)))
 
     fitted = attach(points, _fit(points.withColumn("weight", F.lit(1.0)), members, cover), ["x"])
     residual = F.abs(F.col("y") - F.col("fit"))
@@ -87,23 +89,21 @@ def _neighbourhoods(knots: DataFrame, rows: int, neighbours: int) -> DataFrame:
     change at three starting positions per knot, so those runs are listed with their midpoints,
     and every knot takes the last run that begins to apply at or before it.
     """
-    changes = knots.selectExpr(
-        f"""inline(array(
-            named_struct('start', start, 'low', x, 'first', knot,
-                         'high', NULL, 'last', NULL, 'left', NULL),
-            named_struct('start', greatest(start - {neighbours - 1}, 0), 'low', NULL, 'first', NULL,
-                         'high', x, 'last', knot, 'left', NULL),
-            named_struct('start', start + 1, 'low', NULL, 'first', NULL,
-                         'high', NULL, 'last', NULL, 'left', x)
-        ))"""
+    # Where a knot becomes the run's low end, its high end, and the value that has just left it.
+    changes = stack(
+        [
+            knots.selectExpr("start", "x AS low", "knot AS first"),
+            knots.selectExpr(f"greatest(start - {neighbours - 1}, 0) start", "x high", "knot last"),
+            knots.selectExpr("start + 1 AS start", "x AS gone"),
+        ]
     ).where(F.col("start") <= rows - neighbours)
     ends = {name: F.col(name) for name in ("low", "first", "high", "last")}
-    carried = {**ends, "left": F.col("left")}
+    carried = {**ends, "gone": F.col("gone")}
     changes = changes.groupBy("start").agg(*(F.max(name).alias(name) for name in carried))
     runs = with_running_maxima(changes, carried, ["start"]).selectExpr(
-        "nvl((left + high) / 2, low) AS x", *ends
+        "nvl((gone + high) / 2, low) AS x", *ends
     )
-    both = runs.unionByName(knots.select("x", "knot"), allowMissingColumns=True)
+    both = stack([runs, knots.select("x", "knot")])
     return (
         with_running_maxima(both, ends, ["x", F.asc_nulls_first("knot")])
         .where("knot IS NOT NULL")
@@ -119,9 +119,11 @@ def _neighbourhoods(knots: DataFrame, rows: int, neighbours: int) -> DataFrame:
 
 
 def _cover(neighbourhoods: DataFrame, cells: DataFrame, levels: int) -> DataFrame:
-    """The cells that tile each neighbourhood. A cell's member at ``t`` lies ``a + b * t`` radii
-    from the knot. The outermost knots get cells of their own, since their weight may be smaller
-    than the rounding error of a larger cell."""
+    """The cells that tile each neighbourhood; a member at ``t`` lies ``a + b * t`` radii away.
+
+    No cell reaches across the knot. The outermost knots get cells of their own, since their
+    weight may be smaller than the rounding error of a larger cell.
+    """
     stretches = neighbourhoods.selectExpr(
         "x",
         "radius",
@@ -155,21 +157,27 @@ def _fit(points: DataFrame, members: DataFrame, cover: DataFrame) -> DataFrame:
 
     Where only one knot has weight it is that knot's mean, and where none has, the plain mean.
     """
+
+    def weighted(moment: str, power: int) -> str:
+        return "(" + " + ".join(f"k{j} * {moment}{j + power}" for j in range(10)) + ")"
+
+    w0, w1, w2 = (weighted("w", power) for power in range(3))
+    wy0, wy1 = (weighted("wy", power) for power in range(2))
     normal_equations = (
         "sum(weighted_knots) AS weighted_knots",
         "max(plain_mean) FILTER (WHERE a = 0) AS plain_mean",
-        "sum(w0) AS s0",
-        "sum(a * w0 + b * w1) AS s1",
-        "sum(a * a * w0 + 2 * a * b * w1 + b * b * w2) AS s2",
-        "sum(wy0) AS t0",
-        "sum(a * wy0 + b * wy1) AS t1",
+        f"sum({w0}) AS s0",
+        f"sum(a * {w0} + b * {w1}) AS s1",
+        f"sum(a * a * {w0} + 2 * a * b * {w1} + b * b * {w2}) AS s2",
+        f"sum({wy0}) AS t0",
+        f"sum(a * {wy0} + b * {wy1}) AS t1",
     )
     fit = """CASE
         WHEN weighted_knots = 0 OR s0 <= 0 THEN plain_mean
         WHEN weighted_knots = 1 OR s0 * s2 - s1 * s1 <= 1e-13 * abs(s0 * s2) THEN t0 / s0
         ELSE (s2 * t0 - s1 * t1) / (s0 * s2 - s1 * s1)
     END AS fit"""
-    tiles = _tricube_weighted(attach(cover, _cell_moments(points, members), _CELL))
+    tiles = attach(cover, _cell_moments(points, members), _CELL)
     return tiles.groupBy("x").agg(*map(F.expr, normal_equations)).selectExpr("x", fit)
 
 
@@ -183,30 +191,27 @@ def _cell_moments(points: DataFrame, members: DataFrame) -> DataFrame:
     sums = (
         "count_if(w > 0) AS weighted_knots",
         "max(plain_mean) AS plain_mean",
-        *(f"sum({m} * pow(t, {j})) AS {m}{j}" for m in ("w", "wy") for j in range(_MOMENTS)),
+        *(f"sum({m}{' * t' * j}) AS {m}{j}" for m in ("w", "wy") for j in range(_MOMENTS)),
     )
     return members.join(by_knot, "x").groupBy(*_CELL).agg(*map(F.expr, sums))
 
 
-def _tricube_weighted(tiles: DataFrame) -> DataFrame:
-    """Weigh each tile's moments by distance, which leaves those up to ``t ** 2``.
+def _with_tricube(tiles: DataFrame) -> DataFrame:
+    """Add ``k0`` to ``k9``: the distance weight ``(1 - |a + b t| ** 3) ** 3`` as a polynomial in t.
 
-    Weighing by a polynomial in t is a sliding dot product of its coefficients with the moments.
-    The cubic here is ``1 - |a + b t| ** 3``; applied three times, it is the tricube.
+    Cubing the cubic last keeps small weights accurate, which expanding it first would not.
     """
-    tiles = tiles.selectExpr(
-        "*",
-        "1 - abs(a) * a * a AS c0",
-        "-3 * abs(a) * a * b AS c1",
-        "-3 * abs(a) * b * b AS c2",
-        "-sign(a) * b * b * b AS c3",
+    cubic = (
+        "1 - abs(a) * a * a",
+        "-3 * abs(a) * a * b",
+        "-3 * abs(a) * b * b",
+        "-sign(a) * b * b * b",
     )
-    for remaining in (9, 6, 3):
-        tiles = tiles.withColumns(
-            {
-                f"{m}{j}": F.expr(" + ".join(f"c{i} * {m}{j + i}" for i in range(4)))
-                for m in ("w", "wy")
-                for j in range(remaining)
-            }
-        )
-    return tiles
+    tiles = tiles.withColumns({f"{p}{i}": F.expr(c) for p in "ck" for i, c in enumerate(cubic)})
+    for degree in (3, 6):
+        products = {
+            f"k{n}": " + ".join(f"c{i} * k{n - i}" for i in range(4) if 0 <= n - i <= degree)
+            for n in range(degree + 4)
+        }
+        tiles = tiles.withColumns({name: F.expr(total) for name, total in products.items()})
+    return tiles.drop("c0", "c1", "c2", "c3")

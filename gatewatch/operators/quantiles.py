@@ -14,8 +14,9 @@ from pyspark.sql import functions as F
 from gatewatch.operators.frames import named
 from gatewatch.operators.ordering import with_running_sums
 
-# ``percentile_approx`` misses the wanted position by at most 1 / accuracy of the rows.
-SKETCH_ACCURACY = 10_000
+# ``percentile_approx`` misses the wanted position by at most 1 / accuracy of the rows. One task
+# merges the sketches of all the others, so they should be no finer than is needed.
+SKETCH_ACCURACY = 2_500
 
 
 def as_fraction(value: float | Fraction) -> Fraction:

@@ -7,7 +7,7 @@ from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
-from gatewatch.sources.folders import locate
+from gatewatch.folders import locate
 
 
 def shared_folder(spark: SparkSession) -> str:

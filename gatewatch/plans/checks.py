@@ -2,8 +2,8 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from gatewatch.folders import Folder
 from gatewatch.jobs.checking import check_latest_in_archive
-from gatewatch.sources.folders import Folder
 from gatewatch.sources.tables import read_table
 from gatewatch.triage import checks
 

@@ -3,10 +3,10 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from gatewatch.features.table import build_feature_table
+from gatewatch.folders import Folder
 from gatewatch.model.risk_model import RiskModel
 from gatewatch.operators.scratch import scratch_folder
 from gatewatch.schemas import INPUT_TABLES
-from gatewatch.sources.folders import Folder
 from gatewatch.sources.inputs import read_inputs
 
 

@@ -3,12 +3,12 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from gatewatch.exploration import charts, summary
+from gatewatch.folders import Folder
 from gatewatch.jobs.reports import REPORT_COLUMNS, write_eda_report
 from gatewatch.operators.scratch import checkpoint
 from gatewatch.plans.common import features, output_folder
 from gatewatch.plans.features import prepare_flights
 from gatewatch.schemas import ORIGIN
-from gatewatch.sources.folders import Folder
 
 
 def eda_report(spark: SparkSession, data_dir: Folder, out_dir: Folder | None = None) -> DataFrame:

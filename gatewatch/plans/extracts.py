@@ -5,11 +5,11 @@ from pyspark.sql import DataFrame, SparkSession
 from gatewatch.extracts import features
 from gatewatch.extracts.features import DeliveryFeatures
 from gatewatch.extracts.scan import Extracts, header_columns
+from gatewatch.folders import Folder
 from gatewatch.jobs import deliveries
 from gatewatch.jobs.bundle_loading import load_bundles
 from gatewatch.model.risk_model import RiskModel
 from gatewatch.plans.common import output_folder
-from gatewatch.sources.folders import Folder
 from gatewatch.sources.tables import read_table
 
 

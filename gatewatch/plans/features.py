@@ -4,11 +4,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from gatewatch.features import audits, flights, totals
 from gatewatch.features.warehouse import build_warehouse_table
+from gatewatch.folders import Folder
 from gatewatch.jobs.incremental import upsert_weekly_batches
 from gatewatch.jobs.reports import write_feature_table
 from gatewatch.plans.common import features, output_folder
 from gatewatch.schemas import FEEDS, SIDE_TABLES
-from gatewatch.sources.folders import Folder
 from gatewatch.sources.inputs import read_input, read_inputs
 
 

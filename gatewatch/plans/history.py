@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from gatewatch.features import history
-from gatewatch.sources.folders import Folder
+from gatewatch.folders import Folder
 from gatewatch.sources.tables import read_table
 
 

@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from gatewatch.folders import Folder
 from gatewatch.jobs.reports import write_importance
 from gatewatch.model import evaluation, matrix, monitoring, retraining, training
 from gatewatch.model.risk_model import RiskModel
@@ -9,7 +10,6 @@ from gatewatch.operators.scratch import checkpoint
 from gatewatch.plans.common import features, output_folder, scored
 from gatewatch.plans.features import feature_table_sql, prepare_flights
 from gatewatch.schemas import MODEL_INPUTS
-from gatewatch.sources.folders import Folder
 
 
 def impute_features(spark: SparkSession, data_dir: Folder) -> DataFrame:

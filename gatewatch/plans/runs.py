@@ -2,9 +2,9 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from gatewatch.folders import Folder
 from gatewatch.jobs import daily_export, scoring
 from gatewatch.plans.common import output_folder
-from gatewatch.sources.folders import Folder
 
 RUN_NAME = "departures"
 

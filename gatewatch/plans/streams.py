@@ -2,9 +2,9 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from gatewatch.folders import Folder
 from gatewatch.model.risk_model import RiskModel
 from gatewatch.plans.common import output_folder
-from gatewatch.sources.folders import Folder
 from gatewatch.sources.tables import read_table
 from gatewatch.streaming import features, ingest, scores, totals
 from gatewatch.streaming.feeds import Feeds

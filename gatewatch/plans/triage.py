@@ -2,12 +2,12 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from gatewatch.folders import Folder
 from gatewatch.jobs.scoring import scored_for_export
 from gatewatch.model.risk_model import RiskModel
 from gatewatch.operators.scratch import checkpoint
 from gatewatch.plans.common import features, scored
 from gatewatch.schemas import DESTINATION, ORIGIN
-from gatewatch.sources.folders import Folder
 from gatewatch.triage import bands, playbook, ranking
 from gatewatch.triage.bands import EXPORT_RULE, TRIAGE_RULE, with_classes
 from gatewatch.triage.ranking import DAY, TIE_BREAKERS

@@ -12,7 +12,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from gatewatch.sources.folders import Folder, child, is_finished, partition_values
+from gatewatch.folders import Folder, child, is_finished, partition_values
 
 FOLDERS_PER_MERGE = 16
 

@@ -5,11 +5,11 @@ from collections.abc import Collection, Mapping
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from gatewatch.folders import Folder
 from gatewatch.functions import parsing
 from gatewatch.functions.csv_text import distinct_names, with_header_names
 from gatewatch.operators.ordering import with_running_sums
 from gatewatch.schemas import ACTUAL_TIME, SCHEDULED_TIME, ddl, offset_column
-from gatewatch.sources.folders import Folder
 from gatewatch.sources.tables import CSV_OPTIONS, FILE_PLACE, with_file_place
 
 VOTED_TYPES = {"number": "double", "timestamp": "timestamp_ntz", "text": "string"}

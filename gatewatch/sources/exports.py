@@ -6,10 +6,10 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from gatewatch.folders import Entry, Folder, entries, is_finished
 from gatewatch.operators.frames import ensure_columns, require_columns
 from gatewatch.schemas import EXPORT_COLUMNS, EXPORT_TYPES
 from gatewatch.sources.csv_files import parse_as, read_csv_text
-from gatewatch.sources.folders import Entry, Folder, entries, is_finished
 from gatewatch.sources.tables import write_csv
 
 EXPORT_PREFIX = "test_"

@@ -6,11 +6,11 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from gatewatch.aliases import ACCEPTED_NAMES
+from gatewatch.folders import Folder, child, exists
 from gatewatch.operators.frames import run_together
 from gatewatch.operators.ordering import with_row_number
 from gatewatch.schemas import INPUT_TABLES, ROW_IDS, TABLE_TYPES
 from gatewatch.sources.csv_files import read_csv_table
-from gatewatch.sources.folders import Folder, child, exists
 from gatewatch.sources.tables import (
     FILE_PLACE,
     empty_table,

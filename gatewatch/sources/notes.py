@@ -6,10 +6,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gatewatch.aliases import EXPECTED_COLUMNS
+from gatewatch.folders import Folder, child
 from gatewatch.operators.frames import literal_table
 from gatewatch.operators.scratch import checkpoint
 from gatewatch.schemas import INPUT_TABLES
-from gatewatch.sources.folders import Folder, child
 
 ALL_PRESENT = "Nothing is missing: every file and every expected column was found."
 

@@ -7,9 +7,9 @@ folder and a name as well and replace only that name, never the folder they are
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from gatewatch.folders import Folder, child, exists
 from gatewatch.operators.frames import literal_table
 from gatewatch.schemas import TABLE_TYPES, ddl
-from gatewatch.sources.folders import Folder, child, exists
 
 # RFC 4180 quoting, and text written as it is: Spark trims it by default.
 CSV_OPTIONS = {

@@ -3,9 +3,9 @@
 from pyspark.sql import DataFrame
 
 from gatewatch.features.store import FeatureStore, arrivals, ledger_entries
+from gatewatch.folders import Folder
 from gatewatch.operators.frames import stack
 from gatewatch.schemas import FEEDS
-from gatewatch.sources.folders import Folder
 from gatewatch.sources.inputs import read_input
 from gatewatch.streaming.feeds import Feeds
 

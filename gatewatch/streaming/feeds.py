@@ -5,7 +5,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
-from gatewatch.sources.folders import Folder, child
+from gatewatch.folders import Folder, child
 from gatewatch.sources.tables import stream_table
 
 

@@ -4,10 +4,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gatewatch.extracts.scan import padded_fields, split_lines
+from gatewatch.folders import Folder, child
 from gatewatch.functions.csv_text import distinct_names, with_header_names
 from gatewatch.operators.frames import named
 from gatewatch.operators.joins import broadcast_if_small
-from gatewatch.sources.folders import Folder, child
 from gatewatch.sources.tables import read_table
 from gatewatch.streaming.feeds import Feeds
 

@@ -9,12 +9,12 @@ from pyspark.sql import functions as F
 from gatewatch.features.flights import destination_flags, flight_keys, prepare_flights
 from gatewatch.features.table import join_features, side_totals
 from gatewatch.features.totals import on_days_of
+from gatewatch.folders import Folder, child
 from gatewatch.model.risk_model import RiskModel
 from gatewatch.operators.joins import broadcast_if_small, join_null_safe
 from gatewatch.operators.scratch import checkpoint, staged
 from gatewatch.schemas import FLIGHT_KEY, SIDE_TABLES
 from gatewatch.sources.batch_table import BatchTable
-from gatewatch.sources.folders import Folder, child
 from gatewatch.sources.inputs import read_input, read_inputs
 from gatewatch.sources.tables import empty_table
 from gatewatch.streaming.feeds import Feeds

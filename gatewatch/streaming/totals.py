@@ -11,11 +11,11 @@ from pyspark.sql import functions as F
 
 from gatewatch.features.flights import is_tight_turn, prepare_flights
 from gatewatch.features.totals import bag_totals, passenger_mix
+from gatewatch.folders import Folder, child
 from gatewatch.functions.arithmetic import share, whole_count
 from gatewatch.operators.frames import literal_table, named
 from gatewatch.schemas import FLIGHT_KEY, ORIGIN
 from gatewatch.sources.batch_table import BatchTable
-from gatewatch.sources.folders import Folder, child
 from gatewatch.streaming.feeds import Feeds
 
 ALERT_TRANSFER_RATIO = 0.3

@@ -59,6 +59,14 @@ def test_running_sums_cross_slices(skewed):
         assert [found[i] for i in ids] == [(total, sum(ids)) for total in accumulate(ids)]
 
 
+def test_slices_stay_the_same_when_all_shuffle_output_is_lost(spark, skewed):
+    rows = with_running_sums(skewed, {"sum": F.col("id")}, ["value", "id"], by=["key"])
+    before = sorted(rows.collect())
+    executor = spark.sparkContext._jsc.sc().env()
+    executor.mapOutputTracker().removeOutputsOnExecutor(executor.executorId())
+    assert sorted(rows.select("*").collect()) == before
+
+
 def test_running_maxima_cross_slices_without_a_value(skewed):
     rare = F.when(F.col("id").isin(700, 3900), F.col("id"))
     rows = with_running_maxima(skewed, {"seen": rare}, ["id"])
