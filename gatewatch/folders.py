@@ -9,7 +9,8 @@ from pyspark.sql import SparkSession
 
 Folder = str | PathLike
 
-# Spark writes this file last, once all of a folder's parts are committed.
+# Written last, once all of a folder's parts are committed. Some clusters tell Spark not to write
+# it, so the jobs that depend on it set it themselves.
 FINISHED_MARKER = "_SUCCESS"
 
 

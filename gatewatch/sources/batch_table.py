@@ -2,17 +2,18 @@
 
 Plain Parquet cannot change rows in place, and rewriting a day of flights for every micro-batch
 would cost far more than the batch. So each batch writes only its own rows, to its own folder,
-and counts once Spark has marked that folder finished. The folder is thus both the data and the
+and counts once that folder is marked finished. The folder is thus both the data and the
 record that the batch was applied: after a stop, a batch is there in full or not at all.
 """
 
 import math
 from collections.abc import Sequence
+from functools import cached_property
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from gatewatch.folders import Folder, child, is_finished, partition_values
+from gatewatch.folders import Folder, child, is_finished, mark_finished, partition_values
 
 FOLDERS_PER_MERGE = 16
 
@@ -23,6 +24,9 @@ class BatchTable:
     Batches land in ``level=0/batch=<n>``. Whenever a level has ``folders_per_merge`` folders, they
     are merged into one of the next level, so readers open few folders and a row is rewritten only
     a logarithmic number of times. Folders that were merged are never read again.
+
+    A table has one writer. An instance lists the folders once and then follows its own writes, so
+    a reader opens a new one to see newer batches.
     """
 
     def __init__(
@@ -40,7 +44,7 @@ class BatchTable:
 
     def last_batch(self) -> int | None:
         """The newest batch that has been applied, if any."""
-        return max((batch for _, batch in self._live_folders()), default=None)
+        return max((batch for _, batch in self._live), default=None)
 
     def has(self, batch: int) -> bool:
         """Whether the table is up to date with this batch."""
@@ -56,27 +60,29 @@ class BatchTable:
             return False
         removed = F.lit(False) if removed is None else removed
         marked = rows.withColumns({"_batch": F.lit(batch).cast("bigint"), "_removed": removed})
-        marked.write.mode("overwrite").parquet(self._path(0, batch))
         self._reader = self._spark.read.schema(marked.schema)
-        self._merge_if_full(0, batch)
+        self._add(marked, 0, batch)
         return True
 
     def read(self) -> DataFrame:
         """The current rows. Filters on key columns reach the Parquet scan."""
-        live = self._live_folders()
-        if not live:
+        if not self._live:
             raise FileNotFoundError(f"No batch has been applied to {self._folder}")
-        return self._newest_rows(live).where("NOT _removed").drop("_batch", "_removed")
+        return self._newest_rows(self._live).where("NOT _removed").drop("_batch", "_removed")
 
     def read_batch(self, batch: int) -> DataFrame:
         """The rows that one applied batch wrote."""
         return self._newest_rows([(0, batch)]).drop("_batch", "_removed")
 
-    def _merge_if_full(self, level: int, batch: int) -> None:
-        peers = [folder for folder in self._live_folders() if folder[0] == level]
+    def _add(self, rows: DataFrame, level: int, batch: int) -> None:
+        """Write a folder that covers all lower levels, and merge its level if that fills it."""
+        kept = [folder for folder in self._live if folder[0] >= level]
+        rows.write.mode("overwrite").parquet(self._path(level, batch))
+        mark_finished(self._spark, self._path(level, batch))
+        self._live = [*kept, (level, batch)]
+        peers = [folder for folder in self._live if folder[0] == level]
         if len(peers) >= self._folders_per_merge:
-            self._newest_rows(peers).write.mode("overwrite").parquet(self._path(level + 1, batch))
-            self._merge_if_full(level + 1, batch)
+            self._add(self._newest_rows(peers), level + 1, batch)
 
     def _newest_rows(self, folders: Sequence[tuple[int, int]]) -> DataFrame:
         rows = self._reader.parquet(*(self._path(*folder) for folder in folders))
@@ -85,7 +91,8 @@ class BatchTable:
         age = F.row_number().over(Window.partitionBy(*self._key).orderBy(F.desc("_batch")))
         return rows.withColumn("_age", age).where("_age = 1").drop("_age")
 
-    def _live_folders(self) -> list[tuple[int, int]]:
+    @cached_property
+    def _live(self) -> list[tuple[int, int]]:
         """Level and last batch of each finished folder that no higher level covers."""
         live, covered = [], -math.inf
         for level in reversed(self._numbers(self._folder, "level")):

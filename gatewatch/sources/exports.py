@@ -6,7 +6,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gatewatch.folders import Entry, Folder, entries, is_finished
+from gatewatch.folders import Entry, Folder, entries, is_finished, mark_finished
 from gatewatch.operators.frames import ensure_columns, require_columns
 from gatewatch.schemas import EXPORT_COLUMNS, EXPORT_TYPES
 from gatewatch.sources.csv_files import parse_as, read_csv_text
@@ -28,7 +28,9 @@ def write_export(ranked: DataFrame, out_dir: Folder, name: str, by: Sequence[str
     """
     require_columns(ranked, EXPORT_COLUMNS)
     rows = ranked.select(*by, *EXPORT_COLUMNS).orderBy(*by, "dep_date", "daily_rank")
-    return write_csv(rows, out_dir, name, *by)
+    path = write_csv(rows, out_dir, name, *by)
+    mark_finished(ranked.sparkSession, path)
+    return path
 
 
 def read_export(spark: SparkSession, paths: Folder | list[Folder]) -> DataFrame:

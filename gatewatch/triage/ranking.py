@@ -72,6 +72,7 @@ def rank_and_band(
     Every flight must have a score. The later steps read the checkpoint that ranking leaves.
     """
     score = F.col("risk_score")
+    scored = scored.drop("risk_z", "daily_rank", "daily_class")
     rows = with_ranks(scored, rank_by, row_id, size="_flights")
     summary = _moments()
     if set(band_by) == set(rank_by):

@@ -11,9 +11,9 @@ from gatewatch.jobs.incremental import upsert_weekly_batches
 from gatewatch.plans import streams
 from gatewatch.plans.definitions import sql_definition
 from gatewatch.schemas import FEEDS, TABLE_TYPES
-from gatewatch.sources.batch_table import BatchTable
+from gatewatch.sources.batch_table import FOLDERS_PER_MERGE, BatchTable
 from gatewatch.streaming.feeds import Feeds
-from gatewatch.streaming.totals import track_transfer_alerts
+from gatewatch.streaming.totals import track_passenger_mix, track_transfer_alerts
 from tests.comparing import assert_matches_sql
 from tests.tables import flight, frame, land, read, side_row
 
@@ -50,6 +50,7 @@ def test_a_batch_counts_once_and_only_when_finished(spark, tmp_path):
     table.apply(1, pairs(spark, ("a", 1)))
     table.apply(2, pairs(spark, ("half", 2)))
     (tmp_path / "level=0/batch=2/_SUCCESS").unlink()
+    table = BatchTable(spark, tmp_path)
     assert table.last_batch() == 1 and table.read().collect() == [("a", 1)]
 
     assert not table.apply(1, pairs(spark, ("again", 1)))
@@ -85,6 +86,14 @@ def test_streams_survive_a_stop_and_any_arrival_order(spark, tiny_dir, tmp_path,
     assert_matches_sql(query(spark, data, out), sql_definition(name), tiny_dir)
 
 
+def test_a_stream_of_many_small_batches_reads_through_merged_folders(spark, tmp_path):
+    for number in range(FOLDERS_PER_MERGE + 2):
+        land(tmp_path, "pnr_flight", [side_row(number % 3), side_row(None, is_child="Y")])
+    stored = track_passenger_mix(Feeds(spark, tmp_path, files_per_batch=1), tmp_path / "out")
+    assert_matches_sql(stored, sql_definition("passenger_mix"), tmp_path)
+    assert len({Path(file).parent for file in stored.inputFiles()}) == 3
+
+
 def test_an_alert_is_withdrawn_when_the_ratio_falls_back(spark, tmp_path):
     def alerts():
         feeds = Feeds(spark, tmp_path, files_per_batch=1)
