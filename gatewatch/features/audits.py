@@ -43,7 +43,7 @@ def _coverage(table_name: str, table: DataFrame) -> DataFrame:
             column_name=F.lit(field.name),
             row_count=F.count("*"),
             missing_rows=F.count_if(is_missing(value, field.dataType)),
-            blank_rows=F.count_if(parsing.strip(value) == "") if is_text else F.lit(0).cast("long"),
+            blank_rows=F.count_if(parsing.is_blank(value)) if is_text else F.lit(0).cast("long"),
         )
         records.append(F.struct(*counts))
     return (

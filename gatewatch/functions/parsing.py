@@ -47,6 +47,11 @@ def strip(text: Column) -> Column:
     return F.btrim(text, F.lit(WHITE_SPACE))
 
 
+def is_blank(text: Column) -> Column:
+    """Whether the text is empty or only white space. The comparison spares most texts a trim."""
+    return (text < "!") & (strip(text) == "")
+
+
 def is_word(text: Column, words: tuple[str, ...]) -> Column:
     """Whether the trimmed text is one of ``words``, in any case."""
     return text.rlike("(?i)" + _padded("|".join(words)))
