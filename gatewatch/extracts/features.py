@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gatewatch.aliases import ACCEPTED_NAMES, ALIASED_FIELDS
-from gatewatch.extracts.scan import Extracts, evaluated_once, split_lines
+from gatewatch.extracts.scan import Extracts, evaluated_once
 from gatewatch.features import totals
 from gatewatch.features.fields import Fields
 from gatewatch.features.flights import destination_flags, prepare_flights
@@ -72,19 +72,16 @@ class ExtractFields(Fields):
     scope = SCOPE
     row_id = "line_id"
 
-    def __init__(self, lines: DataFrame, layouts: DataFrame, dataset: str):
+    def __init__(self, extracts: Extracts, layouts: DataFrame, dataset: str):
         fields = list(ACCEPTED_NAMES[dataset])
-        layout = (
-            layouts.where(F.col("dataset") == dataset)
-            .selectExpr("*", *(f"{_source_sql(dataset, f)} AS {f}_source" for f in fields))
-            .selectExpr(
-                "*",
-                *(f"int(array_position(column_names, {f}_source)) - 1 AS {f}_at" for f in fields),
-                *(f"array_contains(number_columns, {f}_source) AS {f}_numeric" for f in fields),
-            )
+        sources = (f"{_source_sql(dataset, f)} AS {f}_source" for f in fields)
+        layouts = layouts.selectExpr("*", *sources).selectExpr(
+            "*",
+            *(f"int(array_position(column_names, {f}_source)) - 1 AS {f}_at" for f in fields),
+            *(f"array_contains(number_columns, {f}_source) AS {f}_numeric" for f in fields),
         )
         self.rows = (
-            split_lines(lines, layout)
+            extracts.split(layouts, dataset)
             .where("accepted")
             .withColumns({field: unquote(F.get("pieces", f"{field}_at")) for field in fields})
         )
@@ -126,7 +123,7 @@ class DeliveryFeatures:
 
     def __init__(self, extracts: Extracts):
         self._extracts = extracts
-        self._layouts = broadcast_if_small(_layouts(extracts, extracts.profile(_ALIASES)))
+        self._layouts = checkpoint(_layouts(extracts, extracts.profile(_ALIASES)))
 
     def flights(self) -> DataFrame:
         """One typed row per flight line that has a scheduled time."""
@@ -160,4 +157,4 @@ class DeliveryFeatures:
         return join_features(flights, merged, destinations, row_id="line_id", scope=SCOPE)
 
     def _fields(self, dataset: str) -> ExtractFields:
-        return ExtractFields(self._extracts.only(dataset).lines, self._layouts, dataset)
+        return ExtractFields(self._extracts, self._layouts, dataset)

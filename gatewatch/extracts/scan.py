@@ -15,7 +15,7 @@ from gatewatch.folders import Folder
 from gatewatch.functions import parsing
 from gatewatch.functions.csv_text import split_line, unquote, with_header_names
 from gatewatch.operators.frames import named
-from gatewatch.operators.joins import fits_broadcast
+from gatewatch.operators.joins import fits_broadcast, join_salted
 from gatewatch.operators.scratch import checkpoint
 from gatewatch.schemas import INPUT_TABLES
 from gatewatch.sources.tables import read_table
@@ -33,17 +33,14 @@ def evaluated_once(value: Column) -> Column:
     return F.explode(F.array(value))
 
 
-def split_lines(lines: DataFrame, headers: DataFrame) -> DataFrame:
-    """Join the lines of known files to their ``headers`` row, and add ``pieces`` and ``accepted``.
+def split_lines(lines: DataFrame) -> DataFrame:
+    """Add ``pieces`` and ``accepted`` to lines that come with their file's ``column_names``.
 
     A line is rejected for a stray or unclosed quote, or for having more fields than its header.
-    Where the headers are too many to broadcast, adaptive execution splits the longest files.
     """
-    return (
-        lines.join(headers, "file_id")
-        .withColumn("pieces", evaluated_once(split_line(F.col("line_text"))))
-        .withColumn("accepted", F.expr("pieces IS NOT NULL AND size(pieces) <= size(column_names)"))
-    )
+    accepted = F.expr("pieces IS NOT NULL AND size(pieces) <= size(column_names)")
+    pieces = evaluated_once(split_line(F.col("line_text")))
+    return lines.withColumn("pieces", pieces).withColumn("accepted", accepted)
 
 
 def padded_fields() -> Column:
@@ -95,10 +92,23 @@ class Extracts:
         expected = expected.withColumn("dataset", F.explode(F.lit(list(INPUT_TABLES))))
         return expected.join(self.headers, ["delivery", "dataset"], "left")
 
-    def split(self) -> DataFrame:
-        """:func:`split_lines` for these files."""
-        small = fits_broadcast(self.headers)
-        return split_lines(self.lines, F.broadcast(self.headers) if small else self.headers)
+    def split(self, headers: DataFrame | None = None, dataset: str | None = None) -> DataFrame:
+        """Join the lines of known files to their header's row, and :func:`split_lines`.
+
+        ``headers`` may stand in for :attr:`headers` with a few more facts about each file, and
+        ``dataset`` keeps only that dataset's files.
+        """
+        headers, lines = self.headers if headers is None else headers, self.lines
+        if dataset is not None:
+            headers, lines = headers.where(F.col("dataset") == dataset), self.only(dataset).lines
+        if self._headers_are_small:
+            return split_lines(lines.join(F.broadcast(headers), "file_id"))
+        joined = join_salted(lines, headers, ["file_id"], spread_by=["line_id"])
+        return split_lines(joined.where("column_names IS NOT NULL"))
+
+    @cached_property
+    def _headers_are_small(self) -> bool:
+        return fits_broadcast(self.headers)
 
     def scan(self) -> DataFrame:
         """Every line with whether it is ``accepted``, and if so its ``fields``."""

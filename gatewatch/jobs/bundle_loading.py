@@ -6,12 +6,11 @@ from functools import partial
 from pyspark.sql import DataFrame, Row, SparkSession, Window
 from pyspark.sql import functions as F
 
-from gatewatch.extracts.scan import Extracts, split_lines
+from gatewatch.extracts.scan import Extracts
 from gatewatch.folders import Folder
 from gatewatch.functions import parsing
 from gatewatch.functions.csv_text import distinct_names, split_line, unquote
 from gatewatch.operators.frames import ensure_columns, pages, run_together
-from gatewatch.operators.joins import broadcast_if_small
 from gatewatch.operators.scratch import checkpoint, staged
 from gatewatch.schemas import ACTUAL_TIME, FLIGHT_KEY_TYPES, SCHEDULED_TIME
 from gatewatch.sources.tables import empty_table, table_path, write_table
@@ -33,8 +32,7 @@ def load_bundles(extracts: Extracts, out_dir: Folder) -> DataFrame:
     with_flights = extracts.files.where("dataset = 'flights'").select("delivery")
     admitted = extracts.narrowed_to(extracts.files.join(with_flights, "delivery", "left_semi"))
     files = checkpoint(_typed_files(admitted))
-    layouts = broadcast_if_small(files.select(*_FILE, "column_names", "layout"))
-    lines = split_lines(admitted.lines, layouts).selectExpr(
+    lines = admitted.split(files).selectExpr(
         *_FILE, "line_id", "line_text", "if(accepted, layout, 'rejected') AS layout"
     )
     with staged(lines, "layout") as by_layout:

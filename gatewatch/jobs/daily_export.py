@@ -7,7 +7,7 @@ not look at the finished ones again.
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gatewatch.features.flights import destination_flags, prepare_flights
@@ -64,7 +64,7 @@ def read_published(spark: SparkSession, out_dir: Folder) -> DataFrame:
 def summarise_days(exported: DataFrame) -> DataFrame:
     """Per date: its rows, the size of each class and the flight ranked first."""
 
-    def of_first(name: str):
+    def of_first(name: str) -> Column:
         return F.max(F.when(F.col("daily_rank") == 1, F.col(name)))
 
     return exported.groupBy(*DAY).agg(

@@ -1,5 +1,7 @@
 """The tables that accompany a run: features, the exploratory report and importances."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
 from gatewatch.exploration import charts
@@ -41,10 +43,11 @@ def write_eda_report(features: DataFrame, out_dir: Folder) -> DataFrame:
     ``features`` is read several times, so checkpoint it if it is costly.
     """
 
-    def writer(name: str):
-        return lambda: write_table(REPORT_TABLES[name](features), out_dir, name)
+    def write(name: str) -> DataFrame:
+        return write_table(REPORT_TABLES[name](features), out_dir, name)
 
-    summary, *_ = run_together(features.sparkSession, map(writer, REPORT_TABLES))
+    writes = (partial(write, name) for name in REPORT_TABLES)
+    summary, *_ = run_together(features.sparkSession, writes)
     return summary
 
 

@@ -31,7 +31,7 @@ def ingest_lines(feeds: Feeds, out_dir: Folder) -> DataFrame:
         .when(F.col("accepted"), "accepted")
         .otherwise("quarantined")
     )
-    lines = split_lines(feeds.read("extract_lines"), headers).select(
+    lines = split_lines(feeds.read("extract_lines").join(headers, "file_id")).select(
         "line_id",
         *_FILE,
         *named(

@@ -98,7 +98,8 @@ def test_a_failing_delivery_stops_only_its_own_export(spark, tmp_path, many_task
 def test_too_many_files_to_list_or_broadcast_give_the_same_result(spark, monkeypatch, many_tasks):
     monkeypatch.setattr(scan, "MAX_LISTED_FILES", 1)
     monkeypatch.setattr(joins, "MAX_BROADCAST_BYTES", 0)
-    lines = ["dep_date,bags", "2025-03-04,2", "2025-03-04,3"]
+    lines = ["dep_date,bags", *["2025-03-04,2", "2025-03-04,3"] * joins.HOT_KEY_ROWS]
     files = {("a", "bag_records"): lines, ("b", "bag_records"): lines[:2], ("a", "flights"): lines}
     totals = DeliveryFeatures(extracts(spark, files)).bag_totals()
-    assert dict(totals.select("delivery", "bags_total").collect()) == {"a": 5, "b": 2}
+    bags = dict(totals.select("delivery", "bags_total").collect())
+    assert bags == {"a": 5 * joins.HOT_KEY_ROWS, "b": 2}

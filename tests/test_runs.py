@@ -11,6 +11,7 @@ from gatewatch import (
     read_export,
     score_with_saved_model,
     train_and_score,
+    write_export,
 )
 from gatewatch.cli import main
 from gatewatch.jobs import daily_export
@@ -21,7 +22,7 @@ from gatewatch.sources.exports import export_name
 from gatewatch.sources.notes import ALL_PRESENT
 from tests import brute_force
 from tests.comparing import assert_matches_sql, assert_same_rows
-from tests.tables import flight, fold, land, read, read_csv_parts, read_text_parts
+from tests.tables import MONDAY, flight, fold, land, read, read_csv_parts, read_text_parts, standard
 
 
 def write_inputs(folder: Path, flights: list[dict]) -> Path:
@@ -97,6 +98,16 @@ def test_the_export_reads_back_exactly_and_a_rerun_replaces_it(spark, tmp_path,
     assert read(out, "set_aside")["flight_row"].to_pylist() == [99]
 
 
+def test_each_group_of_an_export_is_sorted_whatever_the_input_order(spark, tmp_path, many_tasks):
+    rows = [
+        {"export_name": "ab"[n % 2], "dep_date": MONDAY, "daily_rank": n * 37 % 400}
+        for n in range(400)
+    ]
+    path = write_export(standard(spark, "score_exports", rows), tmp_path, "x", by=["export_name"])
+    ranks = read_csv_parts(Path(path, "export_name=a")).daily_rank.astype(int)
+    assert ranks.tolist() == list(range(0, 400, 2))
+
+
 def test_a_failed_check_is_reported_and_nothing_is_exported(spark, tmp_path, capsys):
     data, out = write_inputs(tmp_path, [flight(n) for n in range(20)]), tmp_path / "out"
     options = ["--data-dir", data, "--model-dir", data, "--out-dir", out, "--name", "a"]
