@@ -17,7 +17,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from gatewatch.operators.frames import literal_table
+from gatewatch.operators.frames import literal_table, named
 from gatewatch.operators.joins import attach
 from gatewatch.operators.scratch import checkpoint
 
@@ -60,13 +60,19 @@ def with_row_number(
 
 
 def with_running_sums(
-    rows: DataFrame, measures: Mapping[str, Column], order: Order, by: Sequence[str] = ()
+    rows: DataFrame,
+    measures: Mapping[str, Column],
+    order: Order,
+    by: Sequence[str] = (),
+    only_slices: str = "true",
 ) -> DataFrame:
     """Add each measure's sum up to and including the row. Measures must not be null.
 
-    The sum over the whole group comes along as ``<name>_total``.
+    The sum over the whole group comes along as ``<name>_total``. A caller that looks for a few
+    positions can leave the other slices out before they are sorted: ``only_slices`` is a
+    condition on a slice's own sum ``<name>``, on ``<name>_earlier`` and on ``<name>_total``.
     """
-    return _with_running(rows, measures, order, by, _SUM)
+    return _with_running(rows, measures, order, by, _SUM, only_slices)
 
 
 def with_running_maxima(
@@ -83,20 +89,22 @@ def _with_running(
     order: Order,
     by: Sequence[str],
     reduction: _Reduction,
+    only_slices: str = "true",
 ) -> DataFrame:
+    sliced = rows.repartitionByRange(*by, *order).withColumn("_slice", F.spark_partition_id())
+    sliced = checkpoint(sliced.withColumns({f"{name}_own": v for name, v in measures.items()}))
+    reduced = {name: reduction.of_rows(f"{name}_own") for name in measures}
+    slices = sliced.groupBy(*by, "_slice").agg(*named(**reduced))
     in_slice = _so_far([*by, "_slice"], order)
-    reduced = {name: reduction.of_rows(value) for name, value in measures.items()}
-    sliced = checkpoint(
-        rows.repartitionByRange(*by, *order)
-        .withColumn("_slice", F.spark_partition_id())
-        .withColumns({f"{name}_own": value.over(in_slice) for name, value in reduced.items()})
-    )
-    slices = sliced.groupBy(*by, "_slice").agg(*(v.alias(name) for name, v in reduced.items()))
-    parts = {name: (f"{name}_earlier", f"{name}_own") for name in measures}
+    running = {
+        name: reduction.of_columns(F.col(f"{name}_earlier"), value.over(in_slice))
+        for name, value in reduced.items()
+    }
     return (
         _with_offsets(sliced.drop(*measures), slices, list(measures), by, reduction)
-        .withColumns({n: reduction.of_columns(*map(F.col, pair)) for n, pair in parts.items()})
-        .drop("_slice", *(part for pair in parts.values() for part in pair))
+        .where(only_slices)
+        .withColumns(running)
+        .drop("_slice", *(f"{name}_{part}" for name in measures for part in ("own", "earlier")))
     )
 
 

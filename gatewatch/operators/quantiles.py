@@ -41,7 +41,10 @@ def exact_quantiles(
         .groupBy(*by, value.cast("double").alias("_value"))
         .agg((F.count("*") if weight is None else F.sum(weight)).alias("_count"))
     )
-    placed = with_running_sums(counted, {"_end": F.col("_count")}, ["_value"], by)
+    # Only the slices that hold a wanted position, or the one after it, need to be sorted.
+    positions = (_position("_end_total", as_fraction(q)) for q in quantiles.values())
+    wanted = " OR ".join(f"{p} - nvl(_end_earlier, 0) BETWEEN -1 AND _end - 1" for p in positions)
+    placed = with_running_sums(counted, {"_end": F.col("_count")}, ["_value"], by, wanted)
     aggregates = placed_quantiles("_value", "_end", "_end_total", quantiles)
     return placed.groupBy(*by).agg(*named(**aggregates))
 
@@ -57,9 +60,9 @@ def placed_quantiles(
     """
 
     def interpolated(quantile: Fraction) -> Column:
-        scaled = f"({size} - 1) * {quantile.numerator}"
-        position = f"{scaled} DIV {quantile.denominator}"
-        fraction = F.expr(f"max({scaled} % {quantile.denominator}) / {quantile.denominator}")
+        position = _position(size, quantile)
+        remainder = f"({size} - 1) * {quantile.numerator} % {quantile.denominator}"
+        fraction = F.expr(f"max({remainder}) / {quantile.denominator}")
         below = F.expr(f"min({value}) FILTER (WHERE {place} > {position})")
         above = F.expr(f"min({value}) FILTER (WHERE {place} > {position} + 1)")
         return F.when(fraction == 0, below).otherwise(below + (above - below) * fraction)
@@ -67,6 +70,11 @@ def placed_quantiles(
     return {name: interpolated(as_fraction(quantile)) for name, quantile in quantiles.items()}
 
 
+def _position(size: str, quantile: Fraction) -> str:
+    """SQL for the whole part of a quantile's zero-based position."""
+    return f"({size} - 1) * {quantile.numerator} DIV {quantile.denominator}"
+
+
 def approximate_quantiles(
     rows: DataFrame,
     value: Column,

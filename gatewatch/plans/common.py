@@ -10,15 +10,15 @@ from gatewatch.schemas import INPUT_TABLES
 from gatewatch.sources.inputs import read_inputs
 
 
-def features(spark: SparkSession, data_dir: Folder, *side_tables: str) -> DataFrame:
+def features_in(spark: SparkSession, data_dir: Folder, *side_tables: str) -> DataFrame:
     """The feature table. Naming the side tables that a query needs spares the others a scan."""
     names = ("flights", *side_tables) if side_tables else INPUT_TABLES
     return build_feature_table(**read_inputs(spark, data_dir, names))
 
 
-def scored(spark: SparkSession, data_dir: Folder) -> DataFrame:
+def scores_in(spark: SparkSession, data_dir: Folder) -> DataFrame:
     """The feature table with the ``risk_score`` of the folder's saved model."""
-    return RiskModel.load(spark, data_dir).score(features(spark, data_dir))
+    return RiskModel.load(spark, data_dir).score(features_in(spark, data_dir))
 
 
 def output_folder(spark: SparkSession, out_dir: Folder | None) -> Folder:

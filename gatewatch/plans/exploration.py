@@ -6,46 +6,46 @@ from gatewatch.exploration import charts, summary
 from gatewatch.folders import Folder
 from gatewatch.jobs.reports import REPORT_COLUMNS, write_eda_report
 from gatewatch.operators.scratch import checkpoint
-from gatewatch.plans.common import features, output_folder
+from gatewatch.plans.common import features_in, output_folder
 from gatewatch.plans.features import prepare_flights
 from gatewatch.schemas import ORIGIN
 
 
 def eda_report(spark: SparkSession, data_dir: Folder, out_dir: Folder | None = None) -> DataFrame:
     """Write the twelve headline statistics and four chart tables, and return the statistics."""
-    rows = checkpoint(features(spark, data_dir).select(*REPORT_COLUMNS))
+    rows = checkpoint(features_in(spark, data_dir).select(*REPORT_COLUMNS))
     return write_eda_report(rows, output_folder(spark, out_dir))
 
 
 def delay_summary(spark: SparkSession, data_dir: Folder) -> DataFrame:
     """Mean delay, share of late departures, tight turns and mean transfer-bag ratio."""
-    return summary.delay_summary(features(spark, data_dir, "bag_records"))
+    return summary.delay_summary(features_in(spark, data_dir, "bag_records"))
 
 
 def load_factor_summary(spark: SparkSession, data_dir: Folder) -> DataFrame:
     """How full flights are, and how fullness correlates with delay."""
-    return summary.load_factor_summary(features(spark, data_dir, "pnr_flight"))
+    return summary.load_factor_summary(features_in(spark, data_dir, "pnr_flight"))
 
 
 def station_delay_summary(spark: SparkSession, data_dir: Folder) -> DataFrame:
     """The headline statistics of every departure airport."""
-    rows = features(spark, data_dir, "pnr_flight", "bag_records")
+    rows = features_in(spark, data_dir, "pnr_flight", "bag_records")
     return summary.headline_statistics(rows, by=[ORIGIN])
 
 
 def request_effect_test(spark: SparkSession, data_dir: Folder) -> DataFrame:
     """Whether service requests go with late departures once load is accounted for."""
-    return summary.request_effect_test(features(spark, data_dir, "pnr_flight", "pnr_remarks"))
+    return summary.request_effect_test(features_in(spark, data_dir, "pnr_flight", "pnr_remarks"))
 
 
 def feature_signal_audit(spark: SparkSession, data_dir: Folder) -> DataFrame:
     """Which model inputs are constant, mostly zero or unrelated to late departure."""
-    return summary.feature_signal_audit(features(spark, data_dir))
+    return summary.feature_signal_audit(features_in(spark, data_dir))
 
 
 def approx_feature_quantiles(spark: SparkSession, data_dir: Folder) -> DataFrame:
     """Sketched medians and 95th percentiles of the continuous model inputs."""
-    return summary.approximate_feature_quantiles(features(spark, data_dir))
+    return summary.approximate_feature_quantiles(features_in(spark, data_dir))
 
 
 def delay_histogram(spark: SparkSession, data_dir: Folder) -> DataFrame:
@@ -60,19 +60,19 @@ def tight_turns_by_day(spark: SparkSession, data_dir: Folder) -> DataFrame:
 
 def transfer_density_by_class(spark: SparkSession, data_dir: Folder) -> DataFrame:
     """The distribution of the transfer-bag ratio among on-time and among late flights."""
-    return charts.transfer_density_by_class(features(spark, data_dir, "bag_records"))
+    return charts.transfer_density_by_class(features_in(spark, data_dir, "bag_records"))
 
 
 def load_delay_points(spark: SparkSession, data_dir: Folder) -> DataFrame:
     """The weighted points of the scatter chart of delay against load factor."""
-    return charts.load_delay_points(features(spark, data_dir, "pnr_flight"))
+    return charts.load_delay_points(features_in(spark, data_dir, "pnr_flight"))
 
 
 def load_delay_lowess(spark: SparkSession, data_dir: Folder) -> DataFrame:
     """The exact robust trend of delay against load factor."""
-    return charts.load_delay_lowess(features(spark, data_dir, "pnr_flight"))
+    return charts.load_delay_lowess(features_in(spark, data_dir, "pnr_flight"))
 
 
 def approx_load_delay_trend(spark: SparkSession, data_dir: Folder) -> DataFrame:
     """The same trend on a fixed grid, for inputs with very many distinct load factors."""
-    return charts.approximate_load_delay_trend(features(spark, data_dir, "pnr_flight"))
+    return charts.approximate_load_delay_trend(features_in(spark, data_dir, "pnr_flight"))

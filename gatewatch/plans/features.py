@@ -7,7 +7,7 @@ from gatewatch.features.warehouse import build_warehouse_table
 from gatewatch.folders import Folder
 from gatewatch.jobs.incremental import upsert_weekly_batches
 from gatewatch.jobs.reports import write_feature_table
-from gatewatch.plans.common import features, output_folder
+from gatewatch.plans.common import features_in, output_folder
 from gatewatch.schemas import FEEDS, SIDE_TABLES
 from gatewatch.sources.inputs import read_input, read_inputs
 
@@ -43,7 +43,7 @@ def feature_table(
     spark: SparkSession, data_dir: Folder, out_dir: Folder | None = None
 ) -> DataFrame:
     """Build and write the feature table: one row per scheduled flight."""
-    return write_feature_table(features(spark, data_dir), output_folder(spark, out_dir))
+    return write_feature_table(features_in(spark, data_dir), output_folder(spark, out_dir))
 
 
 def feature_table_sql(spark: SparkSession, data_dir: Folder) -> DataFrame:
@@ -94,5 +94,5 @@ def repeated_flight_keys(spark: SparkSession, data_dir: Folder) -> DataFrame:
 def feature_variant_diff(spark: SparkSession, data_dir: Folder) -> DataFrame:
     """Reconcile the two forms of the feature table, column by column."""
     return audits.feature_variant_diff(
-        features(spark, data_dir), feature_table_sql(spark, data_dir)
+        features_in(spark, data_dir), feature_table_sql(spark, data_dir)
     )

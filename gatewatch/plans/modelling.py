@@ -7,7 +7,7 @@ from gatewatch.jobs.reports import write_importance
 from gatewatch.model import evaluation, matrix, monitoring, retraining, training
 from gatewatch.model.risk_model import RiskModel
 from gatewatch.operators.scratch import checkpoint
-from gatewatch.plans.common import features, output_folder, scored
+from gatewatch.plans.common import features_in, output_folder, scores_in
 from gatewatch.plans.features import feature_table_sql, prepare_flights
 from gatewatch.schemas import MODEL_INPUTS
 
@@ -19,7 +19,7 @@ def impute_features(spark: SparkSession, data_dir: Folder) -> DataFrame:
 
 def standardize_features(spark: SparkSession, data_dir: Folder) -> DataFrame:
     """The model matrix: eight scaled inputs, the international flag and the target."""
-    return matrix.standardize_features(features(spark, data_dir))
+    return matrix.standardize_features(features_in(spark, data_dir))
 
 
 def stratified_folds(spark: SparkSession, data_dir: Folder) -> DataFrame:
@@ -30,14 +30,14 @@ def stratified_folds(spark: SparkSession, data_dir: Folder) -> DataFrame:
 
 def fit_logistic(spark: SparkSession, data_dir: Folder) -> DataFrame:
     """The coefficients of one regularised logistic model of all flights."""
-    return training.fit_logistic(features(spark, data_dir))
+    return training.fit_logistic(features_in(spark, data_dir))
 
 
 def train_calibrated_model(
     spark: SparkSession, data_dir: Folder, out_dir: Folder | None = None
 ) -> DataFrame:
     """Train and save the five-fold calibrated model, and return its folds."""
-    model = training.train_model(features(spark, data_dir))
+    model = training.train_model(features_in(spark, data_dir))
     model.save(spark, output_folder(spark, out_dir))
     return model.to_frame(spark)
 
@@ -46,7 +46,7 @@ def feature_importance(
     spark: SparkSession, data_dir: Folder, out_dir: Folder | None = None
 ) -> DataFrame:
     """Train the model, and write its inputs ranked by the size of their mean weight."""
-    model = training.train_model(features(spark, data_dir))
+    model = training.train_model(features_in(spark, data_dir))
     return write_importance(spark, model, output_folder(spark, out_dir))
 
 
@@ -56,7 +56,7 @@ def model_roundtrip(
     """Train, save and reload a model, and score every flight with both copies."""
     folder = output_folder(spark, out_dir)
     columns = ("flight_row", "is_high_delay", *MODEL_INPUTS)
-    rows = checkpoint(features(spark, data_dir).select(*columns))
+    rows = checkpoint(features_in(spark, data_dir).select(*columns))
     model = training.train_model(rows)
     model.save(spark, folder)
     reloaded = RiskModel.load(spark, folder)
@@ -65,49 +65,49 @@ def model_roundtrip(
 
 def cross_validated_quality(spark: SparkSession, data_dir: Folder) -> DataFrame:
     """Brier score and ROC area of a newly trained model on each held-out fold."""
-    return evaluation.cross_validated_quality(features(spark, data_dir))
+    return evaluation.cross_validated_quality(features_in(spark, data_dir))
 
 
 def recalibrate_saved_model(spark: SparkSession, data_dir: Folder) -> DataFrame:
     """The saved model's sigmoids, refitted on current flights."""
-    return training.recalibrate(RiskModel.load(spark, data_dir), features(spark, data_dir))
+    return training.recalibrate(RiskModel.load(spark, data_dir), features_in(spark, data_dir))
 
 
 def rolling_retrain_scores(spark: SparkSession, data_dir: Folder) -> DataFrame:
     """Each day's flights, scored by a model trained only on the two weeks before."""
-    return retraining.rolling_scores(features(spark, data_dir))
+    return retraining.rolling_scores(features_in(spark, data_dir))
 
 
 def station_models(spark: SparkSession, data_dir: Folder) -> DataFrame:
     """The logistic model, fitted separately for every departure airport."""
-    return retraining.station_models(features(spark, data_dir))
+    return retraining.station_models(features_in(spark, data_dir))
 
 
 def predict_probability(spark: SparkSession, data_dir: Folder) -> DataFrame:
     """Every flight's calibrated probability of leaving late, from the saved model."""
-    return scored(spark, data_dir).select("flight_row", "dep_date", "risk_score")
+    return scores_in(spark, data_dir).select("flight_row", "dep_date", "risk_score")
 
 
 def model_quality(spark: SparkSession, data_dir: Folder) -> DataFrame:
     """The saved model's Brier score and exact ROC area on current flights."""
-    return evaluation.model_quality(scored(spark, data_dir))
+    return evaluation.model_quality(scores_in(spark, data_dir))
 
 
 def approx_daily_model_quality(spark: SparkSession, data_dir: Folder) -> DataFrame:
     """The saved model's accuracy day by day, to see when it needs retraining."""
-    return evaluation.approximate_model_quality(scored(spark, data_dir), by=["dep_date"])
+    return evaluation.approximate_model_quality(scores_in(spark, data_dir), by=["dep_date"])
 
 
 def calibration_table(spark: SparkSession, data_dir: Folder) -> DataFrame:
     """Whether the saved model's probabilities match how often flights really left late."""
-    return evaluation.calibration_table(scored(spark, data_dir))
+    return evaluation.calibration_table(scores_in(spark, data_dir))
 
 
 def score_explanations(spark: SparkSession, data_dir: Folder) -> DataFrame:
     """For every flight, the inputs that raise and lower its risk score most."""
-    return monitoring.explain_scores(RiskModel.load(spark, data_dir), features(spark, data_dir))
+    return monitoring.explain_scores(RiskModel.load(spark, data_dir), features_in(spark, data_dir))
 
 
 def input_drift(spark: SparkSession, data_dir: Folder) -> DataFrame:
     """How far each day's model inputs lie from those that the saved model was trained on."""
-    return monitoring.input_drift(RiskModel.load(spark, data_dir), features(spark, data_dir))
+    return monitoring.input_drift(RiskModel.load(spark, data_dir), features_in(spark, data_dir))

@@ -6,7 +6,7 @@ from gatewatch.folders import Folder
 from gatewatch.jobs.scoring import scored_for_export
 from gatewatch.model.risk_model import RiskModel
 from gatewatch.operators.scratch import checkpoint
-from gatewatch.plans.common import features, scored
+from gatewatch.plans.common import features_in, scores_in
 from gatewatch.schemas import DESTINATION, ORIGIN
 from gatewatch.triage import bands, playbook, ranking
 from gatewatch.triage.bands import EXPORT_RULE, TRIAGE_RULE, with_classes
@@ -17,81 +17,83 @@ _SCORE = ("flight_row", "dep_date", "risk_score")
 
 def daily_zscores(spark: SparkSession, data_dir: Folder) -> DataFrame:
     """Each flight's risk in standard deviations from the mean of its day."""
-    return ranking.with_zscores(_scores(spark, data_dir))
+    return ranking.with_zscores(_kept_scores(spark, data_dir))
 
 
 def daily_ranks(spark: SparkSession, data_dir: Folder) -> DataFrame:
     """Each day's flights, ranked from highest to lowest risk."""
-    ranked = ranking.with_ranks(scored(spark, data_dir).select(*_SCORE, *TIE_BREAKERS))
+    ranked = ranking.with_ranks(scores_in(spark, data_dir).select(*_SCORE, *TIE_BREAKERS))
     return ranked.drop("company_id", "flight_number")
 
 
 def risk_bands(spark: SparkSession, data_dir: Folder) -> DataFrame:
     """Classes by the export rule: cuts over all dates, with the lowest scores Difficult."""
-    return with_classes(_scores(spark, data_dir), EXPORT_RULE)
+    return with_classes(_kept_scores(spark, data_dir), EXPORT_RULE)
 
 
 def approx_risk_bands(spark: SparkSession, data_dir: Folder) -> DataFrame:
     """The same classes from sketched cuts, which need no sort."""
-    return with_classes(_scores(spark, data_dir), EXPORT_RULE, approximate=True)
+    return with_classes(_kept_scores(spark, data_dir), EXPORT_RULE, approximate=True)
 
 
 def daily_risk_bands(spark: SparkSession, data_dir: Folder) -> DataFrame:
     """Each day's riskiest fifth as Difficult, and its safest three tenths as Easy."""
-    return with_classes(_scores(spark, data_dir), TRIAGE_RULE, DAY)
+    return with_classes(_kept_scores(spark, data_dir), TRIAGE_RULE, DAY)
 
 
 def class_shares(spark: SparkSession, data_dir: Folder) -> DataFrame:
     """The size of each export class, and how often its flights really left late."""
-    return bands.class_shares(with_classes(_scores(spark, data_dir, "is_high_delay"), EXPORT_RULE))
+    rows = _kept_scores(spark, data_dir, "is_high_delay")
+    return bands.class_shares(with_classes(rows, EXPORT_RULE))
 
 
 def band_quantile_sweep(spark: SparkSession, data_dir: Folder) -> DataFrame:
     """How cuts and class sizes change with the chosen quantiles."""
-    return bands.quantile_sweep(checkpoint(scored(spark, data_dir).select("risk_score")))
+    return bands.quantile_sweep(checkpoint(scores_in(spark, data_dir).select("risk_score")))
 
 
 def top_difficult_per_day(spark: SparkSession, data_dir: Folder) -> DataFrame:
     """Each day's five best-ranked flights that the export labels Difficult."""
     model = RiskModel.load(spark, data_dir)
-    rows = scored_for_export(features(spark, data_dir), model, "flight_row")
+    rows = scored_for_export(features_in(spark, data_dir), model, "flight_row")
     return ranking.top_difficult_per_day(ranking.rank_and_band(rows))
 
 
 def station_daily_triage(spark: SparkSession, data_dir: Folder) -> DataFrame:
     """Every departure airport's own daily ranking, with its riskiest flights Difficult."""
     group = (ORIGIN, *DAY)
-    rows = scored(spark, data_dir).select("flight_row", *group, "risk_score", *TIE_BREAKERS)
+    rows = scores_in(spark, data_dir).select("flight_row", *group, "risk_score", *TIE_BREAKERS)
     ranked = ranking.rank_and_band(rows, TRIAGE_RULE, rank_by=group, band_by=group)
     return ranked.drop(*TIE_BREAKERS)
 
 
 def flight_action_list(spark: SparkSession, data_dir: Folder) -> DataFrame:
     """The flights that need a padded turn, extra gate support or bag runners."""
-    rows = scored(spark, data_dir).select(*_SCORE, *TIE_BREAKERS, ORIGIN, DESTINATION, "ssr_rate")
+    columns = (*_SCORE, *TIE_BREAKERS, ORIGIN, DESTINATION, "ssr_rate")
+    rows = scores_in(spark, data_dir).select(*columns)
     return playbook.action_list(ranking.rank_and_band(rows, TRIAGE_RULE, band_by=DAY))
 
 
 def ops_playbook_routes(spark: SparkSession, data_dir: Folder) -> DataFrame:
     """The routes on which difficult flights, short turns, transfers and requests cluster."""
     measures = ("sched_turn_slack", "transfer_bag_ratio", "ssr_rate")
-    rows = _scores(spark, data_dir, ORIGIN, DESTINATION, *measures)
+    rows = _kept_scores(spark, data_dir, ORIGIN, DESTINATION, *measures)
     return playbook.route_summary(with_classes(rows, TRIAGE_RULE, DAY))
 
 
 def class_driver_profile(spark: SparkSession, data_dir: Folder) -> DataFrame:
     """What sets Difficult flights apart from the other classes, by hour of departure."""
     measures = ("sched_turn_slack", "transfer_bag_ratio", "load_factor", "ssr_rate")
-    rows = _scores(spark, data_dir, "dep_hour", "is_high_delay", *measures)
+    rows = _kept_scores(spark, data_dir, "dep_hour", "is_high_delay", *measures)
     return playbook.class_profile(with_classes(rows, TRIAGE_RULE, DAY))
 
 
 def watch_list_capture(spark: SparkSession, data_dir: Folder) -> DataFrame:
     """The share of late departures among the top tenth, fifth, ... of each day's ranking."""
-    rows = scored(spark, data_dir).select(*_SCORE, *TIE_BREAKERS, "is_high_delay")
+    rows = scores_in(spark, data_dir).select(*_SCORE, *TIE_BREAKERS, "is_high_delay")
     return playbook.watch_list_capture(rows)
 
 
-def _scores(spark: SparkSession, data_dir: Folder, *columns: str) -> DataFrame:
+def _kept_scores(spark: SparkSession, data_dir: Folder, *columns: str) -> DataFrame:
     """Scores and the named features, computed once for the passes that follow."""
-    return checkpoint(scored(spark, data_dir).select(*_SCORE, *columns))
+    return checkpoint(scores_in(spark, data_dir).select(*_SCORE, *columns))

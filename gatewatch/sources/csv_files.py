@@ -9,6 +9,7 @@ from gatewatch.folders import Folder
 from gatewatch.functions import parsing
 from gatewatch.functions.csv_text import distinct_names, with_header_names
 from gatewatch.operators.ordering import with_running_sums
+from gatewatch.operators.scratch import checkpoint
 from gatewatch.schemas import ACTUAL_TIME, SCHEDULED_TIME, ddl, offset_column
 from gatewatch.sources.tables import CSV_OPTIONS, FILE_PLACE, with_file_place
 
@@ -112,7 +113,7 @@ def _records(lines: DataFrame) -> DataFrame:
     """
     placed = with_file_place(lines).withColumn("odd", F.expr(_ODD_QUOTES))
     file, *place = FILE_PLACE
-    counted = with_running_sums(placed, {"odd_lines": F.col("odd")}, place, by=[file])
+    counted = checkpoint(with_running_sums(placed, {"odd_lines": F.col("odd")}, place, by=[file]))
     is_fragment = F.expr("odd = 1 OR odd_lines % 2 = 1")
     fragments = counted.where(is_fragment).groupBy(file, F.expr("(odd_lines + 1) DIV 2"))
     if runaway := fragments.count().where(F.col("count") > MAX_RECORD_LINES).first():

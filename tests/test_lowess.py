@@ -47,7 +47,7 @@ def test_ten_flights_give_no_trend(spark, smoother, size):
 
 
 def test_both_trends_on_real_tables(spark, small_dir, many_tasks):
-    flights = common.features(spark, small_dir).toPandas()
+    flights = common.features_in(spark, small_dir).toPandas()
     expected = brute_force.lowess(flights.load_factor, flights.dep_delay_min)
     exact = exploration.load_delay_lowess(spark, small_dir).drop("flight_count")
     assert dict(exact.collect()) == pytest.approx(expected, abs=1e-9)

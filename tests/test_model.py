@@ -228,7 +228,7 @@ def test_rolling_models_see_only_their_window(spark):
 
 
 def test_trained_models_stay_close_to_the_plain_fit_on_real_tables(spark, small_dir, tmp_path):
-    rows = common.features(spark, small_dir).toPandas().set_index("flight_row").sort_index()
+    rows = common.features_in(spark, small_dir).toPandas().set_index("flight_row").sort_index()
     plain = brute_force.logistic(brute_force.standardized(rows), rows.is_high_delay)
 
     scores = modelling.model_roundtrip(spark, small_dir, tmp_path).orderBy("flight_row").toPandas()

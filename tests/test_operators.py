@@ -80,6 +80,13 @@ def test_quantiles_interpolate_like_numpy(skewed):
         assert found == pytest.approx(expected, rel=1e-12)
 
 
+def test_quantiles_between_any_two_slices(spark):
+    values = [float(n * n) for n in range(12)]
+    wanted = {f"q{n}": n / 22 for n in range(23)}
+    found = exact_quantiles(frame(spark, "value double", zip(values)), F.col("value"), wanted)
+    assert list(found.first()) == pytest.approx(np.quantile(values, list(wanted.values())))
+
+
 def test_a_whole_position_gives_exactly_that_value(spark):
     values = [n * 0.1 + 1 / 3 for n in range(91)]
     assert 0.7 * 90 != 63
