@@ -68,12 +68,15 @@ def broadcast_if_small(table: DataFrame) -> DataFrame:
     return F.broadcast(table) if fits_broadcast(table) else table
 
 
-def attach(rows: DataFrame, summary: DataFrame, by: Sequence[str]) -> DataFrame:
+def attach(
+    rows: DataFrame, summary: DataFrame, by: Sequence[str], spread_by: Sequence[str] = ()
+) -> DataFrame:
     """Give each row the columns that ``summary``, with one row per group, has for its group.
 
     This replaces a window over the whole group, which would bring the group into one task. The
-    summary is broadcast if it is small and joined with salts if not. Without ``by`` it is a
-    single row, whose values become literals.
+    summary is broadcast if it is small and joined with salts if not, which are drawn from
+    ``spread_by`` or else from all columns. Without ``by`` it is a single row, whose values become
+    literals.
     """
     if not by:
         (values,) = summary.collect()
@@ -83,4 +86,4 @@ def attach(rows: DataFrame, summary: DataFrame, by: Sequence[str]) -> DataFrame:
     summary = checkpoint(summary)
     if fits_broadcast(summary):
         return join_null_safe(rows, F.broadcast(summary), by, "left")
-    return join_salted(rows, summary, by, spread_by=rows.columns)
+    return join_salted(rows, summary, by, spread_by or rows.columns)
