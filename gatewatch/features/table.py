@@ -10,7 +10,7 @@ from gatewatch.features.flights import destination_flags, prepare_flights
 from gatewatch.features.totals import bag_totals, merge_totals, passenger_mix, request_counts
 from gatewatch.functions.arithmetic import ratio, share, whole_count
 from gatewatch.operators.frames import ensure_columns
-from gatewatch.operators.joins import join_null_safe, join_salted
+from gatewatch.operators.joins import join_salted, look_up
 from gatewatch.schemas import COUNT_COLUMNS, DESTINATION, FEATURE_COLUMNS
 
 # Each ratio's numerator and denominator.
@@ -74,7 +74,7 @@ def join_features(
         key = ["flight_number", "dep_date", "company_id", *scope]
         rows = join_salted(rows, totals.withColumnRenamed("flight_day", "dep_date"), key, [row_id])
     if destinations is not None:
-        rows = join_null_safe(rows, destinations, [*scope, DESTINATION], "left")
+        rows = look_up(rows, destinations, [*scope, DESTINATION], spread_by=[row_id])
     rows = ensure_columns(
         rows, {**dict.fromkeys(COUNT_COLUMNS, "double"), "is_international": "boolean"}
     )

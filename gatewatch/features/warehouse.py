@@ -12,7 +12,7 @@ from gatewatch.features.table import RATIOS
 from gatewatch.features.totals import merge_totals
 from gatewatch.functions.arithmetic import finite, seconds_between
 from gatewatch.operators.frames import ensure_columns, named
-from gatewatch.operators.joins import join_salted
+from gatewatch.operators.joins import join_salted, look_up
 from gatewatch.schemas import (
     ACTUAL_TIME,
     DESTINATION,
@@ -96,6 +96,7 @@ def build_warehouse_table(
     abroad = ~F.coalesce("iso_country_code", "country_iso_code", F.lit("US")).rlike(r"(?i)\AUS\z")
     stations = (
         _standard(airports, "airports")
+        .dropna(subset=DESTINATION)
         .groupBy(DESTINATION)
         .agg(F.min_by(abroad, "airport_row").cast("int").alias("is_international"))
     )
@@ -107,12 +108,9 @@ def build_warehouse_table(
         "dep_delay_min": delay,
         "is_high_delay": F.when(delay >= LATE_MINUTES, 1).otherwise(0),
     }
-    return (
-        join_salted(_standard(flights, "flights"), totals, FLIGHT_KEY, spread_by=["flight_row"])
-        .join(stations, DESTINATION, "left")
-        .withColumns(derived)
-        .select(*WAREHOUSE_COLUMNS)
-    )
+    rows = join_salted(_standard(flights, "flights"), totals, FLIGHT_KEY, spread_by=["flight_row"])
+    rows = look_up(rows, stations, [DESTINATION], spread_by=["flight_row"])
+    return rows.withColumns(derived).select(*WAREHOUSE_COLUMNS)
 
 
 def _standard(table: DataFrame, name: str) -> DataFrame:

@@ -57,7 +57,12 @@ def is_finished(spark: SparkSession, folder: Folder) -> bool:
 
 def mark_finished(spark: SparkSession, folder: Folder) -> None:
     """Record that ``folder`` was written to the end."""
-    file_system, location = locate(spark, child(folder, FINISHED_MARKER))
+    touch(spark, child(folder, FINISHED_MARKER))
+
+
+def touch(spark: SparkSession, path: Folder) -> None:
+    """Create an empty file, unless there is one."""
+    file_system, location = locate(spark, path)
     file_system.createNewFile(location)
 
 

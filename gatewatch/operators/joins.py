@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gatewatch.operators.frames import literal_table
@@ -18,6 +18,12 @@ MAX_HOT_KEYS = 1_000
 ROWS_PER_SALT = 100
 MAX_SALTS = 50_000
 
+# Hot keys are looked for in a sample that holds about this many rows of one that is just hot.
+SAMPLED_ROWS_PER_HOT_KEY = 25
+
+# A stream's keys cannot be counted beforehand, so each gets this many salts.
+STREAM_SALTS = 64
+
 
 def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
     """Equi-join on ``keys`` with null equal to null, keeping the left side's key columns."""
@@ -31,14 +37,20 @@ def join_salted(
 ) -> DataFrame:
     """Left-join a table of any size with one row per key to rows among which a key may be hot.
 
-    The keys of ``left`` are counted first. A hot key's rows are dealt over many salts by a hash
-    of ``spread_by``, and its one row of ``right`` is repeated for each salt.
+    A hot key's rows are dealt over many salts by a hash of ``spread_by``, and its one row of
+    ``right`` is repeated for each salt. Salts never change the result, so it is enough to count
+    the keys of ``left`` in a sample.
     """
+    if left.isStreaming:
+        return _join_on_salts(left, right, keys, spread_by, F.lit(STREAM_SALTS))
+    sampled = min(1.0, SAMPLED_ROWS_PER_HOT_KEY / HOT_KEY_ROWS)
     hottest = (
-        left.groupBy(*keys)
-        .agg(F.count("*").alias("_rows"))
-        .where(F.col("_rows") > HOT_KEY_ROWS)
-        .orderBy(F.desc("_rows"))
+        left.select(*keys)
+        .sample(sampled, seed=0)
+        .groupBy(*keys)
+        .agg((F.count("*") / sampled).alias("_key_rows"))
+        .where(F.col("_key_rows") > HOT_KEY_ROWS)
+        .orderBy(F.desc("_key_rows"))
         .limit(MAX_HOT_KEYS)
     )
     hot_keys = hottest.collect()
@@ -46,13 +58,16 @@ def join_salted(
         return join_null_safe(left, right, keys, "left")
 
     sizes = F.broadcast(literal_table(left.sparkSession, hot_keys, hottest.schema))
-    salts = F.expr(f"least(nvl(ceil(_rows / {ROWS_PER_SALT}), 1), {MAX_SALTS})")
-    one_salt = F.pmod(F.xxhash64(*spread_by), salts)
-    every_salt = F.explode(F.sequence(F.lit(0), salts - 1))
-    left, right = (
-        join_null_safe(side, sizes, keys, "left").withColumn("_salt", salt).drop("_rows")
-        for side, salt in ((left, one_salt), (right, every_salt))
-    )
+    salts = F.expr(f"least(nvl(ceil(_key_rows / {ROWS_PER_SALT}), 1), {MAX_SALTS})")
+    left, right = (join_null_safe(side, sizes, keys, "left") for side in (left, right))
+    return _join_on_salts(left, right, keys, spread_by, salts)
+
+
+def _join_on_salts(
+    left: DataFrame, right: DataFrame, keys: Sequence[str], spread_by: Sequence[str], salts: Column
+) -> DataFrame:
+    left = left.withColumn("_salt", F.pmod(F.xxhash64(*spread_by), salts)).drop("_key_rows")
+    right = right.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1))).drop("_key_rows")
     return join_null_safe(left, right, [*keys, "_salt"], "left").drop("_salt")
 
 
@@ -68,6 +83,18 @@ def broadcast_if_small(table: DataFrame) -> DataFrame:
     return F.broadcast(table) if fits_broadcast(table) else table
 
 
+def look_up(
+    rows: DataFrame, table: DataFrame, keys: Sequence[str], spread_by: Sequence[str]
+) -> DataFrame:
+    """Left-join a table with one row per key: broadcast if it measures small, else with salts.
+
+    The table is read once more for that, so checkpoint it if it is costly.
+    """
+    if fits_broadcast(table):
+        return join_null_safe(rows, F.broadcast(table), keys, "left")
+    return join_salted(rows, table, keys, spread_by)
+
+
 def attach(
     rows: DataFrame, summary: DataFrame, by: Sequence[str], spread_by: Sequence[str] = ()
 ) -> DataFrame:
@@ -83,7 +110,4 @@ def attach(
         return rows.withColumns(
             {field.name: F.lit(values[field.name]).cast(field.dataType) for field in summary.schema}
         )
-    summary = checkpoint(summary)
-    if fits_broadcast(summary):
-        return join_null_safe(rows, F.broadcast(summary), by, "left")
-    return join_salted(rows, summary, by, spread_by or rows.columns)
+    return look_up(rows, checkpoint(summary), by, spread_by or rows.columns)

@@ -11,7 +11,7 @@ and the rows it is joined to must see the same cut.
 
 import operator
 from collections.abc import Callable, Mapping, Sequence
-from itertools import accumulate
+from itertools import accumulate, pairwise
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
@@ -59,6 +59,23 @@ def with_row_number(
     return numbered.drop("_slice", "_serial", "_first", "_rows", "_rows_earlier", "_rows_total")
 
 
+def lies_in_order(rows: DataFrame, by: Sequence[str], number: str) -> bool:
+    """Whether the partitions hold the rows by ascending ``by`` and row ``number``, without nulls.
+
+    This reads only those columns and collects a row per slice, where a sort would move all rows.
+    """
+    places = named(_slice=F.spark_partition_id(), _serial=F.monotonically_increasing_id())
+    slices = rows.select(*by, number, *places).groupBy("_slice", *by).agg(
+        F.min("_serial").alias("_first"),
+        F.min(number).alias("_low"),
+        F.max(number).alias("_high"),
+        F.expr(f"min(_serial - `{number}`) = max(_serial - `{number}`) AS _steady"),
+    )
+    found = sorted(slices.collect(), key=operator.itemgetter("_first"))
+    ends = [(*(row[name] for name in by), row[end]) for row in found for end in ("_low", "_high")]
+    return all(row["_steady"] for row in found) and all(a <= b for a, b in pairwise(ends))
+
+
 def with_running_sums(
     rows: DataFrame,
     measures: Mapping[str, Column],

@@ -39,7 +39,7 @@ def checkpoint(rows: DataFrame) -> DataFrame:
 
 
 @contextmanager
-def staged(rows: DataFrame, *partition_by: str) -> Iterator[DataFrame]:
+def staged(rows: DataFrame, *partition_by: str, **options: str) -> Iterator[DataFrame]:
     """Like :func:`checkpoint`, but as Parquet, so that readers can skip what they don't need.
 
     The table lies in a new folder of its own, which is removed when the block ends.
@@ -48,7 +48,7 @@ def staged(rows: DataFrame, *partition_by: str) -> Iterator[DataFrame]:
     folder = scratch_folder(spark, "stage")
     file_system, location = locate(spark, folder)
     try:
-        rows.write.partitionBy(*partition_by).parquet(folder)
+        rows.write.options(**options).partitionBy(*partition_by).parquet(folder)
         yield spark.read.schema(rows.schema).parquet(folder)
     finally:
         file_system.delete(location, True)

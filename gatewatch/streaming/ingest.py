@@ -7,7 +7,8 @@ from gatewatch.extracts.scan import padded_fields, split_lines
 from gatewatch.folders import Folder, child
 from gatewatch.functions.csv_text import distinct_names, with_header_names
 from gatewatch.operators.frames import named
-from gatewatch.operators.joins import broadcast_if_small
+from gatewatch.operators.joins import look_up
+from gatewatch.operators.scratch import checkpoint
 from gatewatch.sources.tables import read_table
 from gatewatch.streaming.feeds import Feeds
 
@@ -23,15 +24,14 @@ def ingest_lines(feeds: Feeds, out_dir: Folder) -> DataFrame:
     """
     files = read_table(feeds.spark, feeds.data_dir, "extract_files")
     keys = distinct_names(F.col("column_names")).alias("keys")
-    headers = broadcast_if_small(
-        with_header_names(files, "header_line").select(*_FILE, "column_names", keys)
-    )
+    headers = with_header_names(files, "header_line").select(*_FILE, "column_names", keys)
+    known = look_up(feeds.read("extract_lines"), checkpoint(headers), ["file_id"], ["line_id"])
     status = (
         F.when(F.col("line_text") == "", "empty")
         .when(F.col("accepted"), "accepted")
         .otherwise("quarantined")
     )
-    lines = split_lines(feeds.read("extract_lines").join(headers, "file_id")).select(
+    lines = split_lines(known.where("column_names IS NOT NULL")).select(
         "line_id",
         *_FILE,
         *named(

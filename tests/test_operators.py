@@ -13,7 +13,12 @@ from pyspark.sql import functions as F
 
 from gatewatch.operators import joins
 from gatewatch.operators.frames import pages
-from gatewatch.operators.ordering import with_row_number, with_running_maxima, with_running_sums
+from gatewatch.operators.ordering import (
+    lies_in_order,
+    with_row_number,
+    with_running_maxima,
+    with_running_sums,
+)
 from gatewatch.operators.quantiles import exact_quantiles
 from gatewatch.operators.scratch import scratch_folder, shared_folder, staged
 from tests.tables import frame
@@ -118,6 +123,23 @@ def test_a_summary_is_broadcast_only_if_small(skewed, monkeypatch, limit):
     assert ("SortMergeJoin" in rows._jdf.queryExecution().toString()) == (limit == 0)
 
 
+def test_rows_are_numbered_also_when_the_offsets_are_joined_with_salts(skewed, monkeypatch):
+    monkeypatch.setattr(joins, "MAX_BROADCAST_BYTES", 0)
+    monkeypatch.setattr(joins, "HOT_KEY_ROWS", 100)
+    numbered = with_row_number(skewed, "number", ["id"], by=["key"]).where("key = 'hot'")
+    numbers = [row.number for row in sorted(numbered.collect())]
+    assert numbers == list(range(1, len(numbers) + 1))
+    assert not lies_in_order(numbered, ["key"], "number")
+
+
+def test_numbered_rows_lie_in_order_until_they_are_moved(skewed):
+    numbered = with_row_number(skewed.dropna(), "number", ["id"], by=["key"])
+    assert lies_in_order(numbered, ["key"], "number")
+    keys_reversed = numbered.orderBy(F.desc("key"), "number")
+    for moved in (numbered.sortWithinPartitions("value"), keys_reversed):
+        assert not lies_in_order(moved, ["key"], "number")
+
+
 def test_pages_visit_every_row_once(spark):
     found = [[row.id for row in page] for page in pages(spark.range(6), "id", size=3)]
     assert found == [[0, 1, 2], [3, 4, 5]]
