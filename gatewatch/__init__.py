@@ -14,6 +14,7 @@ from gatewatch.features.history import FeatureBundle, build_feature_bundle
 from gatewatch.features.table import build_feature_table
 from gatewatch.features.warehouse import build_warehouse_table
 from gatewatch.jobs.checking import check_latest_in_folder
+from gatewatch.jobs.csv_loading import load_csv_folder
 from gatewatch.jobs.reports import write_eda_report
 from gatewatch.jobs.scoring import RunResult, score_with_saved_model, train_and_score
 from gatewatch.model.risk_model import RiskModel
@@ -39,6 +40,7 @@ __all__ = [
     "build_warehouse_table",
     "check_latest_in_folder",
     "eda_statistics",
+    "load_csv_folder",
     "load_inputs",
     "rank_and_band",
     "read_export",

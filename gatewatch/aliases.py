@@ -11,7 +11,7 @@ from gatewatch.schemas import (
     SCHEDULED_TIME,
 )
 
-_DAY_NAMES = (
+DAY_NAMES = (
     "flight_day",
     "scheduled_departure_datetime_local",
     "scheduled_departure_date_local",
@@ -46,7 +46,7 @@ ALIASED_FIELDS = {
         ),
     },
     "pnr_flight": {
-        "flight_day": _DAY_NAMES,
+        "flight_day": DAY_NAMES,
         "basic_economy_pax": (
             "basic_economy_pax",
             "basic_economy_flag",
@@ -59,7 +59,7 @@ ALIASED_FIELDS = {
     },
     "pnr_remarks": {"flight_day": ("flight_day",)},
     "bag_records": {
-        "flight_day": _DAY_NAMES,
+        "flight_day": DAY_NAMES,
         "bags_total": ("bag_count", "bags", "bag_quantity", "bag_total"),
         "bags_transfer": (*TRANSFER_COUNT_NAMES, *TRANSFER_FLAG_NAMES),
     },
@@ -69,15 +69,18 @@ ALIASED_FIELDS = {
     },
 }
 
-# Fields that are only recognised under their own name.
-PLAIN_FIELDS = {
-    "flights": (*FLIGHT_IDENTITY, ACTUAL_TIME),
+# The columns that say which flight a row is about.
+KEY_COLUMNS = {
+    "flights": FLIGHT_IDENTITY,
     "pnr_flight": ("company_id", "flight_number"),
     "pnr_remarks": ("company_id", "flight_number"),
     "bag_records": ("company_id", "flight_number"),
     "airports": (),
 }
 
+# Fields that are only recognised under their own name.
+PLAIN_FIELDS = {**KEY_COLUMNS, "flights": (*FLIGHT_IDENTITY, ACTUAL_TIME)}
+
 ACCEPTED_NAMES = {
     dataset: {**{name: (name,) for name in PLAIN_FIELDS[dataset]}, **fields}
     for dataset, fields in ALIASED_FIELDS.items()

@@ -5,18 +5,17 @@ import inspect
 import logging
 from collections.abc import Sequence
 
-from pyspark.sql import Row, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 
+from gatewatch.folders import child
 from gatewatch.jobs.checking import check_latest_in_folder
+from gatewatch.jobs.csv_loading import load_csv_folder
 from gatewatch.jobs.scoring import RunResult, score_with_saved_model, train_and_score
 from gatewatch.model.matrix import DEFAULT_SEED
 from gatewatch.plans import named_queries
 from gatewatch.session import build_session
 from gatewatch.sources.tables import table_path, write_table
-from gatewatch.triage.bands import EXPORT_RULE, BandRule, class_shares
-from gatewatch.triage.ranking import top_difficult_per_day
-
-SHOWN_ROWS = 200
+from gatewatch.triage.bands import EXPORT_RULE, BandRule
 
 
 def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -> int:
@@ -48,6 +47,7 @@ def _run(spark: SparkSession, options: argparse.Namespace) -> int:
         seed=options.seed,
         rule=options.rule,
         daily_cuts=options.daily_cuts,
+        keep_acronyms=options.keep_acronyms,
     )
     spark.read.parquet(table_path(options.out_dir, "eda_summary")).show(vertical=True)
     return _summarise(result)
@@ -62,6 +62,7 @@ def _score(spark: SparkSession, options: argparse.Namespace) -> int:
         options.name,
         rule=options.rule,
         daily_cuts=options.daily_cuts,
+        keep_acronyms=options.keep_acronyms,
     )
     return _summarise(result)
 
@@ -74,16 +75,27 @@ def _query(spark: SparkSession, options: argparse.Namespace) -> int:
     query = named_queries()[options.name]
     writes = "out_dir" in inspect.signature(query).parameters
     result = query(spark, options.data_dir, *([options.out_dir] if writes else []))
-    if options.out_dir is not None and not writes:
-        result = write_table(result, options.out_dir, options.name)
-    result.show(truncate=False)
+    # In a folder of its own, the result cannot replace a table that it is read from.
+    return _store(result, child(options.out_dir, "results"), options.name)
+
+
+def _load(spark: SparkSession, options: argparse.Namespace) -> int:
+    report = load_csv_folder(spark, options.data_dir, options.out_dir, options.keep_acronyms)
+    return _store(report, options.out_dir, "load_report")
+
+
+def _store(result: DataFrame, folder: str, name: str) -> int:
+    write_table(result, folder, name).show(truncate=False)
+    print(f"All rows are in {table_path(folder, name)}")
     return 0
 
 
 def _summarise(result: RunResult) -> int:
-    class_shares(result.flights).show()
-    top = top_difficult_per_day(result.flights)
-    top.orderBy(top.dep_time.cast("date"), "daily_rank").show(SHOWN_ROWS, truncate=False)
+    reader, top = result.flights.sparkSession.read, table_path(result.run_dir, "top_difficult")
+    reader.parquet(table_path(result.run_dir, "class_shares")).show()
+    flights = reader.parquet(top)
+    flights.orderBy(flights.dep_time.cast("date"), "daily_rank").show(truncate=False)
+    print(f"All days are in {top}")
     return _announce(result.validation)
 
 
@@ -118,13 +130,21 @@ def _parser() -> argparse.ArgumentParser:
         command.add_argument(
             "--riskiest-first", action="store_true", help="call the highest scores Difficult"
         )
+    load = commands.add_parser("load", help="turn CSV inputs into typed Parquet tables")
+    load.set_defaults(action=_load)
+    load.add_argument("--data-dir", required=True, help="folder of CSV inputs")
+    load.add_argument("--out-dir", required=True, help="folder for the tables")
+    for command in (run, score, load):
+        command.add_argument(
+            "--keep-acronyms", action="store_true", help="read the header COMPANY_ID as company_id"
+        )
     run.add_argument("--seed", type=int, default=DEFAULT_SEED, help="shuffles the folds")
     score.add_argument("--model-dir", required=True, help="folder with saved_model.parquet")
 
     commands.add_parser("list", help="list the named queries")
-    query = commands.add_parser("query", help="run a named query and show its first rows")
+    query = commands.add_parser("query", help="run a named query and store its result")
     query.set_defaults(action=_query)
     query.add_argument("name", choices=named_queries(), metavar="NAME")
     query.add_argument("--data-dir", required=True, help="folder of standard Parquet tables")
-    query.add_argument("--out-dir", help="folder for the query's outputs")
+    query.add_argument("--out-dir", required=True, help="folder for the query's outputs")
     return parser

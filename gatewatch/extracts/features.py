@@ -5,24 +5,27 @@ layout table, and the lines look it up. The feature jobs then run unchanged, for
 at once, with the delivery leading every key so that no delivery can affect another.
 """
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gatewatch.aliases import ACCEPTED_NAMES, ALIASED_FIELDS
-from gatewatch.extracts.scan import Extracts, evaluated_once
+from gatewatch.extracts.scan import Extracts
 from gatewatch.features import totals
 from gatewatch.features.fields import Fields
 from gatewatch.features.flights import destination_flags, prepare_flights
 from gatewatch.features.table import join_features
 from gatewatch.functions import parsing
 from gatewatch.functions.csv_text import unquote
-from gatewatch.operators.frames import run_together
-from gatewatch.operators.joins import broadcast_if_small
+from gatewatch.operators.frames import evaluated_once, run_together
 from gatewatch.operators.scratch import checkpoint
 
 SCOPE = ("delivery",)
 
 _ALIASES = {n for fields in ALIASED_FIELDS.values() for names in fields.values() for n in names}
+_READ = {n for fields in ACCEPTED_NAMES.values() for names in fields.values() for n in names}
 
 
 def _source_sql(dataset: str, field: str) -> str:
@@ -149,7 +152,7 @@ class DeliveryFeatures:
             [
                 lambda: checkpoint(self.passenger_mix()),
                 lambda: checkpoint(self.flights()),
-                lambda: broadcast_if_small(destination_flags(self._fields("airports"))),
+                lambda: checkpoint(destination_flags(self._fields("airports"))),
             ],
         )
         parts = [passengers, self.request_counts(passengers), self.bag_totals()]
@@ -158,3 +161,10 @@ class DeliveryFeatures:
 
     def _fields(self, dataset: str) -> ExtractFields:
         return ExtractFields(self._extracts, self._layouts, dataset)
+
+
+@contextmanager
+def delivered_features(extracts: Extracts) -> Iterator[DataFrame]:
+    """The feature table of all deliveries, from one scan of their lines. Store it in the block."""
+    with extracts.split_once(_READ) as split:
+        yield DeliveryFeatures(split).feature_table()

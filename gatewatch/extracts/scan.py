@@ -5,7 +5,9 @@ facts are joined to the lines, so that one plan serves any number of files and l
 long file is spread over as many tasks as its size asks for.
 """
 
-from collections.abc import Collection
+from collections.abc import Collection, Iterator
+from contextlib import contextmanager
+from copy import copy
 from functools import cached_property
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -14,9 +16,9 @@ from pyspark.sql import functions as F
 from gatewatch.folders import Folder
 from gatewatch.functions import parsing
 from gatewatch.functions.csv_text import split_line, unquote, with_header_names
-from gatewatch.operators.frames import named
-from gatewatch.operators.joins import fits_broadcast, join_salted
-from gatewatch.operators.scratch import checkpoint
+from gatewatch.operators.frames import evaluated_once, named
+from gatewatch.operators.joins import look_up
+from gatewatch.operators.scratch import checkpoint, staged
 from gatewatch.schemas import INPUT_TABLES
 from gatewatch.sources.tables import read_table
 
@@ -24,15 +26,6 @@ from gatewatch.sources.tables import read_table
 MAX_LISTED_FILES = 1_000
 
 
-def evaluated_once(value: Column) -> Column:
-    """Wrap a costly expression so that later filters use its result instead of repeating it.
-
-    Catalyst pushes a filter through a projection by copying the projected expressions into it,
-    but it pushes nothing through a generator.
-    """
-    return F.explode(F.array(value))
-
-
 def split_lines(lines: DataFrame) -> DataFrame:
     """Add ``pieces`` and ``accepted`` to lines that come with their file's ``column_names``.
 
@@ -62,6 +55,7 @@ class Extracts:
     def __init__(self, files: DataFrame, lines: DataFrame):
         self.files = files
         self.lines = lines.where("line_text != ''")
+        self._pieces: DataFrame | None = None
 
     @classmethod
     def read(cls, spark: SparkSession, folder: Folder) -> "Extracts":
@@ -98,17 +92,30 @@ class Extracts:
         ``headers`` may stand in for :attr:`headers` with a few more facts about each file, and
         ``dataset`` keeps only that dataset's files.
         """
-        headers, lines = self.headers if headers is None else headers, self.lines
-        if dataset is not None:
-            headers, lines = headers.where(F.col("dataset") == dataset), self.only(dataset).lines
-        if self._headers_are_small:
-            return split_lines(lines.join(F.broadcast(headers), "file_id"))
-        joined = join_salted(lines, headers, ["file_id"], spread_by=["line_id"])
-        return split_lines(joined.where("column_names IS NOT NULL"))
-
-    @cached_property
-    def _headers_are_small(self) -> bool:
-        return fits_broadcast(self.headers)
+        headers = self.headers if headers is None else headers
+        wanted = F.lit(True) if dataset is None else F.col("dataset") == dataset
+        if self._pieces is not None:
+            lines = self._pieces.where(wanted).drop("dataset")
+        else:
+            lines = self.lines if dataset is None else self.only(dataset).lines
+        joined = look_up(lines, headers.where(wanted), ["file_id"], spread_by=["line_id"])
+        known = joined.where("column_names IS NOT NULL")
+        return split_lines(known) if self._pieces is None else known
+
+    @contextmanager
+    def split_once(self, names: Collection[str]) -> Iterator["Extracts"]:
+        """These extracts, for jobs that need only some columns of only the accepted lines.
+
+        The lines are read and split a single time. Their wanted fields are staged by dataset, so
+        each job reads just its own, however many files there are and however their lines lie.
+        """
+        wanted = F.transform("column_names", lambda name: name.isin(*names))
+        lines = self.split(self.headers.withColumn("wanted", wanted)).where("accepted")
+        pieces = "transform(pieces, (piece, i) -> if(wanted[i], piece, NULL)) AS pieces"
+        lines = lines.selectExpr("line_id", "file_id", "accepted", pieces, "dataset")
+        narrowed = copy(self)
+        with staged(lines, "dataset") as narrowed._pieces:
+            yield narrowed
 
     def scan(self) -> DataFrame:
         """Every line with whether it is ``accepted``, and if so its ``fields``."""
@@ -148,8 +155,9 @@ def _count_readings(cells: DataFrame) -> DataFrame:
     value = F.col("value")
     size = F.octet_length(value)
     repeats = (size <= 5) | (size <= 10) & (value.contains("-") | value.contains("/"))
+    number = F.when(parsing.as_whole_number(value).isNotNull(), "whole").otherwise("fraction")
     reading = (
-        F.when(parsing.as_number(value).isNotNull(), "number")
+        F.when(parsing.as_number(value).isNotNull(), number)
         .when(parsing.as_wall_clock(value).isNotNull(), "time")
         .when(value.isNotNull(), "text")
     )
@@ -157,7 +165,8 @@ def _count_readings(cells: DataFrame) -> DataFrame:
     totals = (
         "sum(count) AS row_count",
         "sum(count) FILTER (WHERE reading IS NOT NULL) AS filled_rows",
-        "sum(count) FILTER (WHERE reading = 'number') AS number_count",
+        "sum(count) FILTER (WHERE reading IN ('whole', 'fraction')) AS number_count",
+        "sum(count) FILTER (WHERE reading = 'whole') AS whole_count",
         "sum(count) FILTER (WHERE reading = 'time') AS time_count",
     )
     return (

@@ -6,25 +6,28 @@ possessive, so that matching takes linear time and constant stack on lines of an
 """
 
 import string
-from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-_FIELD = r'"[^"]*+(?:""[^"]*+)*+"|[^",]*+'
-_LINE = rf"\A(?>{_FIELD})(?:,(?>{_FIELD}))*+\z"
+QUOTED_TEXT = r'[^"]*+(?:""[^"]*+)*+'
+STRICT_FIELD = rf'"{QUOTED_TEXT}"|[^",]*+'
+LENIENT_FIELD = rf'"{QUOTED_TEXT}"|(?!")[^,]*+'
 
 _WORD = "[A-Za-z0-9][a-z0-9]*"
 _ACRONYM = "[A-Z]{2,}[0-9]*(?![a-z])"
 
 
-def split_line(line: Column) -> Column:
+def split_line(line: Column, lenient: bool = False) -> Column:
     """Split on commas outside double quotes, leaving the quotes on; see :func:`unquote`.
 
-    The result is null if a quote is unclosed or does not enclose a whole field.
+    The result is null if a quote is unclosed or does not enclose a whole field. If ``lenient``, a
+    field that does not start with a quote may hold quotes, as ``22" wheelchair`` does.
     """
-    quoted_pieces = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(f"({_FIELD}),"))
-    return F.when(~line.contains('"'), F.split(line, ",")).when(line.rlike(_LINE), quoted_pieces)
+    field = LENIENT_FIELD if lenient else STRICT_FIELD
+    well_formed = line.rlike(rf"\A(?>{field})(?:,(?>{field}))*+\z")
+    quoted_pieces = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(f"({field}),"))
+    return F.when(~line.contains('"'), F.split(line, ",")).when(well_formed, quoted_pieces)
 
 
 def unquote(piece: Column) -> Column:
@@ -43,12 +46,14 @@ def standard_name(raw_name: Column, keep_acronyms: bool = False) -> Column:
     return F.translate(F.array_join(words, "_"), string.ascii_uppercase, string.ascii_lowercase)
 
 
-def with_header_names(files: DataFrame, header_line: str, keep_acronyms: bool = False) -> DataFrame:
+def with_header_names(
+    files: DataFrame, header_line: str, keep_acronyms: bool = False, lenient: bool = False
+) -> DataFrame:
     """Add the arrays ``raw_names`` and ``column_names``; a malformed header has no columns.
 
     Columns of one header that get the same standard name are numbered ``_0``, ``_1``, ...
     """
-    pieces = F.coalesce(split_line(F.col(header_line)), F.array().cast("array<string>"))
+    pieces = F.coalesce(split_line(F.col(header_line), lenient), F.array().cast("array<string>"))
     numbered = F.expr(
         """transform(_names, (name, i) -> if(
             size(filter(_names, other -> other = name)) = 1,
@@ -64,8 +69,8 @@ def with_header_names(files: DataFrame, header_line: str, keep_acronyms: bool =
     )
 
 
-def distinct_names(names: Column, reserved: Sequence[str] = ()) -> Column:
-    """Make names fit for one table: an empty, repeated or reserved one becomes ``column__<n>``.
+def distinct_names(names: Column) -> Column:
+    """Make names fit for one table: an empty or repeated one becomes ``column__<n>``.
 
     Numbering can make names collide anew, as in the header ``a,a,a_0``. No standard name holds
     two underscores in a row, so the stand-ins collide with nothing.
@@ -74,6 +79,6 @@ def distinct_names(names: Column, reserved: Sequence[str] = ()) -> Column:
     def usable(name: Column, index: Column) -> Column:
         is_first = F.array_position(names, name) == index + 1
         stand_in = F.format_string("column__%d", index + 1)
-        return F.when(is_first & ~name.isin("", *reserved), name).otherwise(stand_in)
+        return F.when(is_first & (name != ""), name).otherwise(stand_in)
 
     return F.transform(names, usable)

@@ -33,6 +33,17 @@ _TIME_AS_ISO = "$1$6-$2$4-$3$5$7"
 # The commonest form, which needs no rewriting.
 _PLAIN_DATE = r"\A[12]\d{3}-\d\d-\d\d\z"
 
+# Times as people and spreadsheets write them. Groups 1-3: year, month, day. Groups 4-6: month,
+# day, year. Groups 7-9: day, month name, year. Group 10: the time of day. Group 11: A or P.
+_MONTHS = "jan feb mar apr may jun jul aug sep oct nov dec".split()
+_MONTH_NAME = rf"(?:{'|'.join(_MONTHS)})[a-z]{{0,6}}"
+_EVERYDAY_TIME = "(?i)" + _padded(
+    r"(?:([1-9]\d{3})[-/.](\d\d?)[-/.](\d\d?)"
+    rf"|(\d\d?|{_MONTH_NAME})[-/ ](\d\d?),?[-/ ]([1-9]\d{{3}}|\d\d)"
+    rf"|(\d\d?)[- ]({_MONTH_NAME})[- ]([1-9]\d{{3}}|\d\d))"
+    rf"(?:(?:T|,? ++)(\d\d?:\d\d(?::\d\d(?:\.\d++)?)?)\h*+(?:([AP])M *+)?{_ZONE})?"
+)
+
 # A column takes a type if at least this share of all its rows, empty ones included, parse as it.
 VOTE_PERCENT = 80
 
@@ -64,9 +75,12 @@ def as_number(text: Column) -> Column:
 
 
 def as_whole_number(text: Column) -> Column:
-    """Read a number without a fraction, so that ``101``, ``0101`` and ``101.0`` agree."""
-    value = text.try_cast("double")
-    return F.when(text.rlike(r"\A\d++\z"), text.try_cast("bigint")).when(
+    """Read a number without a fraction, so that ``101``, ``0101`` and ``101.0`` agree.
+
+    Only a number with an exponent goes through a double; all others keep every digit.
+    """
+    value, digits = text.try_cast("double"), F.substring_index(text, ".", 1)
+    return F.when(text.rlike(_padded(r"[+-]?\d++(?:\.0*+)?")), digits.try_cast("bigint")).when(
         text.rlike(_NUMBER) & (value == F.rint(value)), value.try_cast("bigint")
     )
 
@@ -95,6 +109,25 @@ def as_wall_clock(text: Column, fractional_seconds: bool = False) -> Column:
     return F.when(may_be_time, checked).try_cast("timestamp_ntz")
 
 
+def as_everyday_time(text: Column) -> Column:
+    """Like :func:`as_wall_clock`, but also ``3/4/2025 8:05 PM``, ``2025/3/4`` or ``4-Mar-25``.
+
+    Of two numbers before a year the first is the month, and a year of two digits is after 1999.
+    """
+    year, month, day, clock, half = (
+        F.regexp_replace(text, _EVERYDAY_TIME, groups)
+        for groups in ("20$1$6$9", "$2$4$8", "$3$5$7", "$10", "$11")
+    )
+    named_month = F.array_position(F.lit(_MONTHS), F.lower(month.substr(1, 3)))
+    date = F.concat_ws("-", year.substr(-4, 4), F.coalesce(month.try_cast("int"), named_month), day)
+    time = F.concat_ws(" ", date, clock).try_cast("timestamp_ntz")
+    hour, half = F.substring_index(clock, ":", 1).try_cast("int"), F.upper(half)
+    shift = F.when((half == "P") & (hour < 12), 12).when((half == "A") & (hour == 12), -12)
+    time += F.make_dt_interval(hours=shift.otherwise(0))
+    everyday = F.when(text.rlike(_EVERYDAY_TIME), time)
+    return F.coalesce(as_wall_clock(text, fractional_seconds=True), everyday)
+
+
 def utc_offset_minutes(text: Column) -> Column:
     """The UTC offset that ends a time, in minutes: 0 for ``Z``, null if there is none."""
     ending = F.right(strip(text), F.lit(6))

@@ -1,6 +1,5 @@
 """Load raw deliveries into typed tables, one per file, each with the columns its file has."""
 
-from collections.abc import Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame, Row, SparkSession, Window
@@ -9,40 +8,57 @@ from pyspark.sql import functions as F
 from gatewatch.extracts.scan import Extracts
 from gatewatch.folders import Folder
 from gatewatch.functions import parsing
-from gatewatch.functions.csv_text import distinct_names, split_line, unquote
+from gatewatch.functions.csv_text import distinct_names, unquote
 from gatewatch.operators.frames import ensure_columns, pages, run_together
+from gatewatch.operators.joins import attach
 from gatewatch.operators.scratch import checkpoint, staged
-from gatewatch.schemas import ACTUAL_TIME, FLIGHT_KEY_TYPES, SCHEDULED_TIME
-from gatewatch.sources.tables import empty_table, table_path, write_table
+from gatewatch.schemas import ACTUAL_TIME, FLIGHT_KEY_TYPES, SCHEDULED_TIME, ddl
+from gatewatch.sources.csv_files import VOTED_TYPES
+from gatewatch.sources.tables import table_path, write_table
+
+# Files share a write if they differ only in which of this many commonest columns they have.
+SHARED_COLUMNS = 200
 
 _FILE = ("delivery", "dataset", "file_id")
+# No standard name holds two underscores in a row, so no sender's column can clash with these.
+_PARTITIONS = {"delivery": "file__delivery", "dataset": "file__dataset", "file_id": "file__id"}
+
 _KINDS = ("number", "timestamp", "text")
-_PARSERS = {"number": parsing.as_number, "timestamp": parsing.as_wall_clock}
+_PARSERS = {
+    "integer": parsing.as_whole_number,
+    "number": parsing.as_number,
+    "timestamp": parsing.as_wall_clock,
+    "text": lambda text: text,
+}
 
 
 def load_bundles(extracts: Extracts, out_dir: Folder) -> DataFrame:
     """Load every delivery that has a flights file, and return a report on all five datasets.
 
-    Replaces ``loaded``, with a folder per file (see :func:`read_loaded`),
-    ``loaded_columns``, ``rejected_lines`` and ``load_report``.
+    Replaces ``loaded``, with a folder per file (see :func:`read_loaded`), ``loaded_columns``,
+    ``rejected_lines`` and ``load_report``. A numeric column of whole numbers becomes ``bigint``.
 
-    One write can only have one schema. So the lines are first staged by the layout of their
-    file, and each layout's write reads only its own lines, however many layouts there are.
+    One write can only have one schema. So the split lines are first staged by a layout that
+    serves many files, and each layout's write reads only its own lines.
     """
     with_flights = extracts.files.where("dataset = 'flights'").select("delivery")
     admitted = extracts.narrowed_to(extracts.files.join(with_flights, "delivery", "left_semi"))
-    files = checkpoint(_typed_files(admitted))
-    lines = admitted.split(files).selectExpr(
-        *_FILE, "line_id", "line_text", "if(accepted, layout, 'rejected') AS layout"
+    files = checkpoint(_with_layouts(checkpoint(_typed_files(admitted))))
+    fields = F.transform("places", lambda place: unquote(F.get("pieces", place)))
+    lines = admitted.split(files.select(*_FILE, "column_names", "layout", "places")).select(
+        *_FILE,
+        "line_id",
+        F.expr("if(accepted, layout, 'rejected') AS layout"),
+        F.expr("if(accepted, NULL, line_text) AS line_text"),
+        F.when(F.col("accepted"), fields).alias("fields"),
     )
     with staged(lines, "layout") as by_layout:
-        malformed = by_layout.where("layout = 'rejected'").drop("layout")
-        columns = files.select(*_FILE, "names", "kinds")
+        malformed = by_layout.where("layout = 'rejected'").drop("layout", "fields")
         rejected, *_ = run_together(
             files.sparkSession,
             [
                 lambda: write_table(malformed, out_dir, "rejected_lines"),
-                lambda: write_table(columns, out_dir, "loaded_columns"),
+                lambda: write_table(files.select(*_FILE, "columns"), out_dir, "loaded_columns"),
                 lambda: _write_typed_tables(by_layout, files, out_dir),
             ],
         )
@@ -55,18 +71,19 @@ def read_loaded(spark: SparkSession, out_dir: Folder, delivery: str, dataset: st
     file = spark.read.parquet(table_path(out_dir, "loaded_columns")).where(wanted).first()
     if file is None:
         raise LookupError(f"No {dataset} table was loaded for delivery {delivery}")
-    no_lines = empty_table(spark, "extract_files").withColumnRenamed("header_line", "line_text")
-    reader = spark.read.schema(_typed(no_lines, dataset, file.names, file.kinds).schema)
-    loaded = reader.parquet(table_path(out_dir, "loaded"))
-    return loaded.where(F.col("file_id") == file.file_id).drop(*_FILE)
+    types = {name: VOTED_TYPES[kind] for name, kind in file.columns}
+    loaded = spark.read.schema(ddl({**types, "file__id": "bigint"}))
+    table = loaded.parquet(table_path(out_dir, "loaded")).where(F.col("file__id") == file.file_id)
+    return _with_keys(table.select(*types), dataset)
 
 
 def _typed_files(extracts: Extracts) -> DataFrame:
-    """Per file: the ``names`` and ``kinds`` of its columns, their ``layout``, and its counts."""
+    """Per file: the ``name`` and ``kind`` of each of its ``columns``, and its counts."""
     departure_time = f"dataset = 'flights' AND column_name IN ('{SCHEDULED_TIME}', '{ACTUAL_TIME}')"
     parsed = "CASE kind WHEN 'number' THEN number_count WHEN 'timestamp' THEN time_count END"
+    stored_as = "if(kind = 'number' AND whole_count = number_count, 'integer', kind)"
     facts = (
-        "sort_array(collect_list(struct(column_position, kind))).kind AS kinds",
+        f"sort_array(collect_list(struct(column_position, {stored_as} AS kind))).kind AS kinds",
         "max(row_count) AS row_count",
         *(f"int(count_if(kind = '{kind}')) AS {kind}_columns" for kind in _KINDS),
         f"sum(filled_rows - {parsed}) AS nulled_values",
@@ -79,33 +96,59 @@ def _typed_files(extracts: Extracts) -> DataFrame:
     )
     return (
         extracts.headers.join(by_file, "file_id", "left")
-        .withColumn("kinds", F.expr("nvl(kinds, array())"))
-        .withColumn("names", distinct_names(F.col("column_names"), reserved=_FILE))
-        .withColumn("layout", F.sha2(F.to_json(F.struct("dataset", "names", "kinds")), 256))
+        .withColumn("names", distinct_names(F.col("column_names")))
+        .withColumn("columns", F.expr("transform(names, (name, i) -> struct(name, kinds[i] kind))"))
     )
 
 
+def _with_layouts(files: DataFrame) -> DataFrame:
+    """Add each file's ``layout``, the ``layout_columns``, and their ``places`` in the file.
+
+    A common column counts as shared only in its commonest type. So the files of a layout agree
+    on the type of every name, and a layout has a bounded number of columns beyond a file's own.
+    """
+    common = (
+        files.select("dataset", F.inline("columns"))
+        .groupBy("dataset", "name")
+        .agg(F.mode("kind", deterministic=True).alias("kind"), F.count("*").alias("files"))
+        .orderBy(F.desc("files"), "dataset", "name")
+        .limit(SHARED_COLUMNS)
+        .groupBy("dataset")
+        .agg(F.collect_list(F.struct("name", "kind")).alias("common"))
+    )
+    own = F.sort_array(F.coalesce(F.array_except("columns", "common"), "columns"))
+    files = attach(files, common, ["dataset"])
+    files = files.withColumn("layout", F.sha2(F.concat("dataset", F.to_json(own)), 256))
+    layouts = (
+        files.select("layout", F.explode("columns"))
+        .groupBy("layout")
+        .agg(F.sort_array(F.collect_set("col")).alias("layout_columns"))
+    )
+    places = F.expr("transform(layout_columns, c -> int(array_position(names, c.name)) - 1)")
+    return attach(files, layouts, ["layout"]).withColumn("places", places).drop("common")
+
+
 def _write_typed_tables(lines: DataFrame, files: DataFrame, out_dir: Folder) -> None:
+    lines, partitions = lines.withColumnsRenamed(_PARTITIONS), _PARTITIONS.values()
     # Starting from an empty table leaves nothing of an earlier load's files that are gone now.
-    write_table(lines.select(*_FILE, "line_id").where(F.lit(False)), out_dir, "loaded", *_FILE)
+    write_table(lines.select(*partitions, "line_id").limit(0), out_dir, "loaded", *partitions)
 
     def write(layout: Row) -> None:
-        own = lines.where(F.col("layout") == layout.layout)
-        writer = _typed(own, layout.dataset, layout.names, layout.kinds).write.partitionBy(*_FILE)
+        columns = (
+            _PARSERS[kind](F.get("fields", place)).alias(name)
+            for place, (name, kind) in enumerate(layout.layout_columns)
+        )
+        typed = lines.where(F.col("layout") == layout.layout).select(*partitions, *columns)
+        writer = _with_keys(typed, layout.dataset).write.partitionBy(*partitions)
         writer = writer.mode("overwrite").option("partitionOverwriteMode", "dynamic")
         writer.parquet(table_path(out_dir, "loaded"))
 
-    for page in pages(files.select("layout", "dataset", "names", "kinds").distinct(), "layout"):
+    layouts = files.where("row_count > 0").select("layout", "dataset", "layout_columns").distinct()
+    for page in pages(layouts, "layout"):
         run_together(files.sparkSession, (partial(write, layout) for layout in page))
 
 
-def _typed(lines: DataFrame, dataset: str, names: Sequence[str], kinds: Sequence[str]) -> DataFrame:
-    fields = lines.withColumn("fields", F.transform(split_line(F.col("line_text")), unquote))
-    columns = []
-    for index, (name, kind) in enumerate(zip(names, kinds, strict=True)):
-        text = F.get("fields", index)
-        columns.append((_PARSERS[kind](text) if kind in _PARSERS else text).alias(name))
-    table = fields.select(*_FILE, *columns)
+def _with_keys(table: DataFrame, dataset: str) -> DataFrame:
     return ensure_columns(table, FLIGHT_KEY_TYPES) if dataset == "flights" else table
 
 

@@ -5,9 +5,17 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gatewatch.folders import Folder
+from gatewatch.folders import Folder, is_finished
 from gatewatch.operators.frames import named
-from gatewatch.sources.exports import EXPORT_PREFIX, EXPORT_SUFFIX, find_latest_export, read_export
+from gatewatch.sources.exports import (
+    EXPORT_PREFIX,
+    EXPORT_SUFFIX,
+    find_latest_export,
+    read_export,
+    run_folder,
+    run_id_of,
+)
+from gatewatch.sources.tables import table_path
 from gatewatch.triage.bands import EXPORT_RULE, BandRule
 from gatewatch.triage.checks import FAULT_COUNTS, verdicts
 
@@ -15,12 +23,18 @@ from gatewatch.triage.checks import FAULT_COUNTS, verdicts
 def check_latest_in_folder(
     spark: SparkSession, out_dir: Folder, rule: BandRule = EXPORT_RULE
 ) -> DataFrame:
-    """One row with the verdict on the folder's newest export; having none is a failure."""
+    """One row with the verdict on the folder's newest export; having none is a failure.
+
+    The export is ``stale`` if a later run of the same name failed its checks and left it in place.
+    """
     latest = find_latest_export(spark, out_dir)
     if latest is None:
-        return _no_export(spark)
-    rows = read_export(spark, latest.path)
-    return _headed(verdicts(rows, rule=rule), latest.name, latest.modified_at)
+        return _no_export(spark).withColumn("stale", F.lit(False))
+    validation = table_path(run_folder(out_dir, latest.name), "validation")
+    last_run = spark.read.parquet(validation).first() if is_finished(spark, validation) else None
+    stale = last_run is not None and last_run.run_id != run_id_of(spark, latest.path)
+    verdict = verdicts(read_export(spark, latest.path), rule=rule).withColumn("stale", F.lit(stale))
+    return _headed(verdict, latest.name, latest.modified_at)
 
 
 def check_latest_in_archive(archive: DataFrame, rule: BandRule = EXPORT_RULE) -> DataFrame:

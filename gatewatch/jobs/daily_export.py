@@ -20,6 +20,7 @@ from gatewatch.operators.scratch import staged
 from gatewatch.schemas import EXPORT_COLUMNS, SIDE_TABLES
 from gatewatch.sources.exports import read_export
 from gatewatch.sources.inputs import load_inputs
+from gatewatch.sources.notes import account_for_inputs
 from gatewatch.sources.tables import CSV_OPTIONS
 from gatewatch.triage.bands import CLASSES, TRIAGE_RULE, BandRule
 from gatewatch.triage.ranking import DAY, rank_and_band
@@ -38,10 +39,13 @@ def publish_days(
 ) -> list[str]:
     """Write ``daily/day=<date>`` for every date that is not finished, and return those dates.
 
-    Days are written ``days_per_commit`` at a time, which is the most that a stop can undo.
+    Days are written ``days_per_commit`` at a time, which is the most that a stop can undo. What
+    the inputs lack goes to ``notes``, and malformed CSV records to ``rejected_records``.
     """
     model = RiskModel.load(spark, model_dir)
-    features = _features_without(load_inputs(spark, data_dir), finished_days(spark, out_dir))
+    inputs = load_inputs(spark, data_dir)
+    account_for_inputs(inputs, out_dir)
+    features = _features_without(inputs, finished_days(spark, out_dir))
     scored = scored_for_export(features, model, "flight_row")
     with staged(rank_and_band(scored, rule, band_by=DAY).select(*EXPORT_COLUMNS)) as ranked:
         days = sorted(row.dep_date.isoformat() for row in ranked.select(*DAY).distinct().collect())

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gatewatch.extracts.features import SCOPE, DeliveryFeatures
+from gatewatch.extracts.features import SCOPE, delivered_features
 from gatewatch.extracts.scan import Extracts
 from gatewatch.folders import Folder
 from gatewatch.jobs.scoring import scored_for_export
@@ -32,7 +32,8 @@ def write_input_notes(extracts: Extracts, out_dir: Folder) -> DataFrame:
 def write_delivery_features(extracts: Extracts, out_dir: Folder) -> DataFrame:
     """Replace ``notes`` and ``features``, partitioned by delivery, and read the features back."""
     write_notes(findings(extracts.catalog()), out_dir, SCOPE)
-    stored = write_table(DeliveryFeatures(extracts).feature_table(), out_dir, "features", *SCOPE)
+    with delivered_features(extracts) as features:
+        stored = write_table(features, out_dir, "features", *SCOPE)
     # Spark reads the partition of an empty name back as null.
     return stored.fillna("", SCOPE)
 
@@ -45,7 +46,8 @@ def score_deliveries(
     Replaces ``set_aside``, ``validation`` and ``exports``, which has a CSV folder for each
     delivery that passed. Returns the ranked flights, with whether they were ``exported``.
     """
-    features = checkpoint(DeliveryFeatures(extracts).feature_table())
+    with delivered_features(extracts) as built:
+        features = checkpoint(built)
     write_table(features.where(~is_identified()), out_dir, "set_aside")
     scored = scored_for_export(features, model, "line_id", *SCOPE)
     ranked = rank_and_band(scored, rule, rank_by=(*SCOPE, *DAY), band_by=SCOPE, row_id="line_id")

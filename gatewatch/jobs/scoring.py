@@ -1,26 +1,28 @@
 """The scoring runs: from an input folder to a validated, ranked export."""
 
 import logging
+import uuid
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import functions as F
 
 from gatewatch.features.table import build_feature_table
-from gatewatch.folders import Folder
+from gatewatch.folders import Folder, child
 from gatewatch.jobs.reports import write_eda_report, write_importance
 from gatewatch.model.matrix import DEFAULT_SEED
 from gatewatch.model.risk_model import RiskModel
 from gatewatch.model.training import train_model
-from gatewatch.operators.frames import run_together
+from gatewatch.operators.frames import literal_table, run_together
 from gatewatch.operators.scratch import checkpoint, staged
-from gatewatch.schemas import EXPORT_COLUMNS
-from gatewatch.sources.exports import export_name, write_export
-from gatewatch.sources.inputs import load_inputs
-from gatewatch.sources.notes import findings, input_catalog, write_notes
+from gatewatch.schemas import EXPORT_COLUMNS, FLIGHT_IDENTITY
+from gatewatch.sources.exports import export_name, run_folder, run_id_of, write_export
+from gatewatch.sources.inputs import Inputs, load_inputs
+from gatewatch.sources.notes import account_for_inputs
 from gatewatch.sources.tables import write_table
-from gatewatch.triage.bands import EXPORT_RULE, BandRule
+from gatewatch.triage.bands import EXPORT_RULE, BandRule, class_shares
 from gatewatch.triage.checks import verdicts
-from gatewatch.triage.ranking import DAY, is_identified, rank_and_band
+from gatewatch.triage.ranking import DAY, is_identified, rank_and_band, top_difficult_per_day
 
 log = logging.getLogger(__name__)
 
@@ -32,6 +34,8 @@ class RunResult:
     flights: DataFrame
     validation: Row
     export_path: str | None
+    #: The folder with the run's notes, checks and summaries.
+    run_dir: str
 
 
 def train_and_score(
@@ -43,15 +47,19 @@ def train_and_score(
     seed: int = DEFAULT_SEED,
     rule: BandRule = EXPORT_RULE,
     daily_cuts: bool = False,
+    keep_acronyms: bool = False,
 ) -> RunResult:
     """The full run: features, report, training, ranking, checks and export.
 
-    Into ``out_dir`` go the notes on missing inputs, the exploratory report and all that
-    :func:`score_with_saved_model` writes. A rerun replaces them. The model and its importances
-    follow only if the export passes, so a bad run cannot displace a good model.
-    Raises ``ValueError`` if there are too few flights to train on.
+    Into ``out_dir`` go the exploratory report and all that :func:`score_with_saved_model` writes.
+    A rerun replaces them. The model and its importances follow only if the export passes, so a
+    bad run cannot displace a good model. Raises ``ValueError`` if the flights lack a key column
+    or are too few to train on.
     """
-    inputs = load_inputs(spark, data_dir)
+    inputs, name = load_inputs(spark, data_dir, keep_acronyms=keep_acronyms), export_name(run_name)
+    if absent := [key for key in FLIGHT_IDENTITY if key not in inputs["flights"].columns]:
+        _take_notes(inputs, out_dir, name)
+        raise ValueError(f"No flight can be identified without the columns {', '.join(absent)}")
     # Most of the steps read only a few of the columns, which Parquet lets them do.
     with staged(build_feature_table(**inputs)) as features:
         log.info("Built features from %s; training and reporting", ", ".join(inputs))
@@ -60,10 +68,10 @@ def train_and_score(
             [
                 lambda: train_model(features.where(is_identified()), seed),
                 lambda: write_eda_report(features, out_dir),
-                lambda: write_notes(findings(input_catalog(inputs)), out_dir),
+                lambda: _take_notes(inputs, out_dir, name),
             ],
         )
-        result = _export(features, model, out_dir, run_name, rule, daily_cuts)
+        result = _export(features, model, out_dir, name, rule, daily_cuts)
     if result.export_path is not None:
         model.save(spark, out_dir)
         write_importance(spark, model, out_dir)
@@ -79,15 +87,26 @@ def score_with_saved_model(
     *,
     rule: BandRule = EXPORT_RULE,
     daily_cuts: bool = False,
+    keep_acronyms: bool = False,
 ) -> RunResult:
     """Score, rank and export without training. Classes are cut over all dates, or daily.
 
-    Flights that lack company, number or a station go to ``set_aside`` and the result of the
-    checks to ``validation``. Only if they pass is the export ``test_<run name>`` replaced.
+    The export ``test_<run name>`` is replaced only if the checks pass. Either way the folder
+    ``runs/test_<run name>`` gets their ``validation``, the ``notes`` on the inputs, the
+    ``rejected_records`` of CSV files, the flights ``set_aside`` for lack of company, number or a
+    station, the ``class_shares`` and every day's ``top_difficult`` flights. The validation names
+    its own ``run_id`` and the ``export_run_id`` of the export that is now in place.
     """
     model = RiskModel.load(spark, model_dir)
-    features = checkpoint(build_feature_table(**load_inputs(spark, data_dir)))
-    return _export(features, model, out_dir, run_name, rule, daily_cuts)
+    inputs, name = load_inputs(spark, data_dir, keep_acronyms=keep_acronyms), export_name(run_name)
+    features, _ = run_together(
+        spark,
+        [
+            lambda: checkpoint(build_feature_table(**inputs)),
+            lambda: _take_notes(inputs, out_dir, name),
+        ],
+    )
+    return _export(features, model, out_dir, name, rule, daily_cuts)
 
 
 def scored_for_export(features: DataFrame, model: RiskModel, *keys: str) -> DataFrame:
@@ -96,26 +115,46 @@ def scored_for_export(features: DataFrame, model: RiskModel, *keys: str) -> Data
     return scored.select(*keys, *(name for name in EXPORT_COLUMNS if name in scored.columns))
 
 
+def _take_notes(inputs: Inputs, out_dir: Folder, name: str) -> None:
+    for note in account_for_inputs(inputs, run_folder(out_dir, name)):
+        log.info(note)
+
+
 def _export(
     features: DataFrame,
     model: RiskModel,
     out_dir: Folder,
-    run_name: str,
+    name: str,
     rule: BandRule,
     daily_cuts: bool,
 ) -> RunResult:
+    spark, run_dir, run_id = features.sparkSession, run_folder(out_dir, name), uuid.uuid4().hex
     scored = scored_for_export(features, model, "flight_row")
     ranked, _ = run_together(
-        features.sparkSession,
+        spark,
         [
             lambda: rank_and_band(scored, rule, band_by=DAY if daily_cuts else ()),
-            lambda: write_table(features.where(~is_identified()), out_dir, "set_aside"),
+            lambda: write_table(features.where(~is_identified()), run_dir, "set_aside"),
         ],
     )
-    validation = write_table(verdicts(ranked, rule=rule), out_dir, "validation").first()
-    if validation.verdict != "PASS":
-        log.error("Nothing exported, because a check failed: %s", validation.asDict())
-        return RunResult(ranked, validation, None)
-    path = write_export(ranked, out_dir, export_name(run_name))
-    log.info("Exported %d flights to %s", validation.row_count, path)
-    return RunResult(ranked, validation, path)
+    checks = verdicts(ranked, rule=rule)
+    checked, *_ = run_together(
+        spark,
+        [
+            checks.first,
+            lambda: write_table(class_shares(ranked), run_dir, "class_shares"),
+            lambda: write_table(top_difficult_per_day(ranked), run_dir, "top_difficult"),
+        ],
+    )
+    path = None
+    if checked.verdict == "PASS":
+        path = write_export(ranked, out_dir, name, run_id=run_id)
+        log.info("Exported %d flights to %s", checked.row_count, path)
+    else:
+        log.error("Nothing exported, because a check failed: %s", checked.asDict())
+    ids = {"run_id": run_id, "export_run_id": run_id_of(spark, child(out_dir, name))}
+    validation = literal_table(spark, [checked], checks.schema).withColumns(
+        {column: F.lit(value).cast("string") for column, value in ids.items()}
+    )
+    write_table(validation, run_dir, "validation")
+    return RunResult(ranked, validation.first(), path, run_dir)

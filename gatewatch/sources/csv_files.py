@@ -1,50 +1,79 @@
-"""CSV files read into typed tables with standard column names."""
+"""CSV files read into typed tables with standard column names, without losing a record."""
 
 from collections.abc import Collection, Mapping
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gatewatch.folders import Folder
 from gatewatch.functions import parsing
-from gatewatch.functions.csv_text import distinct_names, with_header_names
-from gatewatch.operators.ordering import with_running_sums
+from gatewatch.functions.csv_text import distinct_names, split_line, unquote, with_header_names
+from gatewatch.operators.frames import evaluated_once
+from gatewatch.operators.joins import attach
 from gatewatch.operators.scratch import checkpoint
-from gatewatch.schemas import ACTUAL_TIME, SCHEDULED_TIME, ddl, offset_column
-from gatewatch.sources.tables import CSV_OPTIONS, FILE_PLACE, with_file_place
+from gatewatch.schemas import ACTUAL_TIME, SCHEDULED_TIME, offset_column
+from gatewatch.sources.csv_records import join_records, leaves_quote_open
+from gatewatch.sources.tables import FILE_PLACE, with_file_place
 
-VOTED_TYPES = {"number": "double", "timestamp": "timestamp_ntz", "text": "string"}
+VOTED_TYPES = {
+    "integer": "bigint",
+    "number": "double",
+    "timestamp": "timestamp_ntz",
+    "text": "string",
+}
 
-# A quoted field that runs over more lines than this is taken for a quote that was never closed.
-MAX_RECORD_LINES = 100_000
+_FILE, _BLOCK, _ROW = FILE_PLACE
 
-_ODD_QUOTES = """regexp_count(value, '"') % 2"""
+
+class CsvTable(NamedTuple):
+    """What CSV files hold. Each record is in one of the two tables."""
+
+    #: A column for every name in any header, and those of ``FILE_PLACE``.
+    placed: DataFrame
+    #: ``file``, ``reason`` and ``record``, for bad quoting or more fields than the header has.
+    rejected: DataFrame
+
+    @property
+    def rows(self) -> DataFrame:
+        """The accepted records, without their place."""
+        return self.placed.drop(*FILE_PLACE)
 
 
 def read_csv_text(
-    spark: SparkSession,
-    paths: Folder | list[Folder],
-    *,
-    multi_line: bool = False,
-    keep_acronyms: bool = False,
-) -> DataFrame:
-    """Read CSV files or folders that all have the same header, as text under standard names.
+    spark: SparkSession, paths: Folder | list[Folder], *, keep_acronyms: bool = False
+) -> CsvTable:
+    """Read CSV files or folders as text, each file under its own header, matching columns by name.
 
-    Short rows are padded with nulls and long ones lose their extra fields. A file without a
-    header gives a table without columns. Only with ``multi_line`` may quoted fields hold line
-    breaks; otherwise a stray quote spoils no more than its own row.
+    Quoted fields may hold line breaks, and unquoted ones quotes. Short records are padded with
+    nulls. Empty lines and repeats of the header are skipped. Large files are read by many tasks.
     """
     paths = [str(path) for path in (paths if isinstance(paths, list) else [paths])]
-    lines = spark.read.text(paths)
-    first_line = with_header_names(lines.limit(1), "value", keep_acronyms)
-    header = first_line.withColumn("names", distinct_names(F.col("column_names"))).first()
-    if header is None or not header.names:
-        return spark.range(0).select()
-    schema = ddl(dict.fromkeys(header.names, "string"))
-    if not multi_line or lines.where(f"{_ODD_QUOTES} = 1").isEmpty():
-        return spark.read.csv(paths, schema, **CSV_OPTIONS)
-    records = _records(lines).where(~F.col("value").isin("", header.value))
-    return records.select(F.from_csv("value", schema, CSV_OPTIONS).alias("row")).select("row.*")
+    records, files = _read_records(spark, paths)
+    files = with_header_names(files, "header", keep_acronyms, lenient=True).select(
+        _FILE, "header", "widths", distinct_names(F.col("column_names")).alias("names")
+    )
+    columns = files.select(_FILE, F.posexplode("names")).groupBy("col")
+    names = [name for name, _ in columns.agg(F.min(F.struct(_FILE, "pos"))).orderBy(2).collect()]
+    all_fit = files.where("exists(widths, n -> n NOT BETWEEN 1 AND size(names))").isEmpty()
+
+    places = [F.array_position("names", name).cast("int") - 1 for name in names]
+    layouts = files.select(_FILE, "header", F.size("names"), F.array(*places).cast("array<int>"))
+    records = (
+        attach(records, layouts.toDF(_FILE, "header", "width", "places"), [_FILE], spread_by=[_ROW])
+        .where("value != header")
+        .withColumn("pieces", evaluated_once(split_line(F.col("value"), lenient=True)))
+    )
+    reason = F.when(F.isnull("pieces"), "bad_quoting").when(
+        F.size("pieces") > F.col("width"), "too_many_fields"
+    )
+    fields = (unquote(F.get("pieces", F.col("places")[i])).alias(n) for i, n in enumerate(names))
+    return CsvTable(
+        records.where(reason.isNull()).select(*fields, *FILE_PLACE),
+        records.where(F.lit(not all_fit) & reason.isNotNull())
+        .select(_FILE, reason, "value")
+        .toDF("file", "reason", "record"),
+    )
 
 
 def read_csv_table(
@@ -53,43 +82,47 @@ def read_csv_table(
     types: Mapping[str, str] | None = None,
     *,
     vote_on: Collection[str] | None = None,
-    multi_line: bool = False,
     keep_acronyms: bool = False,
-) -> DataFrame:
-    """Read a CSV file into a typed table. A value that does not fit its type becomes null.
+) -> CsvTable:
+    """Read CSV files into a typed table. A value that does not fit its type becomes null.
 
     Columns named in ``types`` get that type. The others are typed by a vote over all their rows,
     which takes one more pass; ``vote_on`` limits it to some names and leaves the rest as text.
     Departure times become wall clocks and keep their UTC offsets in columns of their own.
     """
-    text = read_csv_text(spark, path, multi_line=multi_line, keep_acronyms=keep_acronyms)
-    types = dict(types or {})
-    undecided = [n for n in text.columns if n not in types and (vote_on is None or n in vote_on)]
-    if undecided:
-        types |= infer_types(text.select(*undecided))
-    return text.select(
-        *(parse_as(F.col(name), types.get(name, "string")).alias(name) for name in text.columns),
+    text = read_csv_text(spark, path, keep_acronyms=keep_acronyms)
+    names, types = text.rows.columns, dict(types or {})
+    if undecided := [n for n in names if n not in types and (vote_on is None or n in vote_on)]:
+        types |= infer_types(text.rows.select(*undecided))
+    typed = text.placed.select(
+        *(parse_as(F.col(name), types.get(name, "string")).alias(name) for name in names),
         *(
             parsing.utc_offset_minutes(F.col(name)).alias(offset_column(name))
             for name in (SCHEDULED_TIME, ACTUAL_TIME)
-            if name in text.columns and offset_column(name) not in text.columns
+            if name in names and offset_column(name) not in names
         ),
+        *FILE_PLACE,
     )
+    return CsvTable(typed, text.rejected)
 
 
 def infer_types(text: DataFrame) -> dict[str, str]:
-    """The Spark type that each text column is voted, from one aggregation."""
-    votes = text.agg(
-        *(
-            parsing.voted_type(
-                F.count("*"),
-                F.count(parse_as(F.col(name), "double")),
-                F.count(parse_as(F.col(name), "timestamp_ntz")),
-            ).alias(name)
-            for name in text.columns
-        )
+    """The Spark type that each text column is voted, from one aggregation.
+
+    A column that holds nothing but numbers is numeric however many gaps it has, and a numeric
+    column is ``bigint`` if all its numbers are whole, so that long ids keep their digits.
+    """
+    value = F.col("value")
+    numbers, whole = F.count(parse_as(value, "double")), F.count(parse_as(value, "bigint"))
+    by_share = parsing.voted_type(F.count("*"), numbers, F.count(parse_as(value, "timestamp_ntz")))
+    only_numbers = (numbers > 0) & (numbers == F.count(value))
+    vote = F.when(only_numbers, "number").otherwise(by_share)
+    votes = (
+        text.unpivot([], text.columns, "name", "value")
+        .groupBy("name")
+        .agg(F.when((vote == "number") & (whole == numbers), "integer").otherwise(vote))
     )
-    return {name: VOTED_TYPES[vote] for name, vote in votes.first().asDict().items()}
+    return {name: VOTED_TYPES[vote] for name, vote in votes.collect()}
 
 
 def parse_as(text: Column, kind: str) -> Column:
@@ -100,24 +133,44 @@ def parse_as(text: Column, kind: str) -> Column:
         case "int" | "bigint":
             return parsing.as_whole_number(text).try_cast(kind)
         case "date" | "timestamp_ntz":
-            return parsing.as_wall_clock(text, fractional_seconds=True).cast(kind)
+            return parsing.as_everyday_time(text).cast(kind)
         case _:
             return text.try_cast(kind)
 
 
-def _records(lines: DataFrame) -> DataFrame:
-    """Put the lines of each record together again, in no particular order.
+def _read_records(
+    spark: SparkSession, paths: list[str], line_end: str | None = "\n"
+) -> tuple[DataFrame, DataFrame]:
+    """The records, and a survey of their files. Unless a record spans lines, nothing is shuffled.
 
-    Spark's own ``multiLine`` option reads a whole file in one task. But a record is open exactly
-    while an odd number of quotes has gone by, and that is a running sum.
+    Lines end at line feeds, which keeps carriage returns in quoted fields, unless a header shows
+    that a file ends its lines with carriage returns alone.
     """
-    placed = with_file_place(lines).withColumn("odd", F.expr(_ODD_QUOTES))
-    file, *place = FILE_PLACE
-    counted = checkpoint(with_running_sums(placed, {"odd_lines": F.col("odd")}, place, by=[file]))
-    is_fragment = F.expr("odd = 1 OR odd_lines % 2 = 1")
-    fragments = counted.where(is_fragment).groupBy(file, F.expr("(odd_lines + 1) DIV 2"))
-    if runaway := fragments.count().where(F.col("count") > MAX_RECORD_LINES).first():
-        raise ValueError(f"A quote is never closed in {runaway[file]}")
-    in_order = F.sort_array(F.collect_list(F.struct(*place, "value")))
-    joined = fragments.agg(F.array_join(in_order["value"], "\n").alias("value"))
-    return counted.where(~is_fragment).select("value").union(joined.select("value"))
+    lines = with_file_place(spark.read.text(paths, lineSep=line_end))
+    records = _without_line_ends(lines)
+    files = _survey(records)
+    bare_return = F.regexp_replace("header", '"[^"]*"', "").contains("\r")
+    bare_returns, spans_lines = files.agg(F.bool_or(bare_return), F.bool_or("spans_lines")).first()
+    if bare_returns:
+        return _read_records(spark, paths, line_end=None)
+    if spans_lines:
+        records = checkpoint(_without_line_ends(join_records(lines)))
+        files = _survey(records)
+    return records, files
+
+
+def _without_line_ends(records: DataFrame) -> DataFrame:
+    trimmed = records.withColumn("value", F.rtrim("value", F.lit("\r")))
+    return trimmed.where("value != ''")
+
+
+def _survey(records: DataFrame) -> DataFrame:
+    """Per file: its ``header``, its records' ``widths`` (0 if malformed), and ``spans_lines``."""
+    value = F.col("value")
+    return checkpoint(
+        records.groupBy(_FILE).agg(
+            F.min_by(value, F.struct(_BLOCK, _ROW)).alias("header"),
+            F.collect_set(F.zeroifnull(F.array_size(split_line(value, True)))).alias("widths"),
+            F.bool_or(leaves_quote_open(value)).alias("spans_lines"),
+        )
+    )

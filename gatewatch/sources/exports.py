@@ -6,8 +6,9 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gatewatch.folders import Entry, Folder, entries, is_finished, mark_finished
+from gatewatch.folders import Entry, Folder, child, entries, is_finished, mark_finished, touch
 from gatewatch.operators.frames import ensure_columns, require_columns
+from gatewatch.operators.ordering import lies_in_order
 from gatewatch.schemas import EXPORT_COLUMNS, EXPORT_TYPES
 from gatewatch.sources.csv_files import parse_as, read_csv_text
 from gatewatch.sources.tables import write_csv
@@ -15,30 +16,51 @@ from gatewatch.sources.tables import write_csv
 EXPORT_PREFIX = "test_"
 EXPORT_SUFFIX = ".csv"
 
+# An export's folder holds an empty file of this name plus the id of the run that wrote it.
+_RUN_MARKER = "_RUN_"
+
 
 def export_name(run_name: str) -> str:
     """``test_`` and the run name, reduced to lower-case letters, digits and underscores."""
     return EXPORT_PREFIX + ("_".join(re.findall("[a-z0-9]+", run_name.lower())) or "output")
 
 
-def write_export(ranked: DataFrame, out_dir: Folder, name: str, by: Sequence[str] = ()) -> str:
+def run_folder(out_dir: Folder, name: str) -> str:
+    """Where the latest run for the export ``name`` keeps its notes, checks and summaries."""
+    return child(out_dir, f"runs/{name}")
+
+
+def write_export(
+    ranked: DataFrame, out_dir: Folder, name: str, by: Sequence[str] = (), run_id: str | None = None
+) -> str:
     """Replace the export ``name``, with a subfolder for each group of ``by``; return its path.
 
-    The sort is a range shuffle, so a large export is written as many parts at once.
+    The sort is a range shuffle, so a large export is written as many parts at once. The rows of
+    a run, which gives its ``run_id``, are not sorted again if they still lie as ranking left them.
     """
     require_columns(ranked, EXPORT_COLUMNS)
-    rows = ranked.select(*by, *EXPORT_COLUMNS).orderBy(*by, "dep_date", "daily_rank")
+    rows = ranked.select(*by, *EXPORT_COLUMNS)
+    if run_id is None or by or not lies_in_order(rows, ["dep_date"], "daily_rank"):
+        rows = rows.orderBy(*by, "dep_date", "daily_rank")
     path = write_csv(rows, out_dir, name, *by)
+    if run_id is not None:
+        touch(ranked.sparkSession, child(path, _RUN_MARKER + run_id))
     mark_finished(ranked.sparkSession, path)
     return path
 
 
+def run_id_of(spark: SparkSession, export: Folder) -> str | None:
+    """The id of the run that wrote an export; ``None`` if it is absent or came from elsewhere."""
+    names = (entry.name for entry in entries(spark, export) if entry.name.startswith(_RUN_MARKER))
+    return next((name.removeprefix(_RUN_MARKER) for name in names), None)
+
+
 def read_export(spark: SparkSession, paths: Folder | list[Folder]) -> DataFrame:
     """Read export files or folders with the export schema, finding the columns by name.
 
     Absent columns and unreadable values become nulls, which the checks count as missing.
     """
-    text = read_csv_text(spark, paths, multi_line=True)
+    text = read_csv_text(spark, paths).rows
     text = ensure_columns(text, dict.fromkeys(EXPORT_COLUMNS, "string"))
 
     def typed(name: str, kind: str) -> Column:

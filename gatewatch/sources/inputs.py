@@ -1,16 +1,17 @@
 """The five input tables of a folder. Only flights are required."""
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Mapping
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from gatewatch.aliases import ACCEPTED_NAMES
+from gatewatch.aliases import ACCEPTED_NAMES, DAY_NAMES
 from gatewatch.folders import Folder, child, exists
-from gatewatch.operators.frames import run_together
+from gatewatch.operators.frames import literal_table, run_together, stack
 from gatewatch.operators.ordering import with_row_number
 from gatewatch.schemas import INPUT_TABLES, ROW_IDS, TABLE_TYPES
-from gatewatch.sources.csv_files import read_csv_table
+from gatewatch.sources.csv_files import CsvTable, read_csv_table
 from gatewatch.sources.tables import (
     FILE_PLACE,
     empty_table,
@@ -28,8 +29,16 @@ EXTRACT_FILE_NAMES = {
     "airports": "Airports Data.csv",
 }
 
-# The tables whose fields may hold line breaks.
-FREE_TEXT_TABLES = ("pnr_remarks",)
+
+class Inputs(dict[str, DataFrame]):
+    """The loaded tables by name, and in ``rejected`` the CSV records that could not be read."""
+
+    def __init__(self, loaded: Mapping[str, CsvTable]):
+        super().__init__({name: table.rows for name, table in loaded.items()})
+        self.rejected = stack(
+            table.rejected.select(F.lit(name).alias("dataset"), "*")
+            for name, table in loaded.items()
+        )
 
 
 def read_input(spark: SparkSession, folder: Folder, name: str) -> DataFrame:
@@ -51,38 +60,45 @@ def load_inputs(
     folder: Folder,
     required: Iterable[str] = ("flights",),
     keep_acronyms: bool = False,
-) -> dict[str, DataFrame]:
+) -> Inputs:
     """Load whichever inputs the folder has, as Parquet or CSV, with the columns they really have.
 
     Raises ``FileNotFoundError`` if one of ``required`` is absent.
     """
-    paths = {name: path for name in INPUT_TABLES if (path := _find(spark, folder, name))}
+    paths = find_inputs(spark, folder, required)
+    loaders = (partial(_load, spark, name, path, keep_acronyms) for name, path in paths.items())
+    return Inputs(dict(zip(paths, run_together(spark, loaders), strict=True)))
+
+
+def find_inputs(
+    spark: SparkSession, folder: Folder, required: Iterable[str], suffix: str = ""
+) -> dict[str, str]:
+    """The path of each input that the folder has under a name which ends in ``suffix``."""
+    paths = {}
+    for name in INPUT_TABLES:
+        for file_name in (f"{name}.parquet", f"{name}.csv", EXTRACT_FILE_NAMES[name]):
+            if file_name.endswith(suffix) and exists(spark, child(folder, file_name)):
+                paths.setdefault(name, child(folder, file_name))
     if absent := [name for name in required if name not in paths]:
         raise FileNotFoundError(f"Required inputs not found in {folder}: {', '.join(absent)}")
-    loaders = (partial(_load, spark, name, path, keep_acronyms) for name, path in paths.items())
-    return dict(zip(paths, run_together(spark, loaders), strict=True))
-
-
-def _find(spark: SparkSession, folder: Folder, name: str) -> str | None:
-    file_names = (f"{name}.parquet", f"{name}.csv", EXTRACT_FILE_NAMES[name])
-    paths = (child(folder, file_name) for file_name in file_names)
-    return next((path for path in paths if exists(spark, path)), None)
+    return paths
 
 
-def _load(spark: SparkSession, name: str, path: str, keep_acronyms: bool) -> DataFrame:
+def _load(spark: SparkSession, name: str, path: str, keep_acronyms: bool) -> CsvTable:
     if path.endswith(".parquet"):
-        table = spark.read.parquet(path)
+        rows = spark.read.parquet(path)
+        rejected = literal_table(spark, [], "file string, reason string, record string")
+        placed = with_file_place(rows)
     else:
-        table = read_csv_table(
+        placed, rejected = read_csv_table(
             spark,
             path,
-            TABLE_TYPES[name],
+            dict.fromkeys(DAY_NAMES, "timestamp_ntz") | TABLE_TYPES[name],
             vote_on={alias for aliases in ACCEPTED_NAMES[name].values() for alias in aliases},
-            multi_line=name in FREE_TEXT_TABLES,
             keep_acronyms=keep_acronyms,
         )
-    if name not in ROW_IDS or ROW_IDS[name] in table.columns or not table.columns:
-        return table
-    # Folds and ties follow the row ids, so these must not depend on how the files were split.
-    numbered = with_row_number(with_file_place(table), ROW_IDS[name], list(FILE_PLACE))
-    return numbered.drop(*FILE_PLACE)
+        rows = placed
+    if name in ROW_IDS and ROW_IDS[name] not in rows.columns:
+        # Folds and ties follow the row ids, so these must not depend on how the files were split.
+        rows = with_row_number(placed, ROW_IDS[name], list(FILE_PLACE))
+    return CsvTable(rows, rejected)

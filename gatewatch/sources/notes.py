@@ -1,17 +1,20 @@
-"""Notes on absent files and columns, for which the features fall back on defaults."""
+"""Notes on what the inputs lack, and on the rows that could not be used."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gatewatch.aliases import EXPECTED_COLUMNS
+from gatewatch.aliases import EXPECTED_COLUMNS, KEY_COLUMNS
+from gatewatch.features.fields import TableFields
 from gatewatch.folders import Folder, child
-from gatewatch.operators.frames import literal_table
+from gatewatch.operators.frames import literal_table, stack
 from gatewatch.operators.scratch import checkpoint
-from gatewatch.schemas import INPUT_TABLES
+from gatewatch.schemas import FEEDS, INPUT_TABLES
+from gatewatch.sources.inputs import Inputs
+from gatewatch.sources.tables import write_table
 
-ALL_PRESENT = "Nothing is missing: every file and every expected column was found."
+ALL_PRESENT = "Every file and every expected column was found."
 
 
 def findings(catalog: DataFrame) -> DataFrame:
@@ -36,18 +39,48 @@ def findings(catalog: DataFrame) -> DataFrame:
     ).where("finding IS NOT NULL")
 
 
-def input_catalog(inputs: Mapping[str, DataFrame]) -> DataFrame:
-    """The catalog of a loaded input folder, for :func:`findings`."""
-    rows = ((name, inputs[name].columns if name in inputs else None) for name in INPUT_TABLES)
-    spark = inputs["flights"].sparkSession
-    return literal_table(spark, rows, "dataset string, column_names array<string>")
-
-
 def write_notes(found: DataFrame, out_dir: Folder, scope: Sequence[str] = ()) -> None:
     """Replace ``notes`` with one sorted line of text per finding, or with the all-clear."""
-    problem = F.coalesce(F.concat(F.lit("missing columns: "), "missing_columns"), F.lit("no file"))
-    line = F.format_string("%s: %s", F.concat_ws("/", *scope, "dataset"), problem)
-    notes = checkpoint(found.select(line.alias("note")).distinct())
+    notes = checkpoint(_as_lines(found, scope).distinct())
     if notes.isEmpty():
         notes = literal_table(found.sparkSession, [(ALL_PRESENT,)], "note string")
     notes.orderBy("note").write.mode("overwrite").text(child(out_dir, "notes"))
+
+
+def account_for_inputs(inputs: Inputs, out_dir: Folder) -> list[str]:
+    """Replace ``rejected_records`` and ``notes`` for a loaded input folder, and return the notes.
+
+    They name absent files and columns, and count malformed records and rows without a day.
+    """
+    spark = inputs.rejected.sparkSession
+    columns = ((name, inputs[name].columns if name in inputs else None) for name in INPUT_TABLES)
+    catalog = literal_table(spark, columns, "dataset string, column_names array<string>")
+    lacking = [*(note for (note,) in _as_lines(findings(catalog)).collect()), *_absent_keys(inputs)]
+
+    rejected = write_table(inputs.rejected, out_dir, "rejected_records")
+    unused = [rejected.selectExpr("dataset", "'malformed records' kind"), *_undated(inputs)]
+    counts = stack(unused).groupBy("dataset", "kind").count().collect()
+
+    notes = sorted([*(lacking or [ALL_PRESENT]), *(": ".join(map(str, row)) for row in counts)])
+    lines = literal_table(spark, zip(notes), "note string").coalesce(1)
+    lines.write.mode("overwrite").text(child(out_dir, "notes"))
+    return notes
+
+
+def _as_lines(found: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
+    problem = F.coalesce(F.concat(F.lit("missing columns: "), "missing_columns"), F.lit("no file"))
+    line = F.format_string("%s: %s", F.concat_ws("/", *scope, "dataset"), problem)
+    return found.select(line.alias("note"))
+
+
+def _absent_keys(inputs: Mapping[str, DataFrame]) -> Iterable[str]:
+    for name, table in inputs.items():
+        if absent := [key for key in KEY_COLUMNS[name] if key not in table.columns]:
+            yield f"{name}: missing key columns: {', '.join(absent)}"
+
+
+def _undated(inputs: Mapping[str, DataFrame]) -> Iterable[DataFrame]:
+    for name in (name for name in FEEDS if name in inputs):
+        fields = TableFields(inputs[name], name)
+        day = fields.wall_clock("scheduled_time") if name == "flights" else fields.flight_day()
+        yield fields.rows.where(day.isNull()).selectExpr(f"'{name}' dataset", "'undated rows' kind")

@@ -2,18 +2,19 @@
 
 import csv
 import random
+from datetime import datetime
 
 import pyarrow.csv
 import pytest
 
-from gatewatch import build_feature_table, load_inputs
+from gatewatch import build_feature_table, load_csv_folder, load_inputs, train_and_score
+from gatewatch.plans.runs import train_score_export_run
 from gatewatch.plans.definitions import sql_definition
-from gatewatch.schemas import ACTUAL_TIME, INPUT_TABLES, SCHEDULED_TIME
-from gatewatch.sources import csv_files
-from gatewatch.sources.csv_files import read_csv_table, read_csv_text
+from gatewatch.schemas import ACTUAL_TIME, FLIGHT_IDENTITY, INPUT_TABLES, SCHEDULED_TIME
+from gatewatch.sources.csv_files import parse_as, read_csv_table, read_csv_text
 from gatewatch.sources.inputs import EXTRACT_FILE_NAMES
 from tests.comparing import assert_matches_sql
-from tests.tables import read, settings
+from tests.tables import frame, read, read_text_parts, settings
 
 
 def test_csv_inputs_give_the_same_features_as_parquet(spark, small_dir, tmp_path):
@@ -49,26 +50,144 @@ def test_rows_are_numbered_in_input_order_however_files_are_split(spark, tmp_pat
 
 
 def test_columns_are_typed_by_a_vote_over_all_rows(spark, tmp_path):
-    lines = ["x,X,When", "1,1,1/2/2024", "2,2,1/2/2024", "3,3,1/2/2024", "4,,1/2/2024", "t"]
+    lines = ["x,X,When", "1,1,1/2/2024", "2,2,1/2/2024", "3,3,1/2/2024", "4.5,x,1/2/2024", "t"]
     (tmp_path / "a.csv").write_text("\r\n".join(lines), encoding="utf-8-sig")
-    table = read_csv_table(spark, tmp_path / "a.csv")
+    table = read_csv_table(spark, tmp_path / "a.csv").rows
     assert table.dtypes == [("x_0", "double"), ("x_1", "string"), ("when", "timestamp_ntz")]
     assert table.collect()[-1] == (None, None, None)
 
 
 def test_records_may_span_lines_and_the_blocks_of_a_file(spark, tmp_path, many_tasks):
     chance = random.Random(1)
-    rows = [(str(n), "".join(chance.choices('ab ,"\n', k=1 + n % 40)), "end") for n in range(600)]
+    rows = [(str(n), "".join(chance.choices('ab ,"\n\r', k=1 + n % 40)), "end") for n in range(600)]
     for part in (0, 1):
         with open(tmp_path / f"part-{part}.csv", "w", newline="") as file:
             csv.writer(file).writerows([("id", "note", "last"), *rows[part::2]])
     with settings(spark, {"spark.sql.files.maxPartitionBytes": "500"}):
-        table = read_csv_text(spark, tmp_path, multi_line=True)
+        table = read_csv_text(spark, tmp_path).rows
     assert sorted(table.collect()) == sorted(rows)
 
 
-def test_a_runaway_record_is_refused(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr(csv_files, "MAX_RECORD_LINES", 5)
-    (tmp_path / "a.csv").write_text('note\n"open\n' + "more\n" * 9)
-    with pytest.raises(ValueError, match="never closed"):
-        read_csv_text(spark, tmp_path / "a.csv", multi_line=True)
+def read_line_by_line(lines: list[str], width: int) -> tuple[list[tuple], list[str]]:
+    """Python's strict CSV reader, started again after the first line of each record it refuses."""
+    rows, rejected = [], []
+    while lines:
+        reader = csv.reader((line + "\n" for line in lines), strict=True)
+        try:
+            fields, used = next(reader), reader.line_num
+        except csv.Error:
+            fields, used = None, 1
+        if fields is None or len(fields) > width:
+            rejected.append("\n".join(lines[:used]))
+        elif fields:
+            rows.append(tuple(field or None for field in fields + [""] * (width - len(fields))))
+        lines = lines[used:]
+    return rows, rejected
+
+
+def test_any_jumble_of_quotes_is_read_as_a_sequential_reader_would(spark, tmp_path, many_tasks):
+    chance = random.Random(2)
+    lines = ["".join(chance.choices('aab,,"', k=chance.randrange(7))) for _ in range(1_500)]
+    (tmp_path / "a.csv").write_text("\n".join(["x,y,z", *lines]))
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": "300"}):
+        table = read_csv_text(spark, tmp_path / "a.csv")
+    rows, rejected = read_line_by_line(lines, 3)
+    assert sorted(map(tuple, table.rows.collect()), key=repr) == sorted(rows, key=repr)
+    assert sorted(row.record for row in table.rejected.collect()) == sorted(rejected)
+
+
+def test_one_file_is_read_by_many_tasks_whatever_ends_its_lines(spark, tmp_path):
+    for name, line_end in (("a.csv", "\r\n"), ("b.csv", "\r")):
+        (tmp_path / name).write_bytes(line_end.join(["", "size", *['22" wide'] * 500]).encode())
+        with settings(spark, {"spark.sql.files.maxPartitionBytes": "500"}):
+            rows = read_csv_text(spark, tmp_path / name).rows
+            found = rows.selectExpr("size", "spark_partition_id()").collect()
+        assert [size for size, _ in found] == ['22" wide'] * 500
+        assert len({task for _, task in found}) >= 9
+
+
+def test_times_as_people_write_them(spark):
+    morning, night = datetime(2025, 3, 4, 8, 5), datetime(2025, 3, 4, 20, 5, 9)
+    cases = {
+        **dict.fromkeys(["3/4/2025 8:05", "3/4/25 8:05 AM", "2025/3/4 08:05"], morning),
+        "Mar 4, 2025, 8:05am": morning,
+        **dict.fromkeys(["03-04-2025 8:05:09 PM", "4-Mar-25 20:05:09"], night),
+        "2025-3-4T20:05:09Z": night,
+        **dict.fromkeys(["3/4/2025 12:00 AM", " 4 March 2025 "], datetime(2025, 3, 4)),
+        "3/4/2025 12:30 PM": datetime(2025, 3, 4, 12, 30),
+        "3/9/2025 2:30": datetime(2025, 3, 9, 2, 30),
+        **dict.fromkeys(["2/30/2025", "13/4/2025", "3/4/2025 25:00", "8:05", "2025", "", None]),
+    }
+    texts = frame(spark, "text string", zip(cases))
+    assert dict(texts.select("text", parse_as(texts.text, "timestamp_ntz")).collect()) == cases
+
+
+def write_spreadsheets(folder, remarks: int) -> None:
+    """Sixty flights and their side tables. Each has a quoted line break and a reordered part."""
+    key, day = ["company_id", "flight_number", "flight_day"], "3/4/2025"
+    tables = {
+        "flights": (
+            [*FLIGHT_IDENTITY, SCHEDULED_TIME, ACTUAL_TIME, "scheduled_turn_minutes", "capacity"],
+            [
+                ["AX", n, "AAA", "BBB", f"{day} 8:05", f"{day} 8:{n * 7 % 40:02} AM", 60 + n, 0]
+                for n in range(60)
+            ]
+            + [["AX", 99, "AAA", "BBB", "soon", "", 0, 0]],
+        ),
+        "pnr_flight": (key, [["AX", n // 2, day] for n in range(120)]),
+        "pnr_remarks": (key, [["AX", n % 50, day] for n in range(remarks - 1)]),
+        "bag_records": ([*key, "bags", "transfer_bags"], [["AX", n, day, 4, 1] for n in range(60)]),
+        "airports": (["iata", "country"], [["BBB", "FR"], ["CCC", "US"]]),
+    }
+    for name, (header, rows) in tables.items():
+        (folder / f"{name}.csv").mkdir()
+        with open(folder / f"{name}.csv/a.csv", "w", newline="") as file:
+            csv.writer(file).writerows([[*header, "note"][::-1], [*rows[0], "two\nlines"][::-1]])
+        lines = [",".join(map(str, row)) for row in [[*header, "note"], *rows[1:]]]
+        if name == "pnr_remarks":
+            lines[10:10] = [f'AX,49,{day},22" wheelchair', f'AX,1,{day},"open', "1,2,3,4,5"]
+        (folder / f"{name}.csv/b.csv").write_text("\n".join(lines))
+
+
+@pytest.mark.parametrize("remarks", [1_000, 150_000])
+def test_the_full_run_loses_no_record_and_accounts_for_the_bad_ones(spark, tmp_path, remarks):
+    write_spreadsheets(tmp_path, remarks)
+
+    ranked = train_score_export_run(spark, tmp_path, tmp_path / "out")
+
+    shown = "flight_number sched_turn_slack ssr_rate transfer_bag_ratio is_international".split()
+    assert sorted(ranked.select(*shown).collect()) == [
+        (n, 60 + n, remarks / 100 if n < 50 else 0, 0.25, True) for n in range(60)
+    ]
+    run = tmp_path / "out/runs/test_departures"
+    counts = [note for note in read_text_parts(run / "notes") if "missing" not in note]
+    assert counts == ["flights: undated rows: 1", "pnr_remarks: malformed records: 2"]
+    rejected = read(run, "rejected_records").sort_by("reason").to_pydict()
+    assert rejected["record"] == ['AX,1,3/4/2025,"open', "1,2,3,4,5"]
+    assert all(file.endswith("pnr_remarks.csv/b.csv") for file in rejected["file"])
+
+
+def test_absent_key_columns_are_named(spark, tmp_path):
+    (tmp_path / "flights.csv").write_text("COMPANY_ID,flight_date\nAX,3/4/2025\n")
+    with pytest.raises(ValueError, match="columns flight_number, sched"):
+        train_and_score(spark, tmp_path, tmp_path / "out", "a", keep_acronyms=True)
+    notes = read_text_parts(tmp_path / "out/runs/test_a/notes")
+    assert f"flights: missing key columns: {', '.join(FLIGHT_IDENTITY[1:])}" in notes
+
+
+def test_a_folder_is_stored_with_all_its_digits_and_described(spark, tmp_path):
+    lines = ["Tag,Rare,Flight Date,Note", f'{2**53 + 1},,1/2/1970,"a,b"', f"-{2**53},.5"]
+    (tmp_path / "flights.csv").write_text("\n".join(lines))
+    (tmp_path / "airports.csv").write_text("")
+
+    report = load_csv_folder(spark, tmp_path, tmp_path / "out").drop("table_name").collect()
+
+    assert read(tmp_path / "out", "flights")["tag"].to_pylist() == [2**53 + 1, -(2**53)]
+    assert {row.column_name: row[1:] for row in report if row.column_type != "added"} == {
+        "tag": ("integer", 2, 2, 2, 0),
+        "rare": ("number", 2, 1, 1, 0.5),
+        "flight_date": ("text", 2, 1, 1, 8),
+        "note": ("text", 2, 1, 1, 3),
+    }
+    assert [row[2:] for row in report if row.column_type == "added"] == [(2, 0, 0, 0)] * 5
+    assert "pnr_flight: no file" in read_text_parts(tmp_path / "out/notes")

@@ -3,6 +3,8 @@
 from datetime import datetime
 
 import pytest
+from pyspark.sql import DataFrameWriter
+from pyspark.sql import functions as F
 
 from gatewatch import RiskModel
 from gatewatch.extracts import scan
@@ -48,7 +50,7 @@ def test_files_are_loaded_as_typed_tables_and_a_rerun_replaces_them(spark, tmp_p
     load_bundles(extracts(spark, files), tmp_path)
 
     table = read_loaded(spark, tmp_path, "a/b", "flights")
-    own = ["flight_number", "actual_departure_datetime_local", "column__3"]
+    own = ["flight_number", "actual_departure_datetime_local", "delivery"]
     assert set(table.columns) == {*own, *FLIGHT_KEY_TYPES}
     assert table.select(own).orderBy("flight_number").collect() == [
         (None, None, None),
@@ -59,11 +61,49 @@ def test_files_are_loaded_as_typed_tables_and_a_rerun_replaces_them(spark, tmp_p
     assert read_loaded(spark, tmp_path, "twin", "airports").isEmpty()
     rejected = read(tmp_path, "rejected_lines").select(["delivery", "line_id", "line_text"])
     assert rejected.to_pylist() == [{"delivery": "a/b", "line_id": 5, "line_text": '"broken'}]
-    assert not (tmp_path / "loaded.parquet/delivery=gone").exists()
+    assert not (tmp_path / "loaded.parquet/file__delivery=gone").exists()
     with pytest.raises(LookupError):
         read_loaded(spark, tmp_path, "refused", "airports")
 
 
+def test_a_hundred_layouts_share_a_write_and_keep_names_and_digits(spark, tmp_path, monkeypatch):
+    ids = [10**17 + 1, -(10**17) - 1]
+    lines = [f"{number},x" for number in ids]
+    files = {(f"d{n}", "flights"): [f"dataset,own{n}", *lines] for n in range(100)}
+    files["other", "flights"] = ["dataset,file_id", "0.5,7"]
+    targets, write = [], DataFrameWriter.parquet
+
+    def noted_write(writer, path):
+        targets.append(path)
+        write(writer, path)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", noted_write)
+
+    load_bundles(extracts(spark, files), tmp_path)
+
+    assert targets.count(f"{tmp_path}/loaded.parquet") == 3
+    table = read_loaded(spark, tmp_path, "d42", "flights").drop(*FLIGHT_KEY_TYPES)
+    assert table.columns == ["dataset", "own42"] and set(table.collect()) == {(i, "x") for i in ids}
+    other = read_loaded(spark, tmp_path, "other", "flights")
+    assert other.select("dataset", "file_id").collect() == [(0.5, 7)]
+
+
+def test_the_features_of_over_a_thousand_files_take_one_pass_over_the_lines(spark, tmp_path):
+    day, undated = ["flight_date", "2025-03-04"], ["note", "x", "y"]
+    sent = {"flights": day, "pnr_flight": day, "pnr_remarks": undated}
+    source = extracts(spark, {("a", name): lines for name, lines in sent.items()} | {
+        (f"d{n}", "bag_records"): day for n in range(scan.MAX_LISTED_FILES + 1)
+    })
+    lines_read = spark.sparkContext.accumulator(0)
+    counted = F.udf(lambda _: lines_read.add(1) or True, "boolean").asNondeterministic()
+    watched = Extracts(source.files, source.lines.where(counted("line_id")))
+
+    features = write_delivery_features(watched, tmp_path)
+
+    assert features.select("total_pax", "ssr_count").collect() == [(1, 2)]
+    assert lines_read.value == source.lines.count()
+
+
 def test_features_are_kept_apart_by_delivery_and_come_with_notes(spark, tmp_path):
     day = ["flight_date", "2025-03-04"]
     files = {("a", "flights"): day, ("b", "flights"): day, ("b", "bag_records"): day}

@@ -51,10 +51,20 @@ def test_the_full_run(spark, small_dir, tmp_path):
     rescored = RiskModel.load(spark, tmp_path).score(result.flights, "again")
     assert rescored.where("again != risk_score").isEmpty()
     scheduled = read(small_dir, "flights")["scheduled_departure_datetime_local"].drop_null()
-    assert len(rows) + len(read(tmp_path, "set_aside")) == len(scheduled)
+    assert len(rows) + len(read(result.run_dir, "set_aside")) == len(scheduled)
     assert len(read(tmp_path, "eda_summary")) == 1 and len(read(tmp_path, "delay_histogram")) == 40
     assert len(read_csv_parts(tmp_path / "feature_importance")) == 9
-    assert read_text_parts(tmp_path / "notes") == [ALL_PRESENT]
+    day_columns = {
+        "bag_records": "scheduled_departure_date_local",
+        "flights": "scheduled_departure_datetime_local",
+        "pnr_flight": "scheduled_departure_date_local",
+        "pnr_remarks": "flight_day",
+    }
+    undated = {name: read(small_dir, name)[day].null_count for name, day in day_columns.items()}
+    assert read_text_parts(Path(result.run_dir, "notes")) == [
+        ALL_PRESENT,
+        *(f"{name}: undated rows: {count}" for name, count in undated.items() if count),
+    ]
     assert check_latest_in_folder(spark, tmp_path).first().verdict == "PASS"
 
 
@@ -72,7 +82,7 @@ def test_a_run_on_one_csv_file_notes_what_is_missing(spark, tmp_path, capsys):
     assert capsys.readouterr().out.endswith("PASS\n")
     classes = read_csv_parts(tmp_path / "out/test_a").daily_class.value_counts()
     assert classes.to_dict() == {"Difficult": 6, "Medium": 24, "Easy": 30}
-    assert read_text_parts(tmp_path / "out/notes") == [
+    assert read_text_parts(tmp_path / "out/runs/test_a/notes") == [
         "airports: no file",
         "bag_records: no file",
         "flights: missing columns: minimum_turn_minutes, scheduled_departure_datetime_local, "
@@ -95,7 +105,7 @@ def test_the_export_reads_back_exactly_and_a_rerun_replaces_it(spark, tmp_path,
     written = read_csv_parts(result.export_path)
     order = list(zip(written.dep_date, written.daily_rank.astype(int)))
     assert tuple(written.columns) == EXPORT_COLUMNS and len(order) == 50 and order == sorted(order)
-    assert read(out, "set_aside")["flight_row"].to_pylist() == [99]
+    assert read(result.run_dir, "set_aside")["flight_row"].to_pylist() == [99]
 
 
 def test_each_group_of_an_export_is_sorted_whatever_the_input_order(spark, tmp_path, many_tasks):
@@ -113,10 +123,28 @@ def test_a_failed_check_is_reported_and_nothing_is_exported(spark, tmp_path, cap
     options = ["--data-dir", data, "--model-dir", data, "--out-dir", out, "--name", "a"]
     assert main(["score", *map(str, options)], spark) == 1
     assert capsys.readouterr().out.endswith("FAIL\n")
-    assert read(out, "validation")["first_failure"].to_pylist() == ["shares"]
+    assert read(out / "runs/test_a", "validation")["first_failure"].to_pylist() == ["shares"]
     assert not (out / "test_a").exists()
 
 
+def test_a_failed_rerun_shows_that_the_export_is_the_older_one(spark, tmp_path):
+    good = write_inputs(tmp_path / "good", [*varied_flights(50), flight(98, None)])
+    bad = write_inputs(tmp_path / "bad", [*map(flight, range(20)), flight(99, None)])
+    out = tmp_path / "out"
+    passed = score_with_saved_model(spark, good, good, out, "a")
+    other = score_with_saved_model(spark, bad, bad, out, "b")
+    assert not check_latest_in_folder(spark, out).first().stale
+    set_aside = [read(run.run_dir, "set_aside")["flight_row"][0].as_py() for run in (passed, other)]
+    assert set_aside == [98, 99] and other.validation.export_run_id is None
+
+    score_with_saved_model(spark, bad, bad, out, "a")
+
+    (failed,) = read(passed.run_dir, "validation").to_pylist()
+    assert failed["run_id"] != failed["export_run_id"] == passed.validation.run_id
+    answer = check_latest_in_folder(spark, out).first()
+    assert (failed["verdict"], answer.verdict, answer.stale) == ("FAIL", "PASS", True)
+
+
 def test_runs_fail_early_without_flights_or_model(spark, tmp_path):
     with pytest.raises(FileNotFoundError, match="flights"):
         train_and_score(spark, tmp_path, tmp_path / "out", "a")
@@ -162,7 +190,18 @@ def test_the_command_line_lists_and_runs_named_queries(spark, tiny_dir, tmp_path
     assert "tight_turns_by_day" in capsys.readouterr().out
     options = ["--data-dir", str(tiny_dir), "--out-dir", str(tmp_path)]
     assert main(["query", "delay_histogram", *options], spark) == 0
-    assert len(read(tmp_path, "delay_histogram")) == 40
+    assert len(read(tmp_path / "results", "delay_histogram")) == 40
+    assert main(["query", "feature_table", *options], spark) == 0
+    assert len(read(tmp_path / "results", "feature_table")) == len(read(tmp_path, "features")) > 20
+
+
+def test_the_closing_summary_is_stored_for_every_day(spark, tmp_path):
+    flights = [flight(n, n, day=n % 60, scheduled_ground_time_minutes=n) for n in range(1_500)]
+    data = write_inputs(tmp_path, flights)
+    out = tmp_path / "out"
+    options = ["--data-dir", data, "--model-dir", data, "--out-dir", out, "--name", "a"]
+    assert main(["score", *map(str, options)], spark) == 0
+    assert len(read(tmp_path / "out/runs/test_a", "top_difficult")) == 60 * 5
 
 
 def test_daily_export_resumes_after_a_stop(spark, tmp_path, monkeypatch, many_tasks):
