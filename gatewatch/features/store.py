@@ -1,9 +1,10 @@
 """A stored feature table that is kept current as flights and side rows land in batches.
 
-Two tables lie in the store. The *ledger* only grows: each batch adds its prepared flights and
-its side rows summed by flight key. The *features* are upserted: each batch rewrites the flights
-whose key it touched, from what the ledger holds for those keys. So side rows may come before or
-after their flight, however late, and raw rows are never read a second time.
+Two tables lie in the store. The *ledger* holds, for each period of arrival, its prepared flights
+and its side rows summed by flight key; a period that is merged again replaces its entries. The
+*features* are upserted: each batch rewrites the flights whose key it touched, from what the ledger
+holds for those keys alone. So side rows may come before or after their flight, however late, and
+a batch's cost follows its own size rather than the history's.
 """
 
 from collections.abc import Mapping
@@ -11,15 +12,15 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gatewatch.features import totals
+from gatewatch.features import by_key, totals
 from gatewatch.features.fields import TableFields
 from gatewatch.features.flights import destination_flags, prepare_flights
 from gatewatch.features.table import join_features
 from gatewatch.folders import Folder, child
 from gatewatch.operators.frames import named, stack, sums_of
-from gatewatch.operators.joins import broadcast_if_small
+from gatewatch.operators.scratch import checkpoint
 from gatewatch.schemas import COUNT_COLUMNS, FEEDS, FLIGHT_KEY
-from gatewatch.sources.batch_table import BatchTable
+from gatewatch.sources.batch_table import FOLDERS_PER_MERGE, BatchTable
 from gatewatch.sources.tables import empty_table
 
 _AMOUNTS = {
@@ -56,47 +57,61 @@ def ledger_entries(rows: DataFrame) -> DataFrame:
 class FeatureStore:
     """The ledger and the features in one folder."""
 
-    def __init__(self, spark: SparkSession, folder: Folder, airports: DataFrame):
+    def __init__(
+        self,
+        spark: SparkSession,
+        folder: Folder,
+        airports: DataFrame,
+        folders_per_merge: int = FOLDERS_PER_MERGE,
+    ):
         self._spark = spark
-        self._ledger = BatchTable(spark, child(folder, "ledger"))
-        self._features = BatchTable(spark, child(folder, "features"), ["dep_date", "flight_row"])
-        self._destinations = broadcast_if_small(destination_flags(airports))
+        self._ledger = BatchTable(
+            spark,
+            child(folder, "ledger"),
+            [*FLIGHT_KEY, "key_bucket", "period", "flight_row"],
+            folders_per_merge,
+            partition_by=[by_key.PARTITION_COLUMN],
+            sort_by=["key_bucket"],
+            options=by_key.WRITE_OPTIONS,
+        )
+        self._features = BatchTable(
+            spark, child(folder, "features"), ["dep_date", "flight_row"], folders_per_merge
+        )
+        self._destinations = checkpoint(destination_flags(airports))
 
-    def last_batch(self) -> int | None:
-        """The newest batch that has been merged to the end, if any."""
-        return self._features.last_batch()
+    def next_batch(self) -> int:
+        """A number that no batch has had, not even one that was stopped halfway."""
+        last = self._ledger.last_batch()
+        return 0 if last is None else last + 1
 
     def read(self) -> DataFrame:
         """The feature table, with ``last_received_at``: when a flight's latest input landed."""
-        if self.last_batch() is not None:
+        if self._features.last_batch() is not None:
             return self._features.read()
         no_rows = {name: empty_table(self._spark, name) for name in FEEDS}
-        nothing = ledger_entries(stack(arrivals(no_rows).values()))
-        return self._build(nothing.withColumn("arrived_in", F.lit(0)), 0)
+        return self._build(ledger_entries(stack(arrivals(no_rows).values())))
 
     def merge(self, batch: int, entries: DataFrame) -> None:
-        """Merge a batch of :func:`ledger_entries`. Merging it again changes nothing."""
+        """Merge :func:`ledger_entries` with their ``period``. Doing so again changes nothing."""
         if self._features.has(batch):
             return
-        entries = entries.withColumn("arrived_in", F.lit(batch).cast("bigint"))
-        self._ledger.apply(batch, entries.sortWithinPartitions("flight_day"))
-        history = totals.on_days_of(self._ledger.read(), self._ledger.read_batch(batch))
-        self._features.apply(batch, self._build(history, batch))
+        entries = checkpoint(entries.withColumn("flight_row", F.col("flight.flight_row")))
+        self._ledger.apply(batch, by_key.clustered(entries))
+        history = checkpoint(by_key.with_keys_of(self._ledger.read(), entries))
+        self._features.apply(batch, self._build(history))
 
-    def _build(self, history: DataFrame, batch: int) -> DataFrame:
-        """The features of those flights in ``history`` whose key the batch has touched."""
+    def _build(self, history: DataFrame) -> DataFrame:
+        """The features of the flights in ``history``, which holds all entries of their keys."""
         totals_by_key = history.groupBy(*FLIGHT_KEY).agg(
-            F.bool_or(F.col("arrived_in") == batch).alias("touched"),
             F.expr("max(received_at) FILTER (WHERE flight IS NULL) AS side_received_at"),
             *sums_of(COUNT_COLUMNS),
         )
         flights = history.where("flight IS NOT NULL").selectExpr(
             "company_id", "flight_number", "flight_day AS dep_date", "received_at", "flight.*"
         )
-        extras = ("touched", "received_at", "side_received_at")
+        extras = ("received_at", "side_received_at")
         return (
             join_features(flights, totals_by_key, self._destinations, keep=extras)
-            .where("touched")
-            .withColumn("last_received_at", F.greatest("received_at", "side_received_at"))
+            .withColumn("last_received_at", F.greatest(*extras))
             .drop(*extras)
         )

@@ -14,6 +14,7 @@ from gatewatch.aliases import TRANSFER_FLAG_NAMES
 from gatewatch.features.fields import Fields, Source, fields_of
 from gatewatch.operators.frames import named, stack, sums_of
 from gatewatch.operators.joins import join_null_safe
+from gatewatch.operators.scratch import checkpoint
 from gatewatch.schemas import FLIGHT_KEY, PASSENGER_FLAGS
 
 
@@ -54,11 +55,12 @@ def request_counts(remarks: Source, booked_keys: DataFrame | None = None) -> Dat
     :func:`backfill_request_days`. One dated remark is enough to drop the undated ones.
     """
     fields = fields_of(remarks, "pnr_remarks")
-    dated = _sum_by_key(fields, request_amounts(fields))
     dateless = None if booked_keys is None else fields.dateless()
     if dateless is None:
-        return dated
-    return dated.unionByName(_spread_over_days(fields, fields.rows.where(dateless), booked_keys))
+        return _sum_by_key(fields, request_amounts(fields))
+    counts = checkpoint(_count_remarks(fields, dateless.alias("dateless")))
+    dated = counts.where("flight_day IS NOT NULL").drop("dateless")
+    return dated.unionByName(_spread_over_days(fields, counts.where("dateless"), booked_keys))
 
 
 def backfill_request_days(remarks: Source, booked_keys: DataFrame) -> DataFrame:
@@ -67,7 +69,7 @@ def backfill_request_days(remarks: Source, booked_keys: DataFrame) -> DataFrame:
     ``booked_keys`` has one row per flight key with bookings, as :func:`passenger_mix` has.
     """
     fields = fields_of(remarks, "pnr_remarks")
-    return _spread_over_days(fields, fields.rows, booked_keys)
+    return _spread_over_days(fields, _count_remarks(fields), booked_keys)
 
 
 def merge_totals(parts: Iterable[DataFrame], scope: Sequence[str] = ()) -> DataFrame:
@@ -77,16 +79,6 @@ def merge_totals(parts: Iterable[DataFrame], scope: Sequence[str] = ()) -> DataF
     return stacked.groupBy(*key).agg(*sums_of(name for name in stacked.columns if name not in key))
 
 
-def on_days_of(table: DataFrame, batch: DataFrame) -> DataFrame:
-    """The rows of a stored table on the flight days that occur in a batch.
-
-    The days are named in a filter, so that Parquet's statistics skip the other days of a table
-    that is stored in day order.
-    """
-    days = [day for (day,) in batch.select("flight_day").distinct().collect()]
-    return table.where(F.col("flight_day").isin(days))
-
-
 def _sum_by_key(fields: Fields, amounts: dict[str, Column]) -> DataFrame:
     return (
         fields.rows.select(*fields.flight_key(), *named(**amounts))
@@ -96,9 +88,12 @@ def _sum_by_key(fields: Fields, amounts: dict[str, Column]) -> DataFrame:
     )
 
 
-def _spread_over_days(fields: Fields, remarks: DataFrame, booked_keys: DataFrame) -> DataFrame:
+def _count_remarks(fields: Fields, *also_by: Column) -> DataFrame:
+    return fields.rows.groupBy(*fields.flight_key(), *also_by).agg(F.count("*").alias("ssr_count"))
+
+
+def _spread_over_days(fields: Fields, counts: DataFrame, booked_keys: DataFrame) -> DataFrame:
     """Count first and join second, so that no remark is copied for each of its days."""
     route = [*fields.scope, "company_id", "flight_number"]
-    counts = remarks.select(*fields.flight_key()).groupBy(*route).count()
-    days = booked_keys.select(*route, "flight_day")
-    return join_null_safe(days, counts, route, "inner").withColumnRenamed("count", "ssr_count")
+    by_route = counts.groupBy(*route).agg(*sums_of(["ssr_count"]))
+    return join_null_safe(booked_keys.select(*route, "flight_day"), by_route, route, "inner")

@@ -2,39 +2,76 @@
 
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gatewatch.features.store import FeatureStore, arrivals, ledger_entries
-from gatewatch.folders import Folder
+from gatewatch.folders import Folder, child, exists
 from gatewatch.operators.frames import stack
-from gatewatch.operators.scratch import staged
+from gatewatch.operators.scratch import checkpoint, staged
 from gatewatch.schemas import FEEDS
+from gatewatch.sources.batch_table import BatchTable
 from gatewatch.sources.inputs import read_input, read_inputs
+from gatewatch.sources.tables import table_path
+
+# A file that is rewritten counts as a new one.
+_FILE_VERSION = (
+    "concat_ws(' ', _metadata.file_path, _metadata.file_size,"
+    " unix_micros(_metadata.file_modification_time)) AS file"
+)
 
 
 def upsert_weekly_batches(
     spark: SparkSession, data_dir: Folder, store_dir: Folder, today: date | None = None
 ) -> DataFrame:
-    """Merge each Monday-to-Sunday week of ``received_at`` that the store lacks, oldest first.
+    """Merge each Monday-to-Sunday week of ``received_at`` that has new rows, oldest first.
 
-    A week is merged once and for all, so a scheduled run should pass ``today``: its week is
-    still open and is left for later. Returns the stored table.
+    The store records which weeks of which input files it holds. When more rows of a week land,
+    that week is summed again and replaces what it contributed before. So the job may run at any
+    time, and a week's files must be kept only as long as more of its rows may land. With ``today``
+    its week is left for later. Returns the stored table.
     """
+    feeds = arrivals(read_inputs(spark, data_dir, FEEDS)).values()
     store = FeatureStore(spark, store_dir, read_input(spark, data_dir, "airports"))
-    received = F.col("received_at")
-    # A batch is numbered by its Monday, in days since 1970.
-    week = F.unix_date(F.trunc(received.cast("date"), "week"))
-    is_pending = F.lit(True)
-    if (last_week := store.last_batch()) is not None:
-        is_pending &= received >= F.date_from_unix_date(F.lit(last_week + 7))
+    merged = BatchTable(spark, child(store_dir, "merged_files"))
+    news = _unmerged_weeks(spark, data_dir, merged)
     if today is not None:
-        is_pending &= received < F.trunc(F.lit(today), "week")
+        news = news.where(F.col("period") < _week(F.lit(today)))
+    weeks = sorted(week for (week,) in news.select("period").distinct().collect())
+    if not weeks:
+        return store.read()
 
     # One scan of the inputs serves all pending weeks. Each feed is condensed while it is narrow.
-    feeds = arrivals(read_inputs(spark, data_dir, FEEDS)).values()
-    parts = (ledger_entries(rows.where(is_pending).withColumn("week", week)) for rows in feeds)
-    with staged(ledger_entries(stack(parts)), "week") as pending:
-        for (number,) in sorted(pending.select("week").distinct().collect()):
-            store.merge(number, pending.where(F.col("week") == number).drop("week"))
+    received = F.col("received_at")
+    is_pending = (received >= F.date_from_unix_date(F.lit(weeks[0]))) & _week(received).isin(weeks)
+    parts = (rows.where(is_pending).withColumn("period", _week(received)) for rows in feeds)
+    with staged(ledger_entries(stack(map(ledger_entries, parts))), "period") as pending:
+        for week in weeks:
+            batch = store.next_batch()
+            store.merge(batch, pending.where(F.col("period") == week))
+            merged.apply(batch, news.where(F.col("period") == week))
     return store.read()
+
+
+def _unmerged_weeks(spark: SparkSession, data_dir: Folder, merged: BatchTable) -> DataFrame:
+    """Each ``file`` and ``period`` still to merge. A file whose last week is done is not opened."""
+    tables = [path for name in FEEDS if exists(spark, path := table_path(data_dir, name))]
+    files = spark.read.format("binaryFile").load(tables).selectExpr("path", _FILE_VERSION)
+    done = None if merged.last_batch() is None else merged.read()
+    if done is not None:
+        files = files.join(done.where("period = last_period"), "file", "left_anti")
+    paths = [path for (path,) in files.select("path").collect()]
+    weeks = (
+        spark.read.schema("received_at timestamp_ntz")
+        .parquet(*paths)
+        .select(F.expr(_FILE_VERSION), _week(F.col("received_at")).alias("period"))
+        .groupBy("file")
+        .agg(F.collect_set("period").alias("periods"))
+        .selectExpr("file", "explode(periods) AS period", "array_max(periods) AS last_period")
+    )
+    return checkpoint(weeks if done is None else weeks.join(done, ["file", "period"], "left_anti"))
+
+
+def _week(time: Column) -> Column:
+    """A week is numbered by its Monday, in days since 1970."""
+    return F.unix_date(F.trunc(time.cast("date"), "week"))

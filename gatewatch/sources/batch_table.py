@@ -7,13 +7,13 @@ record that the batch was applied: after a stop, a batch is there in full or not
 """
 
 import math
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from functools import cached_property
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from gatewatch.folders import Folder, child, is_finished, mark_finished, partition_values
+from gatewatch.folders import Folder, child, is_finished, locate, mark_finished, partition_values
 
 FOLDERS_PER_MERGE = 16
 
@@ -23,7 +23,11 @@ class BatchTable:
 
     Batches land in ``level=0/batch=<n>``. Whenever a level has ``folders_per_merge`` folders, they
     are merged into one of the next level, so readers open few folders and a row is rewritten only
-    a logarithmic number of times. Folders that were merged are never read again.
+    a logarithmic number of times. Within a folder, rows may be partitioned by ``partition_by``,
+    and a merge keeps them in the order of ``sort_by``.
+
+    A writer removes the merged folders that it wrote itself, one batch later, so that readers can
+    finish. It leaves those of earlier runs alone; :meth:`superseded_folders` lists them.
 
     A table has one writer. An instance lists the folders once and then follows its own writes, so
     a reader opens a new one to see newer batches.
@@ -35,12 +39,19 @@ class BatchTable:
         folder: Folder,
         key: Sequence[str] = (),
         folders_per_merge: int = FOLDERS_PER_MERGE,
+        partition_by: Sequence[str] = (),
+        sort_by: Sequence[str] = (),
+        options: Mapping[str, str] | None = None,
     ):
         self._spark = spark
         self._folder = folder
         self._key = key
         self._folders_per_merge = folders_per_merge
-        self._reader = spark.read
+        self._partition_by = partition_by
+        self._order = [*partition_by, *sort_by]
+        self._options = options or {}
+        self._reader = spark.read.option("basePath", str(folder))
+        self._written: list[tuple[int, int]] = []
 
     def last_batch(self) -> int | None:
         """The newest batch that has been applied, if any."""
@@ -56,11 +67,12 @@ class BatchTable:
 
         Rows for which ``removed`` holds take their key out of the table.
         """
-        if self.has(batch):
-            return False
         removed = F.lit(False) if removed is None else removed
         marked = rows.withColumns({"_batch": F.lit(batch).cast("bigint"), "_removed": removed})
-        self._reader = self._spark.read.schema(marked.schema)
+        self._reader = self._reader.schema(marked.schema)
+        if self.has(batch):
+            return False
+        self._remove_own_superseded()
         self._add(marked, 0, batch)
         return True
 
@@ -70,22 +82,34 @@ class BatchTable:
             raise FileNotFoundError(f"No batch has been applied to {self._folder}")
         return self._newest_rows(self._live).where("NOT _removed").drop("_batch", "_removed")
 
-    def read_batch(self, batch: int) -> DataFrame:
-        """The rows that one applied batch wrote."""
-        return self._newest_rows([(0, batch)]).drop("_batch", "_removed")
+    def superseded_folders(self) -> list[str]:
+        """The folders that a merge has replaced. Nothing reads them, so they may be deleted."""
+        return [self._path(*f) for f in self._folders() if self.has(f[1]) and f not in self._live]
+
+    def _remove_own_superseded(self) -> None:
+        for folder in set(self._written) - set(self._live):
+            file_system, location = locate(self._spark, self._path(*folder))
+            file_system.delete(location, True)
+            self._written.remove(folder)
 
     def _add(self, rows: DataFrame, level: int, batch: int) -> None:
         """Write a folder that covers all lower levels, and merge its level if that fills it."""
         kept = [folder for folder in self._live if folder[0] >= level]
-        rows.write.mode("overwrite").parquet(self._path(level, batch))
+        writer = rows.write.options(partitionOverwriteMode="static", **self._options)
+        writer = writer.mode("overwrite")
+        writer.partitionBy(*self._partition_by).parquet(self._path(level, batch))
         mark_finished(self._spark, self._path(level, batch))
+        self._written.append((level, batch))
         self._live = [*kept, (level, batch)]
         peers = [folder for folder in self._live if folder[0] == level]
         if len(peers) >= self._folders_per_merge:
-            self._add(self._newest_rows(peers), level + 1, batch)
+            rows = self._newest_rows(peers)
+            rows = rows.sortWithinPartitions(*self._order) if self._order else rows
+            self._add(rows, level + 1, batch)
 
     def _newest_rows(self, folders: Sequence[tuple[int, int]]) -> DataFrame:
-        rows = self._reader.parquet(*(self._path(*folder) for folder in folders))
+        paths = (self._path(*folder) for folder in folders)
+        rows = self._reader.parquet(*paths).drop("level", "batch")
         if not self._key or len(folders) == 1:
             return rows
         age = F.row_number().over(Window.partitionBy(*self._key).orderBy(F.desc("_batch")))
@@ -95,13 +119,20 @@ class BatchTable:
     def _live(self) -> list[tuple[int, int]]:
         """Level and last batch of each finished folder that no higher level covers."""
         live, covered = [], -math.inf
-        for level in reversed(self._numbers(self._folder, "level")):
-            for batch in self._numbers(child(self._folder, f"level={level}"), "batch"):
-                if batch > covered and is_finished(self._spark, self._path(level, batch)):
-                    live.append((level, batch))
-                    covered = batch
+        for level, batch in self._folders():
+            if batch > covered and is_finished(self._spark, self._path(level, batch)):
+                live.append((level, batch))
+                covered = batch
         return live
 
+    def _folders(self) -> list[tuple[int, int]]:
+        """Level and last batch of every folder, from the highest level down."""
+        return [
+            (level, batch)
+            for level in reversed(self._numbers(self._folder, "level"))
+            for batch in self._numbers(child(self._folder, f"level={level}"), "batch")
+        ]
+
     def _numbers(self, folder: Folder, name: str) -> list[int]:
         return sorted(map(int, partition_values(self._spark, folder, name)))
 

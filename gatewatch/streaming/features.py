@@ -1,6 +1,7 @@
 """The feature table, maintained from four live feeds."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from gatewatch.features.store import FeatureStore, arrivals, ledger_entries
 from gatewatch.folders import Folder
@@ -20,7 +21,7 @@ def track_features(feeds: Feeds, out_dir: Folder) -> DataFrame:
     rows = stack(arrivals({name: feeds.read(name) for name in FEEDS}).values())
 
     def merge(arrived: DataFrame, batch: int) -> None:
-        store.merge(batch, ledger_entries(arrived))
+        store.merge(batch, ledger_entries(arrived).withColumn("period", F.lit(batch).cast("long")))
 
     feeds.run(rows.writeStream.foreachBatch(merge), out_dir)
     return store.read()

@@ -6,12 +6,11 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from gatewatch.features import by_key
 from gatewatch.features.flights import destination_flags, flight_keys, prepare_flights
 from gatewatch.features.table import join_features, side_totals
-from gatewatch.features.totals import on_days_of
 from gatewatch.folders import Folder, child
 from gatewatch.model.risk_model import RiskModel
-from gatewatch.operators.joins import broadcast_if_small, join_null_safe
 from gatewatch.operators.scratch import checkpoint, staged
 from gatewatch.schemas import FLIGHT_KEY, SIDE_TABLES
 from gatewatch.sources.batch_table import BatchTable
@@ -77,16 +76,13 @@ def track_top_risks(
 def _scorer(feeds: Feeds, model: RiskModel) -> Iterator[Callable[[DataFrame], DataFrame]]:
     """Sum the side tables once, so that a micro-batch only has to look its keys up."""
     airports = read_input(feeds.spark, feeds.data_dir, "airports")
-    destinations = broadcast_if_small(destination_flags(airports))
-    totals = side_totals(**read_inputs(feeds.spark, feeds.data_dir, SIDE_TABLES))
-    with staged(totals.sortWithinPartitions("flight_day")) as stored:
+    destinations = checkpoint(destination_flags(airports))
+    totals = by_key.clustered(side_totals(**read_inputs(feeds.spark, feeds.data_dir, SIDE_TABLES)))
+    with staged(totals, by_key.PARTITION_COLUMN, **by_key.WRITE_OPTIONS) as stored:
 
         def score(arrived: DataFrame) -> DataFrame:
             flights = checkpoint(prepare_flights(arrived))
-            # With a small batch's keys broadcast, the totals are filtered without a shuffle.
-            keys = broadcast_if_small(flight_keys(flights).distinct())
-            nearby = on_days_of(stored, flight_keys(flights))
-            wanted = join_null_safe(nearby, keys, FLIGHT_KEY, "left_semi")
+            wanted = by_key.with_keys_of(stored, flight_keys(flights))
             return model.score(join_features(flights, wanted, destinations)).select(*SCORE_COLUMNS)
 
         yield score

@@ -4,18 +4,25 @@ import random
 from datetime import date, datetime
 from pathlib import Path
 
+import pyarrow.compute as pc
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
+from gatewatch.features import by_key
+from gatewatch.features.store import FeatureStore, arrivals, ledger_entries
 from gatewatch.jobs.incremental import upsert_weekly_batches
-from gatewatch.plans import streams
+from gatewatch.operators import joins
+from gatewatch.operators.frames import stack
+from gatewatch.plans import features, streams
 from gatewatch.plans.definitions import sql_definition
 from gatewatch.schemas import FEEDS, TABLE_TYPES
 from gatewatch.sources.batch_table import FOLDERS_PER_MERGE, BatchTable
 from gatewatch.streaming.feeds import Feeds
 from gatewatch.streaming.totals import track_passenger_mix, track_transfer_alerts
 from tests.comparing import assert_matches_sql
-from tests.tables import flight, frame, land, read, side_row
+from tests.metrics import records_moved
+from tests.tables import flight, frame, land, read, side_row, standard
 
 STREAMED = {
     "stream_passenger_mix": ["pnr_flight"],
@@ -45,6 +52,16 @@ def test_batches_replace_and_remove_by_key_across_merges(spark, tmp_path):
     assert folders == {("level=2", "batch=3"), ("level=1", "batch=5")}
 
 
+def test_a_writer_removes_the_merged_folders_that_it_wrote_and_lists_the_others(spark, tmp_path):
+    BatchTable(spark, tmp_path, folders_per_merge=3).apply(0, pairs(spark, ("a", 0)))
+    table = BatchTable(spark, tmp_path, folders_per_merge=3)
+    for number in (1, 2, 3):
+        table.apply(number, pairs(spark, ("a", number)))
+    assert sorted(path.name for path in (tmp_path / "level=0").iterdir()) == ["batch=0", "batch=3"]
+    assert table.superseded_folders() == [f"{tmp_path}/level=0/batch=0"]
+    assert sorted(row.value for row in table.read().collect()) == [0, 1, 2, 3]
+
+
 def test_a_batch_counts_once_and_only_when_finished(spark, tmp_path):
     table = BatchTable(spark, tmp_path)
     table.apply(1, pairs(spark, ("a", 1)))
@@ -109,7 +126,9 @@ def test_an_alert_is_withdrawn_when_the_ratio_falls_back(spark, tmp_path):
     assert alerts() == {2: 0.5}
 
 
-def test_ingest_names_the_fields_and_quarantines_the_rest(spark, tmp_path):
+@pytest.mark.parametrize("limit", [joins.MAX_BROADCAST_BYTES, 0])
+def test_ingest_names_the_fields_and_quarantines_the_rest(spark, tmp_path, monkeypatch, limit):
+    monkeypatch.setattr(joins, "MAX_BROADCAST_BYTES", limit)
     file = {"file_id": 1, "delivery": "a", "dataset": "airports", "header_line": "Iata,Country"}
     land(tmp_path, "extract_files", [file])
     texts = ["AAA", "too,many,fields"]
@@ -149,3 +168,42 @@ def test_weekly_batches_update_stored_flights_and_resume_after_a_stop(spark, tmp
         patched.setattr(BatchTable, "apply", stop_between_ledger_and_features)
         stored()
     assert stored() == stored() == {1: (2, 21), 2: (1, 14)}
+
+
+def test_the_rest_of_a_week_is_merged_when_it_lands(spark, tiny_dir, tmp_path):
+    data, out, later = tmp_path / "data", tmp_path / "out", {}
+    land(data, "airports", read(tiny_dir, "airports"))
+    for name in FEEDS:
+        # The bags lag a week behind the other feeds, which stop on a Wednesday.
+        arrived = pc.field("received_at") < datetime(2025, 3, 5 if name == "bag_records" else 12)
+        land(data, name, read(tiny_dir, name).filter(arrived))
+        later[name] = read(tiny_dir, name).filter(~arrived)
+    features.incremental_feature_upsert(spark, data, out)
+    # The bookings come as their one file grown longer, the others as further files.
+    pq.write_table(read(tiny_dir, "pnr_flight"), data / "pnr_flight.parquet/part-000.parquet")
+    for name in set(FEEDS) - {"pnr_flight"}:
+        land(data, name, later[name])
+
+    expected = sql_definition("incremental_feature_upsert")
+    assert_matches_sql(features.incremental_feature_upsert(spark, data, out), expected, tiny_dir)
+    stored_files = set(out.rglob("*"))
+    assert_matches_sql(features.incremental_feature_upsert(spark, data, out), expected, tiny_dir)
+    assert set(out.rglob("*")) == stored_files
+
+
+def test_a_small_batch_costs_little_however_long_the_ledger(spark, tmp_path):
+    store = FeatureStore(spark, tmp_path, standard(spark, "airports", []), folders_per_merge=3)
+
+    def merge(**feeds) -> None:
+        rows = arrivals({name: standard(spark, name, feeds.get(name, [])) for name in FEEDS})
+        batch = store.next_batch()
+        store.merge(batch, ledger_entries(stack(rows.values())).withColumn("period", F.lit(batch)))
+
+    for part in range(3):
+        merge(flights=[flight(n, n, day=n % 4) for n in range(part, 60_000, 3)])
+    with records_moved(spark) as moved:
+        merge(pnr_flight=[side_row(8, day=0), side_row(9, day=1)])
+
+    page = int(by_key.WRITE_OPTIONS["parquet.page.row.count.limit"])
+    assert moved["shuffled"] < 50 and moved["read"] < 10 * page
+    assert sorted(row.flight_row for row in store.read().where("total_pax = 1").collect()) == [8, 9]
