@@ -32,15 +32,18 @@ def model_inputs(features: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     )
 
 
+def medians(inputs: DataFrame, names: Sequence[str] = CONTINUOUS_INPUTS) -> dict[str, float]:
+    """The exact median of each named input, or 0 if it has no value at all."""
+    values = inputs.unpivot([], list(names), "input", "value")
+    found = exact_quantiles(values, F.col("value"), {"median": 0.5}, by=["input"])
+    return dict.fromkeys(names, 0.0) | dict(found.collect())
+
+
 def gap_fillers(inputs: DataFrame) -> dict[str, float]:
-    """The exact median of each continuous input that has gaps, or 0 if it has nothing else."""
+    """The :func:`medians` of the continuous inputs that have gaps."""
     gaps = inputs.selectExpr(*(f"count_if({name} IS NULL)" for name in CONTINUOUS_INPUTS)).first()
     names = [name for name, missing in zip(CONTINUOUS_INPUTS, gaps) if missing]
-    if not names:
-        return {}
-    values = inputs.unpivot([], names, "input", "value")
-    medians = exact_quantiles(values, F.col("value"), {"median": 0.5}, by=["input"])
-    return dict.fromkeys(names, 0.0) | dict(medians.collect())
+    return medians(inputs, names) if names else {}
 
 
 def impute_features(features: DataFrame, keep: Sequence[str] = ("flight_row",)) -> DataFrame:

@@ -32,7 +32,8 @@ def explain_scores(model: RiskModel, features: DataFrame) -> DataFrame:
         ]
 
     most, least = F.array_max("effects"), F.array_min("effects")
-    scored = model.score(features).withColumn("effects", F.array(*effects.values()))
+    scored = model.completed(model.score(features))
+    scored = scored.withColumn("effects", F.array(*effects.values()))
     return scored.select(
         "flight_row",
         "dep_date",

@@ -15,9 +15,6 @@ from gatewatch.sources.tables import table_path, write_table
 
 MODEL_TABLE = "saved_model"
 
-# A model's folds are collected and written into the plan; a longer table is not a model.
-MAX_FOLDS = 100
-
 _FILLER_TYPES = {f"filler_{name}": "double" for name in CONTINUOUS_INPUTS}
 
 
@@ -27,7 +24,8 @@ class RiskModel:
 
     #: By fold id, the value of each of ``MODEL_PARAMETERS``. A scale of 0 counts as 1.
     folds: Mapping[int, Mapping[str, float]]
-    #: What stood in for missing inputs in training. Other missing inputs take their center.
+    #: The training medians, which stand in for null, NaN and infinite inputs. In a model that
+    #: was saved without them, the mean of the folds' centers does.
     fillers: Mapping[str, float] = field(default_factory=dict)
 
     def __post_init__(self):
@@ -41,8 +39,15 @@ class RiskModel:
     def score(self, features: DataFrame, name: str = "risk_score") -> DataFrame:
         """Add each flight's probability of leaving late: the mean over the calibrated folds."""
         require_columns(features, MODEL_INPUTS)
-        total = " + ".join(self._probabilities_sql())
-        return features.withColumn(name, F.expr(f"({total}) / {len(self.folds)}"))
+        total = _sum_sql(self._probabilities_sql())
+        return features.withColumn(name, F.expr(f"{total} / {len(self.folds)}"))
+
+    def completed(self, features: DataFrame) -> DataFrame:
+        """Replace the inputs by what the model sees, and count each row's ``imputed_values``."""
+        require_columns(features, MODEL_INPUTS)
+        gaps = " + ".join(f"int({_finite_sql(x)} IS NULL)" for x in CONTINUOUS_INPUTS)
+        columns = {**self._inputs_sql(), "imputed_values": gaps}
+        return features.withColumns({name: F.expr(sql) for name, sql in columns.items()})
 
     def margins(self) -> Column:
         """An array of each fold's uncalibrated log-odds, by ascending fold id."""
@@ -85,9 +90,8 @@ class RiskModel:
         if not exists(spark, path):
             raise FileNotFoundError(f"No saved model at {path}")
         table = spark.read.schema(ddl(TABLE_TYPES[MODEL_TABLE] | _FILLER_TYPES)).parquet(path)
-        rows = table.take(MAX_FOLDS + 1)
-        if not 0 < len(rows) <= MAX_FOLDS:
-            raise ValueError(f"The model at {path} must have from 1 to {MAX_FOLDS} folds")
+        if not (rows := table.collect()):
+            raise ValueError(f"The model at {path} has no folds")
         fillers = {name: rows[0][f"filler_{name}"] for name in CONTINUOUS_INPUTS}
         return cls(
             {row.fold_id: {name: row[name] for name in MODEL_PARAMETERS} for row in rows},
@@ -112,15 +116,21 @@ class RiskModel:
     # The formulas are SQL text because a model has some 250 operations, and the Column API would
     # make a call into the JVM for each of them.
 
+    def _inputs_sql(self) -> dict[str, str]:
+        fillers = {x: self.by_fold(f"center_{x}").mean() for x in CONTINUOUS_INPUTS} | self.fillers
+        inputs = {x: f"coalesce({_finite_sql(x)}, {_sql(fillers[x])})" for x in CONTINUOUS_INPUTS}
+        return inputs | {"is_international": "if(try_cast(is_international AS int) > 0, 1, 0)"}
+
     def _margins_sql(self) -> list[str]:
+        inputs = self._inputs_sql()
+
         def product(fold: Mapping[str, float], x: str) -> str:
             center, scale = fold[f"center_{x}"], fold[f"scale_{x}"] or 1
-            value = f"coalesce(double({x}), {_sql(self.fillers.get(x, center))})"
-            return f"{_sql(fold[f'weight_{x}'])} * ({value} - {_sql(center)}) / {_sql(scale)}"
+            return f"{_sql(fold[f'weight_{x}'])} * ({inputs[x]} - {_sql(center)}) / {_sql(scale)}"
 
         return [
             f"{_sql(fold['intercept'])} + {' + '.join(product(fold, x) for x in CONTINUOUS_INPUTS)}"
-            f" + if(int(is_international) > 0, {_sql(fold['weight_is_international'])}, 0)"
+            f" + {_sql(fold['weight_is_international'])} * {inputs['is_international']}"
             for _, fold in sorted(self.folds.items())
         ]
 
@@ -132,6 +142,16 @@ class RiskModel:
         ]
 
 
+def _finite_sql(name: str) -> str:
+    return f"if(abs(try_cast({name} AS double)) < double('inf'), try_cast({name} AS double), NULL)"
+
+
+def _sum_sql(terms: list[str], in_a_row: int = 8) -> str:
+    """A sum in nested groups, so that many terms do not make a deep expression."""
+    sums = [f"({' + '.join(terms[i : i + in_a_row])})" for i in range(0, len(terms), in_a_row)]
+    return sums[0] if len(sums) == 1 else _sum_sql(sums)
+
+
 def _sql(value: float) -> str:
     """A double literal that keeps every bit."""
     return f"({float(value)!r}D)"

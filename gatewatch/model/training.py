@@ -10,11 +10,12 @@ from gatewatch.model.matrix import (
     Scaling,
     assign_folds,
     gap_fillers,
+    medians,
     model_inputs,
     standardize_features,
 )
 from gatewatch.model.risk_model import RiskModel
-from gatewatch.operators.frames import literal_table, pick
+from gatewatch.operators.frames import literal_table, pick, run_together
 from gatewatch.operators.logistic import fit_logistic_models, margin
 from gatewatch.operators.scratch import checkpoint
 from gatewatch.schemas import MODEL_INPUTS, MODEL_PARAMETERS
@@ -36,12 +37,15 @@ def fit_logistic(features: DataFrame) -> DataFrame:
 def train_model(
     features: DataFrame, seed: int = DEFAULT_SEED, row_id: str = "flight_row"
 ) -> RiskModel:
-    """Train the five-fold calibrated model.
+    """Train the five-fold calibrated model, which keeps every input's median to fill later gaps.
 
     Raises ``ValueError`` if a model input or the target is absent, or if either class has fewer
     than five flights.
     """
-    return train_on_folds(folded_inputs(features, seed, row_id))
+    inputs = folded_inputs(features, seed, row_id)
+    steps = [lambda: train_on_folds(inputs), lambda: medians(inputs)]
+    model, fillers = run_together(features.sparkSession, steps)
+    return RiskModel(model.folds, fillers)
 
 
 def folded_inputs(features: DataFrame, seed: int, row_id: str = "flight_row") -> DataFrame:

@@ -63,6 +63,17 @@ def model_roundtrip(
     return reloaded.score(model.score(rows), "reloaded_score").drop(*MODEL_INPUTS)
 
 
+def score_incomplete_flights(
+    spark: SparkSession, data_dir: Folder, out_dir: Folder | None = None
+) -> DataFrame:
+    """Train, save and reload a model, and score the warehouse table with medians in its gaps."""
+    folder = output_folder(spark, out_dir)
+    training.train_model(features_in(spark, data_dir)).save(spark, folder)
+    model = RiskModel.load(spark, folder)
+    scored = model.completed(model.score(feature_table_sql(spark, data_dir)))
+    return scored.select("flight_row", *MODEL_INPUTS, "imputed_values", "risk_score")
+
+
 def cross_validated_quality(spark: SparkSession, data_dir: Folder) -> DataFrame:
     """Brier score and ROC area of a newly trained model on each held-out fold."""
     return evaluation.cross_validated_quality(features_in(spark, data_dir))

@@ -30,6 +30,7 @@ TRAINING = (
     "cross_validated_quality",
     "feature_importance",
     "model_roundtrip",
+    "score_incomplete_flights",
     "train_calibrated_model",
     "train_score_export_run",
 )

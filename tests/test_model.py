@@ -11,7 +11,7 @@ from gatewatch import RiskModel, train_model
 from gatewatch.model import evaluation, retraining, training
 from gatewatch.model.matrix import assign_folds, impute_features
 from gatewatch.plans import common, modelling
-from gatewatch.schemas import MODEL_INPUTS, ORIGIN
+from gatewatch.schemas import CONTINUOUS_INPUTS, MODEL_INPUTS, ORIGIN
 from tests import brute_force
 from tests.tables import MONDAY, fold, from_pandas, land, random_features, read_csv_parts
 
@@ -136,6 +136,23 @@ def test_gaps_take_the_training_median_also_after_reloading(spark, tmp_path):
     assert with_gaps.risk_score.tolist() == complete.risk_score.tolist()
 
 
+def test_gaps_take_the_median_though_training_had_none(spark, model, features, tmp_path):
+    model.save(spark, tmp_path)
+    loads = [None, np.nan, np.inf, -np.inf, ROWS.load_factor.median()]
+    gappy = features.limit(1).withColumn("load_factor", F.explode(F.lit(loads)))
+    for scorer in (model, RiskModel.load(spark, tmp_path)):
+        assert scorer.fillers == pytest.approx(ROWS[list(CONTINUOUS_INPUTS)].median().to_dict())
+        rows = scorer.completed(scorer.score(gappy)).collect()
+        assert [row.imputed_values for row in rows] == [1, 1, 1, 1, 0]
+        assert [row.risk_score for row in rows] == pytest.approx([rows[-1].risk_score] * 5)
+
+
+def test_a_model_may_have_any_number_of_folds(spark, features, tmp_path):
+    land(tmp_path, "saved_model", [{"fold_id": n, **fold(intercept=n / 50)} for n in range(101)])
+    score = RiskModel.load(spark, tmp_path).score(features).first().risk_score
+    assert score == pytest.approx(brute_force.sigmoid(np.arange(101) / 50).mean())
+
+
 def test_a_model_must_exist_and_be_complete(spark, tmp_path):
     with pytest.raises(FileNotFoundError):
         RiskModel.load(spark, tmp_path)
