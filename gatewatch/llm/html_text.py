@@ -28,7 +28,8 @@ OTHER_TAGS = set(
     " script select style svg template textarea title video".split()
 )
 OTHER_ROLES = set(
-    "alert alertdialog banner complementary contentinfo dialog menu menubar navigation search".split()
+    "alert alertdialog banner complementary contentinfo dialog menu menubar navigation"
+    " search".split()
 )
 OTHER_WORDS = set(
     "ad ads advert adverts advertisement banner breadcrumb breadcrumbs comment comments consent"
@@ -202,7 +203,8 @@ def _declared_other(nodes: list[Node], characters: list[int]) -> set[int]:
     def wraps_page(node: Node) -> bool:
         """Some sites put everything into a form, or name their layout after its sidebar."""
         text, titles, mains = (
-            sums[node.stop] - sums[node.number] for sums in (text_before, titles_before, mains_before)
+            sums[node.stop] - sums[node.number]
+            for sums in (text_before, titles_before, mains_before)
         )
         return bool(mains or titles and 2 * text > text_before[-1] - unseen)
 

@@ -1,5 +1,6 @@
 """A forgiving element tree for web pages, on the standard library's HTML tokenizer."""
 
+import re
 from collections import defaultdict
 from html.parser import HTMLParser
 
@@ -23,6 +24,9 @@ IMPLIED_ENDS = {
     "tr": ({"tr"}, {"table"}),
 }
 
+# Far beyond Unicode, and possibly too long for Python to read as a number.
+_OVERLONG_REFERENCE = re.compile(r"&#[0-9]{100,};?")
+
 
 class Node:
     """An element, or a run of text. Nodes are numbered in page order from the body, which is 0.
@@ -38,8 +42,8 @@ class Node:
 def parse(html: str) -> list[Node]:
     """All nodes of a page. Missing end tags are implied and stray ones ignored."""
     builder = _Builder()
-    builder.feed(html)
-    builder.close()
+    # The last tag flushes the last text. Closing the parser would turn cut-off markup into text.
+    builder.feed(_OVERLONG_REFERENCE.sub("\ufffd", html) + "<wbr>")
     builder.end_from(0)
     return builder.nodes
 
@@ -74,6 +78,10 @@ class _Builder(HTMLParser):
     def handle_data(self, data: str) -> None:
         self._add("", {}, data)
 
+    def parse_marked_section(self, start: int, report: int = 1) -> int:
+        """Read ``<![`` as browsers do, as a comment up to ``>``. The base class may raise."""
+        return self.parse_bogus_comment(start, report)
+
     def end_from(self, depth: int) -> None:
         while len(self._open) > depth:
             node = self._open.pop()
