@@ -65,7 +65,7 @@ def fit_additive_model(
 
     def strength(term: Term) -> float:
         slopes, curvatures = _sums(term, term.cells(matrix), labels, log_odds)
-        return (slopes * _tree(slopes, curvatures, TREE_DEPTH)).sum()
+        return (slopes * _pair_tree(slopes, curvatures)).sum()
 
     candidates = [_blank_term(pair, coarse) for pair in combinations(range(len(coarse)), 2)]
     chosen = sorted(candidates, key=strength, reverse=True)[:pairs]
@@ -80,7 +80,8 @@ def _boost(
     all_cells = [term.cells(matrix) for term in terms]
     for _ in range(rounds):
         for term, cells in zip(terms, all_cells):
-            step = LEARNING_RATE * _tree(*_sums(term, cells, labels, log_odds), TREE_DEPTH)
+            tree = _feature_tree if len(term.features) == 1 else _pair_tree
+            step = LEARNING_RATE * tree(*_sums(term, cells, labels, log_odds))
             term.table[:] += step
             log_odds = log_odds + step.take(cells)
     return log_odds
@@ -95,26 +96,43 @@ def _sums(term: Term, cells: np.ndarray, labels: np.ndarray, log_odds: np.ndarra
     ]
 
 
-def _tree(slopes: np.ndarray, curvatures: np.ndarray, depth: int) -> np.ndarray:
-    """For each cell, the Newton step of its leaf in a greedily grown tree."""
+def _feature_tree(
+    slopes: np.ndarray, curvatures: np.ndarray, depth: int = TREE_DEPTH
+) -> np.ndarray:
+    """For each bin, the Newton step of its leaf in a greedily grown tree."""
     slope, curvature = slopes.sum(), curvatures.sum()
-    best_gain, best_split = LEAST_GAIN, None
-    for axis in (a for a, bins in enumerate(slopes.shape) if depth and bins > 1):
-        others = tuple(a for a in range(slopes.ndim) if a != axis)
-        left, weight = (np.cumsum(sums.sum(axis=others))[:-1] for sums in (slopes, curvatures))
-        gains = (
-            left**2 / (weight + RIDGE)
-            + (slope - left) ** 2 / (curvature - weight + RIDGE)
-            - slope**2 / (curvature + RIDGE)
-        )
-        if gains.max() > best_gain:
-            # Empty bins make neighbouring cuts equal; the middle one leaves the widest margin.
-            cuts = np.flatnonzero(gains == gains.max()) + 1
-            best_gain, best_split = gains.max(), ([cuts[len(cuts) // 2]], axis)
-    if best_split is None:
-        return np.full(slopes.shape, slope / (curvature + RIDGE))
-    sides = zip(np.split(slopes, *best_split), np.split(curvatures, *best_split))
-    return np.concatenate([_tree(*side, depth - 1) for side in sides], best_split[1])
+    left, weight = np.cumsum(slopes), np.cumsum(curvatures)
+    gains = _gain(left, weight) + _gain(slope - left, curvature - weight) - _gain(slope, curvature)
+    if not depth or gains.max() < LEAST_GAIN:
+        return np.full(len(slopes), slope / (curvature + RIDGE))
+    # Empty bins make neighbouring cuts equal; the middle one leaves the widest margin.
+    cuts = np.flatnonzero(gains == gains.max()) + 1
+    sides = zip(*(np.split(sums, [cuts[len(cuts) // 2]]) for sums in (slopes, curvatures)))
+    return np.concatenate([_feature_tree(*side, depth - 1) for side in sides])
+
+
+def _pair_tree(slopes: np.ndarray, curvatures: np.ndarray) -> np.ndarray:
+    """For each cell, the Newton step of its quadrant under the best cut of both features.
+
+    The two cuts are searched together, since in a pure interaction neither gains by itself.
+    """
+
+    def quadrants(sums: np.ndarray) -> np.ndarray:
+        both = sums.cumsum(axis=0).cumsum(axis=1)
+        first, second, total = both[:, -1:], both[-1:], both[-1, -1]
+        return np.array([both, first - both, second - both, total - first - second + both])
+
+    slope, curvature = quadrants(slopes), quadrants(curvatures)
+    gains = _gain(slope, curvature).sum(axis=0)
+    i, j = np.unravel_index(gains.argmax(), gains.shape)
+    steps = slope[:, i, j] / (curvature[:, i, j] + RIDGE) * (gains[i, j] >= 3 * LEAST_GAIN)
+    rows, columns = np.indices(gains.shape)
+    return steps[2 * (rows > i) + (columns > j)]
+
+
+def _gain(slope: np.ndarray, curvature: np.ndarray) -> np.ndarray:
+    """By how much a Newton step in one leaf lowers the deviance."""
+    return slope**2 / (curvature + RIDGE)
 
 
 def _edges(values: np.ndarray, bins: int) -> np.ndarray:
