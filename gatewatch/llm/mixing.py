@@ -102,7 +102,8 @@ def plan_mix(measured: DataFrame, targets: DataFrame, max_copies: int) -> DataFr
 
 def apply_mix(documents: DataFrame, plan: DataFrame, seed: int = 0) -> DataFrame:
     """Return each row, with all its columns, as many times as the plan made with ``seed`` says."""
-    totals = plan.groupBy(*_DOCUMENT).agg(F.expr("sum(copies) AS copies"), F.expr("count(*) AS rows"))
+    sums = F.sum("copies").alias("copies"), F.count("*").alias("rows")
+    totals = plan.groupBy(*_DOCUMENT).agg(*sums)
     rows = documents.select("doc_id", "source", _draw(seed), bundled(documents))
     rows = attach(rows, totals.where("copies > 0"), _DOCUMENT, spread_by=["draw"])
     # The plan cannot tell repeated rows apart, so one of them stands for the copies of all.
@@ -155,7 +156,7 @@ def _solve_tilts(counts: DataFrame, targets: DataFrame, max_copies: int) -> Data
 
 
 def _rate(max_copies: int) -> Column:
-    """The tilted rate. Targets of nothing and of everything are its limits, which no tilt reaches."""
+    """The tilted rate, and its limits for targets of nothing and of all that the cap allows."""
     cap = F.lit(float(max_copies))
     return (
         F.when(F.col("target") <= 0, 0.0)

@@ -81,7 +81,7 @@ def drop_near_duplicates(documents: DataFrame, likeness: Likeness = Likeness())
 
 
 def _classes(documents: DataFrame, likeness: Likeness) -> DataFrame:
-    """``class_id``, ``class_size`` and ``stays`` for the ``digest`` of each text that has company."""
+    """``class_id``, ``class_size`` and ``stays`` for the ``digest`` of each text with company."""
     with ExitStack() as tables:
 
         def stage(rows: DataFrame) -> DataFrame:
@@ -197,7 +197,8 @@ def _without_loners(
         for batch in bounded(batches):
             hashes, weights, offsets = weighted_shingles(batch["text"], likeness.shingle_words)
             node = batch["node"].take(owners(offsets))
-            yield pa.record_batch({"shingle": hashes.view(np.int64), "node": node, "weight": weights})
+            columns = {"shingle": hashes.view(np.int64), "node": node, "weight": weights}
+            yield pa.record_batch(columns)
 
     groups = attach(groups, crowds, ["group"])
     loners = (
@@ -221,7 +222,8 @@ def _links(groups: DataFrame, texts: DataFrame, likeness: Likeness) -> DataFrame
     that asks goes to all tiles of one row as well.
     """
     grids = groups.groupBy("group").agg(
-        F.expr("int(ceil(sum(if(asks, load, 0)))) AS height"), F.expr("int(ceil(sum(load))) AS width")
+        F.expr("int(ceil(sum(if(asks, load, 0)))) AS height"),
+        F.expr("int(ceil(sum(load))) AS width"),
     )
     in_column = "transform(sequence(0, height - 1), y -> struct(y, own_x AS x))"
     in_row = "transform(sequence(0, width - 1), x -> struct(own_y AS y, x))"
@@ -252,8 +254,9 @@ def _link_tile(tile: pa.Table, likeness: Likeness) -> pa.Table:
         own = np.zeros(len(distinct))
         own[codes[shingles.of(one)]] = shingles.weights[shingles.of(one)]
         own = own[codes]
-        # With weights x and y on their shared shingles, two texts are at most xy / (x + y - xy) alike.
-        x, y = (np.add.reduceat(w, shingles.offsets[:-1]) for w in (own, shingles.weights * (own > 0)))
+        # Texts with weights x and y on their shared shingles are at most xy / (x + y - xy) alike.
+        x = np.add.reduceat(own, shingles.offsets[:-1])
+        y = np.add.reduceat(shingles.weights * (own > 0), shingles.offsets[:-1])
         possible = answers & (classes != classes[one]) & (x * y > least * (x + y - x * y))
         for other in np.flatnonzero(possible):
             if classes[other] != classes[one] and similarity(shingles, one, other) > least:

@@ -33,7 +33,8 @@ def nearest_vectors(spark: SparkSession, data_dir: Folder) -> DataFrame:
 
 def quality_scores(spark: SparkSession, data_dir: Folder) -> DataFrame:
     """Each document's quality score and verdict, and whether its label was held out."""
-    scored = recipe.with_quality(read(spark, data_dir, "documents"), read(spark, data_dir, "labels"))
+    documents, labels = read(spark, data_dir, "documents"), read(spark, data_dir, "labels")
+    scored = recipe.with_quality(documents, labels)
     predicted = (F.col("score") >= recipe.LEAST_QUALITY).cast("int")
     return scored.select(
         "doc_id", recipe.is_held_out().alias("held_out"), "score", predicted.alias("predicted")

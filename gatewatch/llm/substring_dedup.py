@@ -97,7 +97,7 @@ def remove_repeats(documents: DataFrame, window: int = 20, chunk_bytes: int = 2*
 
 
 def _block_keys(chunk: pa.Table, window: int, buckets: int) -> pa.Table:
-    """A chunk's keys by bucket: 31 bits of a block's hash, then 0 for an anchor or 1 for a probe."""
+    """A chunk's keys by bucket: 31 bits of a block's hash, then 0 for anchor or 1 for probe."""
     block = _block_words(window)
     words, offsets = split_words(_texts(chunk))
     counts = np.diff(offsets)

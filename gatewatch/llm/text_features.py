@@ -65,7 +65,8 @@ def _character_shares(texts: pa.Array) -> dict[str, np.ndarray]:
 
 def _word_measures(texts: pa.Array) -> dict[str, np.ndarray]:
     words, offsets = split_words(texts)
-    counts, lengths, hashes = np.diff(offsets), pc.utf8_length(words).to_numpy(), hash_words(words)[0]
+    counts, lengths = np.diff(offsets), pc.utf8_length(words).to_numpy()
+    hashes = hash_words(words)[0]
     _, distinct_offsets, frequencies = distinct_in_lists(hashes, offsets)
     commonest = np.zeros(len(counts), np.int64)
     np.maximum.at(commonest, owners(distinct_offsets), frequencies - 1)

@@ -89,7 +89,7 @@ def _head(sample: DataFrame, tokenizer: Callable[[], PreTokenizer], size: int) -
 def _frequencies(
     texts: DataFrame, tokenizer: Callable[[], PreTokenizer], head: dict[str, int]
 ) -> DataFrame:
-    """Per row: the tokens that ``head`` accounts for, and the frequencies of all other pre-tokens."""
+    """Per row: the tokens that ``head`` accounts for, and the other pre-tokens' frequencies."""
     shared_head = texts.sparkSession.sparkContext.broadcast(head)
     layout = to_arrow_schema(StructType.fromDDL(_FREQUENCIES))
 

@@ -102,7 +102,8 @@ class PreTokenizer:
     def __init__(self, definition: str) -> None:
         settings = json.loads(definition)
         added = settings["added_tokens"]
-        if any(t[rule] for t in added for rule in ("single_word", "lstrip", "rstrip", "normalized")):
+        rules = ("single_word", "lstrip", "rstrip", "normalized")
+        if any(token[rule] for token in added for rule in rules):
             raise ValueError("Added tokens that depend on their surroundings are not supported")
         longest_first = sorted((token["content"] for token in added), key=len, reverse=True)
         self._added = regex.compile("|".join(map(regex.escape, longest_first)) or "(?!)")

@@ -31,7 +31,7 @@ _PAGE = ["page_id", "host", "path"]
 
 
 def canonical_parts(url: Column) -> list[Column]:
-    """``host``, with A-Z in lower case, and ``path``. Both are empty for null or without ``://``."""
+    """``host``, with A-Z in lower case, and ``path``; both empty for null or without ``://``."""
     host, path = (F.regexp_extract(F.coalesce(url, F.lit("")), _HOST_AND_PATH, n) for n in (1, 2))
     return [_lower(host).alias("host"), path.alias("path")]
 
@@ -88,7 +88,7 @@ def _canonical_rules(rules: DataFrame) -> DataFrame:
 
 
 def _candidates(depths: list[int], path_lengths: list[int]) -> Column:
-    """The URL's host cut to each number of labels, with its path cut to each length, in the list."""
+    """The URL, cut to each number of host labels and each length of path that the list has."""
 
     def up_to(numbers: list[int], most: Column) -> Column:
         return F.filter(F.lit(sorted(numbers)).cast("array<int>"), lambda number: number <= most)

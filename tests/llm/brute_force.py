@@ -51,7 +51,8 @@ def classes(rows, threshold: float = 0.8) -> dict[int, int]:
     """Each id's least id among all that a chain of similar texts leads to."""
     weights = {doc_id: shingle_weights(text) for doc_id, text in rows}
     pairs = combinations(weights, 2)
-    links = [(a, b) for a, b in pairs if probability_jaccard(weights[a], weights[b]) > threshold - 1e-9]
+    least = threshold - 1e-9
+    links = [(a, b) for a, b in pairs if probability_jaccard(weights[a], weights[b]) > least]
     return dict(zip(weights, weights)) | least_connected(links)
 
 
@@ -70,12 +71,13 @@ def top_scores(rows, query_rows, k: int) -> list[tuple]:
         return [
             (vec_id, [math.floor(256 * x) for x in vector])
             for vec_id, vector in some
-            if None not in (vec_id, vector) and all(x is not None and math.isfinite(x) for x in vector)
+            if None not in (vec_id, vector, *(vector or [])) and all(map(math.isfinite, vector))
         ]
 
     found, candidates = [], usable(rows)
     for query_id, query in usable(query_rows):
-        scores = [(-sum(a * b for a, b in zip(query, v)), i) for i, v in candidates if i != query_id]
+        others = [(i, vector) for i, vector in candidates if i != query_id]
+        scores = [(-sum(a * b for a, b in zip(query, vector)), i) for i, vector in others]
         found += [(query_id, n + 1, i, -score) for n, (score, i) in enumerate(sorted(scores)[:k])]
     return found
 
@@ -99,7 +101,7 @@ def mix_targets(sizes: dict, cycle=(3, 1, 2), share: float = 1.5, cap: int = 2)
         left = share * sum(sizes.values()) - sum(full.values())
         rest = {source: weight for source, weight in weights.items() if source not in full}
         targets = {source: left * weight / sum(rest.values()) for source, weight in rest.items()}
-        over = {source: cap * sizes[source] for source in rest if targets[source] > cap * sizes[source]}
+        over = {name: cap * sizes[name] for name in rest if targets[name] > cap * sizes[name]}
         if not over:
             return full | targets
         full |= over
