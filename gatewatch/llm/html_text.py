@@ -11,6 +11,7 @@ declares to be something other than the article is left out before anything is c
 
 import math
 import re
+from collections import Counter
 from collections.abc import Iterable, Iterator
 from itertools import accumulate
 
@@ -43,6 +44,10 @@ DESCRIBING_WORDS = {"category", "has", "no", "tag", "with", "without"}
 # A further part of the article has at least this share of the greatest density sum.
 LEAST_SHARE = 0.3
 
+# A density sum counts this many times over for each sign in the markup that the article is there:
+# lying in ``main``, lying in ``article``, and standing with the page's title.
+SIGN_WEIGHT = 4
+
 _NAME_PARTS = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
 _HIDDEN = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 
@@ -130,8 +135,7 @@ class _Page:
 
     def article(self) -> Iterator[Node]:
         """The subtrees that make up the article, in page order."""
-        containers = (node for node in self.shown if node.tag in CONTAINERS)
-        path = [max(containers, key=lambda node: self.density_sum[node.number])]
+        path = [self._heart()]
         while path[-1].number:
             path.append(self.nodes[path[-1].parent])
         threshold = min(self.density[node.number] for node in path)
@@ -143,21 +147,34 @@ class _Page:
             return
         scope = next((node for node in path if node.tag == "main"), path[-1])
         heart, above, stop = path[0], {node.number for node in path[1:]}, 0
+        paragraphs = Counter(node.parent for node in self.shown if node.tag == "p")
         for node in self.walk(scope):
             if node.number < stop or node.number in above:
                 continue
             dense = self.density[node.number] >= threshold
+            weighty = self.density_sum[node.number] >= least_sum and paragraphs[node.number] > 1
             beside = node.parent == heart.parent
             if (
                 node is heart
-                or dense and node.tag in CONTAINERS and self.density_sum[node.number] >= least_sum
+                or dense and weighty
                 or beside and node.tag in HEADINGS and node.number < heart.number
                 or beside and heart.parent and _continues(node, heart)
             ):
-                stop = node.stop
                 yield node
-            elif not dense:
-                stop = node.stop
+            stop = node.stop
+
+    def _heart(self) -> Node:
+        """The container with the greatest density sum."""
+        titled = {node.parent for node in self.shown if node.tag == "h1"} - {0}
+        around: dict[int, set[str]] = {0: set()}
+        for node in self.shown:
+            around[node.number] = around[node.parent] | {node.tag} & {"article", "main"}
+
+        def weighed_sum(node: Node) -> float:
+            signs = len(around[node.number]) + (not titled.isdisjoint([node.number, node.parent]))
+            return self.density_sum[node.number] * SIGN_WEIGHT**signs
+
+        return max((node for node in self.shown if node.tag in CONTAINERS), key=weighed_sum)
 
     def blocks(self, root: Node) -> Iterator[str]:
         """The raw text between each two block borders, without lists of nothing but links."""
@@ -208,11 +225,15 @@ def _declared_other(nodes: list[Node], characters: list[int]) -> set[int]:
         )
         return bool(mains or titles and 2 * text > text_before[-1] - unseen)
 
-    found, article_stop = set(), 0
+    found, article_stop, code_stop = set(), 0, 0
     for node in nodes:
         if node.tag in ("article", "main"):
             article_stop = max(article_stop, node.stop)
-        words = _name_words(node) if node.attributes else set()
+        elif node.tag in ("pre", "code"):
+            code_stop = max(code_stop, node.stop)
+        # A heading is named after its words, and a piece of source code after its syntax.
+        named = node.attributes and node.tag not in HEADINGS and node.number >= code_stop
+        words = _name_words(node) if named else set()
         page_header = node.number >= article_stop and (node.tag == "header" or "header" in words)
         hinted = page_header or node.tag == "form" or words & OTHER_WORDS
         if node.tag in OTHER_TAGS or _is_hidden(node) or hinted and not wraps_page(node):

@@ -23,6 +23,8 @@ LAYOUTS = {
     f'<div class="left-sidebar">{NOISE}</div></div><div id="comments"><p>{NOISE}</p></div>',
     "unnamed": f"<div>{MENU}</div><div><div>{BODY}</div><div>{TEASERS}</div></div>"
     '<div>All rights reserved by the publisher. <a href="/terms">Terms</a></div>',
+    "unnamed comments": f"<div>{NOISE}</div><div>{BODY}</div><div><h3>Replies</h3>"
+    + f"<div><p><b>Reader</b></p><p>{C}</p></div>" * 8,
     "table": f"<table><tr><td>{MENU}<td>{BODY}<td>{TEASERS}<tr><td>Last changed in May</table>",
     "one form": f"<form><div>{MENU}</div><div>{BODY}</div></form>",
     "bare": f"<nav>{MENU}</nav>{BODY}",
@@ -39,9 +41,9 @@ def test_the_article_is_found_in_common_layouts(layout):
 
 
 def test_density_alone_joins_the_parts_of_a_split_article():
-    parts = (MENU, f"<p>{A}</p><p>{B}</p>", TEASERS, f"<p>{C}</p>")
+    parts = (MENU, f"<p>{A}</p><p>{B}</p>", TEASERS, f"<p>{C}</p><p>{A}</p>")
     page = "".join(f"<div>{part}</div>" for part in parts)
-    assert main_text(page) == f"{A}\n{B}\n{C}"
+    assert main_text(page) == f"{A}\n{B}\n{C}\n{A}"
 
 
 def test_the_density_formula():
@@ -59,6 +61,12 @@ def test_references_spacing_inline_markup_and_missing_end_tags():
     assert main_text(page) == "a &amp; bc d\ne é<p>\nf\ng\nh\ni j\nk\nl"
 
 
+def test_names_of_headings_and_code_are_no_hints_and_cut_off_markup_is_no_text():
+    page = f'<h2 id="related">a</h2><pre><i class="comment"># b</i></pre><p>&#{"9" * 5_000}; c'
+    for ending in ("", '<a href="/x', "<!-- d", "<script>e", "<![if f]>"):
+        assert main_text(page + ending) == "a\n# b\n\ufffd c"
+
+
 @settings(deadline=None)
 @given(st.lists(st.sampled_from("<p> </p> <div> </div> <a> <td> < <![ <!-- &# x \n".split(" "))))
 def test_any_markup_gives_trimmed_blocks(parts):
