@@ -22,13 +22,15 @@ def train_quality_model(
     only their measures are collected. Labels with a null id or value are ignored, and several
     labels for one id count as their mean. Without any label, every text scores 0.5.
     """
-    draw = F.xxhash64("doc_id")
+    labels = labels.select("doc_id", "quality").dropna()
+    draw = F.pmod(F.xxhash64(F.col("doc_id").cast("long")), F.lit(2**53))
+    # Thinning both tables to about twice the sample keeps all other ids out of the shuffles.
+    share = 2 * max_training_rows / max(min(labels.count(), documents.count()), 1)
     chosen = (
-        labels.select("doc_id", "quality")
-        .dropna()
+        labels.where(draw < share * 2**53)
         .groupBy("doc_id")
         .agg(F.avg("quality").alias("label"))
-        .join(documents.select("doc_id").distinct(), "doc_id")
+        .join(documents.select("doc_id").where(draw < share * 2**53).distinct(), "doc_id")
         .orderBy(draw)
         .limit(max_training_rows)
     )
