@@ -10,7 +10,7 @@ WORD = r"[^\x20\x09-\x0D]+"
 
 def whole_text(name: str = "text") -> Column:
     """The column as Python can take it: null is empty, and broken UTF-8 becomes U+FFFD."""
-    return F.make_valid_utf8(F.coalesce(name, F.lit(""))).alias(name)
+    return F.make_valid_utf8(F.coalesce(F.col(name).cast("string"), F.lit(""))).alias(name)
 
 
 def word_count(text: Column) -> Column:
