@@ -4,12 +4,13 @@ from pyspark.sql import DataFrame, SparkSession
 
 from gatewatch.folders import Folder
 from gatewatch.jobs.reports import write_importance
-from gatewatch.model import evaluation, matrix, monitoring, retraining, training
+from gatewatch.model import backtest, evaluation, matrix, monitoring, retraining, training
 from gatewatch.model.risk_model import RiskModel
 from gatewatch.operators.scratch import checkpoint
 from gatewatch.plans.common import features_in, output_folder, scores_in
 from gatewatch.plans.features import feature_table_sql, prepare_flights
 from gatewatch.schemas import MODEL_INPUTS
+from gatewatch.sources.inputs import read_inputs
 
 
 def impute_features(spark: SparkSession, data_dir: Folder) -> DataFrame:
@@ -99,6 +100,11 @@ def predict_probability(spark: SparkSession, data_dir: Folder) -> DataFrame:
     return scores_in(spark, data_dir).select("flight_row", "dep_date", "risk_score")
 
 
+def point_in_time_backtest(spark: SparkSession, data_dir: Folder) -> DataFrame:
+    """Every flight's score from what was known two hours before departure, and its final one."""
+    return backtest.backtest(RiskModel.load(spark, data_dir), read_inputs(spark, data_dir))
+
+
 def model_quality(spark: SparkSession, data_dir: Folder) -> DataFrame:
     """The saved model's Brier score and exact ROC area on current flights."""
     return evaluation.model_quality(scores_in(spark, data_dir))

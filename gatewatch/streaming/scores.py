@@ -12,7 +12,7 @@ from gatewatch.features.table import join_features, side_totals
 from gatewatch.folders import Folder, child
 from gatewatch.model.risk_model import RiskModel
 from gatewatch.operators.scratch import checkpoint, staged
-from gatewatch.schemas import FLIGHT_KEY, SIDE_TABLES
+from gatewatch.schemas import SIDE_TABLES
 from gatewatch.sources.batch_table import BatchTable
 from gatewatch.sources.inputs import read_input, read_inputs
 from gatewatch.sources.tables import empty_table

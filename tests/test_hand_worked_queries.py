@@ -282,3 +282,23 @@ def test_every_way_in_which_the_two_feature_tables_differ(spark, tmp_path):
         assert [model[row][column], warehouse[row][column]] == expected, reason
     assert warehouse.keys() - model.keys() == {4}
     assert model[1].asDict().keys() - warehouse[1].asDict().keys() == {"dep_date", "dow"}
+
+
+def test_a_backtest_counts_only_what_had_landed_by_each_flights_own_cutoff(spark, tmp_path):
+    times = [datetime(2023, 12, 1), *(datetime(2024, 1, 1, 6, 0, s) for s in (0, 1, 1))]
+    land(tmp_path, "flights", [flight(n, hour=hour) for n, hour in enumerate([0, 8, 23])])
+    land(tmp_path, "pnr_flight", [side_row(received_at=t) for t in [*times, datetime(2024, 1, 5)]])
+    land(tmp_path, "pnr_remarks", [side_row(day=None, received_at=times[0])])
+    land(tmp_path, "bag_records", [side_row(bag_count=2.5, received_at=times[2])])
+    land(tmp_path, "saved_model", [{"fold_id": 0, **fold(weight_load_factor=10 * math.log(2))}])
+
+    found = named_queries()["point_in_time_backtest"](spark, tmp_path).collect()
+
+    assert_same_rows(
+        found,
+        [
+            (0, MONDAY, datetime(2023, 12, 31, 22), 1, 0, 0, 2 / 3, 32 / 33, False),
+            (1, MONDAY, datetime(2024, 1, 1, 6), 2, 0, 0, 4 / 5, 32 / 33, False),
+            (2, MONDAY, datetime(2024, 1, 1, 21), 4, 0, 2, 16 / 17, 32 / 33, False),
+        ],
+    )
