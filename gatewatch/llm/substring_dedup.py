@@ -13,7 +13,8 @@ blocks in the repeat equals an anchor in the original. Nothing is missed and not
 
 Documents are shuffled once, into chunks of bounded size, and all three steps read that shuffle.
 A chunk sends any key twice at most, however frequent it is, and keys travel as one array per chunk
-and bucket. The numbers of chunks and buckets grow with the corpus.
+and bucket. So that those arrays stay long while chunks and buckets multiply, a chunk's size follows
+the square root of the corpus's, between fixed bounds.
 """
 
 import math
@@ -43,6 +44,9 @@ from gatewatch.llm.columns import bundled
 
 CHUNKS_PER_BUCKET = 2
 
+# A worker needs some 25 times a chunk's text in memory.
+LEAST_CHUNK_BYTES, MOST_CHUNK_BYTES = 4 * 2**20, 64 * 2**20
+
 # What a row weighs besides its text, so that empty documents fill chunks too.
 _ROW_BYTES = 64
 
@@ -54,7 +58,9 @@ _WINDOWS = (
 _RESULT = "text string, n_words long, n_removed long, spans array<struct<start: long, stop: long>>"
 
 
-def remove_repeats(documents: DataFrame, window: int = 20, chunk_bytes: int = 2**22) -> DataFrame:
+def remove_repeats(
+    documents: DataFrame, window: int = 20, chunk_bytes: int | None = None
+) -> DataFrame:
     """Cut from each ``text`` the words in any ``window`` consecutive ones that also start earlier.
 
     Earlier means under a smaller ``doc_id``, null being the greatest, or before in the same text.
@@ -67,7 +73,9 @@ def remove_repeats(documents: DataFrame, window: int = 20, chunk_bytes: int = 2*
     columns are handed on, except those named like the added ones; no rows give none.
     """
     (size,) = documents.agg(F.sum(F.zeroifnull(F.octet_length("text")) + _ROW_BYTES)).first()
-    chunks = math.ceil((size or 1) / chunk_bytes)
+    size = size or 1
+    chunk_bytes = chunk_bytes or min(max(16 * size**0.5, LEAST_CHUNK_BYTES), MOST_CHUNK_BYTES)
+    chunks = math.ceil(size / chunk_bytes)
     chunks = max(chunks, documents.sparkSession.sparkContext.defaultParallelism)
     buckets = math.ceil(chunks / CHUNKS_PER_BUCKET)
 
