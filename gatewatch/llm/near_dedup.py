@@ -73,10 +73,11 @@ def drop_near_duplicates(documents: DataFrame, likeness: Likeness = Likeness())
 
     It is one with the least id; among different texts with that id, a digest of the text decides.
     """
-    rows = documents.select("doc_id", _digest(), bundled(documents))
-    rows = attach(rows, _classes(documents, likeness), ["digest"], spread_by=["doc_id"])
+    rows = documents.select(_digest(), bundled(documents))
+    rows = attach(rows, _classes(documents, likeness), ["digest"], spread_by=["row.doc_id"])
+    # Both parts need the same columns, so if the rows are shuffled at all, it is once.
     alone = rows.where("class_size IS NULL")
-    chosen = rows.where("stays AND doc_id <=> class_id").dropDuplicates(["digest"])
+    chosen = rows.where("stays AND row.doc_id <=> class_id").dropDuplicates(["digest"])
     return alone.unionByName(chosen).select("row.*")
 
 

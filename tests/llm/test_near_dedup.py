@@ -66,10 +66,13 @@ def test_classes_equal_those_of_all_pairs(spark):
     assert all(row.class_size == list(expected.values()).count(row.class_id) for row in found)
 
 
-def test_buckets_larger_than_a_tile_lose_no_link(spark, nothing_broadcast):
+def test_buckets_larger_than_a_tile_lose_no_link(spark, nothing_broadcast, capsys):
     rows = families()
-    kept = drop_near_duplicates(table(spark, rows), Likeness(tile_texts=6)).collect()
-    assert sorted(row.doc_id for row in kept) == sorted(set(brute_force.classes(rows).values()))
+    kept = drop_near_duplicates(table(spark, rows), Likeness(tile_texts=6))
+    ids = sorted(row.doc_id for row in kept.collect())
+    assert ids == sorted(set(brute_force.classes(rows).values()))
+    kept.explain()
+    assert "ReusedExchange [digest" in capsys.readouterr().out
 
 
 def test_awkward_rows(spark):
