@@ -75,10 +75,10 @@ def drop_near_duplicates(documents: DataFrame, likeness: Likeness = Likeness())
     """
     rows = documents.select(_digest(), bundled(documents))
     rows = attach(rows, _classes(documents, likeness), ["digest"], spread_by=["row.doc_id"])
-    # Both parts need the same columns, so if the rows are shuffled at all, it is once.
+    # Both parts read one shuffle. An equality of ids would become a join key and cause a second.
     alone = rows.where("class_size IS NULL")
-    chosen = rows.where("stays AND row.doc_id <=> class_id").dropDuplicates(["digest"])
-    return alone.unionByName(chosen).select("row.*")
+    chosen = rows.where("stays AND (row.doc_id <= class_id OR class_id IS NULL)")
+    return alone.unionByName(chosen.dropDuplicates(["digest"])).select("row.*")
 
 
 def _classes(documents: DataFrame, likeness: Likeness) -> DataFrame:
