@@ -117,5 +117,5 @@ def test_header_names(spark, header, keep_acronyms, names):
 
 
 def test_names_are_made_fit_for_a_table(spark):
-    names = csv_text.distinct_names(F.lit(["a_0", "", "a_0", "day"]), reserved=["day"])
-    assert spark.range(1).select(names).first()[0] == ["a_0", "column__2", "column__3", "column__4"]
+    names = csv_text.distinct_names(F.lit(["a_0", "", "a_0", "day"]))
+    assert spark.range(1).select(names).first()[0] == ["a_0", "column__2", "column__3", "day"]
