@@ -31,10 +31,11 @@ def upsert_weekly_batches(
     time, and a week's files must be kept only as long as more of its rows may land. With ``today``
     its week is left for later. Returns the stored table.
     """
-    feeds = arrivals(read_inputs(spark, data_dir, FEEDS)).values()
     store = FeatureStore(spark, store_dir, read_input(spark, data_dir, "airports"))
     merged = BatchTable(spark, child(store_dir, "merged_files"))
     news = _unmerged_weeks(spark, data_dir, merged)
+    # Listed after the news, so that no file can be recorded as merged without having been read.
+    feeds = arrivals(read_inputs(spark, data_dir, FEEDS)).values()
     if today is not None:
         news = news.where(F.col("period") < _week(F.lit(today)))
     weeks = sorted(week for (week,) in news.select("period").distinct().collect())
@@ -56,7 +57,8 @@ def upsert_weekly_batches(
 def _unmerged_weeks(spark: SparkSession, data_dir: Folder, merged: BatchTable) -> DataFrame:
     """Each ``file`` and ``period`` still to merge. A file whose last week is done is not opened."""
     tables = [path for name in FEEDS if exists(spark, path := table_path(data_dir, name))]
-    files = spark.read.format("binaryFile").load(tables).selectExpr("path", _FILE_VERSION)
+    listing = spark.read.load(tables, format="binaryFile", recursiveFileLookup=True)
+    files = listing.selectExpr("path", _FILE_VERSION)
     done = None if merged.last_batch() is None else merged.read()
     if done is not None:
         files = files.join(done.where("period = last_period"), "file", "left_anti")
