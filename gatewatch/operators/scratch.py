@@ -1,5 +1,7 @@
 """Intermediate results in the cluster's shared folder, where they outlive a lost executor."""
 
+import atexit
+import shutil
 import tempfile
 import uuid
 from collections.abc import Iterator
@@ -14,6 +16,7 @@ def shared_folder(spark: SparkSession) -> str:
     """Return the folder named by ``spark.checkpoint.dir``.
 
     Only a local session may do without one, since all its tasks see the same temporary folder.
+    That folder is made here and removed when the process ends.
     """
     context = spark.sparkContext
     current = context.getCheckpointDir()
@@ -22,6 +25,7 @@ def shared_folder(spark: SparkSession) -> str:
         if context.master.partition("[")[0] != "local":
             raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors share")
         folder = tempfile.mkdtemp(prefix="gatewatch-")
+        atexit.register(shutil.rmtree, folder, ignore_errors=True)
     if current is None:
         context.setCheckpointDir(folder)
     return folder.rstrip("/")
