@@ -147,7 +147,7 @@ def _solve_tilts(counts: DataFrame, targets: DataFrame, max_copies: int) -> Data
             .withColumn(
                 "tilt",
                 F.when(solved, F.col("tilt"))
-                .when(newton.between(F.col("low"), F.col("high")), newton)
+                .when((newton > F.col("low")) & (newton < F.col("high")), newton)
                 .otherwise((F.col("low") + F.col("high")) / 2),
             )
             .select(*kept)
