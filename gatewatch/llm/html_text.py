@@ -38,6 +38,8 @@ OTHER_WORDS = set(
     " notice pagination popup promo related replies reply share sharing sidebar signup social"
     " sponsor sponsored subscribe topbar".split()
 )
+# A header that is named with one of these is the article's own.
+ARTICLE_WORDS = {"article", "entry", "post", "story"}
 # A class with one of these describes its element's state or topic, as ``has-sidebar`` does.
 DESCRIBING_WORDS = {"category", "has", "no", "tag", "with", "without"}
 
@@ -102,6 +104,7 @@ class _Page:
         self.characters = [len(node.text.strip()) for node in nodes]
         self.left_out = _declared_other(nodes, self.characters)
         self.shown = list(self.walk(nodes[0]))
+        self.titled = {node.parent for node in self.shown if node.tag == "h1"} - {0}
         self.tags, self.link_characters, self.links = ([0] * len(nodes) for _ in range(3))
 
         link_stop = 0
@@ -151,27 +154,39 @@ class _Page:
         for node in self.walk(scope):
             if node.number < stop or node.number in above:
                 continue
-            dense = self.density[node.number] >= threshold
-            weighty = self.density_sum[node.number] >= least_sum and paragraphs[node.number] > 1
-            beside = node.parent == heart.parent
-            if (
-                node is heart
-                or dense and weighty
-                or beside and node.tag in HEADINGS and node.number < heart.number
-                or beside and heart.parent and _continues(node, heart)
-            ):
-                yield node
             stop = node.stop
+            further_part = (
+                self.density[node.number] >= threshold
+                and self.density_sum[node.number] >= least_sum
+                and paragraphs[node.number] > 1
+            )
+            if node is heart or further_part or self._accompanies(node, heart):
+                yield node
+
+    def _accompanies(self, node: Node, heart: Node) -> bool:
+        """Whether a node stands beside the heart as its title, as running text, or as a section."""
+        if node.parent != heart.parent:
+            return False
+        if not heart.parent:
+            return node.tag in HEADINGS and node.number < heart.number
+        if node.tag not in CONTAINERS:
+            return node.tag in BLOCKS
+        if node.number in self.titled:
+            return heart.number not in self.titled and not self.links[node.number]
+        kind = heart.attributes.get("class")
+        if node.tag != heart.tag or node.attributes.get("class") != kind:
+            return False
+        is_plain = sum(inner.tag in CONTAINERS for inner in self.walk(node)) == 1
+        return bool(kind) or node.tag == "section" or is_plain and node.parent in self.titled
 
     def _heart(self) -> Node:
         """The container with the greatest density sum."""
-        titled = {node.parent for node in self.shown if node.tag == "h1"} - {0}
         around: dict[int, set[str]] = {0: set()}
         for node in self.shown:
             around[node.number] = around[node.parent] | {node.tag} & {"article", "main"}
 
         def weighed_sum(node: Node) -> float:
-            signs = len(around[node.number]) + (not titled.isdisjoint([node.number, node.parent]))
+            signs = len(around[node.number]) + bool(self.titled & {node.number, node.parent})
             return self.density_sum[node.number] * SIGN_WEIGHT**signs
 
         return max((node for node in self.shown if node.tag in CONTAINERS), key=weighed_sum)
@@ -200,15 +215,6 @@ class _Page:
         return node.tag != "p" and links >= 3 and unlinked <= links
 
 
-def _continues(node: Node, heart: Node) -> bool:
-    """Whether a sibling of the heart is running text, or another section of the same kind."""
-    if node.tag not in CONTAINERS:
-        return node.tag in BLOCKS
-    kind = heart.attributes.get("class")
-    same = node.tag == heart.tag and node.attributes.get("class") == kind
-    return same and (node.tag == "section" or bool(kind))
-
-
 def _declared_other(nodes: list[Node], characters: list[int]) -> set[int]:
     """The numbers of the elements that are hidden, or marked as not being the article."""
     text_before, titles_before, mains_before = (
@@ -234,7 +240,8 @@ def _declared_other(nodes: list[Node], characters: list[int]) -> set[int]:
         # A heading is named after its words, and a piece of source code after its syntax.
         named = node.attributes and node.tag not in HEADINGS and node.number >= code_stop
         words = _name_words(node) if named else set()
-        page_header = node.number >= article_stop and (node.tag == "header" or "header" in words)
+        of_article = node.number < article_stop or words & ARTICLE_WORDS
+        page_header = not of_article and (node.tag == "header" or "header" in words)
         hinted = page_header or node.tag == "form" or words & OTHER_WORDS
         if node.tag in OTHER_TAGS or _is_hidden(node) or hinted and not wraps_page(node):
             found.add(node.number)

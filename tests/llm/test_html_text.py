@@ -30,6 +30,9 @@ LAYOUTS = {
     "bare": f"<nav>{MENU}</nav>{BODY}",
     "intruders": f'<article>{BODY}<div class="ad">{NOISE}</div><form>Sign up</form>{MENU}'
     f'<p hidden>no</p><section class="comments"><article>{NOISE}</article></section></article>',
+    "own header": '<div><div class="post-header"><h1>Title</h1></div><div class="post-body">'
+    + BODY.removeprefix("<h1>Title</h1>"),
+    "boxed paragraphs": "<div>" + BODY.replace("<p>", "<div><p>").replace("</p>", "</div>"),
     "title apart": f"<div>{MENU}</div><div>{BODY.replace('</h1>', '</h1><div>')}</div></div>",
 }
 
