@@ -6,7 +6,7 @@ blocks in the repeat equals an anchor in the original. Nothing is missed and not
 
 1. **Probe.** Anchors and rolling blocks meet as 32-bit keys, without their places. A key is a *hit*
    if it is an anchor and occurs anywhere else. A chance match only costs a little work in step 2.
-2. **Extend.** Each hit is extended to both sides into the windows around it. These meet as 128-bit
+2. **Extend.** Each hit is extended to both sides into the windows around it. These meet as 96-bit
    hashes, and all but the earliest of each are repeats. So a passage in a million documents is a
    million entries, not a million squared pairs.
 3. **Cut.** Repeated windows that touch are chained into maximal spans and cut out.
@@ -53,7 +53,7 @@ _ROW_BYTES = 64
 _KEYS = "bucket int, chunk int, keys array<int>"
 _WINDOWS = (
     "bucket int, chunk int, starts array<int>, doc_ids array<bigint>,"
-    " high array<bigint>, low array<bigint>"
+    " high array<bigint>, low array<int>"
 )
 _RESULT = "text string, n_words long, n_removed long, spans array<struct<start: long, stop: long>>"
 
@@ -139,6 +139,7 @@ def _extend(chunk: pa.Table, hits: pa.Table, window: int, buckets: int) -> pa.Ta
     starts = starts[hits_before[starts + block] > hits_before[starts]].astype(np.int32)
 
     high, low = (hash_runs(half, window)[starts] for half in hashes)
+    low = low.astype(np.int32)
     order = np.lexsort((low, high))
     starts, high, low = starts[order], high[order], low[order]
     row = owners(offsets)[starts]
@@ -147,13 +148,16 @@ def _extend(chunk: pa.Table, hits: pa.Table, window: int, buckets: int) -> pa.Ta
     first_in_row[run_offsets(high, low, row)[:-1]] = True
     first = first_in_row & ~_after_another(doc_ids, run_offsets(high, low))
 
+    # In the order of their places, a bucket's ids and starts compress well.
+    bucket = _bucket(high, buckets)
+    sent = np.flatnonzero(first)[np.lexsort((starts[first], bucket[first]))]
     undecided = _by_bucket(
         chunk,
-        _bucket(high[first], buckets),
-        starts=starts[first],
-        doc_ids=doc_ids[first],
-        high=high[first].view(np.int64),
-        low=low[first].view(np.int64),
+        bucket[sent],
+        starts=starts[sent],
+        doc_ids=doc_ids[sent],
+        high=high[sent].view(np.int64),
+        low=low[sent],
     )
     own_bucket = np.full(np.count_nonzero(~first), chunk["chunk"][0].as_py() % buckets)
     decided = _by_bucket(chunk, own_bucket, starts=np.sort(starts[~first]))
