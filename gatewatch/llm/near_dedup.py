@@ -8,8 +8,8 @@ connected component of those links. No bucket is capped, yet its pairs are never
    of near copies at a cost in proportion to their size.
 2. Where a bucket still holds several classes, those outside its largest class are compared with
    all its members, in tiles of bounded size that report only the links which join two classes.
-   A bucket that is crowded merely because of a common passage is first rid of the nodes that have
-   too much text of their own to be similar to any other.
+   The buckets around one class are pooled if that saves comparisons. One that is crowded merely
+   because of a common passage is first rid of the nodes that have too much text of their own.
 
 Only the texts of nodes that share a bucket are kept for verification, in the shared folder.
 """
@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 from gatewatch.llm.arrays import bounded, owners
 from gatewatch.llm.columns import bundled, whole_text
 from gatewatch.llm.components import connected_components
-from gatewatch.llm.probminhash import band_keys, similarity, weighted_shingles
+from gatewatch.llm.probminhash import band_keys, similarity, similarity_bounds, weighted_shingles
 from gatewatch.operators.joins import attach, broadcast_if_small
 from gatewatch.operators.scratch import checkpoint, staged
 
@@ -40,8 +40,8 @@ class Likeness(NamedTuple):
     """What counts as a near duplicate, and how it is searched for.
 
     A pair of similarity ``s`` shares no bucket with probability ``(1 - s**rows) ** bands``. By
-    default that is 6 in 100,000 at 0.8, and 3 in 100 billion at 0.9. A side of a tile holds about
-    ``tile_texts`` texts or ``tile_bytes`` of text, whichever is reached first.
+    default that is 6 in 100,000 at 0.8, and 3 in 100 billion at 0.9. A side of a tile holds up to
+    about ``tile_texts`` texts or ``tile_bytes`` of text, whichever is reached first.
     """
 
     threshold: float = 0.8
@@ -94,9 +94,10 @@ def _classes(documents: DataFrame, likeness: Likeness) -> DataFrame:
 
         links = _links(stage(_around_leaders(members)), texts, likeness)
         roots = connected_components(links)
-        unsettled = _without_loners(stage(_unsettled(members, roots)), texts, likeness, stage)
+        unsettled = stage(_unsettled(members, roots))
         if not unsettled.isEmpty():
-            roots = connected_components(roots.union(_links(unsettled, texts, likeness)))
+            groups = _without_loners(stage(_pooled(unsettled)), texts, likeness, stage)
+            roots = connected_components(roots.union(_links(groups, texts, likeness)))
         return checkpoint(_name_classes(nodes, roots))
 
 
@@ -157,28 +158,29 @@ def _around_leaders(members: DataFrame) -> DataFrame:
 
 
 def _unsettled(members: DataFrame, roots: DataFrame) -> DataFrame:
-    """A group for each bucket of several classes. The nodes outside its largest class ask.
+    """The members of buckets of several classes, of which those outside the ``largest`` ask.
 
-    A bucket of two has been compared already, and of buckets with the same members one will do.
+    A bucket of two has been compared already.
     """
     members = _with_root(members, roots)
-    buckets = (
-        members.groupBy("bucket", "root")
-        .agg(F.expr("count(*) AS size"), F.expr("bit_xor(xxhash64(node)) AS roster"))
-        .groupBy("bucket")
-        .agg(
-            F.expr("count(*) > 1 AND sum(size) > 2 AS unsettled"),
-            F.expr("max(struct(size, root)).root AS largest"),
-            F.expr("bit_xor(roster) AS roster"),
-        )
-        .where("unsettled")
-        .groupBy("roster", "largest")
-        .agg(F.min("bucket").alias("bucket"))
-    )
+    facts = ("count(*) AS classes", "sum(count) AS size", "max(struct(count, root)).root largest")
+    buckets = members.groupBy("bucket", "root").count().groupBy("bucket").agg(*map(F.expr, facts))
     return (
-        attach(members, buckets.drop("roster"), ["bucket"])
+        attach(members, buckets.where("classes > 1 AND size > 2").drop("classes"), ["bucket"])
         .where("largest IS NOT NULL")
-        .selectExpr("bucket AS group", "node", "load", "root", "root != largest AS asks")
+        .withColumn("asks", F.expr("root != largest"))
+    )
+
+
+def _pooled(unsettled: DataFrame) -> DataFrame:
+    """A group per bucket, or one for all buckets around a class where that has fewer pairs."""
+    together = "double(count(DISTINCT node)) * count(DISTINCT node) FILTER (WHERE asks)"
+    apart = "sum(double(size)) FILTER (WHERE asks)"
+    pools = unsettled.groupBy("largest").agg(F.expr(f"{together} < {apart} AS pooled"))
+    return (
+        attach(unsettled, pools.where("pooled"), ["largest"])
+        .selectExpr("if(pooled, largest, bucket) AS group", "node", "load", "root", "asks")
+        .distinct()
     )
 
 
@@ -223,8 +225,8 @@ def _links(groups: DataFrame, texts: DataFrame, likeness: Likeness) -> DataFrame
     that asks goes to all tiles of one row as well.
     """
     grids = groups.groupBy("group").agg(
-        F.expr("int(ceil(sum(if(asks, load, 0)))) AS height"),
-        F.expr("int(ceil(sum(load))) AS width"),
+        _tiles_for(F.expr("sum(if(asks, load, 0))")).alias("height"),
+        _tiles_for(F.sum("load")).alias("width"),
     )
     in_column = "transform(sequence(0, height - 1), y -> struct(y, own_x AS x))"
     in_row = "transform(sequence(0, width - 1), x -> struct(own_y AS y, x))"
@@ -245,21 +247,19 @@ def _links(groups: DataFrame, texts: DataFrame, likeness: Likeness) -> DataFrame
     return seats.groupBy("group", "y", "x").applyInArrow(link, "node long, root long")
 
 
+def _tiles_for(load: Column) -> Column:
+    """The tiles along a grid's side. Until there are 16, an eighth of a load keeps a task busy."""
+    return F.greatest(F.ceil(load), F.least(F.ceil(8 * load), F.lit(16))).cast("int")
+
+
 def _link_tile(tile: pa.Table, likeness: Likeness) -> pa.Table:
     """A spanning forest of the tile's true links, so fewer links than it has nodes."""
     shingles = weighted_shingles(tile["text"].combine_chunks(), likeness.shingle_words)
-    roots, answers = tile["root"].to_numpy(), tile["answers"].to_numpy()
-    distinct, codes = np.unique(shingles.hashes, return_inverse=True)
-    least, classes, links = likeness.threshold - _ROUNDING, roots.copy(), []
-    for one in np.flatnonzero(tile["asks"].to_numpy()):
-        own = np.zeros(len(distinct))
-        own[codes[shingles.of(one)]] = shingles.weights[shingles.of(one)]
-        own = own[codes]
-        # Texts with weights x and y on their shared shingles are at most xy / (x + y - xy) alike.
-        x = np.add.reduceat(own, shingles.offsets[:-1])
-        y = np.add.reduceat(shingles.weights * (own > 0), shingles.offsets[:-1])
-        possible = answers & (classes != classes[one]) & (x * y > least * (x + y - x * y))
-        for other in np.flatnonzero(possible):
+    asking, answering = (np.flatnonzero(tile[role].to_numpy()) for role in ("asks", "answers"))
+    roots, least = tile["root"].to_numpy(), likeness.threshold - _ROUNDING
+    classes, links = roots.copy(), []
+    for one, bounds in zip(asking, similarity_bounds(shingles, asking, answering)):
+        for other in answering[(bounds > least) & (classes[answering] != classes[one])]:
             if classes[other] != classes[one] and similarity(shingles, one, other) > least:
                 links.append((roots[one], roots[other]))
                 classes[classes == classes[other]] = classes[one]

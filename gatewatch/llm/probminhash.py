@@ -21,9 +21,12 @@ from gatewatch.llm.arrays import (
     offsets_of,
     owners,
     ranges,
+    run_offsets,
     split_words,
 )
 
+_STRIP = 1_024
+
 
 class Shingles(NamedTuple):
     """The distinct shingles of several texts. Within a text, hashes ascend and weights sum to 1."""
@@ -104,3 +107,25 @@ def similarity(shingles: Shingles, one: int, other: int) -> float:
     order = np.argsort(x / y)
     x, y = x[order], y[order]
     return float(np.sum(1 / ((1 - np.cumsum(x)) / x + (1 - y.sum() + np.cumsum(y)) / y)))
+
+
+def similarity_bounds(shingles: Shingles, some: np.ndarray, others: np.ndarray) -> np.ndarray:
+    """A matrix of upper bounds on the :func:`similarity` of ``some`` texts to different ``others``.
+
+    Texts with weights ``x`` and ``y`` on their shared shingles are at most ``xy / (x + y - xy)``
+    alike, and exactly that if they repeat no shingle. Those weights are matrix products over the
+    shingles of more than one text, which are taken a strip at a time.
+    """
+    order = np.argsort(shingles.hashes)
+    sizes = np.diff(run_offsets(shingles.hashes[order]))
+    order, offsets = order[np.repeat(sizes > 1, sizes)], offsets_of(sizes[sizes > 1])
+    text, weights = owners(shingles.offsets)[order], shingles.weights[order]
+    x, y = np.zeros((2, len(some), len(others)))
+    for first in range(0, len(offsets) - 1, _STRIP):
+        strip = offsets[first : first + _STRIP + 1]
+        entries = slice(strip[0], strip[-1])
+        dense = np.zeros((len(shingles.offsets) - 1, len(strip) - 1))
+        dense[text[entries], owners(strip)] = weights[entries]
+        x += dense[some] @ np.sign(dense[others]).T
+        y += np.sign(dense[some]) @ dense[others].T
+    return np.divide(x * y, x + y - x * y, out=np.zeros_like(x), where=x > 0)

@@ -10,7 +10,7 @@ from hypothesis import strategies as st
 
 from gatewatch.llm.components import connected_components
 from gatewatch.llm.near_dedup import Likeness, drop_near_duplicates, near_duplicate_classes
-from gatewatch.llm.probminhash import signatures, similarity, weighted_shingles
+from gatewatch.llm.probminhash import signatures, similarity, similarity_bounds, weighted_shingles
 from tests.llm import brute_force
 from tests.llm.corpora import awkward_rows, edited, in_any_order, prose, table
 
@@ -34,7 +34,9 @@ def families() -> list[tuple]:
 def test_the_similarity_is_the_probability_jaccard_of_its_definition(one, other):
     weights = [brute_force.shingle_weights(text, 2) for text in (one, other)]
     expected = brute_force.probability_jaccard(*weights)
-    assert similarity(weighted_shingles(pa.array([one, other]), 2), 0, 1) == pytest.approx(expected)
+    shingles = weighted_shingles(pa.array([one, other]), 2)
+    assert similarity(shingles, 0, 1) == pytest.approx(expected)
+    assert similarity_bounds(shingles, [0], [1]).item() >= expected - 1e-12
 
 
 def test_registers_agree_as_often_as_the_weights_say():
