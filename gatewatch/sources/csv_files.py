@@ -141,21 +141,21 @@ def parse_as(text: Column, kind: str) -> Column:
 def _read_records(
     spark: SparkSession, paths: list[str], line_end: str | None = "\n"
 ) -> tuple[DataFrame, DataFrame]:
-    """The records, and a survey of their files. Unless a record spans lines, nothing is shuffled.
+    """The records, and facts about their files. Unless a record spans lines, nothing is shuffled.
 
     Lines end at line feeds, which keeps carriage returns in quoted fields, unless a header shows
     that a file ends its lines with carriage returns alone.
     """
     lines = with_file_place(spark.read.text(paths, lineSep=line_end))
     records = _without_line_ends(lines)
-    files = _survey(records)
+    files = _file_facts(records)
     bare_return = F.regexp_replace("header", '"[^"]*"', "").contains("\r")
     bare_returns, spans_lines = files.agg(F.bool_or(bare_return), F.bool_or("spans_lines")).first()
     if bare_returns:
         return _read_records(spark, paths, line_end=None)
     if spans_lines:
         records = checkpoint(_without_line_ends(join_records(lines)))
-        files = _survey(records)
+        files = _file_facts(records)
     return records, files
 
 
@@ -164,7 +164,7 @@ def _without_line_ends(records: DataFrame) -> DataFrame:
     return trimmed.where("value != ''")
 
 
-def _survey(records: DataFrame) -> DataFrame:
+def _file_facts(records: DataFrame) -> DataFrame:
     """Per file: its ``header``, its records' ``widths`` (0 if malformed), and ``spans_lines``."""
     value = F.col("value")
     return checkpoint(

@@ -14,6 +14,7 @@ from gatewatch.features.store import FeatureStore, arrivals, ledger_entries
 from gatewatch.jobs.incremental import upsert_weekly_batches
 from gatewatch.operators import joins
 from gatewatch.operators.frames import stack
+from gatewatch.operators.scratch import staged
 from gatewatch.plans import features, streams
 from gatewatch.plans.definitions import sql_definition
 from gatewatch.schemas import FEEDS, TABLE_TYPES
@@ -207,3 +208,16 @@ def test_a_small_batch_costs_little_however_long_the_ledger(spark, tmp_path):
     page = int(by_key.WRITE_OPTIONS["parquet.page.row.count.limit"])
     assert moved["shuffled"] < 50 and moved["read"] < 10 * page
     assert sorted(row.flight_row for row in store.read().where("total_pax = 1").collect()) == [8, 9]
+
+
+def test_staged_totals_are_pruned_to_the_days_and_buckets_of_a_batch(spark, capsys):
+    totals = spark.range(40_000).selectExpr(
+        "'AX' company_id", "id flight_number", "DATE '2024-01-01' + int(id % 4) flight_day"
+    )
+    with staged(by_key.clustered(totals), "flight_day", **by_key.WRITE_OPTIONS) as stored:
+        wanted = by_key.with_keys_of(stored, totals.where("flight_number = 5"))
+        with records_moved(spark) as moved:
+            assert [row.flight_number for row in wanted.collect()] == [5]
+        wanted.explain("formatted")
+    assert moved["shuffled"] == 0 and moved["read"] <= 512
+    assert "PartitionFilters: [isnotnull(flight_day" in capsys.readouterr().out
