@@ -13,19 +13,23 @@ import pyarrow.compute as pc
 import xxhash
 
 # Working arrays are some tens of times the size of their text, so this bounds a worker's memory.
-BATCH_BYTES = 4 * 2**20
+BATCH_BYTES = 2 * 2**20
 
 # The increment and the two multipliers of the SplitMix64 generator.
 GOLDEN = 0x9E3779B97F4A7C15
 MIXERS = (0xBF58476D1CE4E5B9, 0x94D049BB133111EB)
 
 
-def bounded(batches: Iterable[pa.RecordBatch], column: str = "text") -> Iterator[pa.RecordBatch]:
-    """Cut batches to about ``BATCH_BYTES`` of text each. A longer text stays whole."""
+def bounded(
+    batches: Iterable[pa.RecordBatch], column: str = "text", size: int = BATCH_BYTES
+) -> Iterator[pa.RecordBatch]:
+    """Cut batches to about ``size`` bytes of text each. A longer text stays whole."""
     for batch in batches:
-        part = np.cumsum(pc.binary_length(batch[column]).to_numpy()) // BATCH_BYTES
+        part = np.cumsum(pc.binary_length(batch[column]).to_numpy()) // size
         for start, stop in pairwise(run_offsets(part)):
             yield batch.slice(start, stop - start)
+            # Arrow would keep what the part needed, beside what NumPy's allocator keeps.
+            pa.default_memory_pool().release_unused()
 
 
 def offsets_of(counts: np.ndarray) -> np.ndarray:

@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gatewatch.llm.arrays import bounded, offsets_of, owners, ranges
+from gatewatch.llm.arrays import BATCH_BYTES, bounded, offsets_of, owners, ranges
 from gatewatch.llm.columns import bundled, whole_text
 from gatewatch.llm.tokenizing import TextEncoder, WordEncoder, on_workers
 from gatewatch.operators.frames import literal_table
@@ -57,7 +57,8 @@ def cut_pieces(
     encoder = on_workers(documents.sparkSession, tokenizer_path, make)
 
     def cut(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in bounded(batches):
+        # Larger parts repeat more of their words, which saves lookups.
+        for batch in bounded(batches, size=2 * BATCH_BYTES):
             ids, offsets = encoder().encode(batch["text"])
             ids, sizes = np.insert(ids, offsets[1:], end_id).astype("<u4"), np.diff(offsets) + 1
             counts = (sizes + capacity - 1) // capacity

@@ -1,6 +1,7 @@
 """A ``tokenizers`` file, sent to the executors and applied so that repeated work is saved."""
 
 import json
+from array import array
 from collections import Counter
 from collections.abc import Callable
 from os import PathLike
@@ -14,7 +15,7 @@ import regex
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
-from gatewatch.llm.arrays import from_lists, split_words
+from gatewatch.llm.arrays import from_lists, split_words, to_lists
 
 Tool = TypeVar("Tool")
 
@@ -48,9 +49,11 @@ class TextEncoder:
 
     def ids(self, texts: pa.Array) -> pa.ListArray:
         """A list of ids for each text. One text at a time keeps a task on its one core."""
-        encode = self.tokenizer.encode
-        found = [encode(text, add_special_tokens=False).ids for text in texts.to_numpy(False)]
-        return pa.array(found, pa.list_(pa.uint32()))
+        ids, offsets = array("I"), np.zeros(len(texts) + 1, np.int64)
+        for number, text in enumerate(texts.to_numpy(False), start=1):
+            ids.extend(self.tokenizer.encode(text, add_special_tokens=False).ids)
+            offsets[number] = len(ids)
+        return to_lists(np.array(ids, np.uint32), offsets)
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts in one array, and each text's offset in it."""
