@@ -25,6 +25,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from gatewatch.llm.arrays import (
@@ -97,9 +98,11 @@ def remove_repeats(
         lambda chunk, its_hits: _extend(chunk, its_hits, window, buckets), _WINDOWS
     )
     repeats = windows.groupBy("bucket").applyInArrow(_repeats, "chunk int, starts array<int>")
+    # The caller's timestamps arrive in the session's zone, but must go back in UTC.
+    result = StructType([rows.schema["row"], *added])
+    layout = to_arrow_schema(result)
     cut = by_chunk.cogroup(repeats.groupBy("chunk")).applyInArrow(
-        lambda chunk, its_repeats: _cut(chunk, its_repeats, window),
-        StructType([rows.schema["row"], *added]),
+        lambda chunk, its_repeats: _cut(chunk, its_repeats, window).cast(layout), result
     )
     return cut.select("row.*", *added.names)
 

@@ -60,6 +60,12 @@ def test_awkward_rows_keep_their_other_columns(spark):
     assert remove_repeats(table(spark, [])).collect() == []
 
 
+def test_other_columns_may_have_any_type(spark):
+    others = ["TIMESTAMP '2024-01-01 12:00:00' at", "map('k', array(1.5)) tags", "x'00' raw"]
+    documents = table(spark, [(1, "a b")]).selectExpr("text", "doc_id", *others, "NULL nothing")
+    assert remove_repeats(documents).select(documents.columns).collect() == documents.collect()
+
+
 def test_the_texts_are_scanned_for_one_shuffle_that_all_steps_read(spark, tmp_path, capsys):
     table(spark, [(n, prose(0, 50)) for n in range(9)]).write.parquet(str(tmp_path / "documents"))
     result = remove_repeats(spark.read.parquet(str(tmp_path / "documents")))
