@@ -33,6 +33,9 @@ from gatewatch.operators.scratch import checkpoint, staged
 # Sums of weights are rounded, and a pair right at the threshold must not be lost to that.
 _ROUNDING = 1e-9
 
+# Groups are cut into small tiles, which even out the tasks, up to this many along a side.
+_SMALL_TILE, _MOST_SMALL_TILES = 1 / 8, 16
+
 Stage = Callable[[DataFrame], DataFrame]
 
 
@@ -111,7 +114,9 @@ def _nodes(documents: DataFrame, likeness: Likeness) -> DataFrame:
             keys = pa.array(list(band_keys(shingles, likeness.bands, likeness.rows)))
             yield batch.drop_columns("text").append_column("buckets", keys.take(coded.indices))
 
-    load = F.greatest(F.octet_length("text") / likeness.tile_bytes, F.lit(1 / likeness.tile_texts))
+    # A text cannot be split, so however long it is, it calls for no more than one small tile.
+    by_size = F.zeroifnull(F.octet_length("text")) / likeness.tile_bytes
+    load = F.greatest(F.least(by_size, F.lit(_SMALL_TILE)), F.lit(1 / likeness.tile_texts))
     return (
         documents.select(F.col("doc_id").cast("long"), _digest(), load.alias("load"), whole_text())
         .mapInArrow(sign, "doc_id long, digest binary, load double, buckets array<bigint>")
@@ -248,8 +253,8 @@ def _links(groups: DataFrame, texts: DataFrame, likeness: Likeness) -> DataFrame
 
 
 def _tiles_for(load: Column) -> Column:
-    """The tiles along a grid's side. Until there are 16, an eighth of a load keeps a task busy."""
-    return F.greatest(F.ceil(load), F.least(F.ceil(8 * load), F.lit(16))).cast("int")
+    small_tiles = F.least(F.ceil(load / _SMALL_TILE), F.lit(_MOST_SMALL_TILES))
+    return F.greatest(F.ceil(load), small_tiles).cast("int")
 
 
 def _link_tile(tile: pa.Table, likeness: Likeness) -> pa.Table:
