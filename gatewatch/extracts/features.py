@@ -147,15 +147,17 @@ class DeliveryFeatures:
 
     def feature_table(self) -> DataFrame:
         """The feature table of every delivery that has flights, keyed by ``line_id``."""
-        passengers, flights, destinations = run_together(
+        passengers, flights, destinations, remarks, bags = run_together(
             self._layouts.sparkSession,
             [
                 lambda: checkpoint(self.passenger_mix()),
                 lambda: checkpoint(self.flights()),
                 lambda: checkpoint(destination_flags(self._fields("airports"))),
+                lambda: self._fields("pnr_remarks"),
+                self.bag_totals,
             ],
         )
-        parts = [passengers, self.request_counts(passengers), self.bag_totals()]
+        parts = [passengers, totals.request_counts(remarks, passengers), bags]
         merged = totals.merge_totals(parts, SCOPE)
         return join_features(flights, merged, destinations, row_id="line_id", scope=SCOPE)
 
