@@ -7,16 +7,16 @@ from contextlib import contextmanager
 @contextmanager
 def records_moved(spark):
     """After the block: the records that its stages ``read`` from storage and ``shuffled``."""
-    context, moved = spark.sparkContext._jsc.sc(), Counter()
+    context, tracker = spark.sparkContext._jsc.sc(), spark.sparkContext.statusTracker()
 
-    def stages() -> set[int]:
+    def jobs() -> set[int]:
         context.listenerBus().waitUntilEmpty()
-        tracker = spark.sparkContext.statusTracker()
-        jobs = filter(None, map(tracker.getJobInfo, tracker.getJobIdsForGroup()))
-        return {stage for job in jobs for stage in job.stageIds}
+        return set(tracker.getJobIdsForGroup())
 
-    earlier = stages()
+    earlier, moved = jobs(), Counter()
     yield moved
-    for number in stages() - earlier:
-        stage = context.statusStore().lastStageAttempt(number)
-        moved.update(read=stage.inputRecords(), shuffled=stage.shuffleWriteRecords())
+    for number in {n for job in jobs() - earlier for n in tracker.getJobInfo(job).stageIds}:
+        # A long session forgets skipped stages at once; they moved nothing.
+        if tracker.getStageInfo(number) is not None:
+            stage = context.statusStore().lastStageAttempt(number)
+            moved.update(read=stage.inputRecords(), shuffled=stage.shuffleWriteRecords())

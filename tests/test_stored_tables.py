@@ -206,7 +206,7 @@ def test_a_small_batch_costs_little_however_long_the_ledger(spark, tmp_path):
         merge(pnr_flight=[side_row(8, day=0), side_row(9, day=1)])
 
     page = int(by_key.WRITE_OPTIONS["parquet.page.row.count.limit"])
-    assert moved["shuffled"] < 50 and moved["read"] < 10 * page
+    assert moved["shuffled"] < 50 and 0 < moved["read"] < 10 * page
     assert sorted(row.flight_row for row in store.read().where("total_pax = 1").collect()) == [8, 9]
 
 
@@ -219,5 +219,5 @@ def test_staged_totals_are_pruned_to_the_days_and_buckets_of_a_batch(spark, caps
         with records_moved(spark) as moved:
             assert [row.flight_number for row in wanted.collect()] == [5]
         wanted.explain("formatted")
-    assert moved["shuffled"] == 0 and moved["read"] <= 512
+    assert moved["shuffled"] == 0 and 0 < moved["read"] <= 512
     assert "PartitionFilters: [isnotnull(flight_day" in capsys.readouterr().out
