@@ -249,7 +249,9 @@ def _links(groups: DataFrame, texts: DataFrame, likeness: Likeness) -> DataFrame
     def link(tile: pa.Table) -> pa.Table:
         return _link_tile(tile, likeness)
 
-    return seats.groupBy("group", "y", "x").applyInArrow(link, "node long, root long")
+    # Ranges deal tiles out by their size, where hashing would pile some of the large ones up.
+    key = ["group", "y", "x"]
+    return seats.repartitionByRange(*key).groupBy(*key).applyInArrow(link, "node long, root long")
 
 
 def _tiles_for(load: Column) -> Column:
