@@ -12,6 +12,8 @@ from gatewatch.llm.packing import cut_pieces, pack
 from gatewatch.llm.quality import score_quality, train_quality_model
 from gatewatch.sources.tables import table_path
 
+ARROW_BATCH_BYTES = 4_000_000
+
 COUNTING_TOKENIZER = "byte_bpe_50k.json"
 TOKEN_LIMIT = 1_024
 
@@ -36,8 +38,22 @@ URL_RULES = (
 )
 
 
+def bound_arrow_batches(spark: SparkSession) -> None:
+    """Have text sent to Python in small batches, unless the session has a setting of its own.
+
+    Batches of Spark's default 64 MiB lie outside the heap, once in the JVM and again in the worker.
+    """
+    setting = "spark.sql.execution.arrow.maxBytesPerBatch"
+    if spark.conf.get(setting, None) is None:
+        spark.conf.set(setting, ARROW_BATCH_BYTES)
+
+
 def read(spark: SparkSession, data_dir: Folder, name: str) -> DataFrame:
-    """One of the corpus tables: ``documents``, ``labels``, ``pages`` or ``embeddings``."""
+    """One of the corpus tables: ``documents``, ``labels``, ``pages`` or ``embeddings``.
+
+    The session is readied for it with :func:`bound_arrow_batches`.
+    """
+    bound_arrow_batches(spark)
     return spark.read.parquet(table_path(data_dir, name))
 
 
