@@ -28,11 +28,13 @@ def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: Folder) ->
 
 def keep_one_of_each(spark: SparkSession, docs: DataFrame, sf_dir: Folder) -> DataFrame:
     """Of each class of exact and near copies, keep the document with the least id."""
+    recipe.bound_arrow_batches(spark)
     return drop_near_duplicates(docs)
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: Folder) -> DataFrame:
     """Cut passages that occurred earlier, and drop the documents that consisted of nothing else."""
+    recipe.bound_arrow_batches(spark)
     # The text travels beside its row, so that it is shuffled only once.
     row = bundled(docs).withField("text", F.lit("")).alias("row")
     cut = remove_repeats(docs.select("doc_id", "text", row))
@@ -50,6 +52,7 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: Folder) -> DataFra
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: Folder) -> DataFrame:
     """Give each piece of each document, and of each copy, its place in a training sequence."""
+    recipe.bound_arrow_batches(spark)
     return recipe.packing_list(docs)
 
 
