@@ -194,7 +194,7 @@ class _Page:
     def blocks(self, root: Node) -> Iterator[str]:
         """The raw text between each two block borders, without lists of nothing but links."""
         runs, block_ends, stop = [], [math.inf], 0
-        for node in self.walk(root):
+        for node in self.nodes[root.number : root.stop]:
             if node.number < stop:
                 continue
             if node.tag in BLOCKS or node.tag == "br" or node.number >= block_ends[-1]:
@@ -204,7 +204,8 @@ class _Page:
                 block_ends.pop()
             if node.tag in BLOCKS:
                 block_ends.append(node.stop)
-                stop = node.stop if self._is_menu(node) else 0
+            if node.number in self.left_out or node.tag in BLOCKS and self._is_menu(node):
+                stop = node.stop
             runs.append(node.text)
         yield "".join(runs)
 

@@ -64,6 +64,11 @@ def test_references_spacing_inline_markup_and_missing_end_tags():
     assert main_text(page) == "a &amp; bc d\ne é<p>\nf\ng\nh\ni j\nk\nl"
 
 
+def test_a_block_that_is_left_out_still_parts_its_neighbours():
+    page = '<article>a<div class="ad">no</div>b<aside>no</aside>c<script>no</script>d</article>'
+    assert main_text(page) == "a\nb\ncd"
+
+
 def test_names_of_headings_and_code_are_no_hints_and_cut_off_markup_is_no_text():
     page = f'<h2 id="related">a</h2><pre><i class="comment"># b</i></pre><p>&#{"9" * 5_000}; c'
     for ending in ("", '<a href="/x', "<!-- d", "<script>e", "<![if f]>"):
