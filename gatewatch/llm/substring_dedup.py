@@ -42,6 +42,7 @@ from gatewatch.llm.arrays import (
     to_lists,
 )
 from gatewatch.llm.columns import bundled
+from gatewatch.operators.scratch import checkpoint
 
 CHUNKS_PER_BUCKET = 2
 
@@ -51,11 +52,15 @@ LEAST_CHUNK_BYTES, MOST_CHUNK_BYTES = 4 * 2**20, 64 * 2**20
 # What a row weighs besides its text, so that empty documents fill chunks too.
 _ROW_BYTES = 64
 
+# Identical rows share a chunk as long as their copies fill no more than this part of it.
+_MOST_COPIED = 1 / 4
+
 _KEYS = "bucket int, chunk int, keys array<int>"
 _WINDOWS = (
     "bucket int, chunk int, starts array<int>, doc_ids array<bigint>,"
-    " high array<bigint>, low array<int>"
+    " high array<bigint>, low array<int>, leaders array<int>"
 )
+_REPEATS = "chunk int, starts array<int>, leaders array<int>"
 _RESULT = "text string, n_words long, n_removed long, spans array<struct<start: long, stop: long>>"
 
 
@@ -73,21 +78,14 @@ def remove_repeats(
     the same id, none is earlier than another, so identical rows get identical results. Other
     columns are handed on, except those named like the added ones; no rows give none.
     """
-    (size,) = documents.agg(F.sum(F.zeroifnull(F.octet_length("text")) + _ROW_BYTES)).first()
-    size = size or 1
-    chunk_bytes = chunk_bytes or min(max(16 * size**0.5, LEAST_CHUNK_BYTES), MOST_CHUNK_BYTES)
-    chunks = math.ceil(size / chunk_bytes)
-    chunks = max(chunks, documents.sparkSession.sparkContext.defaultParallelism)
-    buckets = math.ceil(chunks / CHUNKS_PER_BUCKET)
-
     added = StructType.fromDDL(_RESULT)
     rows = documents.select(
-        F.pmod(F.hash("doc_id", "text"), F.lit(chunks)).alias("chunk"),
         F.coalesce(F.col("doc_id").cast("long"), F.lit(2**63 - 1)).alias("doc_id"),
         "text",
         bundled(documents, without=added.names),
     )
-    by_chunk = rows.groupBy("chunk")
+    rows, chunks = _deal_into_chunks(rows, chunk_bytes)
+    by_chunk, buckets = rows.groupBy("chunk"), math.ceil(chunks / CHUNKS_PER_BUCKET)
 
     def block_keys(chunk: pa.Table) -> pa.Table:
         return _block_keys(chunk, window, buckets)
@@ -97,7 +95,7 @@ def remove_repeats(
     windows = by_chunk.cogroup(hits.groupBy("chunk")).applyInArrow(
         lambda chunk, its_hits: _extend(chunk, its_hits, window, buckets), _WINDOWS
     )
-    repeats = windows.groupBy("bucket").applyInArrow(_repeats, "chunk int, starts array<int>")
+    repeats = windows.groupBy("bucket").applyInArrow(_repeats, _REPEATS)
     # The caller's timestamps arrive in the session's zone, but must go back in UTC.
     result = StructType([rows.schema["row"], *added])
     layout = to_arrow_schema(result)
@@ -107,6 +105,23 @@ def remove_repeats(
     return cut.select("row.*", *added.names)
 
 
+def _deal_into_chunks(rows: DataFrame, chunk_bytes: int | None) -> tuple[DataFrame, int]:
+    """Add each row's ``chunk``, and return the number of chunks too.
+
+    A hash of the row survives any retry, but cannot part identical rows. Where those are many,
+    rows are dealt by their position instead, and a checkpoint keeps that deal for all steps.
+    """
+    draw, weight = F.hash("doc_id", "text"), F.zeroifnull(F.octet_length("text")) + _ROW_BYTES
+    alike = rows.groupBy(draw).agg(F.sum(weight).alias("total"), F.max(weight).alias("single"))
+    size, copied = alike.selectExpr("nvl(sum(total), 1)", "nvl(max(total - single), 0)").first()
+    chunk_bytes = chunk_bytes or min(max(16 * size**0.5, LEAST_CHUNK_BYTES), MOST_CHUNK_BYTES)
+    chunks = max(math.ceil(size / chunk_bytes), rows.sparkSession.sparkContext.defaultParallelism)
+    if copied <= _MOST_COPIED * chunk_bytes:
+        return rows.withColumn("chunk", F.pmod(draw, F.lit(chunks))), chunks
+    draw = F.hash(F.monotonically_increasing_id())
+    return checkpoint(rows.withColumn("chunk", F.pmod(draw, F.lit(chunks)))), chunks
+
+
 def _block_keys(chunk: pa.Table, window: int, buckets: int) -> pa.Table:
     """A chunk's keys by bucket: 31 bits of a block's hash, then 0 for anchor or 1 for probe."""
     block = _block_words(window)
@@ -132,7 +147,10 @@ def _hits(bucket: pa.Table) -> pa.Table:
 
 
 def _extend(chunk: pa.Table, hits: pa.Table, window: int, buckets: int) -> pa.Table:
-    """The windows around a chunk's hits, by bucket. Repeats within the chunk need no hash."""
+    """The windows around a chunk's hits, by bucket. Only the first of equal ones needs its hash.
+
+    The others are repeats already, or else stand under the same id and follow that *leader*.
+    """
     chunk, block = _in_order(chunk), _block_words(window)
     words, offsets = split_words(_texts(chunk))
     hashes = hash_words(words)
@@ -149,11 +167,13 @@ def _extend(chunk: pa.Table, hits: pa.Table, window: int, buckets: int) -> pa.Ta
     doc_ids = chunk["doc_id"].to_numpy()[row]
     first_in_row = np.zeros(len(starts), bool)
     first_in_row[run_offsets(high, low, row)[:-1]] = True
-    first = first_in_row & ~_after_another(doc_ids, run_offsets(high, low))
+    equal = run_offsets(high, low)
+    repeated = ~first_in_row | _after_another(doc_ids, equal)
+    leaders = np.repeat(starts[equal[:-1]], np.diff(equal))
 
     # In the order of their places, a bucket's ids and starts compress well.
-    bucket = _bucket(high, buckets)
-    sent = np.flatnonzero(first)[np.lexsort((starts[first], bucket[first]))]
+    bucket, sent = _bucket(high, buckets), equal[:-1]
+    sent = sent[np.lexsort((starts[sent], bucket[sent]))]
     undecided = _by_bucket(
         chunk,
         bucket[sent],
@@ -162,21 +182,32 @@ def _extend(chunk: pa.Table, hits: pa.Table, window: int, buckets: int) -> pa.Ta
         high=high[sent].view(np.int64),
         low=low[sent],
     )
-    own_bucket = np.full(np.count_nonzero(~first), chunk["chunk"][0].as_py() % buckets)
-    decided = _by_bucket(chunk, own_bucket, starts=np.sort(starts[~first]))
-    return pa.concat_tables([undecided, decided], promote_options="default")
+    own = np.full(len(starts), chunk["chunk"][0].as_py() % buckets)
+    decided = _by_bucket(chunk, own[repeated], starts=np.sort(starts[repeated]))
+    follows = ~repeated & (starts != leaders)
+    following = _by_bucket(chunk, own[follows], starts=starts[follows], leaders=leaders[follows])
+    return pa.concat_tables([undecided, decided, following], promote_options="default")
 
 
 def _repeats(bucket: pa.Table) -> pa.Table:
-    """Tell each chunk where its repeated windows start."""
-    decided = bucket.filter(pc.field("high").is_null()).select(["chunk", "starts"])
+    """Tell each chunk where its repeated windows start. Those without a hash pass through."""
+    passing = bucket.filter(pc.field("high").is_null()).select(["chunk", "starts", "leaders"])
     bucket = bucket.filter(pc.field("high").is_valid())
     starts, offsets = from_lists(bucket["starts"])
     doc_ids, high, low = (from_lists(bucket[name])[0] for name in ("doc_ids", "high", "low"))
     order, repeated = np.lexsort((low, high)), np.empty(len(starts), bool)
     repeated[order] = _after_another(doc_ids[order], run_offsets(high[order], low[order]))
     found = _reply(bucket, "starts", starts, offsets, repeated)
-    return pa.concat_tables([found, decided.cast(found.schema)])
+    return pa.concat_tables([found, passing], promote_options="default")
+
+
+def _repeated_starts(repeats: pa.Table) -> np.ndarray:
+    """Where a chunk's repeated windows start, in order, with those that follow one of them."""
+    follows = pc.field("leaders").is_valid()
+    starts = from_lists(repeats.filter(~follows)["starts"])[0]
+    following = repeats.filter(follows)
+    followers, leaders = (from_lists(following[name])[0] for name in ("starts", "leaders"))
+    return np.sort(np.concatenate([starts, followers[np.isin(leaders, starts)]])).astype(np.int64)
 
 
 def _cut(chunk: pa.Table, repeats: pa.Table, window: int) -> pa.Table:
@@ -185,7 +216,7 @@ def _cut(chunk: pa.Table, repeats: pa.Table, window: int) -> pa.Table:
     word_starts = _word_starts(data, text_offsets)
     word_offsets = np.searchsorted(word_starts, text_offsets)
 
-    starts = np.sort(from_lists(repeats["starts"])[0]).astype(np.int64)
+    starts = _repeated_starts(repeats)
     rows = np.searchsorted(word_offsets, starts, "right") - 1
     chains = run_offsets(rows, np.cumsum(np.diff(starts, prepend=0) > window))
     rows, first, stop = rows[chains[:-1]], starts[chains[:-1]], starts[chains[1:] - 1] + window

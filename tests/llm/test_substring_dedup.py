@@ -1,9 +1,13 @@
 """Anchors find every repeated window, wherever it lies and however the corpus is cut."""
 
 import random
+from collections import Counter
 
+import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
+from gatewatch.llm import substring_dedup
 from gatewatch.llm.substring_dedup import remove_repeats
 from tests.llm.brute_force import kept_words, words_of
 from tests.llm.corpora import CLASHING, awkward_rows, in_any_order, prose, table
@@ -60,6 +64,23 @@ def test_awkward_rows_keep_their_other_columns(spark):
     assert remove_repeats(table(spark, [])).collect() == []
 
 
+def test_a_row_that_is_repeated_throughout_is_spread_over_the_tasks(spark, many_tasks):
+    hot = (5, f"{prose(1, 30)} {prose(2, 30)} {prose(3, 30)}")
+    rows = [*[hot] * 600, (1, prose(1, 30)), (9, prose(3, 30))]
+    rows += [(None, f"{prose(10 + n, 5)} {prose(2 + n % 3, 30)}") for n in range(60)]
+    result = remove_repeats(table(spark, rows), chunk_bytes=10_000)
+    found = assert_equals_brute_force(result.withColumn("task", F.spark_partition_id()), rows)
+    assert max(Counter(row.task for row in found).values()) < len(rows) / 2
+
+
+def test_a_chunk_sends_a_window_once_though_many_rows_of_one_id_have_it():
+    texts = [f"only{n} {prose(1, 25)}" for n in range(50)]
+    chunk = pa.table({"chunk": [0] * 50, "doc_id": [7] * 50, "text": texts})
+    hits = substring_dedup._hits(substring_dedup._block_keys(chunk, 20, 1))
+    sent = substring_dedup._extend(chunk, hits, 20, 1)["high"].combine_chunks().flatten()
+    assert len(sent) == len(sent.unique()) > 0
+
+
 def test_other_columns_may_have_any_type(spark):
     others = ["TIMESTAMP '2024-01-01 12:00:00' at", "map('k', array(1.5)) tags", "x'00' raw"]
     documents = table(spark, [(1, "a b")]).selectExpr("text", "doc_id", *others, "NULL nothing")
