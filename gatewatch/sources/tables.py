@@ -4,10 +4,13 @@ A table is ``<folder>/<name>.parquet``, be it one file or a folder of parts. Wri
 folder and a name as well and replace only that name, never the folder they are given.
 """
 
+import math
+from urllib.parse import unquote
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gatewatch.folders import Folder, child, exists
+from gatewatch.folders import Folder, child, exists, locate
 from gatewatch.operators.frames import literal_table
 from gatewatch.schemas import TABLE_TYPES, ddl
 
@@ -26,6 +29,9 @@ FILE_PLACE = {
     "_row": "monotonically_increasing_id()",
 }
 
+# The usual size of a Parquet row group, which is the least that one task can read.
+ROW_GROUP_BYTES = 128 * 2**20
+
 
 def table_path(folder: Folder, name: str) -> str:
     """Where the table ``name`` lies in ``folder``."""
@@ -40,6 +46,23 @@ def read_table(spark: SparkSession, folder: Folder, name: str) -> DataFrame:
     return spark.read.schema(ddl(TABLE_TYPES[name])).parquet(path)
 
 
+def spread_out(table: DataFrame) -> DataFrame:
+    """Deal a table that is stored in very few pieces over all cores, ahead of costly row work.
+
+    That happens only if reading it would leave over half of the cores idle. Any other table is
+    returned as it is, without a shuffle.
+    """
+    spark, files = table.sparkSession, table.inputFiles()
+    cores = spark.sparkContext.defaultParallelism
+
+    def pieces(file: str) -> int:
+        file_system, location = locate(spark, unquote(file))
+        return math.ceil(file_system.getFileStatus(location).getLen() / ROW_GROUP_BYTES)
+
+    is_lumped = 0 < len(files) < cores / 2 and sum(map(pieces, files)) < cores / 2
+    return table.repartition(cores) if is_lumped else table
+
+
 def with_file_place(rows: DataFrame) -> DataFrame:
     """Add the columns of ``FILE_PLACE`` to rows that come straight from files."""
     return rows.withColumns({name: F.expr(value) for name, value in FILE_PLACE.items()})

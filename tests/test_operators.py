@@ -21,6 +21,7 @@ from gatewatch.operators.ordering import (
 )
 from gatewatch.operators.quantiles import exact_quantiles
 from gatewatch.operators.scratch import scratch_folder, shared_folder, staged
+from gatewatch.sources import tables
 from tests.tables import frame
 
 pytestmark = pytest.mark.usefixtures("many_tasks")
@@ -174,3 +175,22 @@ def test_only_a_local_session_may_use_a_temporary_folder():
     for master in ("yarn", "local-cluster[2,1,1024]"):
         with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
             shared_folder(session_like(master, None))
+
+
+def test_only_a_table_in_few_pieces_is_spread_out(spark, tmp_path, monkeypatch):
+    cores = spark.sparkContext.defaultParallelism
+    if cores < 3:
+        pytest.skip("One task already keeps half of the cores busy")
+
+    def stored_in(files: int):
+        rows = spark.range(1_000, numPartitions=files)
+        return tables.write_table(rows, tmp_path / "100% a folder", f"in_{files}")
+
+    lumped, parted = stored_in(1), stored_in(cores)
+    spread = tables.spread_out(lumped).select("id", F.spark_partition_id()).collect()
+    assert sorted(number for number, _ in spread) == list(range(1_000))
+    assert len({task for _, task in spread}) == cores
+    assert tables.spread_out(parted) is parted
+
+    monkeypatch.setattr(tables, "ROW_GROUP_BYTES", 1)
+    assert tables.spread_out(lumped) is lumped
