@@ -17,6 +17,7 @@ from gatewatch.llm.mixing import apply_mix
 from gatewatch.llm.near_dedup import drop_near_duplicates
 from gatewatch.llm.substring_dedup import remove_repeats
 from gatewatch.operators.scratch import staged
+from gatewatch.sources.tables import spread_out
 
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: Folder) -> DataFrame:
@@ -71,7 +72,7 @@ def run(spark: SparkSession, sf_dir: Folder) -> DataFrame:
     Between stages, documents are written as Parquet to the cluster's shared folder and read again.
     Those tables are removed at the end, since packing keeps a checkpoint of its own.
     """
-    docs = recipe.read(spark, sf_dir, "documents")
+    docs = spread_out(recipe.read(spark, sf_dir, "documents"))
     *earlier, (_, last) = STAGES
     with ExitStack() as tables:
         for _, stage in earlier:

@@ -14,6 +14,7 @@ from gatewatch.llm.token_counts import count_tokens
 from gatewatch.llm.url_filter import judge_urls
 from gatewatch.llm.vector_search import build_index, quantize, search
 from gatewatch.operators.frames import literal_table
+from gatewatch.sources.tables import spread_out
 
 
 def token_counts(
@@ -21,7 +22,7 @@ def token_counts(
 ) -> DataFrame:
     """Each document's bytes and tokens, and whether it exceeds the model's context."""
     tokenizer = recipe.tokenizer_file(recipe.COUNTING_TOKENIZER, tokenizer_dir)
-    counts = count_tokens(read(spark, data_dir, "documents"), tokenizer)
+    counts = count_tokens(spread_out(read(spark, data_dir, "documents")), tokenizer)
     return counts.withColumn("over_limit", F.col("n_tokens") > recipe.TOKEN_LIMIT)
 
 
@@ -34,7 +35,7 @@ def nearest_vectors(spark: SparkSession, data_dir: Folder) -> DataFrame:
 def quality_scores(spark: SparkSession, data_dir: Folder) -> DataFrame:
     """Each document's quality score and verdict, and whether its label was held out."""
     documents, labels = read(spark, data_dir, "documents"), read(spark, data_dir, "labels")
-    scored = recipe.with_quality(documents, labels)
+    scored = recipe.with_quality(spread_out(documents), labels)
     predicted = (F.col("score") >= recipe.LEAST_QUALITY).cast("int")
     return scored.select(
         "doc_id", recipe.is_held_out().alias("held_out"), "score", predicted.alias("predicted")
@@ -45,7 +46,7 @@ def packed_pieces(
     spark: SparkSession, data_dir: Folder, tokenizer_dir: Folder | None = None
 ) -> DataFrame:
     """The training sequence and offset of every piece of every document."""
-    return recipe.packing_list(read(spark, data_dir, "documents"), tokenizer_dir)
+    return recipe.packing_list(spread_out(read(spark, data_dir, "documents")), tokenizer_dir)
 
 
 def url_verdicts(spark: SparkSession, data_dir: Folder) -> DataFrame:
@@ -56,7 +57,7 @@ def url_verdicts(spark: SparkSession, data_dir: Folder) -> DataFrame:
 
 def page_texts(spark: SparkSession, data_dir: Folder) -> DataFrame:
     """The main text of every page."""
-    return extract_text(read(spark, data_dir, "pages"))
+    return extract_text(spread_out(read(spark, data_dir, "pages")))
 
 
 def repeated_passages(spark: SparkSession, data_dir: Folder) -> DataFrame:
@@ -68,11 +69,11 @@ def repeated_passages(spark: SparkSession, data_dir: Folder) -> DataFrame:
 
 def near_duplicates(spark: SparkSession, data_dir: Folder) -> DataFrame:
     """Each document's class of exact and near copies."""
-    return near_duplicate_classes(read(spark, data_dir, "documents"))
+    return near_duplicate_classes(spread_out(read(spark, data_dir, "documents")))
 
 
 def source_mix(spark: SparkSession, data_dir: Folder) -> DataFrame:
     """The words that the standard mix takes from each document."""
-    return recipe.mix_plan(read(spark, data_dir, "documents")).selectExpr(
+    return recipe.mix_plan(spread_out(read(spark, data_dir, "documents"))).selectExpr(
         "doc_id", "size", "source_size", "target", "size * copies AS taken", "source", "rate"
     )
