@@ -19,6 +19,12 @@ BATCH_BYTES = 2 * 2**20
 GOLDEN = 0x9E3779B97F4A7C15
 MIXERS = (0xBF58476D1CE4E5B9, 0x94D049BB133111EB)
 
+# A word of up to this many bytes fits into two 64-bit numbers, with a byte left for its size.
+_SHORT_WORD_BYTES = 15
+
+# For each size of a short word, the masks of its bytes in the first and in the second number.
+_WORD_MASKS = (np.tri(_SHORT_WORD_BYTES + 1, k=-1, dtype=np.uint8) * 0xFF).view("<u8").T
+
 
 def bounded(
     batches: Iterable[pa.RecordBatch], column: str = "text", size: int = BATCH_BYTES
@@ -98,10 +104,26 @@ def split_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
 
 
 def hash_words(words: pa.Array) -> np.ndarray:
-    """Two rows of independent 64-bit hashes, with a column for each word."""
-    coded = words.cast(pa.binary()).dictionary_encode()
-    digests = b"".join(map(xxhash.xxh3_128_digest, coded.dictionary.to_numpy(False)))
-    return np.frombuffer(digests, "<u8").reshape(-1, 2).T.take(coded.indices.to_numpy(), axis=1)
+    """Two rows of independent 64-bit hashes, with a column for each word.
+
+    Short words are read straight from the buffer and scrambled one to one, all at once. Only the
+    rare long ones are hashed one by one.
+    """
+    data, offsets = text_bytes(words)
+    starts, sizes = offsets[:-1], np.diff(offsets)
+    from_byte = np.ndarray(len(data) + 9, "<u8", np.pad(data, (0, 16)), strides=1)
+    hashes = _WORD_MASKS.take(sizes, axis=1, mode="clip")
+    head, rest = hashes
+    head &= from_byte[starts]
+    rest &= from_byte[8:][starts]
+    rest |= sizes.view(np.uint64) << 56
+    head[:] = mix(head ^ mix(rest))
+    rest[:] = mix(rest ^ head)
+
+    long = np.flatnonzero(sizes > _SHORT_WORD_BYTES)
+    digests = map(xxhash.xxh3_128_digest, words.cast(pa.binary()).take(long).to_numpy(False))
+    hashes[:, long] = np.frombuffer(b"".join(digests), "<u8").reshape(-1, 2).T
+    return hashes
 
 
 def hash_runs(hashes: np.ndarray, width: int) -> np.ndarray:
@@ -115,6 +137,9 @@ def hash_runs(hashes: np.ndarray, width: int) -> np.ndarray:
 
 def mix(values: np.ndarray) -> np.ndarray:
     """Scramble 64-bit values one to one, so that every bit depends on all the others."""
-    values = (values ^ (values >> 30)) * MIXERS[0]
-    values = (values ^ (values >> 27)) * MIXERS[1]
-    return values ^ (values >> 31)
+    values = values ^ values >> 30
+    values *= MIXERS[0]
+    values ^= values >> 27
+    values *= MIXERS[1]
+    values ^= values >> 31
+    return values

@@ -29,10 +29,12 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from gatewatch.llm.arrays import (
+    GOLDEN,
     from_lists,
     hash_runs,
     hash_words,
     list_sums,
+    mix,
     offsets_of,
     owners,
     ranges,
@@ -153,13 +155,14 @@ def _extend(chunk: pa.Table, hits: pa.Table, window: int, buckets: int) -> pa.Ta
     """
     chunk, block = _in_order(chunk), _block_words(window)
     words, offsets = split_words(_texts(chunk))
-    hashes = hash_words(words)
-    keys = _anchor_key(hash_runs(hashes[0], block)).astype(np.int32)
+    blocks = [hash_runs(half, block) for half in hash_words(words)]
+    keys = _anchor_key(blocks[0]).astype(np.int32)
     hits_before = offsets_of(_among(keys, from_lists(hits["keys"])[0]))
     starts = ranges(offsets[:-1], np.maximum(np.diff(offsets) - window + 1, 0))
     starts = starts[hits_before[starts + block] > hits_before[starts]].astype(np.int32)
 
-    high, low = (hash_runs(half, window)[starts] for half in hashes)
+    # Its first and its last block cover a window.
+    high, low = (mix(half[starts] * GOLDEN + half[starts + window - block]) for half in blocks)
     low = low.astype(np.int32)
     order = np.lexsort((low, high))
     starts, high, low = starts[order], high[order], low[order]
@@ -207,7 +210,8 @@ def _repeated_starts(repeats: pa.Table) -> np.ndarray:
     starts = from_lists(repeats.filter(~follows)["starts"])[0]
     following = repeats.filter(follows)
     followers, leaders = (from_lists(following[name])[0] for name in ("starts", "leaders"))
-    return np.sort(np.concatenate([starts, followers[np.isin(leaders, starts)]])).astype(np.int64)
+    followers = followers[np.isin(leaders, starts, kind="table")]
+    return np.sort(np.concatenate([starts, followers])).astype(np.int64)
 
 
 def _cut(chunk: pa.Table, repeats: pa.Table, window: int) -> pa.Table:
