@@ -30,12 +30,25 @@ def split_line(line: Column, lenient: bool = False) -> Column:
     return F.when(~line.contains('"'), F.split(line, ",")).when(well_formed, quoted_pieces)
 
 
+def count_fields(line: Column, lenient: bool = False) -> Column:
+    """The number of pieces that :func:`split_line` gives, or 0 for a malformed line."""
+    commas = F.octet_length(line) - F.octet_length(F.replace(line, F.lit(",")))
+    pieces = F.coalesce(F.array_size(split_line(line, lenient)), F.lit(0))
+    return F.when(~line.contains('"'), commas + 1).otherwise(pieces)
+
+
 def unquote(piece: Column) -> Column:
     """The value of one piece of :func:`split_line`; an empty field, quoted or not, is null."""
     inner = F.replace(piece.substr(F.lit(2), F.length(piece) - 2), F.lit('""'), F.lit('"'))
     return F.when(~piece.isin("", '""'), F.when(piece.startswith('"'), inner).otherwise(piece))
 
 
+def split_values(line: Column, lenient: bool = False) -> Column:
+    """Like :func:`split_line`, with the quotes taken off. An empty field is empty or null."""
+    unquoted = F.transform(split_line(line, lenient), unquote)
+    return F.when(~line.contains('"'), F.split(line, ",")).otherwise(unquoted)
+
+
 def standard_name(raw_name: Column, keep_acronyms: bool = False) -> Column:
     """Spell a header in lower case with underscores: ``Flight Number`` is ``flight_number``.
 

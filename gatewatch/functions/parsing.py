@@ -43,6 +43,10 @@ _EVERYDAY_TIME = "(?i)" + _padded(
     rf"|(\d\d?)[- ]({_MONTH_NAME})[- ]([1-9]\d{{3}}|\d\d))"
     rf"(?:(?:T|,? ++)(\d\d?:\d\d(?::\d\d(?:\.\d++)?)?)\h*+(?:([AP])M *+)?{_ZONE})?"
 )
+# The form that spreadsheets export, whose parts can be cut out at their separators.
+_SPREADSHEET_TIME = r"\A\d\d?+/\d\d?+/[1-9]\d{3}(?:\z| \d\d?:\d\d(?::\d\d)?(?: [AP]M)?\z)"
+# How every time above begins.
+_DATE_START = r"\A[ \t\r\n]*+\w{1,9}+[-/. ]\w{1,9}+,?[-/. ]\d"
 
 # A column takes a type if at least this share of all its rows, empty ones included, parse as it.
 VOTE_PERCENT = 80
@@ -114,18 +118,39 @@ def as_everyday_time(text: Column) -> Column:
 
     Of two numbers before a year the first is the month, and a year of two digits is after 1999.
     """
-    year, month, day, clock, half = (
-        F.regexp_replace(text, _EVERYDAY_TIME, groups)
-        for groups in ("20$1$6$9", "$2$4$8", "$3$5$7", "$10", "$11")
+    parts = F.split(F.regexp_replace(text, _EVERYDAY_TIME, "20$1$6$9,$2$4$8,$3$5$7,$10,$11"), ",")
+    # The transform matches once for all parts. It also makes Spark generate small methods for a
+    # projection with times, instead of a single one that is too long for the JVM to compile.
+    everyday = F.when(text.rlike(_EVERYDAY_TIME), F.transform(F.array(parts), _as_matched_time)[0])
+    return F.when(text.rlike(_SPREADSHEET_TIME), _as_spreadsheet_time(text)).otherwise(
+        F.coalesce(as_wall_clock(text, fractional_seconds=True), everyday)
     )
+
+
+def _as_matched_time(parts: Column) -> Column:
+    year, month, day, clock, half = (parts[index] for index in range(5))
     named_month = F.array_position(F.lit(_MONTHS), F.lower(month.substr(1, 3)))
     date = F.concat_ws("-", year.substr(-4, 4), F.coalesce(month.try_cast("int"), named_month), day)
+    return _time_from_parts(date, clock, F.upper(half))
+
+
+def _as_spreadsheet_time(text: Column) -> Column:
+    def part(whole: Column, separator: str, number: int) -> Column:
+        return F.substring_index(F.substring_index(whole, separator, number), separator, -1)
+
+    year = F.substring_index(text, "/", -1).substr(1, 4)
+    date = F.concat_ws("-", year, F.substring_index(text, "/", 1), part(text, "/", 2))
+    clock = F.when(text.contains(" "), part(text, " ", 2))
+    half = F.when(text.endswith("AM"), "A").when(text.endswith("PM"), "P").otherwise("")
+    return _time_from_parts(date, clock, half)
+
+
+def _time_from_parts(date: Column, clock: Column, half: Column) -> Column:
+    """From ``Y-M-D``, a time of day if there is one, and ``A`` or ``P`` on a twelve-hour clock."""
     time = F.concat_ws(" ", date, clock).try_cast("timestamp_ntz")
-    hour, half = F.substring_index(clock, ":", 1).try_cast("int"), F.upper(half)
+    hour = F.substring_index(clock, ":", 1).try_cast("int")
     shift = F.when((half == "P") & (hour < 12), 12).when((half == "A") & (hour == 12), -12)
-    time += F.make_dt_interval(hours=shift.otherwise(0))
-    everyday = F.when(text.rlike(_EVERYDAY_TIME), time)
-    return F.coalesce(as_wall_clock(text, fractional_seconds=True), everyday)
+    return time + F.make_dt_interval(hours=shift.otherwise(0))
 
 
 def utc_offset_minutes(text: Column) -> Column:
@@ -154,6 +179,20 @@ def as_clock_minutes(text: Column) -> Column:
     )
 
 
+def type_specimen(text: Column) -> Column:
+    """A text that is a number, a whole number or a time exactly if this one is.
+
+    Short texts and times stand for themselves, as they cost less to count than to read. Ids,
+    amounts and free text may all differ, so each kind has one specimen.
+    """
+    return (
+        F.when(text.isNull() | (F.octet_length(text) <= 4) | text.rlike(_DATE_START), text)
+        .when(_may_be_numeric(text) & as_whole_number(text).isNotNull(), "0")
+        .when(as_number(text).isNotNull(), "0.5")
+        .otherwise("text")
+    )
+
+
 def voted_type(rows: Column, numbers: Column, times: Column) -> Column:
     """``number``, ``timestamp`` or ``text``, from how many of a column's rows parse as each."""
 

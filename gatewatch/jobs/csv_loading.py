@@ -7,15 +7,9 @@ from pyspark.sql import functions as F
 
 from gatewatch.folders import Folder
 from gatewatch.functions.arithmetic import seconds_between
-from gatewatch.operators.frames import (
-    ensure_columns,
-    literal_table,
-    named,
-    one_row_each,
-    run_together,
-    stack,
-)
+from gatewatch.operators.frames import ensure_columns, literal_table, run_together, stack
 from gatewatch.schemas import ACTUAL_TIME, FLIGHT_KEY_TYPES, SCHEDULED_TIME, offset_column
+from gatewatch.session import compilable_methods
 from gatewatch.sources.csv_files import VOTED_TYPES, CsvTable, read_csv_table
 from gatewatch.sources.inputs import Inputs, find_inputs
 from gatewatch.sources.notes import account_for_inputs
@@ -45,43 +39,51 @@ def load_csv_folder(
         stored, own = write_table(complete, out_dir, name), table.rows.columns
         return CsvTable(stored.select(*own), table.rejected), _describe(stored, name, own)
 
-    tables, reports = zip(*run_together(spark, (partial(load, name) for name in paths)))
+    with compilable_methods(spark):
+        tables, reports = zip(*run_together(spark, (partial(load, name) for name in paths)))
     account_for_inputs(Inputs(dict(zip(paths, tables))), out_dir)
     return stack(report for report in reports if report is not None)
 
 
 def _describe(stored: DataFrame, table_name: str, own_columns: list[str]) -> DataFrame:
     stored = stored.drop(*map(offset_column, _DEPARTURE_TIMES))
+    row_count = stored.count()
     columns = [
-        (table_name, name, _KINDS[kind] if name in own_columns else "added")
+        (table_name, name, _KINDS[kind] if name in own_columns else "added", row_count)
         for name, kind in stored.dtypes
     ]
-    figures = (
-        stored.select(one_row_each(_cell(name, kind) for name, kind in stored.dtypes))
-        .groupBy("column_name")
-        .agg(
-            F.count("*").alias("row_count"),
-            F.count("value").alias("filled_rows"),
-            F.count_distinct("value").alias("distinct_values"),
-            F.sum("size").alias("value_sum"),
-        )
-    )
-    layout = "table_name string, column_name string, column_type string"
+    figures = stack(_figures(stored, kind) for kind in sorted({kind for _, kind in stored.dtypes}))
+    layout = "table_name string, column_name string, column_type string, row_count bigint"
     described = literal_table(stored.sparkSession, columns, layout)
     return described.join(figures, "column_name", "left").fillna(0).select(
         *described.columns, *figures.columns[1:]
     )
 
 
-def _cell(name: str, kind: str) -> Column:
+def _figures(stored: DataFrame, kind: str) -> DataFrame:
+    """The figures of all columns of one type. Equal values are counted first and measured once."""
+    names = [name for name, its_kind in stored.dtypes if its_kind == kind]
+    value, count = F.col("value"), F.col("count")
+    return (
+        stored.select(F.posexplode(F.array(*names)).alias("index", "value"))
+        .where(value.isNotNull())
+        .groupBy("index", "value")
+        .count()
+        .groupBy("index")
+        .agg(
+            F.get(F.lit(names), "index").alias("column_name"),
+            F.sum(count).alias("filled_rows"),
+            F.count(value).alias("distinct_values"),
+            F.sum(_size(value, kind).cast("double") * count).alias("value_sum"),
+        )
+        .drop("index")
+    )
+
+
+def _size(value: Column, kind: str) -> Column:
     """Control totals add up numbers, the lengths of texts, and times as seconds since 1970."""
-    value = F.col(name)
     if kind == "string":
-        size = F.length(value)
-    elif kind in ("date", "timestamp_ntz"):
-        size = seconds_between(F.expr("TIMESTAMP_NTZ '1970-01-01'"), value.cast("timestamp_ntz"))
-    else:
-        # Adding zero makes -0.0 the same value as 0.0.
-        size = value = value + 0
-    cell = named(column_name=F.lit(name), value=value.cast("string"), size=size.cast("double"))
-    return F.struct(*cell)
+        return F.length(value)
+    if kind in ("date", "timestamp_ntz"):
+        return seconds_between(F.expr("TIMESTAMP_NTZ '1970-01-01'"), value.cast("timestamp_ntz"))
+    return value

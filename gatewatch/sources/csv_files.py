@@ -8,7 +8,12 @@ from pyspark.sql import functions as F
 
 from gatewatch.folders import Folder
 from gatewatch.functions import parsing
-from gatewatch.functions.csv_text import distinct_names, split_line, unquote, with_header_names
+from gatewatch.functions.csv_text import (
+    count_fields,
+    distinct_names,
+    split_values,
+    with_header_names,
+)
 from gatewatch.operators.frames import evaluated_once
 from gatewatch.operators.joins import attach
 from gatewatch.operators.scratch import checkpoint
@@ -62,12 +67,13 @@ def read_csv_text(
     records = (
         attach(records, layouts.toDF(_FILE, "header", "width", "places"), [_FILE], spread_by=[_ROW])
         .where("value != header")
-        .withColumn("pieces", evaluated_once(split_line(F.col("value"), lenient=True)))
+        .withColumn("pieces", evaluated_once(split_values(F.col("value"), lenient=True)))
     )
     reason = F.when(F.isnull("pieces"), "bad_quoting").when(
         F.size("pieces") > F.col("width"), "too_many_fields"
     )
-    fields = (unquote(F.get("pieces", F.col("places")[i])).alias(n) for i, n in enumerate(names))
+    values = (F.get("pieces", F.get("places", index)) for index in range(len(names)))
+    fields = (F.when(value != "", value).alias(name) for name, value in zip(names, values))
     return CsvTable(
         records.where(reason.isNull()).select(*fields, *FILE_PLACE),
         records.where(F.lit(not all_fit) & reason.isNotNull())
@@ -107,22 +113,30 @@ def read_csv_table(
 
 
 def infer_types(text: DataFrame) -> dict[str, str]:
-    """The Spark type that each text column is voted, from one aggregation.
+    """The Spark type that each text column is voted, from one pass over all its rows.
 
     A column that holds nothing but numbers is numeric however many gaps it has, and a numeric
     column is ``bigint`` if all its numbers are whole, so that long ids keep their digits.
     """
     value = F.col("value")
-    numbers, whole = F.count(parse_as(value, "double")), F.count(parse_as(value, "bigint"))
-    by_share = parsing.voted_type(F.count("*"), numbers, F.count(parse_as(value, "timestamp_ntz")))
-    only_numbers = (numbers > 0) & (numbers == F.count(value))
+
+    def cells_with(reading: Column) -> Column:
+        return F.sum(F.when(reading.isNotNull(), F.col("count")).otherwise(0))
+
+    numbers, whole, times = (
+        cells_with(parse_as(value, kind)) for kind in ("double", "bigint", "timestamp_ntz")
+    )
+    by_share = parsing.voted_type(F.sum("count"), numbers, times)
+    only_numbers = (numbers > 0) & (numbers == cells_with(value))
     vote = F.when(only_numbers, "number").otherwise(by_share)
     votes = (
-        text.unpivot([], text.columns, "name", "value")
-        .groupBy("name")
+        text.select(F.posexplode(F.array(*text.columns)).alias("index", "value"))
+        .groupBy("index", parsing.type_specimen(value).alias("value"))
+        .count()
+        .groupBy("index")
         .agg(F.when((vote == "number") & (whole == numbers), "integer").otherwise(vote))
     )
-    return {name: VOTED_TYPES[vote] for name, vote in votes.collect()}
+    return {text.columns[index]: VOTED_TYPES[vote] for index, vote in votes.collect()}
 
 
 def parse_as(text: Column, kind: str) -> Column:
@@ -160,17 +174,21 @@ def _read_records(
 
 
 def _without_line_ends(records: DataFrame) -> DataFrame:
-    trimmed = records.withColumn("value", F.rtrim("value", F.lit("\r")))
-    return trimmed.where("value != ''")
+    value = F.col("value")
+    trimmed = F.when(value.endswith("\r"), F.rtrim(value, F.lit("\r"))).otherwise(value)
+    return records.withColumn("value", trimmed).where("value != ''")
 
 
 def _file_facts(records: DataFrame) -> DataFrame:
     """Per file: its ``header``, its records' ``widths`` (0 if malformed), and ``spans_lines``."""
     value = F.col("value")
+    facts = {"width": count_fields(value, lenient=True), "opens": leaves_quote_open(value)}
     return checkpoint(
-        records.groupBy(_FILE).agg(
+        records.withColumns(facts)
+        .groupBy(_FILE)
+        .agg(
             F.min_by(value, F.struct(_BLOCK, _ROW)).alias("header"),
-            F.collect_set(F.zeroifnull(F.array_size(split_line(value, True)))).alias("widths"),
-            F.bool_or(leaves_quote_open(value)).alias("spans_lines"),
+            F.collect_set("width").alias("widths"),
+            F.bool_or("opens").alias("spans_lines"),
         )
     )

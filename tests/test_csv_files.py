@@ -2,7 +2,9 @@
 
 import csv
 import random
+import re
 from datetime import datetime
+from itertools import product
 
 import pyarrow.csv
 import pytest
@@ -11,11 +13,13 @@ from gatewatch import build_feature_table, load_csv_folder, load_inputs, train_a
 from gatewatch.plans.runs import train_score_export_run
 from gatewatch.plans.definitions import sql_definition
 from gatewatch.schemas import ACTUAL_TIME, FLIGHT_IDENTITY, INPUT_TABLES, SCHEDULED_TIME
-from gatewatch.sources.csv_files import parse_as, read_csv_table, read_csv_text
+from gatewatch.sources.csv_files import infer_types, parse_as, read_csv_table, read_csv_text
 from gatewatch.sources.inputs import EXTRACT_FILE_NAMES
 from tests.comparing import assert_matches_sql
 from tests.tables import frame, read, read_text_parts, settings
 
+METHOD_LIMIT = "spark.sql.codegen.hugeMethodLimit"
+
 
 def test_csv_inputs_give_the_same_features_as_parquet(spark, small_dir, tmp_path):
     for name, file_name in EXTRACT_FILE_NAMES.items():
@@ -122,6 +126,43 @@ def test_times_as_people_write_them(spark):
     assert dict(texts.select("text", parse_as(texts.text, "timestamp_ntz")).collect()) == cases
 
 
+def test_spreadsheet_times_read_the_same_with_and_without_padding(spark):
+    days = ["3/4/2025", "03/09/2025", "2/29/2024", "2/29/2025", "0/1/2025", "12/31/9999"]
+    clocks = ["", " 0:00", " 8:05", " 02:30:09", " 12:30", " 13:00", " 24:00", " 8:60", " 8:05:60"]
+    written = map("".join, product(days, clocks, ["", " AM", " PM"]))
+    texts = frame(spark, "text string", zip(written)).selectExpr("text", "' ' || text AS padded")
+    plain, padded = zip(*texts.select(*(parse_as(c, "timestamp_ntz") for c in texts)).collect())
+    assert plain == padded
+    assert sum(time is not None for time in plain) == 4 * (1 + 5 * 3)
+
+
+def test_a_value_has_a_vote_for_every_row_that_holds_it(spark):
+    columns = {
+        "flags": (["1"] * 4 + ["x"], "bigint"),
+        "words": (["1", "2", "3", "none at all", "none at all"], "string"),
+        "ids": ([str(2**63 - 1), " 00012", "12345.0", "1.5e3", None], "bigint"),
+        "too_long": ([str(2**63), "1", "1", "1", "1"], "double"),
+        "amounts": (["-1234.5", None, None, None, None], "double"),
+        "days": (["3/4/25", "3/4/25", "Mar 4, 2025", "2025.3.4 8:05", "12345"], "timestamp_ntz"),
+        "no_days": (["3/4/2025"] * 3 + ["2/30/2025"] * 2, "string"),
+        "gaps": ([None] * 5, "string"),
+    }
+    schema = ", ".join(f"{name} string" for name in columns)
+    text = frame(spark, schema, zip(*(values for values, _ in columns.values())))
+    assert infer_types(text) == {name: kind for name, (_, kind) in columns.items()}
+
+
+def test_typed_reading_has_no_method_too_long_for_the_jvm_to_compile(spark, tmp_path, capsys):
+    types = {f"c{n}": kind for n, kind in enumerate(["string", "bigint", "timestamp_ntz"] * 4)}
+    (tmp_path / "a.csv").write_text(",".join(types) + "\n" + ",".join(["a,1,3/4/2025"] * 4))
+    with settings(spark, {METHOD_LIMIT: "65535", "spark.sql.adaptive.enabled": "false"}):
+        rows = read_csv_table(spark, tmp_path / "a.csv", types).rows
+        rows.explain("codegen")
+        assert rows.collect() == [("a", 1, datetime(2025, 3, 4)) * 4]
+    sizes = re.findall(r"maxMethodCodeSize:(\d+)", capsys.readouterr().out)
+    assert max(map(int, sizes)) <= 8_000
+
+
 def write_spreadsheets(folder, remarks: int) -> None:
     """Sixty flights and their side tables. Each has a quoted line break and a reordered part."""
     key, day = ["company_id", "flight_number", "flight_day"], "3/4/2025"
@@ -191,3 +232,17 @@ def test_a_folder_is_stored_with_all_its_digits_and_described(spark, tmp_path):
     }
     assert [row[2:] for row in report if row.column_type == "added"] == [(2, 0, 0, 0)] * 5
     assert "pnr_flight: no file" in read_text_parts(tmp_path / "out/notes")
+
+
+def test_repeats_add_to_the_totals_and_the_session_keeps_its_settings(spark, tmp_path):
+    lines = ["load,day,note,gap", *["1.5,1/2/1970,né,"] * 2, "0.0,1/2/1970 0:00,,", "-0.0,1/1/1970"]
+    (tmp_path / "flights.csv").write_text("\n".join(lines), encoding="utf-8")
+    with settings(spark, {METHOD_LIMIT: "65535"}):
+        report = load_csv_folder(spark, tmp_path, tmp_path / "out").drop("table_name").collect()
+        assert spark.conf.get(METHOD_LIMIT) == "65535"
+    assert {row.column_name: row[1:] for row in report if row.column_type != "added"} == {
+        "load": ("number", 4, 4, 2, 3),
+        "day": ("timestamp", 4, 4, 2, 3 * 86_400),
+        "note": ("text", 4, 2, 1, 4),
+        "gap": ("text", 4, 0, 0, 0),
+    }
