@@ -7,16 +7,27 @@ from pyspark.sql import functions as F
 
 from gatewatch.folders import Folder
 from gatewatch.functions.arithmetic import seconds_between
-from gatewatch.operators.frames import ensure_columns, literal_table, run_together, stack
+from gatewatch.operators.frames import (
+    ensure_columns,
+    literal_table,
+    named,
+    one_row_each,
+    run_together,
+    stack,
+)
 from gatewatch.schemas import ACTUAL_TIME, FLIGHT_KEY_TYPES, SCHEDULED_TIME, offset_column
-from gatewatch.session import compilable_methods
+from gatewatch.session import compilable_methods, halved_tasks
 from gatewatch.sources.csv_files import VOTED_TYPES, CsvTable, read_csv_table
 from gatewatch.sources.inputs import Inputs, find_inputs
-from gatewatch.sources.notes import account_for_inputs
+from gatewatch.sources.notes import account_for_inputs, is_undated
 from gatewatch.sources.tables import write_table
 
 _DEPARTURE_TIMES = (SCHEDULED_TIME, ACTUAL_TIME)
 _KINDS = {spark_type: kind for kind, spark_type in VOTED_TYPES.items()}
+_REPORT = (
+    "table_name string, column_name string, column_type string, row_count bigint, "
+    "filled_rows bigint, distinct_values bigint, value_sum double"
+)
 
 
 def load_csv_folder(
@@ -36,48 +47,58 @@ def load_csv_folder(
         complete = ensure_columns(table.rows, FLIGHT_KEY_TYPES if name == "flights" else {})
         if not complete.columns:
             return table, None
-        stored, own = write_table(complete, out_dir, name), table.rows.columns
-        return CsvTable(stored.select(*own), table.rejected), _describe(stored, name, own)
+        stored = write_table(complete, out_dir, name)
+        return CsvTable(stored.select(*table.rows.columns), table.rejected), stored
 
     with compilable_methods(spark):
-        tables, reports = zip(*run_together(spark, (partial(load, name) for name in paths)))
-    account_for_inputs(Inputs(dict(zip(paths, tables))), out_dir)
-    return stack(report for report in reports if report is not None)
+        tables, written = zip(*run_together(spark, (partial(load, name) for name in paths)))
+    inputs = Inputs(dict(zip(paths, tables)))
+    stored = {name: table for name, table in zip(paths, written) if table is not None}
+    # A task keeps its distinct cells in memory, and these are wide for the bytes that it reads.
+    with halved_tasks(spark):
+        scans = (partial(_describe, stored[name], name, inputs[name].columns) for name in stored)
+        reports, undated_rows = zip(*run_together(spark, scans))
+    account_for_inputs(inputs, out_dir, dict(zip(stored, undated_rows)))
+    return stack(reports)
 
 
-def _describe(stored: DataFrame, table_name: str, own_columns: list[str]) -> DataFrame:
+def _describe(stored: DataFrame, table_name: str, own_columns: list[str]) -> tuple[DataFrame, int]:
+    """A table's report and its number of undated rows, from one scan."""
+    undated = is_undated(stored.select(*own_columns), table_name)
     stored = stored.drop(*map(offset_column, _DEPARTURE_TIMES))
-    row_count = stored.count()
+    # The flag is never null, so its fill counts all rows and its total the undated ones.
+    flagged = stored.withColumn("_undated", undated.cast("bigint"))
+    *figures, (row_count, _, undated_rows) = _figures(flagged)
     columns = [
-        (table_name, name, _KINDS[kind] if name in own_columns else "added", row_count)
-        for name, kind in stored.dtypes
+        (table_name, name, _KINDS[kind] if name in own_columns else "added", row_count, *found)
+        for (name, kind), found in zip(stored.dtypes, figures, strict=True)
     ]
-    figures = stack(_figures(stored, kind) for kind in sorted({kind for _, kind in stored.dtypes}))
-    layout = "table_name string, column_name string, column_type string, row_count bigint"
-    described = literal_table(stored.sparkSession, columns, layout)
-    return described.join(figures, "column_name", "left").fillna(0).select(
-        *described.columns, *figures.columns[1:]
-    )
+    return literal_table(stored.sparkSession, columns, _REPORT).fillna(0), int(undated_rows)
+
 
+def _figures(stored: DataFrame) -> list[tuple[int, int, float]]:
+    """Each column's filled rows, distinct values and control total, in column order.
 
-def _figures(stored: DataFrame, kind: str) -> DataFrame:
-    """The figures of all columns of one type. Equal values are counted first and measured once."""
-    names = [name for name, its_kind in stored.dtypes if its_kind == kind]
-    value, count = F.col("value"), F.col("count")
-    return (
-        stored.select(F.posexplode(F.array(*names)).alias("index", "value"))
-        .where(value.isNotNull())
-        .groupBy("index", "value")
+    Equal values are counted first and measured once. A cell has a field for each of the table's
+    types and fills only its own, so no value is converted.
+    """
+    kinds = sorted({kind for _, kind in stored.dtypes})
+    unfilled = {kind: F.lit(None).cast(kind) for kind in kinds}
+    cells = [
+        F.struct(*named(index=F.lit(index), **(unfilled | {kind: F.col(name)})))
+        for index, (name, kind) in enumerate(stored.dtypes)
+    ]
+    size = F.coalesce(*(_size(F.col(kind), kind).cast("double") for kind in kinds))
+    totals = (
+        stored.select(one_row_each(cells))
+        .dropna("all", subset=kinds)
+        .groupBy("index", *kinds)
         .count()
         .groupBy("index")
-        .agg(
-            F.get(F.lit(names), "index").alias("column_name"),
-            F.sum(count).alias("filled_rows"),
-            F.count(value).alias("distinct_values"),
-            F.sum(_size(value, kind).cast("double") * count).alias("value_sum"),
-        )
-        .drop("index")
+        .agg(F.sum("count"), F.count("*"), F.sum(size * F.col("count")))
     )
+    found = {row[0]: row[1:] for row in totals.collect()}
+    return [found.get(index, (0, 0, 0.0)) for index in range(len(cells))]
 
 
 def _size(value: Column, kind: str) -> Column:

@@ -28,6 +28,14 @@ SETTINGS = {
     "spark.ui.showConsoleProgress": "false",
 }
 
+# The settings by which Spark cuts scans and shuffles into tasks.
+_TASK_SIZES = (
+    "spark.sql.files.maxPartitionBytes",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes",
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize",
+)
+_TASK_COUNTS = ("spark.sql.files.minPartitionNum", "spark.sql.shuffle.partitions")
+
 
 def build_session(
     master: str | None = None, settings: Mapping[str, str] | None = None
@@ -51,3 +59,23 @@ def compilable_methods(spark: SparkSession) -> Iterator[None]:
         yield
     finally:
         spark.conf.set(setting, before)
+
+
+@contextmanager
+def halved_tasks(spark: SparkSession) -> Iterator[None]:
+    """Give each task of a scan or shuffle half of the session's usual share for a while."""
+    conf, cores = spark.conf, spark.sparkContext.defaultParallelism
+    as_bytes = spark._jvm.org.apache.spark.network.util.JavaUtils.byteStringAsBytes
+    changed = {setting: max(as_bytes(conf.get(setting)) // 2, 1) for setting in _TASK_SIZES}
+    changed |= {setting: 2 * int(conf.get(setting) or cores) for setting in _TASK_COUNTS}
+    before = {setting: conf.get(setting, None) for setting in changed}
+    try:
+        for setting, value in changed.items():
+            conf.set(setting, value)
+        yield
+    finally:
+        for setting, value in before.items():
+            if value is None:
+                conf.unset(setting)
+            else:
+                conf.set(setting, value)

@@ -2,7 +2,7 @@
 
 from collections.abc import Iterable, Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gatewatch.aliases import EXPECTED_COLUMNS, KEY_COLUMNS
@@ -47,19 +47,24 @@ def write_notes(found: DataFrame, out_dir: Folder, scope: Sequence[str] = ()) ->
     notes.orderBy("note").write.mode("overwrite").text(child(out_dir, "notes"))
 
 
-def account_for_inputs(inputs: Inputs, out_dir: Folder) -> list[str]:
+def account_for_inputs(
+    inputs: Inputs, out_dir: Folder, undated_rows: Mapping[str, int] | None = None
+) -> list[str]:
     """Replace ``rejected_records`` and ``notes`` for a loaded input folder, and return the notes.
 
     They name absent files and columns, and count malformed records and rows without a day.
+    A caller that has counted a table's ``undated_rows`` by :func:`is_undated` spares it a scan.
     """
-    spark = inputs.rejected.sparkSession
+    spark, undated_rows = inputs.rejected.sparkSession, undated_rows or {}
     columns = ((name, inputs[name].columns if name in inputs else None) for name in INPUT_TABLES)
     catalog = literal_table(spark, columns, "dataset string, column_names array<string>")
     lacking = [*(note for (note,) in _as_lines(findings(catalog)).collect()), *_absent_keys(inputs)]
 
     rejected = write_table(inputs.rejected, out_dir, "rejected_records")
-    unused = [rejected.selectExpr("dataset", "'malformed records' kind"), *_undated(inputs)]
+    uncounted = {name: table for name, table in inputs.items() if name not in undated_rows}
+    unused = [rejected.selectExpr("dataset", "'malformed records' kind"), *_undated(uncounted)]
     counts = stack(unused).groupBy("dataset", "kind").count().collect()
+    counts += [(name, "undated rows", count) for name, count in undated_rows.items() if count]
 
     notes = sorted([*(lacking or [ALL_PRESENT]), *(": ".join(map(str, row)) for row in counts)])
     lines = literal_table(spark, zip(notes), "note string").coalesce(1)
@@ -67,6 +72,14 @@ def account_for_inputs(inputs: Inputs, out_dir: Folder) -> list[str]:
     return notes
 
 
+def is_undated(table: DataFrame, name: str) -> Column:
+    """Whether a row of the input ``name`` lacks its day. Only the feeds need one."""
+    if name == "flights":
+        # The layout is enough to find the time; rows without ids would all be numbered first.
+        return TableFields(table.limit(0), name).wall_clock("scheduled_time").isNull()
+    return TableFields(table, name).flight_day().isNull() if name in FEEDS else F.lit(False)
+
+
 def _as_lines(found: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
     problem = F.coalesce(F.concat(F.lit("missing columns: "), "missing_columns"), F.lit("no file"))
     line = F.format_string("%s: %s", F.concat_ws("/", *scope, "dataset"), problem)
@@ -81,6 +94,5 @@ def _absent_keys(inputs: Mapping[str, DataFrame]) -> Iterable[str]:
 
 def _undated(inputs: Mapping[str, DataFrame]) -> Iterable[DataFrame]:
     for name in (name for name in FEEDS if name in inputs):
-        fields = TableFields(inputs[name], name)
-        day = fields.wall_clock("scheduled_time") if name == "flights" else fields.flight_day()
-        yield fields.rows.where(day.isNull()).selectExpr(f"'{name}' dataset", "'undated rows' kind")
+        undated = inputs[name].where(is_undated(inputs[name], name))
+        yield undated.selectExpr(f"'{name}' dataset", "'undated rows' kind")

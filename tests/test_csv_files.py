@@ -13,9 +13,11 @@ from gatewatch import build_feature_table, load_csv_folder, load_inputs, train_a
 from gatewatch.plans.runs import train_score_export_run
 from gatewatch.plans.definitions import sql_definition
 from gatewatch.schemas import ACTUAL_TIME, FLIGHT_IDENTITY, INPUT_TABLES, SCHEDULED_TIME
+from gatewatch.session import halved_tasks
 from gatewatch.sources.csv_files import infer_types, parse_as, read_csv_table, read_csv_text
 from gatewatch.sources.inputs import EXTRACT_FILE_NAMES
 from tests.comparing import assert_matches_sql
+from tests.metrics import records_moved
 from tests.tables import frame, read, read_text_parts, settings
 
 METHOD_LIMIT = "spark.sql.codegen.hugeMethodLimit"
@@ -246,3 +248,84 @@ def test_repeats_add_to_the_totals_and_the_session_keeps_its_settings(spark, tmp
         "note": ("text", 4, 2, 1, 4),
         "gap": ("text", 4, 0, 0, 0),
     }
+
+
+def test_a_stored_table_is_read_once_for_its_report_and_notes(spark, tmp_path):
+    rows = [f"{n},{n}.5,{'3/4/2025' if n % 10 else ''},note {n}" for n in range(2_000)]
+    (tmp_path / "flights.csv").write_text("\n".join(["id,load,flight_date,note", *rows]))
+    with records_moved(spark) as moved:
+        report = load_csv_folder(spark, tmp_path, tmp_path / "out").collect()
+    assert {row.row_count for row in report} == {2_000}
+    assert "flights: undated rows: 200" in read_text_parts(tmp_path / "out/notes")
+    # The text is read for its headers, for the vote and for the write.
+    assert moved["read"] < (3 + 1) * 2_000 + 10
+
+
+def test_the_report_tells_close_values_apart_and_survives_extreme_ones(spark, tmp_path):
+    last_second = "9999-12-31 23:59:59"
+    columns = {
+        "id": [2**63 - 1, 2**63 - 2, -(2**63), -(2**63)],
+        "amount": [0.3, 0.1 + 0.2, 5e-324, "3e-1"],
+        "huge": [1e308, 1e308, -1e308, -1e308],
+        "late": [f"{last_second}.000001", f"{last_second}.000002", *[last_second] * 2],
+        "skipped_hour": ["3/9/2025 2:30", "3/9/2025 3:30", "0001-01-01", "1582-10-10"],
+        "note": ["a", "A", " a", "1.0"],
+    }
+    with open(tmp_path / "flights.csv", "w", newline="") as file:
+        csv.writer(file).writerows([columns, *zip(*columns.values())])
+
+    def seconds(*times: str):
+        spans = (datetime.fromisoformat(time) - datetime(1970, 1, 1) for time in times)
+        return pytest.approx(sum(span.total_seconds() for span in spans), abs=0.01)
+
+    report = load_csv_folder(spark, tmp_path, tmp_path / "out").where("column_type != 'added'")
+    odd_times = seconds("2025-03-09 02:30", "2025-03-09 03:30", "0001-01-01", "1582-10-10")
+    assert {row.column_name: row[2:] for row in report.collect()} == {
+        "id": ("integer", 4, 4, 3, 0),
+        "amount": ("number", 4, 4, 3, pytest.approx(0.9)),
+        "huge": ("number", 4, 4, 2, 0),
+        "late": ("timestamp", 4, 4, 3, seconds(*columns["late"])),
+        "skipped_hour": ("timestamp", 4, 4, 4, odd_times),
+        "note": ("text", 4, 4, 4, 7),
+    }
+
+
+def test_empty_repeated_and_undated_rows_are_all_counted(spark, tmp_path):
+    files = {
+        "flights": ["flight_number,flight_date", "1,3/4/2025", "1,3/4/2025", ",", "2,soon"],
+        "pnr_flight": ["flight_day,dep_date", ",3/4/2025", ",", ",", ","],
+        "pnr_remarks": ["flight_number,flight_day"],
+        "bag_records": ["flight_number,bags", ",", "1,2,3"],
+        "airports": ["iata,country", ","],
+    }
+    for name, lines in files.items():
+        (tmp_path / f"{name}.csv").write_text("\n".join(lines))
+
+    report = load_csv_folder(spark, tmp_path, tmp_path / "out").collect()
+
+    assert {(row.table_name, row.row_count) for row in report} == set(zip(files, [4, 4, 0, 1, 1]))
+    assert {row[:2]: row[4:] for row in report if row[4:] != (0, 0, 0)} == {
+        ("flights", "flight_number"): (3, 2, 4),
+        ("flights", "flight_date"): (3, 2, 20),
+        ("pnr_flight", "dep_date"): (1, 1, 8),
+    }
+    assert [note for note in read_text_parts(tmp_path / "out/notes") if "missing" not in note] == [
+        "bag_records: malformed records: 1",
+        "bag_records: undated rows: 1",
+        "flights: undated rows: 2",
+        "pnr_flight: undated rows: 3",
+    ]
+
+
+def test_tasks_are_halved_only_for_a_while_even_if_a_job_fails(spark):
+    usual = {
+        "spark.sql.files.maxPartitionBytes": "2k",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "600b",
+        "spark.sql.shuffle.partitions": "5",
+    }
+    with settings(spark, usual):
+        with pytest.raises(RuntimeError), halved_tasks(spark):
+            assert [spark.conf.get(setting) for setting in usual] == ["1024", "300", "10"]
+            raise RuntimeError
+        assert {setting: spark.conf.get(setting) for setting in usual} == usual
+        assert spark.conf.get("spark.sql.files.minPartitionNum") is None
