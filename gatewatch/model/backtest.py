point_in_time_backtest: sum side rows per cutoff before the running sums

Symptom: The backtest shuffled three times as much as it read.
Evidence: 3.5 million booking, remark and bag events were shuffled three times, to be grouped, range-partitioned and windowed, for 101,402 flights.
Fix: Join events to their key's cutoffs by a shuffle and sum them into one row per cutoff. Running sums now see only those rows, and only for keys with flights at several times.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1048 -> 663 s, shuffle 2.91 -> 1.28 GB, spill 0.00 -> 0.00 GB, read 0.58 -> 0.60 GB, longest task 16 -> 12 s, peak JVM execution memory of a task 839 -> 235 MB; at 6 GB of input CPU 3719 -> 2146 s, shuffle 17.83 -> 7.66 GB, spill 0.00 -> 0.00 GB, read 3.50 -> 3.61 GB, longest task 18 -> 14 s, peak JVM execution memory of a task 906 -> 436 MB; with hot keys, at 1 GB of input CPU 1031 -> 649 s, shuffle 2.63 -> 1.20 GB, spill 0.00 -> 0.00 GB, read 0.57 -> 0.59 GB, longest task 14 -> 13 s, peak JVM execution memory of a task 671 -> 203 MB.

@@ -9,12 +9,18 @@ from gatewatch.features.flights import destination_flags, prepare_flights
 from gatewatch.features.store import arrivals
 from gatewatch.features.table import build_feature_table, join_features
 from gatewatch.model.risk_model import RiskModel
-from gatewatch.operators.frames import stack, sums_of
+from gatewatch.operators.frames import named, stack, sums_of
+from gatewatch.operators.joins import join_null_safe, join_salted
 from gatewatch.operators.ordering import with_running_sums
+from gatewatch.operators.scratch import checkpoint
 from gatewatch.schemas import COUNT_COLUMNS, FLIGHT_KEY, SCHEDULED_TIME, SIDE_TABLES
 
 LEAD_MINUTES = 120
 
+# A side row is compared with at most this many of its key's earliest cutoffs, enough for the legs
+# of a flight number. A later row keeps its own time in the running sums, to the same result.
+LISTED_CUTOFFS = 8
+
 
 def backtest(
     model: RiskModel, inputs: Mapping[str, DataFrame], lead_minutes: int = LEAD_MINUTES
@@ -29,29 +35,58 @@ def backtest(
 
 
 def early_features(inputs: Mapping[str, DataFrame], lead_minutes: int) -> DataFrame:
-    """The feature table from only the dated side rows received by each flight's ``cutoff_at``.
-
-    Side rows and cutoffs are put on one timeline per flight key, and a flight reads off the
-    running totals. So no side row is paired with each of the flights that share its key.
-    """
+    """The feature table from only the dated side rows received by each flight's ``cutoff_at``."""
     lead = F.make_dt_interval(mins=F.lit(lead_minutes))
     first_cutoff = F.col("flight_day").cast("timestamp_ntz") - lead
 
-    def condensed(rows: DataFrame) -> DataFrame:
-        """What came before the day's first cutoff is one event; what came after its last, none."""
+    def timed(rows: DataFrame) -> DataFrame:
+        """What came before the day's first cutoff has one time; what came after its last, none."""
         return (
             rows.where(F.col("received_at") < first_cutoff + F.expr("INTERVAL 1 DAY"))
-            .groupBy(*FLIGHT_KEY, F.greatest("received_at", first_cutoff).alias("time"))
-            .agg(*sums_of(name for name in rows.columns if name in COUNT_COLUMNS))
+            .withColumn("time", F.greatest("received_at", first_cutoff))
+            .drop("received_at")
         )
 
+    def condensed(rows: DataFrame) -> DataFrame:
+        amounts = (name for name in rows.columns if name in COUNT_COLUMNS)
+        return rows.groupBy(*FLIGHT_KEY, "time").agg(*sums_of(amounts))
+
     cutoffs = prepare_flights(inputs["flights"], keep=[SCHEDULED_TIME]).withColumns(
         {"flight_day": F.col("dep_date"), "time": F.col(SCHEDULED_TIME) - lead}
     )
     feeds = arrivals(inputs)
-    timeline = stack([cutoffs, *(condensed(feeds[name]) for name in SIDE_TABLES)])
-    amounts = {name: F.zeroifnull(name) for name in COUNT_COLUMNS}
-    order = ["time", F.asc_nulls_first("flight_row")]
-    known = with_running_sums(timeline, amounts, order, FLIGHT_KEY).where("flight_row IS NOT NULL")
+    events = {name: timed(feeds[name]) for name in SIDE_TABLES}
+    # Summing ahead costs a shuffle, which pays for bookings: a flight has many, most of them made
+    # before its day. Remarks are few, and bags are checked in on the day, each at its own time.
+    events["pnr_flight"] = condensed(events["pnr_flight"])
+    moment = [*FLIGHT_KEY, "time"]
+    totals = _totals_at(cutoffs.select(*moment), stack(events.values()))
+    known = join_salted(cutoffs.where("flight_row IS NOT NULL"), totals, moment, ["flight_row"])
     features = join_features(known, None, destination_flags(inputs["airports"]), keep=["time"])
     return features.withColumnRenamed("time", "cutoff_at")
+
+
+def _totals_at(cutoffs: DataFrame, events: DataFrame) -> DataFrame:
+    """One row per flight key and ``time`` of ``cutoffs``, with the key's events summed up to then.
+
+    Events are summed into one step per cutoff, and those after their key's latest are dropped.
+    Only a key with flights at several times then needs running sums over its steps. No event is
+    paired with each of the flights that share its key.
+    """
+    listed = F.slice(F.sort_array(F.collect_set("time")), 1, LISTED_CUTOFFS)
+    schedules = cutoffs.groupBy(*FLIGHT_KEY).agg(*named(listed=listed, latest=F.max("time")))
+    timeline = stack([cutoffs.withColumn("is_cutoff", F.lit(True)), events])
+    next_listed = F.array_min(F.filter("listed", lambda cutoff: cutoff >= F.col("time")))
+    step = named(time=F.coalesce(next_listed, "time"), staggered=F.size("listed") > 1)
+    # A task hashes its share of the schedules, one row per key, and events stream past unsorted.
+    # Adaptive execution splits the events of a hot key over several tasks.
+    steps = checkpoint(
+        join_null_safe(timeline, schedules.hint("shuffle_hash"), FLIGHT_KEY, "inner")
+        .where("time <= latest")
+        .groupBy(*FLIGHT_KEY, *step)
+        .agg(F.bool_or("is_cutoff").alias("is_cutoff"), *sums_of(COUNT_COLUMNS))
+    )
+    amounts = {name: F.zeroifnull(name) for name in COUNT_COLUMNS}
+    running = with_running_sums(steps.where("staggered"), amounts, ["time"], FLIGHT_KEY)
+    totals = stack([steps.where("NOT staggered"), running.where("is_cutoff")])
+    return totals.select(*FLIGHT_KEY, "time", *COUNT_COLUMNS)
